@@ -1,0 +1,19 @@
+"""Share one computation between the outputs of a job."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+
+
+@contextmanager
+def cached(*frames: DataFrame) -> Iterator[None]:
+    """Cache frames for the length of a block. Their lineage stays, so lost blocks are rebuilt."""
+    for frame in frames:
+        frame.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield
+    finally:
+        for frame in reversed(frames):
+            frame.unpersist()

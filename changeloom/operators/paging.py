@@ -1,0 +1,33 @@
+"""Cut lists into pages of bounded length, for owners whose whole list is too much for one row."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from changeloom.operators.ordered import Order, count_all, count_before, with_scans
+from changeloom.sinks.folders import materialize
+
+
+def paginate(
+    rows: DataFrame, owner: str, sort_key: str, member: Column, page_size: int
+) -> DataFrame:
+    """``owner, page, page_count, member_count, members``, with pages counted from 1.
+
+    ``sort_key`` is unique within an owner and is the first field of ``member``. No task ever holds
+    a whole list: the rows are spread by range over owner and key, which cuts a large owner into
+    ordered slices, and ranks continue from slice to slice.
+    """
+    if page_size < 1:
+        raise ValueError("a page holds at least one member")
+    members = rows.select(owner, F.col(sort_key).alias("_sort_key"), member.alias("_member"))
+    # Range bounds come from a sample, so the slices are written down before they are read twice.
+    sliced = materialize(
+        members.repartitionByRange(owner, "_sort_key").withColumn("_slice", F.spark_partition_id())
+    )
+    order = Order(by=F.col("_sort_key"), chunk=F.col("_slice"))
+    ranked = with_scans(sliced, [owner], order, _rank=count_before(), member_count=count_all())
+    return ranked.groupBy(
+        owner,
+        F.expr(f"int(_rank div {page_size} + 1)").alias("page"),
+        F.expr(f"int((member_count - 1) div {page_size} + 1)").alias("page_count"),
+        "member_count",
+    ).agg(F.sort_array(F.collect_list("_member")).alias("members"))
