@@ -1 +1,33 @@
-WHOLE_RESULTS = ()
+"""What each job returns, stated in DuckDB's SQL so that the tests have a second opinion.
+
+``<name>.sql`` states the columns of one result that are fixed; arbitrary masks, run times and JSON
+layout are not. The statements read views named after the logs, through the definitions in
+``shared``.
+"""
+
+from importlib.resources import files
+
+# The name of each typed log's rows in the statements.
+_TYPED_LOGS = {
+    "person_log": "persons",
+    "address_log": "addresses",
+    "person_address_log": "links",
+    "geocode_log": "geocodes",
+    "attribute_log": "attributes",
+    "preference_log": "preferences",
+    "document_log": "attachments",
+}
+
+
+def statement(name: str) -> str:
+    """The statement of this name, complete with the shared definitions."""
+    typed = (
+        _text("shared/typed_log").format(log=log, rows=rows) for log, rows in _TYPED_LOGS.items()
+    )
+    others = (_text(f"shared/{part}") for part in ("registry", "topics", "team_lists"))
+    definitions = ",\n".join([*typed, *others])
+    return f"WITH {definitions}\nSELECT * FROM (\n{_text(name)}\n)"
+
+
+def _text(name: str) -> str:
+    return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8").strip()

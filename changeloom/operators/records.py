@@ -24,6 +24,7 @@ from changeloom.model import (
     REASON,
     VALUE,
     is_event,
+    is_write,
     payload_columns,
     position,
 )
