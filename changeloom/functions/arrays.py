@@ -11,6 +11,15 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def evaluated_once(value: Column) -> Column:
+    """``value`` as a generator of one row, for a column that is costly to compute.
+
+    A filter on an ordinary projected column gets its own copy of the expression. Nothing is copied
+    out of a generator, and filters on other columns still reach the scan.
+    """
+    return F.explode(F.array(value))
+
+
 def or_empty(items: Column) -> Column:
     """The list, or an empty one in place of null."""
     return F.coalesce(items, F.array())

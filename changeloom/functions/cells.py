@@ -1,8 +1,8 @@
 """Rows without a fixed schema.
 
-Such a row is a map from column name to a *cell*: ``struct<type, value, quoted>``. ``type`` is the
-source's type tag, ``value`` the value text (a string unescaped, a number or boolean as written) and
-``quoted`` tells whether the value was a JSON string, so that it can be written back as it came.
+Such a row is a map from column name to a *cell*: ``struct<type, value, bare>``. ``type`` is the
+source's type tag and ``value`` the value text: a string unescaped, a number or boolean as written.
+``bare`` is true for the last two, so that they can be written back as they came.
 """
 
 from collections.abc import Mapping
@@ -10,15 +10,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from changeloom.functions.json_text import json_member, json_scalar
+from changeloom.functions.json_text import json_member, json_string
 
 CELLS = "cells"
-CELLS_TYPE = "map<string, struct<type: string, value: string, quoted: boolean>>"
+CELLS_TYPE = "map<string, struct<type: string, value: string, bare: boolean>>"
 
 
-def cell(type_tag: Column, value: Column, quoted: Column) -> Column:
+def cell(type_tag: Column, value: Column, bare: Column) -> Column:
     """One cell."""
-    return F.struct(type_tag.alias("type"), value.alias("value"), quoted.alias("quoted"))
+    return F.struct(type_tag.alias("type"), value.alias("value"), bare.alias("bare"))
 
 
 def value_text(cells: Column, name: Column | str) -> Column:
@@ -63,7 +63,7 @@ def differing_names(first: Column, second: Column) -> Column:
 def cell_json(found: Column) -> Column:
     """A cell's value as the JSON kind it came as."""
     text = found["value"]
-    return F.when(found["quoted"], json_scalar(text)).otherwise(F.coalesce(text, F.lit("null")))
+    return F.coalesce(F.when(found["bare"], text), json_string(text))
 
 
 def plain_members(entries: Column) -> Column:

@@ -15,23 +15,23 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from changeloom.functions.arrays import append_all, bind, or_empty
-from changeloom.functions.cells import CELLS, CELLS_TYPE, value_text
+from changeloom.functions.cells import CELLS, CELLS_TYPE
 from changeloom.functions.parsing import JSON_NUMBER
 
-# Spark's JSON reader respells a number that is read as a string (1.50 becomes 1.5) and forgets
-# that it was one. So each scalar Value is first moved into a string member of its own, and Value
-# then tells whether it had quotes. An object or array stays where it is and fails to parse.
-_VALUE_MEMBER = r'"Value"[ \t\r\n]*+:[ \t\r\n]*+'
-_BARE_VALUE = (f"{_VALUE_MEMBER}({JSON_NUMBER}|true|false)", '"Value":false,"#text":"$1"')
-_QUOTED_VALUE = (f'{_VALUE_MEMBER}"', '"Value":true,"#text":"')
+# Asked for a string, Spark's JSON reader takes any value, forgets its kind and respells it if it is
+# a number (1.50 becomes 1.5). So numbers and booleans are first put in quotes and marked as bare.
+# Strings that may start with a bracket are marked too, which gives away real objects and arrays.
+# The patterns cannot match inside a string, where every quote has a backslash before it.
+_VALUE_MEMBER = r'"Value"(?<!\\"Value")[ \t\r\n]*+:[ \t\r\n]*+'
+_MARK_BARE = (f"{_VALUE_MEMBER}({JSON_NUMBER}|true|false)", '"#bare":true,"Value":"$1"')
+_MARK_BRACKETED = (rf'{_VALUE_MEMBER}(?="[{{\[\\])', '"#bare":false,"Value":')
 _ESCAPED_NAME = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in "Value")
 
 _ENVELOPE = (
     "struct<Timestamp: bigint, Operation: string, PrimaryKeys: array<string>,"
-    " Columns: map<string, struct<Type: string, `#text`: string, Value: boolean>>,"
+    " Columns: map<string, struct<Type: string, Value: string, `#bare`: boolean>>,"
     " SubMessage: map<string, string>, SubMessages: map<string, array<string>>>"
 )
 _STRICT_JSON = {
@@ -64,16 +64,15 @@ def decode_sub_record(text: Column) -> Column:
     return _read(text, _ENVELOPE, _to_envelope)
 
 
-def typed_value(cells: Column, column: T.StructField) -> Column:
-    """Read one column back into the type that ``encoding.encode_typed`` wrote it from."""
-    text = value_text(cells, column.name)
-    if column.dataType == T.TimestampType():
-        value = _instant(text.try_cast("bigint"))
-    elif column.dataType == T.BinaryType():
-        value = F.try_to_binary(text, F.lit("base64"))
-    else:
-        value = text.try_cast(column.dataType)
-    return value.alias(column.name)
+def header_of(parsed: Column) -> list[Column]:
+    """``op``, ``changed_at`` and ``primary_keys`` from the members of a parsed envelope."""
+    millis = parsed["Timestamp"]
+    changed_at = F.timestamp_millis(F.when(millis.between(-_MAX_MILLIS, _MAX_MILLIS), millis))
+    return [
+        parsed["Operation"].alias("op"),
+        changed_at.alias("changed_at"),
+        parsed["PrimaryKeys"].alias("primary_keys"),
+    ]
 
 
 def direct_sub_records(nested: Column) -> Column:
@@ -134,7 +133,7 @@ def _with_value_texts(value: Column) -> Column:
     has_escapes = F.contains(value, F.lit(rb"\u00"))
     unescaped = F.regexp_replace(text, f'"{_ESCAPED_NAME}"', '"Value"')
     text = F.when(has_escapes, unescaped).otherwise(text)
-    return F.regexp_replace(F.regexp_replace(text, *_BARE_VALUE), *_QUOTED_VALUE)
+    return F.regexp_replace(F.regexp_replace(text, *_MARK_BRACKETED), *_MARK_BARE)
 
 
 def _read(text: Column, schema: str, convert: Callable[[Column], Column]) -> Column:
@@ -156,32 +155,26 @@ def _to_envelope(raw: Column) -> Column:
         F.struct(singles.alias("singles"), lists.alias("lists")),
     )
     well_formed = (
-        _is_unambiguous(columns)
-        & (singles.isNull() | _is_unambiguous(singles))
-        & (lists.isNull() | _is_unambiguous(lists))
-    )
-    return F.when(
-        well_formed,
-        F.struct(
-            raw["Operation"].alias("op"),
-            _instant(raw["Timestamp"]).alias("changed_at"),
-            raw["PrimaryKeys"].alias("primary_keys"),
-            columns.cast(CELLS_TYPE).alias(CELLS),
-            nested.alias("nested"),
-        ),
+        _is_object_of(columns, _is_cell)
+        & (singles.isNull() | _is_object_of(singles, F.isnotnull))
+        & (lists.isNull() | _is_object_of(lists, F.isnotnull))
     )
+    cells = columns.cast(CELLS_TYPE).alias(CELLS)
+    return F.when(well_formed, F.struct(*header_of(raw), cells, nested.alias("nested")))
 
 
-def _is_unambiguous(members: Column) -> Column:
-    """Whether a JSON object has no name twice and no null member."""
+def _is_object_of(members: Column, fits: Callable[[Column], Column]) -> Column:
+    """Whether a JSON object has no name twice and only members that fit."""
     named_once = F.size(F.array_distinct(F.map_keys(members))) == F.size(members)
-    return named_once & F.forall(F.map_values(members), lambda member: member.isNotNull())
+    return named_once & F.forall(F.map_values(members), fits)
+
+
+def _is_cell(member: Column) -> Column:
+    text = member["Value"]
+    is_container = member["#bare"].isNull() & (text.startswith("{") | text.startswith("["))
+    return member.isNotNull() & ~is_container.eqNullSafe(True)
 
 
 def _is_sound(envelope: Column) -> Column:
     sub_records = all_sub_records(envelope["nested"])
     return envelope.isNotNull() & F.forall(sub_records, lambda node: node["record"].isNotNull())
-
-
-def _instant(millis: Column) -> Column:
-    return F.timestamp_millis(F.when(millis.between(-_MAX_MILLIS, _MAX_MILLIS), millis))

@@ -1,77 +1,18 @@
-"""Write rows as self-describing JSON records, the envelopes that ``decoding`` reads."""
+"""Write rows without a fixed schema as the envelopes that ``decoding`` reads."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from changeloom.functions.cells import cell_json
-from changeloom.functions.json_text import (
-    json_array,
-    json_member,
-    json_object,
-    json_scalar,
-    to_json,
-)
-
-# The envelope's type tag for each Spark type.
-_TYPE_TAGS = {
-    T.StringType: "string",
-    T.IntegerType: "integer",
-    T.LongType: "long",
-    T.TimestampType: "date",
-    T.FloatType: "float",
-    T.DoubleType: "double",
-    T.DecimalType: "decimal",
-    T.BooleanType: "boolean",
-    T.BinaryType: "binary",
-}
-
-
-def type_tag(data_type: T.DataType) -> str:
-    """The envelope's name for a Spark type."""
-    if type(data_type) not in _TYPE_TAGS:
-        raise ValueError(f"an envelope cannot hold a column of type {data_type.simpleString()}")
-    return _TYPE_TAGS[type(data_type)]
-
-
-def encode_typed(
-    record: Column,
-    payload: Iterable[T.StructField],
-    keep_nulls: bool = False,
-    pretty: bool = False,
-) -> Column:
-    """The envelope text of a struct with ``changed_at``, ``op``, ``primary_keys`` and a payload.
-
-    Instants are cut to milliseconds, bytes become base64, and NaN and the infinities become
-    strings. Null columns are left out unless ``keep_nulls`` asks for them with a null Value.
-    """
-
-    def column(field: T.StructField) -> Column:
-        value = record[field.name]
-        if field.dataType == T.TimestampType():
-            value = F.unix_millis(value)
-        tag = F.lit(type_tag(field.dataType)).alias("Type")
-        if keep_nulls:
-            # The writer skips an SQL null but spells out a variant null.
-            spelled = F.coalesce(value.cast("variant"), F.parse_json(F.lit("null")))
-            return F.struct(tag, spelled.alias("Value")).alias(field.name)
-        return F.when(value.isNotNull(), F.struct(tag, value.alias("Value"))).alias(field.name)
-
-    envelope = F.struct(
-        F.unix_millis(record["changed_at"]).alias("Timestamp"),
-        record["op"].alias("Operation"),
-        record["primary_keys"].alias("PrimaryKeys"),
-        F.struct(*(column(field) for field in payload)).alias("Columns"),
-    )
-    return to_json(envelope, pretty)
+from changeloom.functions.json_text import json_array, json_member, json_object, json_string
 
 
 def encode_cells(
     header: Column, cells: Column, sub_lists: Mapping[str, Column] | None = None
 ) -> Column:
-    """The envelope text of a row without a fixed schema.
+    """The envelope text of a row of cells.
 
     ``header`` is a struct with ``changed_at``, ``op`` and ``primary_keys``. ``sub_lists`` are named
     lists of envelope texts; a null list is left out.
@@ -79,23 +20,17 @@ def encode_cells(
 
     def column(entry: Column) -> Column:
         found = entry["value"]
-        tag, value = json_scalar(found["type"]), cell_json(found)
+        tag, value = json_string(found["type"]), cell_json(found)
         typed = F.concat(F.lit('{"Type":'), tag, F.lit(',"Value":'), value, F.lit("}"))
         return json_member(entry["key"], typed)
 
     members = {
         "Timestamp": F.unix_millis(header["changed_at"]).cast("string"),
-        "Operation": F.when(header["op"].isNotNull(), json_scalar(header["op"])),
+        "Operation": F.when(header["op"].isNotNull(), json_string(header["op"])),
         "PrimaryKeys": F.to_json(header["primary_keys"]),
         "Columns": json_object(F.transform(F.map_entries(cells), column)),
     }
     if sub_lists:
         lists = (json_member(name, json_array(texts)) for name, texts in sub_lists.items())
         members["SubMessages"] = json_object(F.array(*lists))
-    return json_object(F.array(*(json_member(name, json) for name, json in members.items())))
-
-
-def encode_list(envelopes: Column) -> Column:
-    """A list of envelope texts as the bytes of one pretty-printed JSON array."""
-    indented = F.transform(envelopes, lambda text: F.replace(text, F.lit("\n"), F.lit("\n  ")))
-    return json_array(indented, depth=F.lit(0)).cast("binary")
+    return json_object(F.array(*(json_member(name, text) for name, text in members.items())))

@@ -1,5 +1,7 @@
 """Write JSON whose member names come from the data, which ``to_json`` cannot do for mixed kinds."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,14 +14,15 @@ def to_json(value: Column, pretty: bool = False) -> Column:
     return F.to_json(value, {**_INSTANTS, "ignoreNullFields": "true", "pretty": str(pretty)})
 
 
-def json_scalar(value: Column) -> Column:
-    """The JSON form of one value; the text ``null`` for null."""
-    return F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+def json_string(text: Column) -> Column:
+    """A text as a JSON string; the word ``null`` for null."""
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
-def json_member(name: Column | str, json: Column) -> Column:
-    """``"name":json``, or null if ``json`` is null, which leaves the member out of its object."""
-    return F.concat(json_scalar(F.lit(name)), F.lit(":"), json)
+def json_member(name: Column | str, value: Column) -> Column:
+    """``"name":value`` for a JSON text, or null for null, which leaves the member out."""
+    quoted_name = F.lit(json.dumps(name)) if isinstance(name, str) else json_string(name)
+    return F.concat(quoted_name, F.lit(":"), value)
 
 
 def json_object(members: Column, depth: Column | None = None) -> Column:

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeloom.functions.json_text import to_json
-from changeloom.model import KEY, VALUE
+from changeloom.model import ACTION, KEY, VALUE
 from changeloom.operators.tables import without_deleted
 from changeloom.plans import addresses
-from changeloom.plans.addresses import OWNER
-from changeloom.sinks.destination import Destination
-from changeloom.sinks.stored import ACTION
+from changeloom.plans.addresses import OWNER, SHORT_FIELDS
+from changeloom.sinks.destination import BatchRun
 from changeloom.sources.files import read_log, read_logs
 from changeloom.streaming.application import Application, StreamRun
 from changeloom.streaming.tables import follow_join, follow_nesting
@@ -50,8 +49,9 @@ def nest_geocode(spark: SparkSession, data_dir: str, destination: str | None = N
     The number of such records on each side is written to ``misrouted``.
     """
     logs = read_logs(spark, data_dir, *_GEOCODE_SOURCES)
-    Destination(spark, destination).publish("misrouted", addresses.misrouted_counts(*logs))
-    return addresses.nested_geocodes(*logs).rows()
+    with BatchRun(spark, destination) as run:
+        run.report("misrouted", addresses.misrouted_counts(*logs))
+        return run.publish("addresses", addresses.nested_geocodes(*logs).rows())
 
 
 def nest_geocode_stream(
@@ -74,7 +74,8 @@ def nest_geocode_stream(
 def address_lists(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Publish one list of merged link and address pairs per owner; set aside those without one."""
     nesting = addresses.address_lists(*read_logs(spark, data_dir, *_PAIR_SOURCES))
-    published = Destination(spark, destination).publish_nesting("lists", nesting)
+    with BatchRun(spark, destination) as run:
+        published = run.publish_nesting("lists", nesting)
     return without_deleted(published).withColumnRenamed(KEY, OWNER)
 
 
@@ -94,12 +95,32 @@ def address_lists_stream(
     return output.live().where("address_count > 0").withColumnRenamed(KEY, OWNER)
 
 
+def address_list_shards_stream(
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    application: Application = Application(),
+    shards: int = 8,
+) -> DataFrame:
+    """Keep the address lists current in shards, for owners too large to publish at every change.
+
+    An address always lies in the same shard of its owner's list, so a change publishes only that
+    shard again. The shards together hold the whole list. An application keeps its number of shards.
+    """
+    with StreamRun(spark, destination, application) as run:
+        nesting = addresses.address_list_shards(*run.logs(data_dir, *_PAIR_SOURCES), shards)
+        output = follow_nesting(run, "shards", nesting)
+    filled = output.live().where("address_count > 0")
+    return filled.select(F.col(KEY).alias(OWNER), "shard", "address_count", "addresses")
+
+
 def addresses_by_zipcode(
-    spark: SparkSession, data_dir: str, destination: str | None = None
+    spark: SparkSession, data_dir: str, destination: str | None = None, page_size: int | None = None
 ) -> DataFrame:
     """Publish the live addresses as one list per zip code; set aside those without one."""
     nesting = addresses.zipcode_lists(read_log(spark, data_dir, "address_log"))
-    published = Destination(spark, destination).publish_nesting("lists", nesting)
+    with BatchRun(spark, destination) as run:
+        published = run.publish_nesting("lists", nesting, page_size)
     return without_deleted(published).withColumnRenamed(KEY, "zipcode")
 
 
@@ -123,11 +144,11 @@ def address_list_pages(
 
     Each page is one JSON value under the key ``<personid>/<page>``. Nothing is dropped.
     """
-    pages = addresses.address_pages(*read_logs(spark, data_dir, *_PAIR_SOURCES), page_size)
-    keyed = pages.withColumns(
-        {
-            KEY: F.concat_ws("/", OWNER, "page"),
-            VALUE: to_json(F.struct(pages.columns)).cast("binary"),
-        }
-    )
-    return Destination(spark, destination).publish("pages", keyed).select(pages.columns)
+    nesting = addresses.address_lists(*read_logs(spark, data_dir, *_PAIR_SOURCES), SHORT_FIELDS)
+    with BatchRun(spark, destination) as run:
+        pages = run.assemble(nesting, page_size).selectExpr(
+            f"{KEY} AS {OWNER}", "page", "page_count", "total_members AS address_count", "addresses"
+        )
+        value = to_json(F.struct(pages.columns)).cast("binary")
+        keyed = pages.withColumns({KEY: F.concat_ws("/", OWNER, "page"), VALUE: value})
+        return run.publish("pages", keyed).select(pages.columns)

@@ -1,32 +1,29 @@
 """Make masked copies of the logs that can be shared; ``operators.masking`` has the rules.
 
-A rejected record is reported by position, key and reason only, so no output holds its content.
+A rejected record is quarantined by position, key and reason only, so no output holds its content.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future
 from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from changeloom.functions.cells import CELLS, non_null, sorted_cells, sorted_names
-from changeloom.functions.topics import REPLICATION_PREFIX
-from changeloom.model import KEY, LOG_COLUMNS, POSITION, REASON, TOPIC, VALUE, payload_columns
+from changeloom.model import TOPIC
 from changeloom.operators import masking
-from changeloom.operators.caching import cached
-from changeloom.operators.joins import single_table, table_from
-from changeloom.operators.records import decode_records, faulty, sift_latest, sound
-from changeloom.operators.tables import distinct_records, latest_records, without_deleted
+from changeloom.operators.records import sift_latest
+from changeloom.operators.tables import faulty, latest_records, record_ids, without_deleted
 from changeloom.plans import anonymize
 from changeloom.plans.documents import DocumentForm, person_documents
-from changeloom.sinks.destination import Destination
-from changeloom.sources.files import read_log, read_logs
+from changeloom.sinks.destination import QUARANTINE, BatchRun, Destination
+from changeloom.sinks.tables import KeyedTable
+from changeloom.sources.files import read_log, read_logs, read_to_decode
 from changeloom.sources.schemas import DOCUMENT_SOURCES
-from changeloom.streaming.application import Application, StreamRun
-from changeloom.streaming.tables import follow_join
+from changeloom.streaming.application import Application, Batch, StreamRun
+from changeloom.streaming.records import follow_latest
+from changeloom.streaming.tables import follow_join, write_batch
 
 PERSON_TARGET, ADDRESS_TARGET, DOCUMENT_TARGET = "ANONPERSON", "ANONADDRESS", "ANONJOINED"
-REJECTED = "rejected"
 
 _TARGETS = MappingProxyType({"PERSON": PERSON_TARGET, "ADDRESS": ADDRESS_TARGET})
 
@@ -38,8 +35,9 @@ def anonymize_persons(
 
     Tombstones pass; every other record, even a DELETE, becomes an UPDATE at the run time.
     """
-    log = read_log(spark, data_dir, "person_log")
-    return _with_primary_key(_mask_log(log, Destination(spark, destination), PERSON_TARGET))
+    with BatchRun(spark, destination) as run:
+        masked = _mask_log(run, read_log(spark, data_dir, "person_log"), PERSON_TARGET)
+    return anonymize.with_primary_key(masked.result())
 
 
 def anonymize_addresses_stream(
@@ -48,36 +46,28 @@ def anonymize_addresses_stream(
     destination: str | None = None,
     application: Application = Application(),
 ) -> DataFrame:
-    """Keep ANONADDRESS, a masked copy of the address table, current from its change stream.
-
-    Records are masked before they reach the state, so the checkpoint holds nothing personal.
-    """
+    """Keep ANONADDRESS, a masked copy of the address table, current from its change stream."""
     with StreamRun(spark, destination, application) as run:
         screened = masking.screen(*run.logs(data_dir, "address_log"))
-        masked = masking.mask_typed(sound(screened), anonymize.run_time())
-        columns = [name for name in masked.columns if name != KEY]
-        records = table_from(masked, "record", columns, live=F.lit(True))
-        target = follow_join(run, ADDRESS_TARGET, single_table(records))
-        run.append(REJECTED, faulty(screened))
-    return _with_primary_key(target.live()).drop("changed_at")
+        run.append(QUARANTINE, faulty(screened))
+        target = follow_join(run, ADDRESS_TARGET, anonymize.masked_stream(screened))
+    return anonymize.with_primary_key(target.live()).drop("changed_at")
 
 
 def anonymized_person_documents(
-    spark: SparkSession, data_dir: str, destination: str | None = None
+    spark: SparkSession, data_dir: str, destination: str | None = None, page_size: int | None = None
 ) -> DataFrame:
     """Mask persons and addresses, then run the main job on the masked logs into ANONJOINED.
 
     Links are used as they are, since masking would cut them off from their owners.
     """
     persons, links, addresses = read_logs(spark, data_dir, *DOCUMENT_SOURCES)
-    outputs = Destination(spark, destination)
-    nesting = person_documents(
-        _mask_log(persons, outputs, PERSON_TARGET),
-        links,
-        _mask_log(addresses, outputs, ADDRESS_TARGET),
-        DocumentForm(("name", "email"), ("address_type", "street", "zipcode", "city")),
-    )
-    return without_deleted(outputs.publish_nesting(DOCUMENT_TARGET, nesting))
+    form = DocumentForm(("name", "email"), ("address_type", "street", "zipcode", "city"))
+    with BatchRun(spark, destination) as run:
+        masked_persons = _mask_log(run, persons, PERSON_TARGET)
+        masked_addresses = _mask_log(run, addresses, ADDRESS_TARGET)
+        nesting = person_documents(masked_persons.result(), links, masked_addresses.result(), form)
+        return without_deleted(run.publish_nesting(DOCUMENT_TARGET, nesting, page_size))
 
 
 def anonymize_topics(
@@ -91,23 +81,27 @@ def anonymize_topics(
     ``targets`` pairs each source with its target. Both are whole topic names, or else the name of a
     replicated table and that of an internal one, which then hold for every tenant and deployment.
     """
-    records = anonymize.with_targets(read_log(spark, data_dir, "topic_records"), targets)
-    outputs = Destination(spark, destination)
-    with sift_latest(masking.screen(decode_records(records))) as (latest, rejected):
-        written = outputs.publish("topics", anonymize.masked_snapshot(latest), [TOPIC])
-        outputs.set_aside(faulty(rejected), REJECTED)
-    cells, primary_key = F.col(CELLS), masking.first_primary_key()
-    return decode_records(written).select(
-        F.col("source").alias(TOPIC),
-        KEY,
-        "tombstone",
-        "op",
-        primary_key.alias("primary_key"),
-        cells[primary_key]["value"].alias("kept_value"),
-        _masked_strings(F.col("primary_keys")),
-        F.array_except(sorted_names(cells), F.map_keys(non_null(cells))).alias("null_columns"),
-        VALUE,
-    )
+    sources = anonymize.screened_sources(read_to_decode(spark, data_dir), targets)
+    with BatchRun(spark, destination) as run:
+        latest = run.quarantine(sift_latest(sources), evidence=())
+        written = run.publish("topics", anonymize.masked_snapshot(latest), [TOPIC])
+    return anonymize.snapshot_summary(written)
+
+
+def anonymize_topics_stream(
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    application: Application = Application(),
+    targets: Mapping[str, str] = _TARGETS,
+) -> DataFrame:
+    """Keep the masked topics of ``anonymize_topics`` current, and return their latest records.
+
+    A masked record keeps its position, so the job needs no state to put late records in place.
+    """
+    with StreamRun(spark, destination, application) as run:
+        output = follow_masked(run, *run.logs(data_dir, "topic_records"), targets)
+    return anonymize.snapshot_summary(latest_records(output.read()))
 
 
 def anonymize_history_keep_keys(
@@ -120,49 +114,30 @@ def anonymize_history_keep_keys(
 
     Every record keeps its position, key, header, primary key columns and those in ``also_keep``.
     """
-    records = read_log(spark, data_dir, "topic_records")
-    replicas = distinct_records(records.where(F.col(TOPIC).startswith(REPLICATION_PREFIX)))
-    screened = masking.screen(decode_records(replicas), need_primary_key=False)
-    kept_names = masking.primary_keys_and(also_keep)
-    masked = masking.with_encoded_value(
-        masking.mask_cells(screened, kept_names, anonymize.run_time())
-    ).select(TOPIC, *LOG_COLUMNS, VALUE, REASON)
-    outputs = Destination(spark, destination)
-    with cached(masked):
-        written = outputs.publish("topics", sound(masked), [TOPIC])
-        outputs.set_aside(faulty(masked), REJECTED)
-    kept = F.map_filter(non_null(F.col(CELLS)), lambda name, _: _is_in(kept_names, name))
-    return decode_records(written).select(
-        TOPIC,
-        *POSITION,
-        KEY,
-        "tombstone",
-        "op",
-        sorted_cells(kept, "value").alias("kept"),
-        _masked_strings(kept_names),
-        VALUE,
-    )
-
-
-def _mask_log(log: DataFrame, outputs: Destination, target: str) -> DataFrame:
-    screened = masking.screen(log)
-    outputs.set_aside(faulty(screened).distinct(), f"{REJECTED}/{target}")
-    masked = masking.mask_typed(latest_records(sound(screened)), anonymize.run_time())
-    return outputs.publish(target, masked)
+    masked = anonymize.masked_history(read_to_decode(spark, data_dir), also_keep)
+    written = Destination(spark, destination).publish_sound("topics", masked, [TOPIC], evidence=())
+    return anonymize.history_summary(written, also_keep)
 
 
-def _with_primary_key(masked: DataFrame) -> DataFrame:
-    primary_key = masking.first_primary_key().alias("primary_key")
-    return masked.select(KEY, "tombstone", "op", "changed_at", primary_key, *payload_columns(masked))
+def follow_masked(
+    run: StreamRun,
+    records: DataFrame,
+    targets: Mapping[str, str],
+    forward: Callable[[DataFrame], None] | None = None,
+) -> KeyedTable:
+    """Add each batch's latest record per key to the masked topics, and give it to ``forward``."""
+    output = run.keyed_table("topics", record_ids(records), partition_by=[TOPIC])
 
+    def mask(batch: Batch) -> None:
+        write_batch(output, batch, anonymize.masked_snapshot(batch.rows))
+        if forward:
+            forward(output.last_change())
 
-def _is_in(names: Column, name: Column) -> Column:
-    return F.array_contains(names, name).eqNullSafe(True)
+    follow_latest(run, "topics", anonymize.screened_sources(records, targets), mask, evidence=())
+    return output
 
 
-def _masked_strings(kept_names: Column) -> Column:
-    strings = F.map_filter(
-        non_null(F.col(CELLS)),
-        lambda name, found: (found["type"] == "string") & ~_is_in(kept_names, name),
-    )
-    return sorted_cells(strings, "value").alias("masked_strings")
+def _mask_log(run: BatchRun, log: DataFrame, target: str) -> Future[DataFrame]:
+    screened = masking.screen(log)
+    run.report(f"{QUARANTINE}/{target}", faulty(screened).distinct())
+    return run.report(target, anonymize.masked_table(screened))

@@ -2,15 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changeloom.operators.tables import without_deleted
 from changeloom.plans import attachments
-from changeloom.sinks.destination import Destination
+from changeloom.sinks.destination import BatchRun
 from changeloom.sources.files import read_log
 from changeloom.streaming.application import Application, StreamRun
 from changeloom.streaming.tables import follow_nesting
 
 
 def documents_of_type(
-    spark: SparkSession, data_dir: str, destination: str | None = None, object_type: str = "PERSON"
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    object_type: str = "PERSON",
+    page_size: int | None = None,
 ) -> DataFrame:
     """Publish the documents with content of each object of one type, for other jobs to read.
 
@@ -20,8 +25,9 @@ def documents_of_type(
     log = read_log(spark, data_dir, "document_log")
     name = attachments.list_table_name(object_type)
     nesting = attachments.encoded_attachments(log, object_type)
-    published = Destination(spark, destination).publish_nesting(name, nesting)
-    return attachments.decoded_attachments(published)
+    with BatchRun(spark, destination) as run:
+        published = run.publish_nesting(name, nesting, page_size)
+    return attachments.decoded_attachments(without_deleted(published))
 
 
 def documents_of_type_stream(

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changeloom.model import ACTION
 from changeloom.operators.tables import without_deleted
 from changeloom.plans import attributes
-from changeloom.sinks.destination import Destination
-from changeloom.sinks.stored import ACTION
+from changeloom.sinks.destination import SET_ASIDE, BatchRun, Destination
 from changeloom.sources.files import read_logs
 from changeloom.streaming.application import Application, StreamRun
 from changeloom.streaming.tables import follow_nesting
@@ -21,8 +21,9 @@ def join_single_field(
     The name is used as it is spelled. Preferences without a name are set aside.
     """
     persons, preferences = read_logs(spark, data_dir, "person_log", "preference_log")
-    Destination(spark, destination).set_aside(attributes.nameless_preferences(preferences))
-    return attributes.with_preference(persons, preferences).rows()
+    with BatchRun(spark, destination) as run:
+        run.report(SET_ASIDE, attributes.nameless_preferences(preferences))
+        return run.publish("persons", attributes.with_preference(persons, preferences).rows())
 
 
 def fold_attributes(
@@ -34,7 +35,8 @@ def fold_attributes(
     set aside.
     """
     nesting = attributes.folded_attributes(*read_logs(spark, data_dir, *_SOURCES))
-    return without_deleted(Destination(spark, destination).publish_nesting("persons", nesting))
+    with BatchRun(spark, destination) as run:
+        return without_deleted(run.publish_nesting("persons", nesting))
 
 
 def fold_attributes_stream(

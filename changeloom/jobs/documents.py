@@ -4,20 +4,17 @@ from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from changeloom.functions.arrays import or_empty
 from changeloom.jobs.tables import LAST_WEEK
-from changeloom.model import DELETED, KEY
+from changeloom.model import ACTION, KEY
 from changeloom.operators.joins import all_updates
-from changeloom.operators.tables import logged_before, logged_since
-from changeloom.operators.versions import TICK
+from changeloom.operators.tables import logged_before, logged_since, without_deleted
 from changeloom.plans import documents
 from changeloom.plans.documents import ADDRESSES, DocumentForm
-from changeloom.sinks.destination import Destination
-from changeloom.sinks.stored import ACTION, StoredNesting
+from changeloom.sinks.destination import BatchRun, Destination
+from changeloom.sinks.stored import StoredNesting
 from changeloom.sources.files import log_path, read_logs, read_source
-from changeloom.sources.schemas import DOCUMENT_SOURCES
+from changeloom.sources.schemas import DOCUMENT_SOURCES, LOG_SCHEMAS
 from changeloom.streaming.application import Application, StreamRun
 from changeloom.streaming.tables import follow_nesting
 
@@ -34,6 +31,7 @@ def publish_person_documents(
     addresses: str,
     destination: str | None = None,
     form: DocumentForm = DocumentForm(),
+    page_size: int | None = None,
 ) -> DataFrame:
     """Turn the three logs at these paths into one JSON document per person.
 
@@ -41,10 +39,10 @@ def publish_person_documents(
     names. A person who once existed and is removed gets a null document. Pairs without an owner are
     set aside and counted. A rerun replaces the output.
     """
-    paths = (persons, links, addresses)
-    logs = (read_source(spark, path, name) for path, name in zip(paths, DOCUMENT_SOURCES))
-    nesting = documents.person_documents(*logs, form)
-    return Destination(spark, destination).publish_nesting(OUTPUT, nesting)
+    sources = zip((persons, links, addresses), DOCUMENT_SOURCES)
+    logs = (read_source(spark, path, LOG_SCHEMAS[name]) for path, name in sources)
+    with BatchRun(spark, destination) as run:
+        return run.publish_nesting(OUTPUT, documents.person_documents(*logs, form), page_size)
 
 
 def person_documents(
@@ -96,9 +94,9 @@ def person_documents_backfill_stream(
 
     The stream takes only records collected from ``handover`` on. Deletes apply to all three logs.
     """
-    form = DocumentForm(apply_deletes=True)
+    logs, form = read_logs(spark, data_dir, *DOCUMENT_SOURCES), DocumentForm(apply_deletes=True)
     with StreamRun(spark, destination, application) as run:
-        old = (logged_before(log, handover) for log in read_logs(spark, data_dir, *DOCUMENT_SOURCES))
+        old = (logged_before(log, handover) for log in logs)
         new = (logged_since(log, handover) for log in run.logs(data_dir, *DOCUMENT_SOURCES))
         history, changes = (documents.person_documents(*logs, form) for logs in (old, new))
         output = follow_nesting(run, OUTPUT, changes, backfill=history)
@@ -117,14 +115,11 @@ def person_documents_upsert(
     new = documents.person_documents(*(logged_since(log, since) for log in logs))
     outputs = Destination(spark, destination)
     stored = StoredNesting(new, f"{outputs.path}/_state", outputs, OUTPUT)
-    if not stored.state.store.exists():
+    if not stored.has_state():
         old = documents.person_documents(*(logged_before(log, since) for log in logs))
         stored.merge(all_updates(*old.tables))
     stored.merge(all_updates(*new.tables))
-    address_keys = F.when(~F.col(DELETED), or_empty(F.col(ADDRESSES)[KEY]))
-    return stored.output.last_change().select(
-        KEY, ACTION, "name", address_keys.alias("address_keys")
-    )
+    return documents.change_summary(stored.output.last_change())
 
 
 def person_documents_update_feed(
@@ -132,6 +127,7 @@ def person_documents_update_feed(
     data_dir: str,
     destination: str | None = None,
     interval_seconds: float = 86_400,
+    page_size: int | None = None,
 ) -> DataFrame:
     """Publish every successive version of each person's document.
 
@@ -140,8 +136,7 @@ def person_documents_update_feed(
     first pair arrives and empty once all have left, and a removed person gets a tombstone.
     """
     logs = read_logs(spark, data_dir, *DOCUMENT_SOURCES)
-    versions = documents.document_versions(*logs, timedelta(seconds=interval_seconds))
-    feed = versions.select(KEY, "version", TICK, DELETED, "name", ADDRESSES, "document")
+    feed = documents.document_versions(*logs, timedelta(seconds=interval_seconds), page_size)
     return Destination(spark, destination).publish("document_versions", feed)
 
 
@@ -150,13 +145,15 @@ def person_documents_as_of(
     data_dir: str,
     destination: str | None = None,
     instants: Sequence[datetime] = MONTH_STARTS,
+    page_size: int | None = None,
 ) -> DataFrame:
     """Write one folder per instant with each person's address list as it stood then.
 
     Only records collected before the instant count, so a later record never rewrites a snapshot.
     """
     snapshots = documents.snapshots(*read_logs(spark, data_dir, *DOCUMENT_SOURCES), instants)
-    return Destination(spark, destination).publish("snapshots", snapshots, ["as_of"])
+    rows = snapshots.rows(page_size)
+    return Destination(spark, destination).publish("snapshots", rows, snapshots.scope)
 
 
 def person_document_pages(
@@ -164,10 +161,12 @@ def person_document_pages(
 ) -> DataFrame:
     """Publish the person documents in pages, for data in which an owner outgrows one record.
 
-    Page 1 has the person's columns; the pages' ``addresses`` put together are the whole list.
+    Each page is a document with the person's columns, and their ``addresses`` put together are the
+    whole list. Removed persons are published as tombstones but not returned.
     """
-    pages = documents.document_pages(*read_logs(spark, data_dir, *DOCUMENT_SOURCES), page_size)
-    return Destination(spark, destination).publish("document_pages", pages)
+    paths = _source_paths(data_dir)
+    pages = publish_person_documents(spark, *paths, destination, page_size=page_size)
+    return without_deleted(pages)
 
 
 def address_list_states(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from changeloom.model import HEADER_COLUMNS
 from changeloom.plans import history
 from changeloom.plans.addresses import OWNER
 from changeloom.sinks.destination import Destination
-from changeloom.sources.files import read_log
+from changeloom.sources.files import read_log, read_to_decode
 
 
 def effective_address_changes(
@@ -33,8 +33,8 @@ def person_version_history(
 
 
 def column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the columns that each update changed, with old and new text, for topics of any schema."""
-    return history.column_changes(read_log(spark, data_dir, "topic_records"))
+    """List the columns that each update changed, with old and new text, whatever the schema."""
+    return history.column_changes(read_to_decode(spark, data_dir))
 
 
 def list_retractions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changeloom.model import ACTION
 from changeloom.operators.tables import without_deleted
 from changeloom.plans import profiles
-from changeloom.sinks.destination import Destination
-from changeloom.sinks.stored import ACTION
+from changeloom.sinks.destination import BatchRun, Destination
 from changeloom.sources.files import read_logs
 from changeloom.sources.schemas import DOCUMENT_SOURCES
 from changeloom.streaming.application import Application, StreamRun
@@ -15,7 +15,7 @@ _PROFILE_SOURCES = (*DOCUMENT_SOURCES, "geocode_log", "attribute_log", "document
 
 
 def person_profiles(
-    spark: SparkSession, data_dir: str, destination: str | None = None
+    spark: SparkSession, data_dir: str, destination: str | None = None, page_size: int | None = None
 ) -> DataFrame:
     """Publish one JSON profile per person: addresses with geocodes, documents and attributes.
 
@@ -23,7 +23,8 @@ def person_profiles(
     aside.
     """
     nesting = profiles.person_profiles(*read_logs(spark, data_dir, *_PROFILE_SOURCES))
-    published = Destination(spark, destination).publish_nesting("profiles", nesting)
+    with BatchRun(spark, destination) as run:
+        published = run.publish_nesting("profiles", nesting, page_size)
     return without_deleted(published).drop("document")
 
 
@@ -41,9 +42,9 @@ def person_profiles_stream(
 
 
 def address_documents(
-    spark: SparkSession, data_dir: str, destination: str | None = None
+    spark: SparkSession, data_dir: str, destination: str | None = None, page_size: int | None = None
 ) -> DataFrame:
     """Publish one JSON document per address, with its owner and the documents attached to it."""
     sources = ("address_log", "person_address_log", "person_log", "document_log")
-    documents = profiles.address_documents(*read_logs(spark, data_dir, *sources))
+    documents = profiles.address_documents(*read_logs(spark, data_dir, *sources), page_size)
     return Destination(spark, destination).publish("documents", documents).drop("document")

@@ -5,13 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from changeloom.model import KEY, VALUE
 from changeloom.operators.tables import without_deleted
 from changeloom.plans import record_lists
-from changeloom.sinks.destination import Destination
-from changeloom.sources.files import read_log
+from changeloom.sinks.destination import BatchRun, Destination
+from changeloom.sources.files import read_log, read_to_decode
 from changeloom.sources.schemas import ATTRIBUTE
 
+_LISTS = "list_records"
+
 
 def encode_record_lists(
-    spark: SparkSession, data_dir: str, destination: str | None = None
+    spark: SparkSession, data_dir: str, destination: str | None = None, page_size: int | None = None
 ) -> DataFrame:
     """Publish each person's attribute rows as one encoded list, and read the lists back.
 
@@ -19,7 +21,8 @@ def encode_record_lists(
     """
     log = read_log(spark, data_dir, "attribute_log")
     nesting = record_lists.encoded_lists(log, "personid", ATTRIBUTE)
-    published = without_deleted(Destination(spark, destination).publish_nesting("lists", nesting))
+    with BatchRun(spark, destination) as run:
+        published = without_deleted(run.publish_nesting("lists", nesting, page_size))
     fields = [field for field in ATTRIBUTE if field.name != "personid"]
     return record_lists.typed_lists(published, fields).withColumnRenamed(KEY, "personid")
 
@@ -31,25 +34,24 @@ def decode_record_lists(
 
     A null value is an empty list, and a list with any corrupt part is quarantined whole.
     """
-    members = record_lists.team_members(read_log(spark, data_dir, "list_records"))
-    decoded, _ = Destination(spark, destination).publish_split("lists", members)
-    return decoded.drop(VALUE)
+    members = record_lists.team_members(read_to_decode(spark, data_dir, _LISTS))
+    return Destination(spark, destination).publish_sound("lists", members, without=[VALUE])
 
 
 def concat_record_lists(
     spark: SparkSession, data_dir: str, first: str = "team_players", second: str = "team_staff"
 ) -> DataFrame:
     """Append one topic's current list to another's for each key, keeping order and repeats."""
-    return record_lists.concatenated(read_log(spark, data_dir, "list_records"), first, second)
+    return record_lists.concatenated(read_to_decode(spark, data_dir, _LISTS), first, second)
 
 
 def subtract_record_lists(
     spark: SparkSession, data_dir: str, first: str = "team_players", second: str = "team_suspended"
 ) -> DataFrame:
     """Remove from one topic's current list every copy of each person who is in another's."""
-    return record_lists.subtracted(read_log(spark, data_dir, "list_records"), first, second)
+    return record_lists.subtracted(read_to_decode(spark, data_dir, _LISTS), first, second)
 
 
 def list_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover who joined and who left from the successive versions of each list."""
-    return record_lists.membership_changes(read_log(spark, data_dir, "list_records"))
+    return record_lists.membership_changes(read_to_decode(spark, data_dir, _LISTS))

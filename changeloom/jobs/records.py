@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.functions.cells import CELLS, sorted_cells
-from changeloom.functions.decoding import typed_value
 from changeloom.model import KEY, POSITION, TOPIC, VALUE
-from changeloom.operators.records import decode_records, encode_records, faulty, sift_latest
+from changeloom.operators.records import decode_records, decode_typed, encode_typed, sift_latest
 from changeloom.operators.tables import distinct_records
 from changeloom.plans import topics
-from changeloom.sinks.destination import QUARANTINE, Destination
-from changeloom.sources.files import read_log
+from changeloom.sinks.destination import BatchRun, Destination
+from changeloom.sources.files import read_log, read_to_decode
+from changeloom.sources.schemas import PERSON
 
 
 def decode_record_columns(
@@ -20,9 +19,8 @@ def decode_record_columns(
 
     Corrupt records are quarantined in the same pass, and nothing is salvaged from them.
     """
-    columns = topics.record_columns(read_log(spark, data_dir, "topic_records")).drop("logged_at")
-    decoded, _ = Destination(spark, destination).publish_split("columns", columns)
-    return decoded.drop(VALUE)
+    columns = topics.record_columns(read_to_decode(spark, data_dir)).drop("logged_at")
+    return Destination(spark, destination).publish_sound("columns", columns, without=[VALUE])
 
 
 def decode_typed_persons(
@@ -33,8 +31,8 @@ def decode_typed_persons(
     A value that doesn't fit its declared type becomes null and is named in ``bad_columns``.
     Columns that the schema doesn't know are named in ``extra_columns``.
     """
-    persons = topics.typed_persons(read_log(spark, data_dir, "topic_records"))
-    log, _ = Destination(spark, destination).publish_split("person_log", persons)
+    persons = topics.typed_persons(read_to_decode(spark, data_dir))
+    log = Destination(spark, destination).publish_sound("person_log", persons, without=[VALUE])
     reports = ("bad_columns", "extra_columns")
     return log.select(TOPIC, *POSITION, KEY, "tombstone", "op", *topics.PERSON_PARSERS, *reports)
 
@@ -43,24 +41,11 @@ def encode_change_records(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
     """Write the person log as keyed envelopes, and return them with what decoding gives back."""
-    log = read_log(spark, data_dir, "person_log")
-    encoded = encode_records(distinct_records(log))
+    encoded = encode_typed(distinct_records(read_log(spark, data_dir, "person_log")))
     written = Destination(spark, destination).publish("person_records", encoded)
-    cells = F.col(CELLS)
-    column_types = F.transform(
-        sorted_cells(cells, "type"), lambda found: F.concat_ws(":", found["name"], found["type"])
-    )
+    header = ("column_types", "op", "changed_at", "primary_keys")
     shown = ("name", "birth_date", "balance_cents", "height_m", "remarks")
-    return decode_records(written).select(
-        *POSITION,
-        KEY,
-        VALUE,
-        column_types.alias("column_types"),
-        "op",
-        "changed_at",
-        "primary_keys",
-        *(typed_value(cells, log.schema[name]) for name in shown),
-    )
+    return decode_typed(written, PERSON).select(*POSITION, KEY, VALUE, *header, *shown)
 
 
 def flatten_records_to_json(
@@ -71,14 +56,12 @@ def flatten_records_to_json(
     Sub-records stay nested to any depth and null columns are left out. Corrupt records are
     quarantined.
     """
-    decoded = decode_records(read_log(spark, data_dir, "topic_records"))
-    outputs = Destination(spark, destination)
-    with sift_latest(decoded) as (latest, corrupt):
-        documents = outputs.publish("documents", topics.flat_documents(latest))
-        outputs.set_aside(faulty(corrupt, VALUE), QUARANTINE)
+    with BatchRun(spark, destination) as run:
+        latest = run.quarantine(sift_latest(decode_records(read_to_decode(spark, data_dir))))
+        documents = run.publish("documents", topics.flat_documents(latest))
     return documents.withColumn("document", F.col(VALUE).cast("string")).drop(VALUE)
 
 
 def unnest_sub_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take nested records apart: one row per sub-record at any depth, with its path."""
-    return topics.sub_record_rows(read_log(spark, data_dir, "topic_records"))
+    return topics.sub_record_rows(read_to_decode(spark, data_dir))

@@ -5,7 +5,8 @@ FROM (
     SELECT *, list_transform(
         [addressid, street, zipcode, city, modified_by],
         lambda text, i: CASE
-            WHEN primary_key = ['addressid', 'street', 'zipcode', 'city', 'modified_by'][i] THEN text
+            WHEN primary_key = ['addressid', 'street', 'zipcode', 'city', 'modified_by'][i]
+                THEN text
             ELSE repeat('x', length(regexp_replace(text, '[\x{10000}-\x{10FFFF}]', 'xx', 'g')))
         END
     ) AS masked

@@ -1,6 +1,9 @@
 SELECT record_key,
-    CASE WHEN g.place IS NULL THEN 'plain' WHEN g.addressid IS NULL THEN 'nested' ELSE 'replaced' END
-        AS outcome,
+    CASE
+        WHEN g.place IS NULL THEN 'plain'
+        WHEN g.addressid IS NULL THEN 'nested'
+        ELSE 'replaced'
+    END AS outcome,
     CASE WHEN outcome = 'replaced' THEN g.addressid ELSE a.addressid END AS addressid,
     CASE WHEN outcome <> 'replaced' THEN a.street END AS street,
     CASE WHEN outcome = 'replaced' THEN g.zipcode ELSE a.zipcode END AS zipcode,

@@ -1,7 +1,8 @@
 WITH tables AS (
     SELECT *
     FROM (
-        SELECT *, unnest([make_timestamptz(2024, m, 1, 0, 0, 0, 'UTC') FOR m IN range(2, 8)]) AS as_of
+        SELECT *,
+            unnest([make_timestamptz(2024, m, 1, 0, 0, 0, 'UTC') FOR m IN range(2, 8)]) AS as_of
         FROM (
             SELECT 'person' AS side, * FROM all_persons
             UNION ALL BY NAME SELECT 'link' AS side, * FROM all_links

@@ -6,7 +6,8 @@ FROM (
             WHEN record_key IS NULL THEN 'null_key'
             WHEN NOT is_event THEN NULL
             WHEN coalesce(len(primary_keys), 0) = 0 THEN 'no_primary_key'
-            WHEN list_bool_or([cells[c].Value IS NULL FOR c IN primary_keys]) THEN 'null_primary_key'
+            WHEN list_bool_or([cells[c].Value IS NULL FOR c IN primary_keys])
+                THEN 'null_primary_key'
             WHEN len(primary_keys) = 1 AND cells[primary_keys[1]].Value <> record_key
                 THEN 'key_mismatch'
         END AS reason,

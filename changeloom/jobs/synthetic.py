@@ -1,17 +1,12 @@
 """Load tests on generated logs; ``plans.synthetic`` describes their shape."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from changeloom.functions.cells import CELLS, value_text
-from changeloom.model import KEY, TOPIC
-from changeloom.operators.records import decode_records, restore_typed
+from changeloom.model import TOPIC
 from changeloom.operators.tables import without_deleted
 from changeloom.plans import synthetic
 from changeloom.plans.documents import DocumentForm, person_documents
-from changeloom.sinks.destination import Destination
+from changeloom.sinks.destination import BatchRun, Destination
 from changeloom.sources.files import read_log
 
 DOCUMENT_TARGET = "TESTJOINED"
@@ -24,8 +19,20 @@ def generate_change_logs(
     seed: int | None = None,
 ) -> DataFrame:
     """Write encoded person, link and address logs for this many persons, one folder per topic."""
-    logs = synthetic.synthetic_logs(spark, persons, seed)
-    return _write_logs(logs, Destination(spark, destination))
+    encoded = synthetic.encoded_topics(synthetic.synthetic_logs(spark, persons, seed))
+    return Destination(spark, destination).publish("topics", encoded, [TOPIC])
+
+
+def run_load_test(
+    spark: SparkSession, destination: str | None = None, persons: int = synthetic.STANDARD_PERSONS
+) -> DataFrame:
+    """Generate logs for this many persons, read them back and run the main job into TESTJOINED."""
+    generated = synthetic.synthetic_logs(spark, persons)
+    form = DocumentForm(address_fields=("street", "city", "other"))
+    with BatchRun(spark, destination) as run:
+        written = run.publish("topics", synthetic.encoded_topics(generated), [TOPIC])
+        nesting = person_documents(*synthetic.decoded_topics(written, generated), form)
+        return without_deleted(run.publish_nesting(DOCUMENT_TARGET, nesting))
 
 
 def synthetic_change_logs(
@@ -33,34 +40,12 @@ def synthetic_change_logs(
 ) -> DataFrame:
     """Generate logs as large as the real address log, and return their records as read back."""
     persons = synthetic.persons_for(read_log(spark, data_dir, "address_log"))
-    cells = F.col(CELLS)
-    named = ("personid", "name", "gender", "addressid", "street", "city", "other")
-    padding = F.transform(F.lit(list(synthetic.RANDOM_FIELDS)), lambda name: value_text(cells, name))
-    return decode_records(generate_change_logs(spark, destination, persons)).select(
-        TOPIC,
-        KEY,
-        F.col("log_offset").alias("seq"),
-        "op",
-        F.get("primary_keys", 0).alias("primary_key"),
-        *(value_text(cells, name).alias(name) for name in named),
-        padding.alias("random_fields"),
-    )
+    return synthetic.generated_records(generate_change_logs(spark, destination, persons))
 
 
 def synthetic_person_documents(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
-    """Generate logs as large as the real address log and run the main job on them into TESTJOINED."""
+    """Run the load test on generated logs that are as large as the real address log."""
     persons = synthetic.persons_for(read_log(spark, data_dir, "address_log"))
-    generated, outputs = synthetic.synthetic_logs(spark, persons), Destination(spark, destination)
-    decoded = decode_records(_write_logs(generated, outputs))
-    logs = (
-        restore_typed(decoded.where(F.col(TOPIC) == topic), log.schema)
-        for topic, log in generated.items()
-    )
-    nesting = person_documents(*logs, DocumentForm(address_fields=("street", "city", "other")))
-    return without_deleted(outputs.publish_nesting(DOCUMENT_TARGET, nesting))
-
-
-def _write_logs(logs: Mapping[str, DataFrame], outputs: Destination) -> DataFrame:
-    return outputs.publish("topics", synthetic.encoded_topics(logs), [TOPIC])
+    return run_load_test(spark, destination, persons)

@@ -5,11 +5,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.model import KEY, POSITION, change_action, payload_columns
+from changeloom.model import ACTION, KEY, POSITION, change_action, payload_columns
 from changeloom.operators.joins import single_table, table_from
 from changeloom.operators.tables import change_events, live_rows, logged_before, logged_since
 from changeloom.sinks.destination import Destination
-from changeloom.sinks.stored import ACTION, StoredTables
+from changeloom.sinks.stored import StoredTables
 from changeloom.sources.files import read_log
 from changeloom.streaming.application import Application, StreamRun
 from changeloom.streaming.tables import follow_join

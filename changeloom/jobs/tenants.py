@@ -1,20 +1,19 @@
 """Jobs from raw bytes to documents, for every tenant and deployment and with no fixed schema."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.functions.topics import SCOPE, is_replica_of, scoped_topic
-from changeloom.model import KEY, POSITION, TOPIC, VALUE
-from changeloom.operators.joins import all_updates
-from changeloom.operators.records import decode_records, faulty, sift_latest
-from changeloom.operators.tables import without_deleted
+from changeloom.functions.topics import scoped_topic
+from changeloom.model import TOPIC, VALUE
+from changeloom.operators.records import decode_records, sift_latest
 from changeloom.plans import tenants
-from changeloom.plans.documents import ADDRESSES
 from changeloom.plans.tenants import SourceNames
-from changeloom.sinks.destination import QUARANTINE, Destination
-from changeloom.sources.files import read_log
+from changeloom.sinks.destination import BatchRun
+from changeloom.sources.files import read_to_decode
 from changeloom.streaming.application import Application, StreamRun
-from changeloom.streaming.tables import stored_nesting
+from changeloom.streaming.records import follow_decoded_nesting
 
 OUTPUT = "documents"
 
@@ -24,19 +23,18 @@ def tenant_person_documents(
     data_dir: str,
     destination: str | None = None,
     names: SourceNames = SourceNames(),
+    page_size: int | None = None,
 ) -> DataFrame:
     """Decode each tenant's replicated topics and publish nested person documents as JSON bytes.
 
     Each tenant and deployment gets its own folder, with tombstones for removed persons. Corrupt
     records are quarantined and pairs without an owner set aside.
     """
-    decoded = _decode_sources(read_log(spark, data_dir, "topic_records"), names)
-    outputs = Destination(spark, destination)
-    with sift_latest(decoded, last_writes=True) as (latest, corrupt):
-        nesting = tenants.tenant_documents(latest, names)
-        published = outputs.publish_nesting(OUTPUT, nesting, SCOPE)
-        outputs.set_aside(faulty(corrupt, VALUE), QUARANTINE)
-    return _readable(without_deleted(published))
+    decoded = tenants.decoded_sources(read_to_decode(spark, data_dir), names)
+    with BatchRun(spark, destination) as run:
+        latest = run.quarantine(sift_latest(decoded, last_writes=True))
+        published = run.publish_nesting(OUTPUT, tenants.tenant_documents(latest, names), page_size)
+    return tenants.readable_documents(published)
 
 
 def tenant_person_documents_stream(
@@ -51,52 +49,35 @@ def tenant_person_documents_stream(
     New tenants and new columns need no restart. Corrupt records are quarantined without stopping.
     """
     with StreamRun(spark, destination, application) as run:
-        decoded = _decode_sources(*run.logs(data_dir, "topic_records"), names)
-        stored = stored_nesting(run, OUTPUT, tenants.tenant_documents(decoded, names))
-        quarantine = run.destination.keyed_table(QUARANTINE, [TOPIC, *POSITION])
-
-        def merge(batch: DataFrame, _token: str) -> None:
-            with sift_latest(batch) as (latest, corrupt):
-                stored.merge(all_updates(*tenants.tenant_documents(latest, names).tables))
-                quarantine.upsert(faulty(corrupt, VALUE))
-
-        run.for_each_batch(OUTPUT, decoded, merge)
-    return _readable(stored.output.live())
+        decoded = tenants.decoded_sources(*run.logs(data_dir, "topic_records"), names)
+        documents = partial(tenants.tenant_documents, names=names)
+        output = follow_decoded_nesting(run, OUTPUT, decoded, documents)
+    return tenants.readable_documents(output.read())
 
 
 def merge_dynamic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge raw links and addresses column by column, showing where the link overwrites."""
-    return tenants.merged_cells(read_log(spark, data_dir, "topic_records"))
+    return tenants.merged_cells(read_to_decode(spark, data_dir))
 
 
-def team_rosters(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+def team_rosters(
+    spark: SparkSession, data_dir: str, destination: str | None = None, page_size: int | None = None
+) -> DataFrame:
     """Nest each team's members, with their names, under the team.
 
     The rosters go to each tenant's internal topic TEAMROSTER as envelopes with sub-records. Corrupt
     records are quarantined.
     """
-    records = read_log(spark, data_dir, "topic_records")
-    decoded = decode_records(records.where(tenants.is_roster_source(F.col(TOPIC))))
-    outputs = Destination(spark, destination)
-    with sift_latest(decoded) as (latest, corrupt):
-        rosters = tenants.team_rosters(latest).withColumn(TOPIC, scoped_topic("TEAMROSTER"))
-        published = outputs.publish("topics", rosters, [TOPIC])
-        outputs.set_aside(faulty(corrupt, VALUE), QUARANTINE)
-    return published.select(*SCOPE, KEY, "name", "members")
+    records = read_to_decode(spark, data_dir).where(tenants.is_roster_source(F.col(TOPIC)))
+    with BatchRun(spark, destination) as run:
+        latest = run.quarantine(sift_latest(decode_records(records)))
+        rosters = tenants.team_rosters(latest, page_size)
+        addressed = rosters.withColumn(TOPIC, scoped_topic("TEAMROSTER"))
+        return run.publish("topics", addressed, [TOPIC]).drop(TOPIC, VALUE)
 
 
 def deployment_differences(
     spark: SparkSession, data_dir: str, first: str = "production", second: str = "develop"
 ) -> DataFrame:
     """Compare two deployments of each tenant's tables, row by row and column by column."""
-    records = read_log(spark, data_dir, "topic_records")
-    return tenants.deployment_differences(records, first, second)
-
-
-def _decode_sources(records: DataFrame, names: SourceNames) -> DataFrame:
-    return decode_records(records.where(is_replica_of(F.col(TOPIC), *names)))
-
-
-def _readable(documents: DataFrame) -> DataFrame:
-    text = F.col(VALUE).cast("string").alias("document")
-    return documents.select(*SCOPE, KEY, "name", ADDRESSES, text)
+    return tenants.deployment_differences(read_to_decode(spark, data_dir), first, second)

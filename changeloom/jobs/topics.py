@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from changeloom.functions.cells import CELLS, non_null
 from changeloom.functions.topics import TOPIC_PARTS, is_well_named, topic_parts
 from changeloom.model import KEY, POSITION, REASON, TOPIC, VALUE, is_write
-from changeloom.operators.records import decode_records, faulty, sift_latest, validate
+from changeloom.operators.records import decode_records, sift_latest, validate
 from changeloom.operators.tables import distinct_records
 from changeloom.plans import topics
-from changeloom.sinks.destination import QUARANTINE, Destination
-from changeloom.sources.files import read_log
+from changeloom.sinks.destination import QUARANTINE, BatchRun, Destination
+from changeloom.sources.files import read_log, read_to_decode
 from changeloom.streaming.application import Application, StreamRun
 
 
@@ -29,13 +29,12 @@ def topic_tables(spark: SparkSession, data_dir: str, destination: str | None = N
     Corrupt records are quarantined, and topics that fit neither naming form are reported in
     ``misnamed_topics``. Returns the live keys by kind, tenant, deployment and name.
     """
-    records, outputs = read_log(spark, data_dir, "topic_records"), Destination(spark, destination)
-    outputs.set_aside(topics.misnamed_topics(records), "misnamed_topics")
-    decoded = decode_records(records.where(is_well_named(F.col(TOPIC))))
-    with sift_latest(decoded) as (latest, corrupt):
-        live = latest.where(is_write()).drop(VALUE, "tombstone")
-        snapshots = outputs.publish("tables", live, [TOPIC])
-        outputs.set_aside(faulty(corrupt, VALUE), QUARANTINE)
+    records = read_to_decode(spark, data_dir)
+    with BatchRun(spark, destination) as run:
+        run.report("misnamed_topics", topics.misnamed_topics(records))
+        decoded = decode_records(records.where(is_well_named(F.col(TOPIC))))
+        live = run.quarantine(sift_latest(decoded)).where(is_write()).drop(VALUE, "tombstone")
+        snapshots = run.publish("tables", live, [TOPIC])
     return snapshots.withColumns(topic_parts(F.col(TOPIC))).select(
         *TOPIC_PARTS, KEY, *POSITION, "op", F.size(non_null(F.col(CELLS))).alias("column_count")
     )
@@ -50,14 +49,13 @@ def topic_event_streams(
     """Split the raw feed into one folder of decoded events per kind, tenant, deployment and name.
 
     Each record is delivered once, however late it comes again, so the state holds every position
-    seen. Corrupt records are quarantined without stopping the stream.
+    seen. The events go under ``verdict=event``, and corrupt records under ``verdict=quarantine``.
     """
     with StreamRun(spark, destination, application) as run:
-        (records,) = run.logs(data_dir, "topic_records")
-        decoded = decode_records(records.where(is_well_named(F.col(TOPIC))))
-        delivered = run.append("events", topics.clean_events(decoded), TOPIC_PARTS)
-        run.append(QUARANTINE, faulty(decoded, VALUE))
-    return delivered().select(*TOPIC_PARTS, *POSITION, KEY, "op", "changed_at")
+        records = topics.sorted_out_events(*run.logs(data_dir, "topic_records"))
+        delivered = run.append("records", records, ["verdict", *TOPIC_PARTS])
+    events = delivered().where("verdict = 'event'")
+    return events.select(*TOPIC_PARTS, *POSITION, KEY, "op", "changed_at")
 
 
 def validate_change_records(
@@ -68,15 +66,15 @@ def validate_change_records(
     The reason is the first that applies of corrupt, null_key, no_primary_key, null_primary_key and
     key_mismatch. The last three don't apply to tombstones and transaction markers.
     """
-    records = read_log(spark, data_dir, "topic_records")
+    records, outputs = read_to_decode(spark, data_dir), Destination(spark, destination)
     checked = validate(decode_records(distinct_records(records))).select(*records.columns, REASON)
-    _, quarantined = Destination(spark, destination).publish_split("records", checked)
-    return faulty(quarantined, VALUE)
+    outputs.publish_sound("records", checked)
+    return outputs.table(QUARANTINE).read()
 
 
 def topic_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover each topic's columns and type tags from its records, and show where they drift."""
-    return topics.observed_schemas(read_log(spark, data_dir, "topic_records"))
+    return topics.observed_schemas(read_to_decode(spark, data_dir))
 
 
 def topic_partition_positions(spark: SparkSession, data_dir: str) -> DataFrame:

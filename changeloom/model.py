@@ -7,6 +7,9 @@ say in that. Rows at the same position are redeliveries of one record.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from changeloom.functions.columns import packed
 
 KEY = "record_key"
 TOPIC = "topic"
@@ -18,6 +21,8 @@ HEADER_COLUMNS = ("tombstone", "op", "changed_at", "primary_keys")
 
 # Marks a published row that removes its key from the destination.
 DELETED = "deleted"
+# Says whether a change is an insert, an update or a delete.
+ACTION = "action"
 # Says why a row was set aside; null on rows that are fit for use.
 REASON = "reason"
 
@@ -31,9 +36,14 @@ def payload_columns(log: DataFrame) -> list[str]:
     return [name for name in log.columns if name not in (TOPIC, *LOG_COLUMNS, *HEADER_COLUMNS)]
 
 
+def payload_fields(log: DataFrame) -> list[T.StructField]:
+    """The ``payload_columns`` with their types."""
+    return [log.schema[name] for name in payload_columns(log)]
+
+
 def position() -> Column:
     """A record's place in its log, as one value that sorts in log order."""
-    return F.struct(*POSITION)
+    return packed(POSITION)
 
 
 def has_op(op: str) -> Column:
@@ -43,12 +53,12 @@ def has_op(op: str) -> Column:
 
 def is_event() -> Column:
     """Whether the record reports a change of data: it is no tombstone or transaction marker."""
-    return ~F.col("tombstone") & ~F.col("op").eqNullSafe(COMMIT)
+    return F.expr(f"NOT (tombstone OR op <=> '{COMMIT}')")
 
 
 def is_write() -> Column:
     """Whether the record leaves a row in the table. A null or unknown operation does."""
-    return is_event() & ~F.col("op").eqNullSafe(DELETE)
+    return F.expr(f"NOT (tombstone OR op <=> '{COMMIT}' OR op <=> '{DELETE}')")
 
 
 def change_action(existed: Column, exists: Column) -> Column:

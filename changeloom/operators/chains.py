@@ -1,57 +1,36 @@
 """Follow rows that point at other rows of their table to the end of the chain."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from changeloom.model import KEY
 from changeloom.operators.lookups import salted_lookup
-from changeloom.sinks.folders import materialize
+from changeloom.operators.reuse import materialize
 
 
-def follow_chains(nodes: DataFrame) -> DataFrame:
-    """Resolve ``record_key, next_key, root`` to ``record_key, status, root, depth``.
+def follow_chains(pointers: DataFrame) -> DataFrame:
+    """Turn ``record_key, target`` into ``record_key, target, steps, ended``.
 
-    A node with a ``root`` ends its chain and hands that value to all nodes that lead to it
-    (resolved). A chain that meets a null or unknown ``next_key`` is broken, and one that never ends
-    is a cycle.
+    A chain has ended when its target, perhaps null, is not the key of a further pointer. The others
+    lead into a cycle. The pointers are read several times, so they should be a written table.
 
-    Each pass lets every open node jump to where its target points, so a chain of length n takes
-    about log2(n) passes, and only open nodes are written again. While a finite chain has open
-    nodes, the one nearest its end closes in the next pass. So once a pass closes nothing, all that
-    is left leads into cycles.
+    In each pass every pointer jumps to where its target points, so a chain of length n takes about
+    log2(n) passes. While a finite chain has open pointers, the one nearest its end closes in the
+    next pass. So once a pass closes none, only cycles are left.
     """
-    is_open = F.col("next_key").isNotNull()
-    has_root = F.col("root").isNotNull()
-    state = materialize(
-        nodes.select(
-            KEY,
-            F.when(~has_root, F.col("next_key")).alias("next_key"),
-            "root",
-            (~has_root).cast("bigint").alias("depth"),
-        )
-    )
-    closed, pending = state.where(~is_open), state.where(is_open)
-    before, remaining = None, pending.count()
-    while remaining and remaining != before:
-        jumped = materialize(_jump(pending, closed.unionByName(pending)))
-        closed, pending = closed.unionByName(jumped.where(~is_open)), jumped.where(is_open)
-        before, remaining = remaining, pending.count()
-
-    status = F.when(has_root, "resolved").when(is_open, "cycle").otherwise("broken")
-    depth = F.when(has_root, F.col("depth").cast("int"))
-    return closed.unionByName(pending).select(
-        KEY, status.alias("status"), "root", depth.alias("depth")
-    )
+    state = pointers.selectExpr(KEY, "target", "1L AS steps", "false AS ended")
+    open_before, still_open = None, state.count()
+    while still_open and still_open != open_before:
+        state = materialize(_jump(state))
+        open_before, still_open = still_open, state.where("NOT ended").count()
+    return state
 
 
-def _jump(pending: DataFrame, nodes: DataFrame) -> DataFrame:
-    targets = nodes.select(
-        F.struct("next_key", "root", "depth").alias("target"), F.col(KEY).alias("target_key")
-    )
-    pointers = pending.select(KEY, F.col("next_key").alias("target_key"), "depth")
-    return salted_lookup(pointers, targets, ["target_key"], [KEY], "left").select(
+def _jump(state: DataFrame) -> DataFrame:
+    ahead = state.selectExpr("struct(target, steps, ended) AS ahead", f"{KEY} AS target")
+    jumped = salted_lookup(state.where("NOT ended"), ahead, ["target"], [KEY], "left").selectExpr(
         KEY,
-        "target.next_key",
-        "target.root",
-        (F.col("depth") + F.col("target.depth")).alias("depth"),
+        "if(ahead IS NULL, target, ahead.target) AS target",
+        "steps + zeroifnull(ahead.steps) AS steps",
+        "coalesce(ahead.ended, true) AS ended",
     )
+    return state.where("ended").unionByName(jumped)

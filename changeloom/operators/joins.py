@@ -7,13 +7,14 @@ join, that aggregation also runs on streams, where it follows updates and delete
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeloom.functions.columns import named, packed, quoted
 from changeloom.model import KEY, is_write, payload_columns, position
 from changeloom.operators.tables import keyed_records
 
@@ -28,19 +29,24 @@ class LogTable:
     """
 
     name: str
-    keys: tuple[str, ...]
+    scope: tuple[str, ...]
     fields: tuple[str, ...]
     updates: DataFrame
 
     def __getitem__(self, field: str) -> Column:
-        return F.col(f"{self.name}.`{field}`")
+        return F.expr(f"{quoted(self.name)}.{quoted(field)}")
 
     @property
+    def keys(self) -> list[str]:
+        """The columns that identify a row."""
+        return [KEY, *self.scope]
+
+    @cached_property
     def present(self) -> Column:
         """Whether the table has a row for the key."""
         return F.col(self.name).isNotNull()
 
-    @property
+    @cached_property
     def columns(self) -> dict[str, Column]:
         """All fields by name."""
         return {field: self[field] for field in self.fields}
@@ -58,14 +64,14 @@ def table_from(
     A key has a row while its latest record satisfies ``live``, by default ``is_write``. ``scope``
     names further key columns, such as a tenant.
     """
-    row = F.struct(*(payload_columns(log) if columns is None else columns))
+    row = packed(payload_columns(log)) if columns is None else F.struct(*columns)
     entry = F.struct(
         position().alias("position"),
         F.when(is_write() if live is None else live, row).alias("row"),
     )
     updates = keyed_records(log).select(*scope, KEY, entry.alias(name))
     fields = updates.schema[name].dataType["row"].dataType.names
-    return LogTable(name, (*scope, KEY), tuple(fields), updates)
+    return LogTable(name, tuple(scope), tuple(fields), updates)
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -109,8 +115,13 @@ class KeyJoin:
         return [*self.required, *self.optional]
 
     @property
-    def keys(self) -> tuple[str, ...]:
-        """The key columns."""
+    def scope(self) -> tuple[str, ...]:
+        """The key columns other than the record key."""
+        return self.required[0].scope
+
+    @property
+    def keys(self) -> list[str]:
+        """The columns that identify a row."""
         return self.required[0].keys
 
     @property
@@ -118,14 +129,10 @@ class KeyJoin:
         """Whether the join has a row for the key."""
         return reduce(and_, (table.present for table in self.required))
 
-    def named_columns(self) -> list[Column]:
-        """The columns, ready for a ``select``."""
-        return [column.alias(name) for name, column in self.columns.items()]
-
     def rows(self) -> DataFrame:
         """The joined table, computed in one batch."""
         joined = join_tables(*self.tables).where(self.present)
-        return joined.select(*self.keys, *self.named_columns())
+        return joined.select(*self.scope, KEY, *named(self.columns))
 
 
 def merged_columns(

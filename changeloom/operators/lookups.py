@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 SALTS = 4096
 BROADCAST_LIMIT_BYTES = 64 * 2**20
+# A key with more rows than this is worth spreading over tasks.
+CROWD = 2**15
+
+_MOST_CROWDED = 10_000
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -21,16 +25,39 @@ def salted_lookup(
     """Join ``rows`` to a ``table`` that is unique in ``on``, with no task taking a whole value.
 
     The rows of one value are salted by the hash of ``spread_by``, which should tell them apart.
-    A table row is copied once per salt that asks for it, so ordinary values are not multiplied and
-    no list of hot values is needed.
+    A table row is copied once per salt that asks for it, so there are never more copies than rows
+    and no list of hot values is needed.
     """
-    on = list(on)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
-    wanted = salted.groupBy(on).agg(F.collect_set("_salt").alias("_salt"))
-    copies = table.join(wanted, on).withColumn("_salt", F.explode("_salt"))
+    copies = table.join(salted.select(*on, "_salt").distinct(), list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def crowded_keys(rows: DataFrame, keys: Sequence[str], crowd: int = CROWD) -> DataFrame:
+    """The keys with more than ``crowd`` rows, as a frame that is safe to broadcast.
+
+    It holds the 10,000 largest at most, so any key left out has no more than a 10,000th of the
+    rows. It only steers how work is spread: no result depends on which keys are in it.
+    """
+    crowded = rows.groupBy(*keys).count().where(f"count > {crowd}")
+    return crowded.orderBy(F.desc("count"), *keys).limit(_MOST_CROWDED).select(*keys)
+
+
+def without_crowded_strays(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], crowd: int = CROWD
+) -> DataFrame:
+    """Leave out, without a shuffle, the rows of crowded keys that ``table`` does not have.
+
+    A placeholder such as an empty id can gather much of a log. This spares grouping its rows only
+    for the join with ``table`` to discard the group.
+    """
+    on = list(on)
+    crowded = crowded_keys(rows, on, crowd)
+    known = table.select(on).join(F.broadcast(crowded), on, "left_semi")
+    strays = crowded.join(F.broadcast(known), on, "left_anti")
+    return rows.join(F.broadcast(strays), on, "left_anti")
+
+
 class KeySet:
     """Distinct keys that select rows from a much larger table.
 
@@ -40,14 +67,15 @@ class KeySet:
 
     def __init__(self, keys: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES):
         row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES
-        self._keys = keys
-        self._is_small = (keys.agg(F.sum(row_bytes)).first()[0] or 0) <= limit_bytes
+        self.keys = keys
+        self.count, size = keys.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+        self._is_small = size <= limit_bytes
 
     def restrict(self, rows: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
         """The rows with one of the keys. Give ``spread_by`` if many rows can share a key."""
-        on = self._keys.columns
+        on = self.keys.columns
         if self._is_small:
-            return rows.join(F.broadcast(self._keys), on, "left_semi")
+            return rows.join(F.broadcast(self.keys), on, "left_semi")
         if spread_by:
-            return salted_lookup(rows, self._keys, on, spread_by)
-        return rows.join(self._keys, on, "left_semi")
+            return salted_lookup(rows, self.keys, on, spread_by)
+        return rows.join(self.keys, on, "left_semi")

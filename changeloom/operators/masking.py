@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeloom.functions.cells import CELLS, cell
-from changeloom.functions.encoding import encode_cells
 from changeloom.model import KEY, POSITION, REASON, UPDATE, VALUE, payload_columns
 
 
@@ -64,11 +63,11 @@ def mask_cells(decoded: DataFrame, kept_names: Column, run_time: Column) -> Data
             .when(tag == "long", _arbitrary_long(name).cast("string"))
             .when(tag == "date", F.unix_millis(run_time).cast("string"))
         )
-        masked = cell(tag, substitute, tag == "string")
+        masked = cell(tag, substitute, bare=tag != "string")
         return F.when(F.array_contains("kept_names", name), found).otherwise(masked)
 
     marked = decoded.withColumn("kept_names", kept_names).drop("nested", VALUE)
-    return marked.withColumn(CELLS, F.transform_values(CELLS, mask))
+    return marked.withColumn(CELLS, F.transform_values(CELLS, mask)).drop("kept_names")
 
 
 def restamp(log: DataFrame, run_time: Column) -> DataFrame:
@@ -83,12 +82,6 @@ def restamp(log: DataFrame, run_time: Column) -> DataFrame:
     return log.withColumns({**stamped, "logged_at": run_time})
 
 
-def with_encoded_value(decoded: DataFrame) -> DataFrame:
-    """Encode header and cells again; a tombstone stays null."""
-    text = encode_cells(F.struct("changed_at", "op", "primary_keys"), F.col(CELLS))
-    return decoded.withColumn(VALUE, F.when(~F.col("tombstone"), text.cast("binary")))
-
-
 def primary_keys_and(names: Sequence[str]) -> Column:
     """All primary key names of the record, followed by ``names``."""
     others = F.lit(list(names)).cast("array<string>")

@@ -1,23 +1,22 @@
-"""Group child rows into one list per owner and nest the lists under a parent.
+"""Group the rows of child tables by their owner and nest the lists under a parent table.
 
-A ``Nesting`` only describes the result. ``Nesting.rows`` computes it in one batch, and
-``sinks.stored`` and ``streaming`` keep the same result current as changes arrive.
-
-A list is one value of one output row, so it has to fit in one task. Everything before it is spread
-by child key, and rows without an owner are never grouped. ``operators.paging`` serves owners whose
-list outgrows a row.
+A ``Nesting`` names the tables and the columns of such a result once. ``Nesting.rows`` computes it
+in one batch, and ``sinks.stored`` keeps the same result current as changes arrive.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeloom.functions.columns import named
 from changeloom.functions.json_text import to_json
 from changeloom.model import DELETED, KEY, REASON
 from changeloom.operators.joins import KeyJoin, LogTable, join_tables, union_all
-from changeloom.operators.tables import without_deleted
+from changeloom.operators.lists import MEMBER, PAGE_COLUMNS, nest
+from changeloom.operators.tables import sound, without_deleted
 
 CHILD_KEY = "child_key"
 LIST_NAME = "list_name"
@@ -37,39 +36,36 @@ class Children:
     rank: Column | None = None
     reject: Column | None = None
 
+    @cached_property
     def placement(self) -> Column:
-        """``struct<owner, reason, member, rank>`` of a joined row; null if it is in no list."""
-        reason = F.when(self.owner.isNull(), "null_owner").otherwise(self.reject)
-        return F.when(
-            self.source.present,
-            F.struct(
-                self.owner.alias("owner"),
-                reason.alias(REASON),
-                F.struct(*self.source.named_columns()).alias("member"),
-                (F.lit(0) if self.rank is None else self.rank).alias("rank"),
-            ),
-        )
-
-    def members(self, joined: DataFrame | None = None) -> DataFrame:
+        """``struct<owner, reason, member, rank>`` of a joined row; null if the join has none."""
+        placed = {
+            "owner": self.owner,
+            REASON: F.when(self.owner.isNull(), "null_owner").otherwise(self.reject),
+            MEMBER: F.struct(*named(self.source.columns)),
+            "rank": F.lit(0) if self.rank is None else self.rank,
+        }
+        return F.when(self.source.present, F.struct(*named(placed)))
+
+    def children(self, joined: DataFrame | None = None) -> DataFrame:
         """One row per child, keyed by its owner, from the logs or from rows already ``joined``."""
         joined = join_tables(*self.source.tables) if joined is None else joined
-        placed = joined.where(self.source.present).select(
-            *self.source.keys, self.placement().alias("placed")
-        )
-        return (
-            placed.select(*self.source.keys, "placed.*")
-            .withColumnRenamed(KEY, CHILD_KEY)
-            .withColumnRenamed("owner", KEY)
-        )
+        return self.by_owner(joined.where(self.source.present), self.placement)
+
+    def by_owner(self, rows: DataFrame, placement: Column) -> DataFrame:
+        """The fields of each row's placement, with the owner as its key beside ``child_key``."""
+        placed = rows.select(*self.source.keys, placement.alias("placed"))
+        return placed.selectExpr(
+            *self.source.scope, f"{KEY} AS {CHILD_KEY}", "placed.*"
+        ).withColumnRenamed("owner", KEY)
 
-    def lists(self, members: DataFrame) -> DataFrame:
-        """The non-empty lists of these members."""
-        keys = self.source.keys
-        listed = members.where(F.col(REASON).isNull())
-        if self.rank is not None:
-            identity = F.col("member")[next(iter(self.source.columns))].alias("_identity")
-            listed = listed.groupBy(*keys, identity).agg(F.max_by("member", "rank").alias("member"))
-        return listed.groupBy(*keys).agg(F.sort_array(F.collect_list("member")).alias(self.name))
+    def winners(self, members: DataFrame) -> DataFrame:
+        """The members that no other outranks."""
+        if self.rank is None:
+            return members
+        identity = F.col(MEMBER)[next(iter(self.source.columns))].alias("identity")
+        winner = F.max_by(MEMBER, "rank").alias(MEMBER)
+        return members.groupBy(*self.source.keys, identity).agg(winner)
 
 
 def list_by(
@@ -95,11 +91,9 @@ class Nesting:
     columns: Mapping[str, Column]
 
     def __post_init__(self) -> None:
-        if self.parent is None and len(self.lists) != 1:
-            raise ValueError("a nesting without a parent has exactly one list")
-        names = [table.name for table in self.tables]
+        names = [part.name for part in (*self.tables, *self.lists)]
         if len(set(names)) != len(names):
-            raise ValueError(f"table names must differ: {names}")
+            raise ValueError(f"the names of tables and lists must differ: {names}")
 
     @property
     def tables(self) -> list[LogTable]:
@@ -110,16 +104,16 @@ class Nesting:
     @property
     def keys(self) -> list[str]:
         """The key columns of the result."""
-        return list(self.tables[0].keys)
+        return self.tables[0].keys
 
     @property
-    def scope(self) -> list[str]:
+    def scope(self) -> tuple[str, ...]:
         """The key columns other than the record key."""
-        return self.keys[:-1]
+        return self.tables[0].scope
 
-    def members(self, joined: DataFrame | None = None) -> list[DataFrame]:
-        """The members of each list."""
-        return [listed.members(joined) for listed in self.lists]
+    def children(self, joined: DataFrame | None = None) -> list[DataFrame]:
+        """The children of each list; the sound ones are its members."""
+        return [listed.children(joined) for listed in self.lists]
 
     def parents(self) -> DataFrame | None:
         """Every parent that ever had a row, marked as deleted if it has none now."""
@@ -132,67 +126,47 @@ class Nesting:
         return latest.where("writes > 0").drop("writes").withColumn(DELETED, ~parent.present)
 
     def assemble(
-        self, parents: DataFrame | None, members: Sequence[DataFrame], carry: Sequence[str] = ()
+        self,
+        parents: DataFrame | None,
+        members: Sequence[DataFrame],
+        carry: Sequence[str] = (),
+        page_size: int | None = None,
     ) -> DataFrame:
-        """Nest the members under the parents, keeping the parents' ``carry`` columns."""
-        nested = parents
-        for listed, rows in zip(self.lists, members, strict=True):
-            lists = listed.lists(rows)
-            if nested is None:
-                nested = lists.withColumn(DELETED, F.lit(False))
-            else:
-                nested = nested.join(lists, self.keys, "left")
-        return self.render(nested, carry)
-
-    def render(self, nested: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-        """The keys, ``deleted`` and the columns, which are null for a deleted parent."""
-        alive = ~F.col(DELETED)
-        columns = (F.when(alive, column).alias(name) for name, column in self.columns.items())
-        return nested.select(*self.keys, DELETED, *carry, *columns)
-
-    def set_aside(self, members: Sequence[DataFrame]) -> DataFrame:
-        """The children that cannot be listed: their list, key, reason and content as JSON."""
-        return self._describe([rows.where(F.col(REASON).isNotNull()) for rows in members])
+        """The keys, ``deleted``, the parents' ``carry`` columns and the nesting's own columns.
 
-    def rows(self) -> DataFrame:
-        """The current result without deleted parents, computed in one batch."""
-        return without_deleted(self.assemble(self.parents(), self.members()))
-
-    def compare(self, changes: DataFrame) -> DataFrame:
-        """What changes of the tables mean for the nesting.
-
-        ``changes`` has the keys and the structs ``before`` and ``after``, with a row per table. In
-        the result they hold the parent's row and a placement per list.
+        The last are null for a deleted parent. With a ``page_size`` they are computed per page.
         """
-        seen = [listed.placement().alias(listed.name) for listed in self.lists]
-        view = F.struct(*seen, *([self.parent.name] if self.parent else []))
-        return (
-            changes.select(*self.keys, "before", "after.*")
-            .select(*self.keys, view.alias("after"), "before.*")
-            .select(*self.keys, view.alias("before"), "after")
+        lists = {
+            listed.name: listed.winners(rows)
+            for listed, rows in zip(self.lists, members, strict=True)
+        }
+        paging = () if page_size is None else PAGE_COLUMNS
+        alive = ~F.col(DELETED)
+        columns = {name: F.when(alive, column) for name, column in self.columns.items()}
+        return nest(parents, lists, self.keys, page_size).select(
+            *self.scope, KEY, *paging, DELETED, *carry, *named(columns)
         )
 
-    def set_aside_changes(self, compared: DataFrame) -> DataFrame:
-        """Upserts for the table of ``set_aside``; a child that is fit again is marked deleted."""
-        changed = []
-        for listed in self.lists:
-            old, new = F.col("before")[listed.name], F.col("after")[listed.name]
-            concerned = F.coalesce(old[REASON], new[REASON]).isNotNull() & ~old.eqNullSafe(new)
-            rows = compared.where(concerned).select(*self.keys, f"after.{listed.name}.*")
-            changed.append(rows.withColumnRenamed(KEY, CHILD_KEY))
-        return self._describe(changed)
-
-    def _describe(self, members: Sequence[DataFrame]) -> DataFrame:
+    def rows(self, page_size: int | None = None) -> DataFrame:
+        """The current result without deleted parents, computed in one batch."""
+        members = [sound(rows) for rows in self.children()]
+        return without_deleted(self.assemble(self.parents(), members, page_size=page_size))
+
+    def describe(self, children: Sequence[DataFrame]) -> DataFrame:
+        """The children of all lists in one frame: list, key, reason and content as JSON."""
         return union_all(
             [
                 rows.select(
                     F.lit(listed.name).alias(LIST_NAME),
                     *self.scope,
                     F.col(CHILD_KEY).alias(KEY),
-                    F.col(REASON).isNull().alias(DELETED),
                     REASON,
-                    F.when(F.col(REASON).isNotNull(), to_json(F.col("member"))).alias("member"),
+                    to_json(F.col(MEMBER)).alias(MEMBER),
                 )
-                for listed, rows in zip(self.lists, members, strict=True)
+                for listed, rows in zip(self.lists, children, strict=True)
             ]
         )
+
+    def set_aside(self, children: Sequence[DataFrame]) -> DataFrame:
+        """Describe the children that cannot be listed."""
+        return self.describe(children).where(f"{REASON} IS NOT NULL")

@@ -1,113 +1,141 @@
-"""Walk the records of each key in log order without giving a whole key to one task.
+"""Walk the rows of each key in order without giving a crowded key to one task.
 
-A window over a key sorts all its records in one task, and one busy row can hold much of a log. Here
-a key's records are cut into *chunks* of neighbouring positions. Windows run inside the chunks, and
-only a row or two per chunk travel further to connect them.
+A window over a key sorts all its rows in one task, and one busy key can hold much of a log. So the
+rows of crowded keys are cut into *chunks* of neighbours, and windows run inside the chunks. One
+summary per chunk then carries the result from each chunk to the next. Any other key is a single
+chunk and costs one shuffle, however many scans follow each other.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from changeloom.model import position
+from changeloom.operators.lookups import CROWD, crowded_keys
+from changeloom.operators.reuse import materialize
 
-# A chunk spans this many offsets, so it never has more distinct records.
-CHUNK_OFFSETS = 2**20
+CHUNK = "chunk"
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-@dataclass(frozen=True)
-class Order:
-    """An order of the rows of a key: ``by`` has no ties, and ``chunk`` never falls along it."""
-
-    by: Column
-    chunk: Column
-
+def in_log_chunks(log: DataFrame, keys: Sequence[str], crowd: int = CROWD) -> DataFrame:
+    """Add a ``chunk`` for scans in log order: a crowded key is cut every ``crowd`` offsets."""
+    crowded = crowded_keys(log, keys, crowd).withColumn("_crowded", F.lit(True))
+    is_cut, span = F.col("_crowded").isNotNull(), F.expr(f"log_offset div {crowd}")
+    chunk = _chunk(is_cut, F.when(is_cut, F.struct("log_partition", span)))
+    marked = log.join(F.broadcast(crowded), list(keys), "left")
+    return marked.withColumn(CHUNK, chunk).drop("_crowded")
 
-def log_order(chunk_offsets: int = CHUNK_OFFSETS) -> Order:
-    """The order of positions. Redeliveries must have been removed."""
-    span = F.expr(f"log_offset div {chunk_offsets}").alias("span")
-    return Order(position(), F.struct("log_partition", span))
 
-
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], value: Column, order: Order | None = None
+def in_range_chunks(
+    rows: DataFrame, keys: Sequence[str], order: Column, crowd: int = CROWD
 ) -> DataFrame:
-    """Add ``previous``: the ``value`` of the key's row just before, null on its first row."""
-    order = order or log_order()
-    inside = Window.partitionBy(*keys, "_chunk").orderBy("_order")
-    marked = rows.withColumns({"_chunk": order.chunk, "_order": order.by}).withColumns(
-        {
-            "previous": F.lag(value).over(inside),
-            "_opens": F.lag("_order").over(inside).isNull(),
-            "_closes": F.lead("_order").over(inside).isNull(),
-        }
-    )
-    # The rows at the ends of a key's chunks meet in one group; all others stay with their chunk.
-    interior = F.when(~F.col("_opens") & ~F.col("_closes"), F.col("_chunk"))
-    across = Window.partitionBy(*keys, interior).orderBy("_order")
-    previous = F.when(F.col("_opens"), F.lag(value).over(across)).otherwise(F.col("previous"))
-    return marked.withColumn("previous", previous).drop("_chunk", "_order", "_opens", "_closes")
+    """Add a ``chunk`` for scans in any order: crowded keys are cut by a range partitioning."""
+    crowded = F.broadcast(crowded_keys(rows, keys, crowd))
+    whole = rows.join(crowded, list(keys), "left_anti")
+    ranged = rows.join(crowded, list(keys), "left_semi").repartitionByRange(*keys, order)
+    # The ranges come from a sample, so the chunks are written down before they are read twice.
+    cut = materialize(ranged.withColumn(CHUNK, _chunk(F.lit(True), F.spark_partition_id())))
+    return whole.withColumn(CHUNK, _chunk(F.lit(False), F.lit(0))).unionByName(cut)
 
 
 @dataclass(frozen=True)
 class Scan:
-    """An aggregate of ``value`` over a frame of rows; ``combine`` merges two of its results."""
+    """A window function that can be put together from chunks.
+
+    ``over`` computes it from ``value`` within a chunk, and from each chunk's ``summary`` across
+    chunks. ``combine`` merges those two results, in that order.
+    """
 
     value: Column
-    aggregate: Callable[[Column], Column]
+    over: Callable[[Column, WindowSpec], Column]
+    summary: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
-    frame: tuple[int, int]
 
 
 def count_before(condition: Column | bool = True) -> Scan:
     """The number of earlier rows of the key that satisfy ``condition``."""
-    return Scan(F.lit(condition).cast("bigint"), F.sum, _add, _BEFORE)
+    return Scan(
+        F.lit(condition).cast("bigint"),
+        over=lambda value, window: F.sum(value).over(window.rowsBetween(*_BEFORE)),
+        summary=F.sum,
+        combine=lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried),
+    )
 
 
 def count_all() -> Scan:
     """The number of rows of the key."""
-    return Scan(F.lit(1), F.sum, _add, _ALL)
+    return Scan(
+        F.lit(1),
+        over=lambda value, window: F.sum(value).over(window.rowsBetween(*_ALL)),
+        summary=F.sum,
+        combine=lambda own, carried: F.coalesce(carried, own),
+    )
 
 
 def max_before(value: Column) -> Scan:
     """The greatest value in the earlier rows of the key."""
-    return Scan(value, F.max, F.greatest, _BEFORE)
+    return Scan(
+        value,
+        over=lambda value, window: F.max(value).over(window.rowsBetween(*_BEFORE)),
+        summary=F.max,
+        combine=F.greatest,
+    )
 
 
-def next_record(*columns: str) -> Scan:
-    """A struct with these columns of the key's next record in log order; null on its last."""
-    return Scan(F.struct(position().alias("position"), *columns), F.min, F.coalesce, (1, 1))
+def previous_record(*columns: Column | str) -> Scan:
+    """A struct of ``position`` and these columns of the key's record just before; else null."""
+    return Scan(
+        F.struct(position().alias("position"), *columns),
+        over=lambda record, window: F.lag(record).over(window),
+        summary=lambda record: F.max_by(record, position()),
+        combine=F.coalesce,
+    )
+
+
+def next_record(*columns: Column | str) -> Scan:
+    """A struct of ``position`` and these columns of the key's record just after; else null."""
+    return Scan(
+        F.struct(position().alias("position"), *columns),
+        over=lambda record, window: F.lead(record).over(window),
+        summary=lambda record: F.min_by(record, position()),
+        combine=F.coalesce,
+    )
 
 
 def with_scans(
-    rows: DataFrame, keys: Sequence[str], order: Order | None = None, **scans: Scan
+    rows: DataFrame, keys: Sequence[str], order: Column | None = None, **scans: Scan
 ) -> DataFrame:
-    """Add a column per scan: its result inside the chunk, combined with that of the other chunks.
-
-    Key columns must not be null.
-    """
-    order = order or log_order()
-    chunk_keys = [*keys, "_chunk"]
-    chunked = rows.withColumns({"_chunk": order.chunk, "_order": order.by})
-    inside = Window.partitionBy(*chunk_keys).orderBy("_order")
-    across = Window.partitionBy(*keys).orderBy("_chunk")
+    """Add a column per scan to chunked rows, taken in log order unless ``order`` gives another."""
+    chunk_keys = [*keys, CHUNK]
+    inside = Window.partitionBy(*chunk_keys).orderBy(position() if order is None else order)
+    across = Window.partitionBy(*keys).orderBy(CHUNK)
 
-    totals, carried, results = [], {}, {}
+    summaries, carried, results = [], {}, {}
     for name, scan in scans.items():
-        carry = f"_carry_{name}"
-        totals.append(scan.aggregate(scan.value).alias(carry))
-        carried[carry] = scan.aggregate(F.col(carry)).over(across.rowsBetween(*scan.frame))
-        local = scan.aggregate(scan.value).over(inside.rowsBetween(*scan.frame))
-        results[name] = scan.combine(local, F.col(carry))
+        carry = f"_carried_{name}"
+        summaries.append(scan.summary(scan.value).alias(carry))
+        carried[carry] = scan.over(F.col(carry), across)
+        results[name] = scan.combine(scan.over(scan.value, inside), F.col(carry))
+
+    carries = rows.where(f"{CHUNK}.is_cut").groupBy(chunk_keys).agg(*summaries).withColumns(carried)
+    return rows.join(carries, chunk_keys, "left").withColumns(results).drop(*carried)
+
 
-    carries = chunked.groupBy(chunk_keys).agg(*totals).withColumns(carried)
-    return chunked.join(carries, chunk_keys).withColumns(results).drop("_chunk", "_order", *carried)
+def with_previous(log: DataFrame, keys: Sequence[str], value: Column, **scans: Scan) -> DataFrame:
+    """Each record of a chunked log once, with the ``previous`` record's ``value`` and more scans.
+
+    A redelivery is recognised by following its own position, so it needs no shuffle of its own.
+    The further scans still see it and must not depend on the number of rows.
+    """
+    scanned = with_scans(log, keys, previous=previous_record(value.alias("value")), **scans)
+    first_deliveries = scanned.where(~F.col("previous.position").eqNullSafe(position()))
+    return first_deliveries.withColumn("previous", F.col("previous.value"))
 
 
-def _add(first: Column, second: Column) -> Column:
-    return F.coalesce(first, F.lit(0)) + F.coalesce(second, F.lit(0))
+def _chunk(is_cut: Column, place: Column) -> Column:
+    return F.struct(is_cut.alias("is_cut"), place.alias("place"))

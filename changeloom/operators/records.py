@@ -4,32 +4,31 @@ A decoded log has the header columns of a typed log, so every table operator wor
 payload is ``cells`` and ``nested`` (see ``functions.decoding``).
 """
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from functools import cache
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changeloom.functions import typed
+from changeloom.functions.arrays import evaluated_once
 from changeloom.functions.cells import CELLS, sorted_names, value_text
-from changeloom.functions.decoding import decode_list, decode_record, typed_value
-from changeloom.functions.encoding import encode_typed
+from changeloom.functions.columns import packed
+from changeloom.functions.decoding import decode_list, decode_record, header_of
+from changeloom.functions.encoding import encode_cells
 from changeloom.functions.parsing import Parser
 from changeloom.model import (
     HEADER_COLUMNS,
     KEY,
-    LOG_COLUMNS,
     REASON,
     VALUE,
     is_event,
     is_write,
-    payload_columns,
+    payload_fields,
     position,
 )
-from changeloom.operators.caching import cached
-from changeloom.operators.tables import record_ids, row_keys
+from changeloom.operators.tables import row_keys
 
 CORRUPT = "corrupt"
 
@@ -51,15 +50,9 @@ def decode_lists(log: DataFrame) -> DataFrame:
     return decoded.withColumn(REASON, F.when(F.col("elements").isNull(), CORRUPT))
 
 
-def sound(records: DataFrame) -> DataFrame:
-    """The records that there is no reason to set aside."""
-    return records.where(F.col(REASON).isNull()).drop(REASON)
-
-
-def faulty(records: DataFrame, *columns: str) -> DataFrame:
-    """Where the other records are, why they are set aside, and these further columns."""
-    rejected = records.where(F.col(REASON).isNotNull())
-    return rejected.select(*record_ids(records), KEY, REASON, *columns)
+def with_encoded_value(decoded: DataFrame) -> DataFrame:
+    """Encode header and cells again; a record without cells gets a null value."""
+    return decoded.withColumn(VALUE, _encoded())
 
 
 def quarantined_bytes() -> Column:
@@ -82,50 +75,48 @@ def validate(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn(REASON, F.coalesce(F.col(REASON), fault))
 
 
-class Sifted(NamedTuple):
-    """The latest sound record of each key, and every faulty record once."""
-
-    latest: DataFrame
-    rejected: DataFrame
-
-
-@contextmanager
-def sift_latest(decoded: DataFrame, last_writes: bool = False) -> Iterator[Sifted]:
-    """Split decoded records by their ``reason`` with one scan, one decoding and one shuffle.
+def sift_latest(decoded: DataFrame, last_writes: bool = False) -> DataFrame:
+    """The latest sound record of each key and every faulty record once, in a single shuffle.
 
     A faulty record is a group of its own, so it neither hides the record before it nor counts
-    twice. ``last_writes`` also keeps each key's latest write, which tells a removed row from one
-    that never was. Only the reduced rows are cached, for the length of the block.
+    twice. ``last_writes`` keeps each key's latest write and its latest other record, which tells a
+    removed row from one that never was.
     """
     is_faulty = F.col(REASON).isNotNull()
     groups = [*row_keys(decoded), F.when(is_faulty, position())]
     if last_writes:
         groups.append(is_write())
-    reduced = (
+    return (
         decoded.where(F.col(KEY).isNotNull() | is_faulty)
         .withColumn(VALUE, quarantined_bytes())
         .groupBy(groups)
-        .agg(F.max_by(F.struct(decoded.columns), position()).alias("record"))
+        .agg(F.max_by(packed(decoded.columns), position()).alias("record"))
         .select("record.*")
     )
-    with cached(reduced):
-        yield Sifted(sound(reduced), reduced.where(is_faulty))
 
 
-def encode_records(log: DataFrame) -> DataFrame:
+def encode_typed(log: DataFrame) -> DataFrame:
     """Replace header and payload of a typed log by an encoded value, null for a tombstone."""
-    payload = [log.schema[name] for name in payload_columns(log)]
+    payload = payload_fields(log)
     content = [*HEADER_COLUMNS, *(field.name for field in payload)]
-    packed = log.withColumn("_record", F.struct(content))
-    value = F.when(~F.col("tombstone"), encode_typed(F.col("_record"), payload).cast("binary"))
-    return packed.withColumn(VALUE, value).drop("_record", *content)
+    envelope = typed.encode(F.col("_record"), payload).cast("binary")
+    return (
+        log.withColumn("_record", packed(content))
+        .withColumn(VALUE, F.when(~F.col("tombstone"), envelope))
+        .drop("_record", *content)
+    )
 
 
-def restore_typed(decoded: DataFrame, schema: T.StructType) -> DataFrame:
-    """The typed log of this schema that ``encode_records`` started from."""
-    common = (*LOG_COLUMNS, *HEADER_COLUMNS)
-    payload = (typed_value(F.col(CELLS), field) for field in schema if field.name not in common)
-    return decoded.select(*common, *payload)
+def decode_typed(encoded: DataFrame, payload: Sequence[T.StructField]) -> DataFrame:
+    """Add the header and payload that ``encode_typed`` started from, and ``column_types``."""
+    envelope = F.col("_decoded")
+    return _with_decoded(encoded, typed.parse(F.col(VALUE), payload)).select(
+        *encoded.columns,
+        F.col(VALUE).isNull().alias("tombstone"),
+        *header_of(envelope),
+        *typed.values_of(envelope, payload),
+        typed.tags_of(envelope, payload).alias("column_types"),
+    )
 
 
 def parse_columns(decoded: DataFrame, parsers: Mapping[str, Parser]) -> DataFrame:
@@ -135,14 +126,10 @@ def parse_columns(decoded: DataFrame, parsers: Mapping[str, Parser]) -> DataFram
     that have none.
     """
     cells = F.col(CELLS)
-    typed = decoded.withColumns(
-        {name: parse(value_text(cells, name)) for name, parse in parsers.items()}
-    )
-    refused = (
-        F.when(F.col(name).isNull() & value_text(cells, name).isNotNull(), name)
-        for name in sorted(parsers)
-    )
-    return typed.withColumns(
+    texts = {name: value_text(cells, name) for name in sorted(parsers)}
+    refused = (F.when(F.col(name).isNull() & texts[name].isNotNull(), name) for name in texts)
+    parsed = decoded.withColumns({name: parse(texts[name]) for name, parse in parsers.items()})
+    return parsed.withColumns(
         {
             "bad_columns": F.when(cells.isNotNull(), F.array_compact(F.array(*refused))),
             "extra_columns": F.array_except(sorted_names(cells), F.lit(list(parsers))),
@@ -151,11 +138,10 @@ def parse_columns(decoded: DataFrame, parsers: Mapping[str, Parser]) -> DataFram
 
 
 def _with_decoded(log: DataFrame, decoded: Column) -> DataFrame:
-    # A filter on a projected column gets its own copy of the expression, which would parse every
-    # value twice. Nothing is copied out of a generator, and other filters still reach the scan.
-    return log.withColumn("_decoded", F.explode(F.array(decoded)))
+    return log.withColumn("_decoded", evaluated_once(decoded))
 
 
+# These expressions take long to build and are the same for every log.
 @cache
 def _record() -> Column:
     return decode_record(F.col(VALUE))
@@ -164,3 +150,9 @@ def _record() -> Column:
 @cache
 def _list() -> Column:
     return decode_list(F.col(VALUE))
+
+
+@cache
+def _encoded() -> Column:
+    text = encode_cells(packed(HEADER_COLUMNS), F.col(CELLS))
+    return F.when(F.col(CELLS).isNotNull(), text.cast("binary"))

@@ -1,34 +1,41 @@
 """Read one change log as a table or as a stream of events.
 
-A log that has a ``topic`` column holds several logs, whose keys and positions never mix.
+A log that has a ``topic`` column holds several logs, whose keys and positions never mix. Lists of
+key columns start with the most selective one, which lets Spark sort on its prefix alone.
 """
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeloom.model import DELETED, KEY, POSITION, TOPIC, is_event, is_write, position
+from changeloom.functions.columns import packed
+from changeloom.model import DELETED, KEY, POSITION, REASON, TOPIC, is_event, is_write, position
 
 
 def row_keys(log: DataFrame) -> list[str]:
     """The columns that tell which table row a record is about."""
-    return [TOPIC, KEY] if TOPIC in log.columns else [KEY]
+    return [KEY, *_topic(log)]
 
 
 def record_ids(log: DataFrame) -> list[str]:
     """The columns that tell one record from another."""
-    return [TOPIC, *POSITION] if TOPIC in log.columns else list(POSITION)
+    return ["log_offset", "log_partition", *_topic(log)]
 
 
 def keyed_records(log: DataFrame) -> DataFrame:
     """The records that have a key; no table has a place for the others."""
-    return log.where(F.col(KEY).isNotNull())
+    return log.where(f"{KEY} IS NOT NULL")
 
 
 def distinct_records(log: DataFrame) -> DataFrame:
     """Every record once, however often it was delivered."""
-    return log.dropDuplicates(record_ids(log))
+    if log.isStreaming:
+        return log.dropDuplicates(record_ids(log))
+    # Spark applies a limit per window before the shuffle too, and passes whole rows through it,
+    # whereas dropDuplicates would aggregate every column.
+    copy = F.row_number().over(Window.partitionBy(record_ids(log)).orderBy("log_offset"))
+    return log.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
 
 
 def logged_before(log: DataFrame, instant: datetime) -> DataFrame:
@@ -48,7 +55,17 @@ def change_events(log: DataFrame) -> DataFrame:
 
 def without_deleted(published: DataFrame) -> DataFrame:
     """The rows of a keyed output that are no tombstones."""
-    return published.where(~F.col(DELETED)).drop(DELETED)
+    return published.where(f"NOT {DELETED}").drop(DELETED)
+
+
+def sound(rows: DataFrame) -> DataFrame:
+    """The rows that there is no reason to set aside."""
+    return rows.where(f"{REASON} IS NULL").drop(REASON)
+
+
+def faulty(log: DataFrame, *columns: str) -> DataFrame:
+    """Where the records with a reason are, what the reason is, and these further columns."""
+    return log.where(f"{REASON} IS NOT NULL").select(*_topic(log), *POSITION, KEY, REASON, *columns)
 
 
 def latest_records(log: DataFrame) -> DataFrame:
@@ -58,7 +75,7 @@ def latest_records(log: DataFrame) -> DataFrame:
     one row per task into the shuffle.
     """
     keys = row_keys(log)
-    rest = F.struct([name for name in log.columns if name not in keys])
+    rest = packed(name for name in log.columns if name not in keys)
     latest = keyed_records(log).groupBy(keys).agg(F.max_by(rest, position()).alias("latest"))
     return latest.select(*keys, "latest.*")
 
@@ -71,4 +88,8 @@ def live_rows(log: DataFrame, *columns: Column | str) -> DataFrame:
     """
     row = F.when(is_write(), F.struct(F.lit(True).alias("_live"), *columns)).alias("row")
     latest = latest_records(log.select(*row_keys(log), *POSITION, row))
-    return latest.where(F.col("row").isNotNull()).select(*row_keys(log), "row.*").drop("_live")
+    return latest.where("row IS NOT NULL").select(*row_keys(log), "row.*").drop("_live")
+
+
+def _topic(log: DataFrame) -> list[str]:
+    return [TOPIC] if TOPIC in log.columns else []

@@ -6,18 +6,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from changeloom.model import DELETED, KEY, REASON
-from changeloom.operators.joins import (
-    LogTable,
-    all_updates,
-    latest_entries,
-    union_all,
-)
+from changeloom.model import DELETED, KEY
+from changeloom.operators.joins import LogTable, all_updates, latest_entries, union_all
 from changeloom.operators.lookups import salted_lookup
 from changeloom.operators.nesting import CHILD_KEY, Children, Nesting
-from changeloom.sinks.folders import materialize
+from changeloom.operators.reuse import materialize
+from changeloom.operators.tables import sound
 
 TICK = "published_at"
+# True from the tick at which a parent's first member arrives, which tells emptied from absent.
+HAD_MEMBERS = "had_members"
 
 
 def with_tick(log: DataFrame, interval: timedelta) -> DataFrame:
@@ -29,75 +27,69 @@ def with_tick(log: DataFrame, interval: timedelta) -> DataFrame:
     return log.withColumn(TICK, F.timestamp_micros(micros - F.pmod(micros, F.lit(step)) + step))
 
 
-def successive_versions(nesting: Nesting) -> DataFrame:
+def successive_versions(nesting: Nesting, page_size: int | None = None) -> DataFrame:
     """One row per parent and tick at which its row or its list changed, numbered by ``version``.
 
-    The nesting has a parent and one list, over tables whose scope is the tick. A list is null until
-    its first member arrives and empty once all have left. A parent that goes gets one tombstone.
+    The nesting has a parent and one list, over tables whose scope is the tick; its columns may use
+    ``had_members``. A parent that goes gets one tombstone.
 
-    Records are first reduced to one per key and tick, so no window is longer than the number of
-    ticks, however busy its key.
+    Records are first reduced to one per key and tick, so no window or array is longer than the
+    number of ticks, however busy its key.
     """
     (listed,) = nesting.lists
     spans = materialize(_member_spans(listed))
     moments = materialize(_moments(nesting.parent, spans))
 
     ticks = moments.where(~F.col(DELETED)).groupBy(KEY).agg(F.collect_list(TICK).alias("ticks"))
-    since, until = F.col("since"), F.col("until")
-    covered = F.filter("ticks", lambda tick: (tick >= since) & (until.isNull() | (tick < until)))
+    covered = F.expr("filter(ticks, tick -> tick >= since AND (until IS NULL OR tick < until))")
     members = salted_lookup(spans, ticks, [KEY], [CHILD_KEY]).withColumn(TICK, F.explode(covered))
-
-    nested = moments.join(listed.lists(members), [TICK, KEY], "left").withColumn(
-        listed.name, F.coalesce(listed.name, F.when(F.col("had_members"), F.array()))
-    )
-    return nesting.render(nested, carry=["version"])
+    return nesting.assemble(moments, [members], ["version"], page_size)
 
 
 def _over_time() -> WindowSpec:
     return Window.partitionBy(KEY).orderBy(TICK)
 
 
+def _so_far() -> WindowSpec:
+    return _over_time().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _changes_of(tables: Sequence[LogTable], value: Column) -> DataFrame:
     """``record_key, published_at, value`` wherever a function of the joined rows changes."""
-    so_far = _over_time().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = latest_entries(all_updates(*tables), *tables).withColumns(
-        {table.name: F.max_by(table["row"], table["position"]).over(so_far) for table in tables}
-    )
+    rows = {
+        table.name: F.max_by(table["row"], table["position"]).over(_so_far()) for table in tables
+    }
+    joined = latest_entries(all_updates(*tables), *tables).withColumns(rows)
     valued = joined.select(KEY, TICK, value.alias("value"))
     same = F.col("value").eqNullSafe(F.lag("value").over(_over_time()))
-    return valued.withColumn("same", same).where("not same").drop("same")
+    return valued.withColumn("same", same).where("NOT same").drop("same")
 
 
 def _member_spans(listed: Children) -> DataFrame:
     """Each version of each member under its owner, with the ticks between which it is listed."""
-    changes = _changes_of(listed.source.tables, listed.placement())
-    return (
-        changes.select(
-            F.col(KEY).alias(CHILD_KEY),
-            F.col(TICK).alias("since"),
-            F.lead(TICK).over(_over_time()).alias("until"),
-            "value.*",
-        )
-        .where(F.col("owner").isNotNull() & F.col(REASON).isNull())
-        .withColumnRenamed("owner", KEY)
+    spans = _changes_of(listed.source.tables, listed.placement).select(
+        F.col(KEY).alias(CHILD_KEY),
+        F.col(TICK).alias("since"),
+        F.lead(TICK).over(_over_time()).alias("until"),
+        "value.*",
     )
+    return sound(spans).where("owner IS NOT NULL").withColumnRenamed("owner", KEY)
 
 
 def _moments(parent: LogTable, spans: DataFrame) -> DataFrame:
     """The parent's row at each tick at which something is published for it."""
-    own = _changes_of([parent], F.col(parent.name)).select(KEY, TICK, F.struct("value").alias("own"))
+    own = _changes_of([parent], F.col(parent.name)).selectExpr(KEY, TICK, "struct(value) AS own")
     bounds = F.explode(F.array_compact(F.array("since", "until"))).alias(TICK)
-    from_members = spans.select(KEY, bounds, F.lit(True).alias("had_members"))
-    so_far = _over_time().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    from_members = spans.select(KEY, bounds, F.lit(True).alias(HAD_MEMBERS))
     timeline = (
         union_all([own, from_members])
         .groupBy(KEY, TICK)
-        .agg(F.first("own", True).alias("own"), F.max("had_members").alias("had_members"))
+        .agg(F.first("own", True).alias("own"), F.max(HAD_MEMBERS).alias(HAD_MEMBERS))
         .select(
             KEY,
             TICK,
-            F.last("own", True).over(so_far)["value"].alias(parent.name),
-            F.max("had_members").over(so_far).alias("had_members"),
+            F.last("own", True).over(_so_far())["value"].alias(parent.name),
+            F.max(HAD_MEMBERS).over(_so_far()).alias(HAD_MEMBERS),
         )
     )
     return (

@@ -16,8 +16,7 @@ from changeloom.operators.joins import (
     table_from,
 )
 from changeloom.operators.nesting import Children, Nesting, list_by
-from changeloom.operators.paging import paginate
-from changeloom.operators.tables import live_rows
+from changeloom.operators.tables import keyed_records, live_rows
 
 OWNER = "personid"
 LISTED_FIELDS = ("address_type", "street", "house_number", "zipcode", "city", "modified_by")
@@ -69,10 +68,27 @@ def counted_lists(listed: Children, count_name: str) -> Nesting:
     return Nesting(None, [listed], columns)
 
 
-def address_lists(links: DataFrame, addresses: DataFrame) -> Nesting:
+def address_lists(
+    links: DataFrame,
+    addresses: DataFrame,
+    fields: Sequence[str] = LISTED_FIELDS,
+    scope: Sequence[str] = (),
+) -> Nesting:
     """The live pairs of each owner, whether or not that person exists."""
-    pairs = address_pairs(links, addresses, LISTED_FIELDS)
-    return counted_lists(list_by("addresses", pairs, OWNER, LISTED_FIELDS), "address_count")
+    pairs = address_pairs(links, addresses, fields, scope=scope)
+    return counted_lists(list_by("addresses", pairs, OWNER, fields), "address_count")
+
+
+def address_list_shards(links: DataFrame, addresses: DataFrame, shards: int) -> Nesting:
+    """``address_lists`` with each list dealt over shards by the hash of the address key.
+
+    A page shifts when an earlier member comes or goes, but a member never changes its shard.
+    """
+    if shards < 1:
+        raise ValueError("a list has at least one shard")
+    shard = F.pmod(F.xxhash64(KEY), F.lit(shards)).cast("int")
+    sharded = (log.withColumn("shard", shard) for log in (links, addresses))
+    return address_lists(*sharded, scope=["shard"])
 
 
 def zipcode_lists(addresses: DataFrame) -> Nesting:
@@ -87,22 +103,8 @@ def link_lists(links: DataFrame) -> Nesting:
     table = single_table(table_from(links, "link", [OWNER, "address_type"]))
     lists = counted_lists(list_by("links", table, OWNER, ["address_type"]), "link_count")
     # Keyed by owner, the writes form a table from which no row is ever removed.
-    named = table_from(links.where(is_write()).withColumn(KEY, F.col(OWNER)), "named", [OWNER])
-    return Nesting(named, lists.lists, lists.columns)
-
-
-def address_pages(
-    links: DataFrame,
-    addresses: DataFrame,
-    page_size: int,
-    fields: Sequence[str] | None = SHORT_FIELDS,
-    apply_deletes: bool = True,
-) -> DataFrame:
-    """Each owner's pairs in key order, cut into pages."""
-    pairs = address_pairs(links, addresses, fields, apply_deletes)
-    owned = pairs.rows().where(F.col(OWNER).isNotNull())
-    pages = paginate(owned, OWNER, KEY, F.struct(KEY, *(fields or pairs.columns)), page_size)
-    return pages.withColumnsRenamed({"member_count": "address_count", "members": "addresses"})
+    by_owner = keyed_records(links).where(is_write()).withColumn(KEY, F.col(OWNER))
+    return Nesting(table_from(by_owner, "named", [OWNER]), lists.lists, lists.columns)
 
 
 def geocoded_addresses(addresses: DataFrame, geocodes: DataFrame) -> KeyJoin:

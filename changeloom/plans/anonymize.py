@@ -1,13 +1,19 @@
-"""Route raw records to masked topics."""
+"""Masked copies of typed and encoded logs, and views that show what the masks left."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.functions.topics import is_replica_of, scoped_topic, topic_parts
-from changeloom.model import LOG_COLUMNS, TOPIC, VALUE
+from changeloom.functions.cells import CELLS, non_null, sorted_cells, sorted_names, value_text
+from changeloom.functions.topics import REPLICATION_PREFIX, is_replica_of, scoped_topic, topic_parts
+from changeloom.model import KEY, POSITION, REASON, TOPIC, VALUE, payload_columns
 from changeloom.operators import masking
+from changeloom.operators.joins import KeyJoin, single_table, table_from
+from changeloom.operators.records import decode_records, with_encoded_value
+from changeloom.operators.tables import distinct_records, latest_records, sound
+
+SOURCE = "source"
 
 
 def run_time() -> Column:
@@ -15,20 +21,97 @@ def run_time() -> Column:
     return F.date_trunc("millisecond", F.current_timestamp())
 
 
-def with_targets(records: DataFrame, targets: Mapping[str, str]) -> DataFrame:
-    """The records of the source topics, each with the ``target`` topic that it goes to."""
+def masked_table(screened: DataFrame) -> DataFrame:
+    """The latest sound record of each key of a typed log, masked."""
+    return masking.mask_typed(latest_records(sound(screened)), run_time())
+
+
+def masked_stream(screened: DataFrame) -> KeyJoin:
+    """``masked_table`` for a stream. It masks first, so that the state holds nothing personal."""
+    masked = masking.mask_typed(sound(screened), run_time())
+    columns = [name for name in masked.columns if name != KEY]
+    return single_table(table_from(masked, "record", columns, live=F.lit(True)))
+
+
+def with_primary_key(masked: DataFrame) -> DataFrame:
+    """The rows of a masked typed log, each with the name of the one column that was kept."""
+    kept = masking.first_primary_key().alias("primary_key")
+    return masked.select(KEY, "tombstone", "op", "changed_at", kept, *payload_columns(masked))
+
+
+def screened_sources(records: DataFrame, targets: Mapping[str, str]) -> DataFrame:
+    """The source topics, decoded and screened, each record with the ``target`` that it goes to.
+
+    A source and its target are whole topic names, or else the name of a replicated table and that
+    of an internal one, which then hold for every tenant and deployment.
+    """
     topic = F.col(TOPIC)
     routes = (
         F.when(topic == source, target).when(is_replica_of(topic, source), scoped_topic(target))
         for source, target in targets.items()
     )
     routed = records.withColumns(topic_parts(topic)).withColumn("target", F.coalesce(*routes))
-    return routed.select(*records.columns, "target").where(F.col("target").isNotNull())
+    sources = routed.select(*records.columns, "target").where("target IS NOT NULL")
+    return masking.screen(decode_records(sources))
+
+
+def masked_snapshot(latest: DataFrame) -> DataFrame:
+    """UPDATE records in their target topic, masked but for the first primary key, and encoded."""
+    masked = masking.mask_cells(latest, F.array(masking.first_primary_key()), run_time())
+    encoded = with_encoded_value(masking.restamp(masked, run_time()))
+    return encoded.withColumnRenamed(TOPIC, SOURCE).withColumnRenamed("target", TOPIC)
+
+
+def snapshot_summary(masked: DataFrame) -> DataFrame:
+    """Per source topic and key of a ``masked_snapshot``, what was kept, masked and emptied."""
+    cells, primary_key = F.col(CELLS), masking.first_primary_key()
+    return masked.select(
+        F.col(SOURCE).alias(TOPIC),
+        KEY,
+        "tombstone",
+        "op",
+        primary_key.alias("primary_key"),
+        value_text(cells, primary_key).alias("kept_value"),
+        _masked_strings("primary_keys"),
+        F.array_except(sorted_names(cells), F.map_keys(non_null(cells))).alias("null_columns"),
+        VALUE,
+    )
+
+
+def masked_history(records: DataFrame, also_keep: Sequence[str]) -> DataFrame:
+    """Every replicated record, masked but for its primary keys and ``also_keep``, and encoded.
+
+    A record that cannot be masked has a reason and no content.
+    """
+    replicas = distinct_records(records.where(F.col(TOPIC).startswith(REPLICATION_PREFIX)))
+    screened = masking.screen(decode_records(replicas), need_primary_key=False)
+    emptied = screened.withColumn(CELLS, F.when(F.col(REASON).isNull(), F.col(CELLS)))
+    kept_names = masking.primary_keys_and(also_keep)
+    return with_encoded_value(masking.mask_cells(emptied, kept_names, run_time()))
+
+
+def history_summary(masked: DataFrame, also_keep: Sequence[str]) -> DataFrame:
+    """Per record of a ``masked_history``, what was kept and what was masked."""
+    kept = F.map_filter(non_null(F.col(CELLS)), lambda name, _: _is_in("kept_names", name))
+    return masked.withColumn("kept_names", masking.primary_keys_and(also_keep)).select(
+        TOPIC,
+        *POSITION,
+        KEY,
+        "tombstone",
+        "op",
+        sorted_cells(kept, "value").alias("kept"),
+        _masked_strings("kept_names"),
+        VALUE,
+    )
+
+
+def _is_in(names: str, name: Column) -> Column:
+    return F.array_contains(names, name).eqNullSafe(True)
 
 
-def masked_snapshot(decoded: DataFrame) -> DataFrame:
-    """Encoded UPDATE records in their target topic, masked but for the first primary key."""
-    masked = masking.mask_cells(decoded, F.array(masking.first_primary_key()), run_time())
-    return masking.with_encoded_value(masking.restamp(masked, run_time())).select(
-        F.col("target").alias(TOPIC), F.col(TOPIC).alias("source"), *LOG_COLUMNS, VALUE
+def _masked_strings(kept_names: str) -> Column:
+    strings = F.map_filter(
+        non_null(F.col(CELLS)),
+        lambda name, found: (found["type"] == "string") & ~_is_in(kept_names, name),
     )
+    return sorted_cells(strings, "value").alias("masked_strings")

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.model import KEY, is_write
+from changeloom.model import KEY, VALUE, is_write
 from changeloom.operators.chains import follow_chains
 from changeloom.operators.joins import single_table, table_from
+from changeloom.operators.lookups import salted_lookup
 from changeloom.operators.nesting import Children, Nesting, list_by
+from changeloom.operators.reuse import materialize
 from changeloom.operators.tables import live_rows
 from changeloom.plans.record_lists import encoded_lists, typed_lists
 from changeloom.sources.schemas import DOCUMENT, LOG_SCHEMAS
@@ -41,22 +43,27 @@ def encoded_attachments(documents: DataFrame, object_type: str) -> Nesting:
 def decoded_attachments(published: DataFrame) -> DataFrame:
     """The non-empty lists of a table that ``encoded_attachments`` was published to."""
     lists = typed_lists(published, [_SCHEMA[name] for name in (KEY, "title", "data")])
-    return lists.where(F.col("member_count") > 0).select(
-        F.col(KEY).alias("objectid"),
-        F.col("member_count").cast("bigint").alias("document_count"),
-        F.col("members").alias("documents"),
+    names = {KEY: "objectid", "member_count": "document_count", "members": "documents"}
+    return (
+        lists.where("member_count > 0")
+        .withColumn("member_count", F.col("member_count").cast("bigint"))
+        .drop(VALUE)
+        .withColumnsRenamed(names)
     )
 
 
 def root_owners(documents: DataFrame) -> DataFrame:
     """For each document, the first one up its chain that is attached to something else."""
+    live = materialize(live_rows(documents, "objecttype", "objectid"))
     attached = F.col("objecttype").eqNullSafe("DOCUMENT")
-    root = F.struct(
-        F.col(KEY).alias("root_key"),
-        F.col("objecttype").alias("owner_type"),
-        F.col("objectid").alias("owner_id"),
+    root = f"struct({KEY} AS root_key, objecttype AS owner_type, objectid AS owner_id) AS root"
+    roots = live.where(~attached).selectExpr(KEY, root)
+    chains = follow_chains(live.where(attached).selectExpr(KEY, "objectid AS target"))
+    ends = salted_lookup(chains, roots.withColumnRenamed(KEY, "target"), ["target"], [KEY], "left")
+
+    resolved = F.col("root").isNotNull()
+    status = F.when(resolved, "resolved").when(F.col("ended"), "broken").otherwise("cycle")
+    depth = F.when(resolved, F.zeroifnull("steps").cast("int"))
+    return ends.unionByName(roots, allowMissingColumns=True).select(
+        KEY, status.alias("status"), "root.*", depth.alias("depth")
     )
-    nodes = live_rows(documents, "objecttype", "objectid").select(
-        KEY, F.col("objectid").alias("next_key"), F.when(~attached, root).alias("root")
-    )
-    return follow_chains(nodes).select(KEY, "status", "root.*", "depth")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changeloom.model import COMMIT, DELETE, KEY, POSITION, has_op, is_event, is_write, position
 from changeloom.operators.joins import inner_join, join_tables, table_from, union_all
 from changeloom.operators.lookups import salted_lookup
-from changeloom.operators.ordered import count_before, with_scans
+from changeloom.operators.ordered import count_before, in_log_chunks, with_scans
 from changeloom.operators.tables import keyed_records, latest_records, live_rows
 from changeloom.plans.addresses import OWNER
 
@@ -55,15 +55,7 @@ def deleted_but_listed(persons: DataFrame, links: DataFrame, addresses: DataFram
 
 def hidden_by_markers(logs: Mapping[str, DataFrame]) -> DataFrame:
     """The writes that only transaction markers follow, with the number of those markers."""
-    keys = [LOG_NAME, KEY]
-    records = union_all(
-        [
-            keyed_records(log).select(
-                F.lit(name).alias(LOG_NAME), KEY, *POSITION, "tombstone", "op", "changed_at"
-            )
-            for name, log in logs.items()
-        ]
-    )
+    keys, records = [KEY, LOG_NAME], keyed_records(_by_log(logs))
     write = F.when(is_write(), F.struct(position().alias("position"), "changed_at"))
     last_writes = (
         records.where(~has_op(COMMIT))
@@ -76,7 +68,7 @@ def hidden_by_markers(logs: Mapping[str, DataFrame]) -> DataFrame:
         salted_lookup(markers, last_writes, keys, POSITION)
         .where(position() > F.col("write.position"))
         .select(*keys, "write.position.*", "write.changed_at")
-        .groupBy(*keys, *POSITION, "changed_at")
+        .groupBy(LOG_NAME, KEY, *POSITION, "changed_at")
         .agg(F.count("*").alias("marker_count"))
     )
 
@@ -99,9 +91,8 @@ def orphaned_children(persons: DataFrame, children: Mapping[str, DataFrame]) ->
 def tombstones_for(orphans: DataFrame, children: Mapping[str, DataFrame]) -> DataFrame:
     """One tombstone per orphan, at the next free offsets of the partition that holds its key."""
     partition = [LOG_NAME, "log_partition"]
-    positions = [log.select(F.lit(name).alias(LOG_NAME), *POSITION) for name, log in children.items()]
-    ends = union_all(positions).groupBy(partition).agg(F.max("log_offset").alias("end_offset"))
-    queued = with_scans(orphans, partition, earlier=count_before())
+    ends = _by_log(children).groupBy(partition).agg(F.max("log_offset").alias("end_offset"))
+    queued = with_scans(in_log_chunks(orphans, partition), partition, earlier=count_before())
     return salted_lookup(queued, ends, partition, [KEY]).select(
         *partition,
         (F.col("end_offset") + F.col("earlier") + 1).alias("log_offset"),
@@ -111,5 +102,12 @@ def tombstones_for(orphans: DataFrame, children: Mapping[str, DataFrame]) -> Dat
     )
 
 
+def _by_log(logs: Mapping[str, DataFrame]) -> DataFrame:
+    """The records of all logs without their payloads, each with the name of its log."""
+    common = [KEY, *POSITION, "tombstone", "op", "changed_at"]
+    named = [log.select(F.lit(name).alias(LOG_NAME), *common) for name, log in logs.items()]
+    return union_all(named)
+
+
 def _live_owners(persons: DataFrame) -> DataFrame:
     return live_rows(persons).withColumnRenamed(KEY, OWNER)

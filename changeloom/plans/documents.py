@@ -8,21 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.functions.arrays import pick
+from changeloom.functions.columns import named
 from changeloom.functions.json_text import to_json
-from changeloom.model import KEY, is_write
-from changeloom.operators.joins import LogTable, join_tables, table_from
+from changeloom.model import ACTION, DELETED, KEY, is_write
+from changeloom.operators.joins import LogTable, table_from
 from changeloom.operators.lookups import salted_lookup
 from changeloom.operators.nesting import Nesting, list_by
-from changeloom.operators.tables import keyed_records, live_rows
-from changeloom.operators.versions import TICK, successive_versions, with_tick
-from changeloom.plans.addresses import (
-    LISTED_FIELDS,
-    OWNER,
-    SHORT_FIELDS,
-    address_pages,
-    address_pairs,
-)
-from changeloom.sinks.folders import materialize
+from changeloom.operators.tables import keyed_records
+from changeloom.operators.versions import HAD_MEMBERS, TICK, successive_versions, with_tick
+from changeloom.plans.addresses import LISTED_FIELDS, OWNER, SHORT_FIELDS, address_pairs
 
 ADDRESSES = "addresses"
 
@@ -44,8 +38,7 @@ class DocumentForm:
 
 def parent_json(parent: LogTable, pretty: bool = False, **nested: Column) -> Column:
     """The parent's columns and the nested values as one object; null members are left out."""
-    members = parent.columns | nested
-    return to_json(F.struct(*(value.alias(name) for name, value in members.items())), pretty)
+    return to_json(F.struct(*named(parent.columns | nested)), pretty)
 
 
 def person_documents(
@@ -54,15 +47,22 @@ def person_documents(
     addresses: DataFrame,
     form: DocumentForm = DocumentForm(),
     scope: Sequence[str] = (),
+    emptied: Column | None = None,
 ) -> Nesting:
-    """Each person with the merged link and address pairs that name it as their owner."""
+    """Each person with the merged link and address pairs that name it as their owner.
+
+    A person without pairs has no list, or an empty one where ``emptied`` holds.
+    """
     person = table_from(persons, "person", scope=scope)
     pairs = address_pairs(links, addresses, apply_deletes=form.apply_deletes, scope=scope)
     listed = F.col(ADDRESSES)
+    if emptied is not None:
+        listed = F.coalesce(listed, F.when(emptied, F.array()))
+    payloads = F.transform(listed, lambda pair: pair.dropFields(KEY))
     columns = {
         **{field: person[field] for field in form.person_fields},
         ADDRESSES: pick(listed, [KEY, *form.address_fields]),
-        "document": parent_json(person, form.pretty, addresses=pick(listed, list(pairs.columns))),
+        "document": parent_json(person, form.pretty, addresses=payloads),
     }
     return Nesting(person, [list_by(ADDRESSES, pairs, OWNER)], columns)
 
@@ -72,72 +72,53 @@ def document_versions(
     links: DataFrame,
     addresses: DataFrame,
     interval: timedelta,
-    form: DocumentForm = DocumentForm(),
+    page_size: int | None = None,
 ) -> DataFrame:
     """Every version of every document, as published at the end of each interval."""
     logs = (with_tick(log, interval) for log in (persons, links, addresses))
-    return successive_versions(person_documents(*logs, form, scope=[TICK]))
+    nesting = person_documents(*logs, scope=[TICK], emptied=F.col(HAD_MEMBERS))
+    return successive_versions(nesting, page_size)
 
 
-def document_pages(
-    persons: DataFrame, links: DataFrame, addresses: DataFrame, page_size: int
-) -> DataFrame:
-    """``person_documents`` in pages. The first holds the person's columns, and each some pairs."""
-    person = table_from(persons, "person")
-    live = join_tables(person).where(person.present)
-    pages = address_pages(links, addresses, page_size, fields=None, apply_deletes=False)
-    pages = materialize(pages.withColumnRenamed(OWNER, KEY))
-
-    def with_json(rows: DataFrame, document: Column) -> DataFrame:
-        return rows.select(KEY, "page", "page_count", "address_count", document.alias("document"))
-
-    payloads = F.transform(ADDRESSES, lambda pair: pair.dropFields(KEY))
-    first = live.join(pages.where("page = 1"), KEY, "left")
-    first = first.fillna({"page": 1, "page_count": 1, "address_count": 0})
-    further = salted_lookup(pages.where("page > 1"), live_rows(persons), [KEY], ["page"])
-    return with_json(first, parent_json(person, addresses=payloads)).unionByName(
-        with_json(further, to_json(F.struct(payloads.alias(ADDRESSES))))
-    )
+def change_summary(changes: DataFrame) -> DataFrame:
+    """A change set of documents as action, name and the keys of the listed addresses."""
+    listed = F.when(~F.col(DELETED), F.coalesce(F.col(ADDRESSES)[KEY], F.array()))
+    return changes.select(KEY, ACTION, "name", listed.alias("address_keys"))
 
 
 def snapshots(
     persons: DataFrame, links: DataFrame, addresses: DataFrame, instants: Sequence[datetime]
-) -> DataFrame:
+) -> Nesting:
     """Each person's name and addresses by the records collected before each instant.
 
     Each log is read once; a record takes part in every snapshot that follows it.
     """
     as_of = F.explode(F.array(*map(F.lit, sorted(set(instants)))))
     persons, links, addresses = (
-        log.withColumn("as_of", as_of).where(F.col("logged_at") < F.col("as_of"))
+        log.withColumn("as_of", as_of).where("logged_at < as_of")
         for log in (persons, links, addresses)
     )
     person = table_from(persons, "person", ["name"], scope=["as_of"])
     pairs = address_pairs(links, addresses, SHORT_FIELDS, scope=["as_of"])
     columns = {"name": person["name"], ADDRESSES: F.col(ADDRESSES)}
-    return Nesting(person, [list_by(ADDRESSES, pairs, OWNER, SHORT_FIELDS)], columns).rows()
+    return Nesting(person, [list_by(ADDRESSES, pairs, OWNER, SHORT_FIELDS)], columns)
 
 
 def list_states(persons: DataFrame, links: DataFrame, addresses: DataFrame) -> DataFrame:
     """Whether each person's address list is filled, emptied or has always been absent."""
-    pairs = address_pairs(links, addresses, fields=()).rows().where(F.col(OWNER).isNotNull())
-    current = pairs.groupBy(OWNER).agg(F.sort_array(F.collect_list(KEY)).alias("listed"))
+    pairs = list_by(ADDRESSES, address_pairs(links, addresses, fields=()), OWNER, fields=())
+    person = table_from(persons, "person", [KEY])
+    current = Nesting(person, [pairs], {"listed": F.col(ADDRESSES)[KEY]}).rows()
 
-    named = keyed_records(links).where(is_write()).select(KEY, OWNER).dropna()
+    named_owners = keyed_records(links).where(is_write()).select(KEY, OWNER).dropna().distinct()
     written = keyed_records(addresses).where(is_write()).select(KEY).distinct()
-    former = salted_lookup(named.distinct(), written, [KEY], [OWNER])
-    former = former.select(OWNER, F.lit(True).alias("had_any")).distinct()
+    former = salted_lookup(named_owners, written, [KEY], [OWNER])
+    former = former.selectExpr(f"{OWNER} AS {KEY}", "true AS had_any").distinct()
 
     listed, had_any = F.col("listed"), F.col("had_any")
     state = F.when(listed.isNotNull(), "filled").when(had_any, "emptied").otherwise("absent")
-    return (
-        live_rows(persons)
-        .withColumnRenamed(KEY, OWNER)
-        .join(current, OWNER, "left")
-        .join(former, OWNER, "left")
-        .select(
-            F.col(OWNER).alias(KEY),
-            state.alias("state"),
-            F.coalesce(listed, F.when(had_any, F.array())).alias("address_keys"),
-        )
+    return current.join(former, KEY, "left").select(
+        KEY,
+        state.alias("state"),
+        F.coalesce(listed, F.when(had_any, F.array())).alias("address_keys"),
     )

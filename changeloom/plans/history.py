@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.functions.cells import CELLS, differing_names, value_texts
+from changeloom.functions.columns import packed
 from changeloom.model import (
+    ACTION,
     KEY,
     POSITION,
     TOPIC,
@@ -14,24 +16,26 @@ from changeloom.model import (
     position,
 )
 from changeloom.operators.ordered import (
+    CHUNK,
     count_before,
+    in_log_chunks,
     max_before,
     next_record,
     with_previous,
     with_scans,
 )
-from changeloom.operators.records import decode_records, sound
-from changeloom.operators.tables import distinct_records, keyed_records
+from changeloom.operators.records import decode_records
+from changeloom.operators.tables import keyed_records, sound
 
 
 def effective_changes(log: DataFrame, *carry: str) -> DataFrame:
     """The records that change their key's row: ``action``, and the new ``row``, null on delete."""
-    written = F.when(is_write(), F.struct(payload_columns(log)))
+    written = F.when(is_write(), packed(payload_columns(log)))
     row, previous = F.col("row"), F.col("previous")
     return (
         _with_predecessors(log, written, *carry)
         .where(~row.eqNullSafe(previous))
-        .withColumn("action", change_action(previous.isNotNull(), row.isNotNull()))
+        .withColumn(ACTION, change_action(previous.isNotNull(), row.isNotNull()))
         .drop("previous")
     )
 
@@ -46,7 +50,7 @@ def thinned_log(log: DataFrame) -> DataFrame:
         KEY,
         (~has_row).alias("tombstone"),
         *(F.when(has_row, F.col(name)).alias(name) for name in header),
-        "action",
+        ACTION,
         "row.*",
     )
 
@@ -71,12 +75,13 @@ def version_history(log: DataFrame) -> DataFrame:
 
 def column_changes(records: DataFrame) -> DataFrame:
     """Old and new text of each column that a write changes from the write just before it."""
-    decoded = sound(decode_records(distinct_records(keyed_records(records.drop("logged_at")))))
+    keys = [KEY, TOPIC]
+    decoded = sound(decode_records(in_log_chunks(keyed_records(records), keys)))
     texts = F.when(is_write(), value_texts(F.col(CELLS)))
-    rows = decoded.select(TOPIC, *POSITION, KEY, texts.alias("row"))
+    rows = decoded.select(*keys, CHUNK, *POSITION, texts.alias("row"))
     old, new, name = F.col("previous"), F.col("row"), F.col("column_name")
     return (
-        with_previous(rows, [TOPIC, KEY], new)
+        with_previous(rows, keys, new)
         .withColumn("column_name", F.explode(differing_names(old, new)))
         .select(
             TOPIC, *POSITION, name, KEY, old[name].alias("old_value"), new[name].alias("new_value")
@@ -114,11 +119,11 @@ def owner_moves(log: DataFrame, owner: str) -> DataFrame:
 
 def late_records(log: DataFrame) -> DataFrame:
     """Per key, how many records carry an older source time than a record before them."""
-    timed = keyed_records(log).where(F.col("changed_at").isNotNull())
-    records = distinct_records(timed.select(KEY, *POSITION, F.unix_micros("changed_at").alias("at")))
-    is_late = F.coalesce(F.col("at") < F.col("newest"), F.lit(False))
+    timed = keyed_records(log).select(KEY, *POSITION, F.unix_micros("changed_at").alias("at"))
+    records, at = in_log_chunks(timed.dropna(), [KEY]), F.col("at")
+    is_late = F.coalesce(at < F.col("newest"), F.lit(False))
     return (
-        with_scans(records, [KEY], newest=max_before(F.col("at")))
+        with_previous(records, [KEY], at, newest=max_before(at))
         .groupBy(KEY)
         .agg(
             F.count("*").alias("records"),
@@ -132,4 +137,4 @@ def late_records(log: DataFrame) -> DataFrame:
 
 def _with_predecessors(log: DataFrame, row: Column, *carry: str) -> DataFrame:
     narrow = keyed_records(log).select(*POSITION, KEY, *carry, row.alias("row"))
-    return with_previous(distinct_records(narrow), [KEY], F.col("row"))
+    return with_previous(in_log_chunks(narrow, [KEY]), [KEY], F.col("row"))

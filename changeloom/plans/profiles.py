@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.functions.json_text import to_json
-from changeloom.model import KEY
+from changeloom.model import DELETED, KEY
 from changeloom.operators.joins import KeyJoin, left_join, table_from
+from changeloom.operators.lists import PAGE_COLUMNS, nest
 from changeloom.operators.lookups import salted_lookup
 from changeloom.operators.nesting import Nesting, list_by
-from changeloom.operators.tables import live_rows
+from changeloom.operators.tables import live_rows, sound
 from changeloom.plans.addresses import OWNER, SHORT_FIELDS, address_pairs
 from changeloom.plans.attachments import attachment_list
 from changeloom.plans.attributes import attribute_list
@@ -42,7 +43,11 @@ def person_profiles(
 
 
 def address_documents(
-    addresses: DataFrame, links: DataFrame, persons: DataFrame, documents: DataFrame
+    addresses: DataFrame,
+    links: DataFrame,
+    persons: DataFrame,
+    documents: DataFrame,
+    page_size: int | None = None,
 ) -> DataFrame:
     """Each address with its owner as a sub-record and its documents as a list, also as JSON."""
     linked = left_join(
@@ -52,9 +57,10 @@ def address_documents(
     owners = live_rows(persons, "name", "email").select(
         F.col(KEY).alias(OWNER), F.struct(KEY, "name", "email").alias("owner")
     )
-    attached = attachment_list(documents, "ADDRESS", ["title"])
-    with_documents = linked.join(attached.lists(attached.members()), KEY, "left")
-    content = [KEY, "street", "city", "address_type", "owner", attached.name]
-    return salted_lookup(with_documents, owners, [OWNER], [KEY], "left").select(
+    attached = {"documents": sound(attachment_list(documents, "ADDRESS", ["title"]).children())}
+    nested = nest(linked.withColumn(DELETED, F.lit(False)), attached, [KEY], page_size)
+    paging = () if page_size is None else PAGE_COLUMNS
+    content = [KEY, *paging, "street", "city", "address_type", "owner", *attached]
+    return salted_lookup(nested, owners, [OWNER], [KEY, *paging], "left").select(
         *content, to_json(F.struct(content)).alias("document")
     )

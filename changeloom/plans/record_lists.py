@@ -6,17 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeloom.functions.arrays import append_all, or_empty, remove_all
+from changeloom.functions import typed
+from changeloom.functions.arrays import append_all, evaluated_once, or_empty, remove_all
 from changeloom.functions.cells import CELLS, value_text
-from changeloom.functions.decoding import typed_value
-from changeloom.functions.encoding import encode_list, encode_typed
 from changeloom.functions.parsing import parse_int
 from changeloom.model import KEY, POSITION, REASON, TOPIC, VALUE
 from changeloom.operators.joins import KeyJoin, join_tables, table_from
 from changeloom.operators.nesting import Children, Nesting
-from changeloom.operators.ordered import with_previous
-from changeloom.operators.records import decode_lists, quarantined_bytes, sound
-from changeloom.operators.tables import distinct_records, keyed_records
+from changeloom.operators.ordered import CHUNK, in_log_chunks, with_previous
+from changeloom.operators.records import decode_lists, quarantined_bytes
+from changeloom.operators.tables import distinct_records, keyed_records, sound
 
 
 def encoded_lists(
@@ -28,19 +27,17 @@ def encoded_lists(
     """
     columns = ["changed_at", "op", "primary_keys", *(field.name for field in payload)]
     table = table_from(log, "record", columns, live)
-    envelope = encode_typed(F.col(table.name), payload, keep_nulls=True, pretty=True)
+    envelope = typed.encode_element(F.col(table.name), payload)
     source = KeyJoin([table], [], {KEY: F.col(KEY), "envelope": envelope})
-    value = encode_list(or_empty(F.col("records.envelope")))
+    value = typed.encode_list(or_empty(F.col("records.envelope")))
     return Nesting(None, [Children("records", source, table[owner])], {VALUE: value})
 
 
 def typed_lists(published: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
     """Add ``member_count`` and ``members``, read back from the value of ``encoded_lists``."""
-    members = F.transform(
-        "elements", lambda element: F.struct(*(typed_value(element[CELLS], f) for f in fields))
-    )
-    return decode_lists(published).select(
-        *published.columns, F.size("elements").alias("member_count"), members.alias("members")
+    members = evaluated_once(typed.parse_list(F.col(VALUE), fields))
+    return published.withColumn("members", members).select(
+        *published.columns, F.size("members").alias("member_count"), "members"
     )
 
 
@@ -86,15 +83,16 @@ def subtracted(lists: DataFrame, first: str, second: str) -> DataFrame:
 
 def membership_changes(lists: DataFrame) -> DataFrame:
     """The persons that each version of a list adds to and removes from the version before."""
-    versions = sound(decode_lists(distinct_records(keyed_records(lists.drop("logged_at")))))
+    keys = [KEY, TOPIC]
+    versions = sound(decode_lists(in_log_chunks(keyed_records(lists), keys)))
     persons = F.transform("elements", lambda element: value_text(element[CELLS], "personid"))
-    named = versions.select(TOPIC, *POSITION, KEY, persons.alias("persons"))
+    named = versions.select(*keys, CHUNK, *POSITION, persons.alias("persons"))
     now, before = F.col("persons"), F.col("previous")
     differs = F.size(F.array_union(now, or_empty(before))) > F.size(
         F.array_intersect(now, or_empty(before))
     )
     return (
-        with_previous(named, [TOPIC, KEY], now)
+        with_previous(named, keys, now)
         .where(differs)
         .select(
             TOPIC,

@@ -22,8 +22,8 @@ def hot_values(columns: Mapping[str, DataFrame], share: float) -> DataFrame:
     """The values that fill a large part of each named one-column frame.
 
     Every value in at least ``share`` of the rows is reported, and none in less than half that. A
-    frequent-items sketch with m counters errs by at most 3.5/m of the rows. It is sized to an eighth
-    of ``share``, and the cut lies midway between the two bounds.
+    frequent-items sketch with m counters errs by at most 3.5/m of the rows. It is sized to an
+    eighth of ``share``, and the cut lies midway between the two bounds.
     """
     if not 0.0001 <= share <= 1:
         raise ValueError("the share must lie between 0.0001 and 1")
@@ -74,7 +74,7 @@ def key_growth(records: DataFrame) -> DataFrame:
 
 def list_sizes(log: DataFrame, owner: str) -> DataFrame:
     """``size``: the number of live rows of each owner."""
-    return live_rows(log, owner).dropna().groupBy(owner).count().select(F.col("count").alias("size"))
+    return live_rows(log, owner).dropna().groupBy(owner).count().selectExpr("count AS size")
 
 
 def size_quantiles(sizes: Mapping[str, DataFrame], per_mille: Sequence[int]) -> DataFrame:

@@ -9,10 +9,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from changeloom.model import KEY, TOPIC, UPDATE
+from changeloom.model import KEY, TOPIC, UPDATE, payload_fields
 from changeloom.operators.joins import union_all
-from changeloom.operators.records import encode_records
+from changeloom.operators.records import decode_typed, encode_typed
 
 PERSON_TOPIC, LINK_TOPIC, ADDRESS_TOPIC = "TESTPERSON", "TESTPERSONADDRESS", "TESTADDRESS"
 
@@ -38,32 +39,45 @@ def synthetic_logs(
     last_address = persons * ADDRESSES_PER_PERSON
     descending = last_address - number
     owner = F.expr(f"id div {ADDRESSES_PER_PERSON}")
+    person = _numbered(number, personid="PERSON", name="name", gender="gender")
+    link = _numbered(number, addressid="ADDRESS", other="other")
+    address = _numbered(descending, addressid="ADDRESS", street="street", city="city")
     return {
-        PERSON_TOPIC: _log(
-            spark, persons, seeds, _numbered(number, personid="PERSON", name="name", gender="gender")
-        ),
-        LINK_TOPIC: _log(
-            spark,
-            persons,
-            seeds,
-            _numbered(number, addressid="ADDRESS", other="other")
-            | _numbered(owner, personid="PERSON"),
-        ),
-        ADDRESS_TOPIC: _log(
-            spark,
-            last_address + 1,
-            seeds,
-            _numbered(descending, addressid="ADDRESS", street="street", city="city"),
-        ),
+        PERSON_TOPIC: _log(spark, persons, seeds, person),
+        LINK_TOPIC: _log(spark, persons, seeds, link | _numbered(owner, personid="PERSON")),
+        ADDRESS_TOPIC: _log(spark, last_address + 1, seeds, address),
     }
 
 
 def encoded_topics(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Typed logs as the topics of one encoded log."""
-    encoded = [encode_records(log).withColumn(TOPIC, F.lit(topic)) for topic, log in logs.items()]
+    encoded = [encode_typed(log).withColumn(TOPIC, F.lit(topic)) for topic, log in logs.items()]
     return union_all(encoded)
 
 
+def decoded_topics(encoded: DataFrame, logs: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """The typed logs in a written copy of ``encoded_topics(logs)``."""
+    return [
+        decode_typed(encoded.where(F.col(TOPIC) == topic), payload_fields(log)).select(log.columns)
+        for topic, log in logs.items()
+    ]
+
+
+def generated_records(encoded: DataFrame) -> DataFrame:
+    """The records of all three encoded topics side by side, with the random columns as a list."""
+    named = ("personid", "name", "gender", "addressid", "street", "city", "other")
+    payload = [T.StructField(name, T.StringType()) for name in (*named, *RANDOM_FIELDS)]
+    return decode_typed(encoded, payload).select(
+        TOPIC,
+        KEY,
+        F.col("log_offset").alias("seq"),
+        "op",
+        F.get("primary_keys", 0).alias("primary_key"),
+        *named,
+        F.array(*RANDOM_FIELDS).alias("random_fields"),
+    )
+
+
 def _numbered(number: Column, **prefixes: str) -> dict[str, Column]:
     digits = number.cast("string")
     return {name: F.concat(F.lit(prefix), digits) for name, prefix in prefixes.items()}

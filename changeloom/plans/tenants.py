@@ -28,14 +28,16 @@ from changeloom.functions.topics import (
     is_well_named,
     topic_parts,
 )
-from changeloom.model import KEY, TOPIC, UPDATE, VALUE, is_event, is_write
+from changeloom.model import ACTION, DELETED, KEY, TOPIC, UPDATE, VALUE, is_event, is_write
 from changeloom.operators.joins import KeyJoin, LogTable, join_tables, table_from
+from changeloom.operators.lists import MEMBER, PAGE_COLUMNS, nest
 from changeloom.operators.lookups import KeySet, salted_lookup
 from changeloom.operators.nesting import Children, Nesting
-from changeloom.operators.records import decode_records, sound
+from changeloom.operators.records import decode_records
+from changeloom.operators.reuse import materialize
+from changeloom.operators.tables import sound, without_deleted
 from changeloom.plans.addresses import OWNER
 from changeloom.plans.documents import ADDRESSES
-from changeloom.sinks.folders import materialize
 
 _LISTED_FIELDS = ("address_type", "house_number", "city", "modified_by")
 
@@ -85,6 +87,17 @@ def tenant_documents(decoded: DataFrame, names: SourceNames = SourceNames()) ->
     return dynamic_documents(*(_replicas(decoded, name) for name in names), scope=SCOPE)
 
 
+def decoded_sources(records: DataFrame, names: SourceNames) -> DataFrame:
+    """The decoded records of all tenants' replicas of these tables."""
+    return decode_records(records.where(is_replica_of(F.col(TOPIC), *names)))
+
+
+def readable_documents(published: DataFrame) -> DataFrame:
+    """The published ``dynamic_documents`` that are no tombstones, with their JSON as text."""
+    text = F.col(VALUE).cast("string")
+    return without_deleted(published).withColumn("document", text).drop(VALUE, ACTION)
+
+
 def merged_cells(records: DataFrame, names: SourceNames = SourceNames()) -> DataFrame:
     """One row per column of each live link and address pair, with the side that it comes from."""
     decoded = sound(decode_records(records))
@@ -146,9 +159,9 @@ def is_roster_source(topic: Column) -> Column:
     return is_internal(topic, _TEAMS) | is_replica_of(topic, _TEAM_MEMBERS, SourceNames().persons)
 
 
-def team_rosters(latest: DataFrame) -> DataFrame:
+def team_rosters(latest: DataFrame, page_size: int | None = None) -> DataFrame:
     """Each team with those of its members who are known persons, typed and as an envelope."""
-    live, cells, keys = latest.where(is_write()), F.col(CELLS), [*SCOPE, KEY]
+    live, cells = latest.where(is_write()), F.col(CELLS)
     header = F.struct("changed_at", F.lit(UPDATE).alias("op"), "primary_keys")
     persons = _replicas(live, SourceNames().persons).select(
         *SCOPE,
@@ -165,16 +178,16 @@ def team_rosters(latest: DataFrame) -> DataFrame:
         value_text(F.col("person"), "name").alias("name"),
         encode_cells(header, overlay(F.col("person"), cells)).alias("envelope"),
     )
-    lists = (
-        salted_lookup(memberships.dropna(subset="teamid"), persons, [*SCOPE, OWNER], [KEY])
-        .groupBy(*SCOPE, "teamid")
-        .agg(F.sort_array(F.collect_list(member)).alias("members"))
-        .withColumnRenamed("teamid", KEY)
+    known = salted_lookup(memberships.dropna(subset="teamid"), persons, [OWNER, *SCOPE], [KEY])
+    members = known.select(*SCOPE, F.col("teamid").alias(KEY), member.alias(MEMBER))
+    teams = live.where(is_internal(F.col(TOPIC), _TEAMS)).withColumns(
+        {**topic_parts(F.col(TOPIC)), DELETED: F.lit(False)}
     )
-    teams = live.where(is_internal(F.col(TOPIC), _TEAMS)).withColumns(topic_parts(F.col(TOPIC)))
     roster = encode_cells(header, cells, {"members": F.col("members.envelope")})
-    return teams.join(lists, keys, "left").select(
-        *keys,
+    return nest(teams, {"members": members}, [KEY, *SCOPE], page_size).select(
+        *SCOPE,
+        KEY,
+        *(() if page_size is None else PAGE_COLUMNS),
         value_text(cells, "name").alias("name"),
         pick(F.col("members"), [KEY, OWNER, "role", "name"]).alias("members"),
         roster.cast("binary").alias(VALUE),

@@ -7,7 +7,7 @@ from changeloom.functions import parsing
 from changeloom.functions.cells import CELLS, sorted_cells
 from changeloom.functions.decoding import all_sub_records, direct_sub_records
 from changeloom.functions.flattening import flatten_record, member_names
-from changeloom.functions.topics import TOPIC_PARTS, is_replica_of, is_well_named, topic_parts
+from changeloom.functions.topics import is_replica_of, is_well_named, topic_parts
 from changeloom.model import (
     HEADER_COLUMNS,
     KEY,
@@ -16,15 +16,16 @@ from changeloom.model import (
     REASON,
     TOPIC,
     VALUE,
+    is_event,
     is_write,
 )
-from changeloom.operators.records import decode_records, parse_columns, quarantined_bytes, sound
+from changeloom.operators.records import decode_records, parse_columns, quarantined_bytes
 from changeloom.operators.tables import (
-    change_events,
     distinct_records,
     keyed_records,
     latest_records,
     live_rows,
+    sound,
 )
 
 PERSON_PARSERS = {
@@ -47,8 +48,8 @@ def compacted(records: DataFrame) -> DataFrame:
     The count reads positions only, so superseded values never reach a shuffle for its sake.
     """
     superseded = (F.count_distinct(*POSITION) - 1).alias("superseded")
-    counts = keyed_records(records).groupBy(TOPIC, KEY).agg(superseded)
-    latest = latest_records(records).join(counts, [TOPIC, KEY])
+    counts = keyed_records(records).groupBy(KEY, TOPIC).agg(superseded)
+    latest = latest_records(records).join(counts, [KEY, TOPIC])
     return latest.select(TOPIC, KEY, *POSITION, "logged_at", VALUE, "superseded")
 
 
@@ -142,11 +143,18 @@ def typed_persons(records: DataFrame) -> DataFrame:
     )
 
 
-def clean_events(decoded: DataFrame) -> DataFrame:
-    """Each change of data once, under the parts of its topic's name. Also runs on a stream."""
-    events = distinct_records(change_events(sound(decoded)))
-    return events.withColumns(topic_parts(F.col(TOPIC))).select(
-        *TOPIC_PARTS, *POSITION, KEY, "op", "changed_at", "primary_keys", CELLS, "nested"
+def sorted_out_events(records: DataFrame) -> DataFrame:
+    """Each change of data and each corrupt record once, under the parts of its topic's name.
+
+    ``verdict`` is event or quarantine. This also runs on a stream.
+    """
+    topic, is_corrupt = F.col(TOPIC), F.col(REASON).isNotNull()
+    return (
+        decode_records(distinct_records(records.where(is_well_named(topic))))
+        .where(is_corrupt | F.col(KEY).isNotNull() & is_event())
+        .withColumns(topic_parts(topic))
+        .withColumn("verdict", F.when(is_corrupt, "quarantine").otherwise("event"))
+        .withColumn(VALUE, quarantined_bytes())
     )
 
 

@@ -1 +1 @@
-"""Where results go: folders whose content changes in one step."""
+"""Where results go: Parquet folders whose content changes in one step, and Kafka topics."""

@@ -2,19 +2,22 @@
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import Future
+from contextlib import ExitStack
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from changeloom.model import DELETED, REASON
-from changeloom.operators.caching import cached
+from changeloom.model import REASON, VALUE
 from changeloom.operators.nesting import Nesting
-from changeloom.sinks.folders import scratch_folder
+from changeloom.operators.reuse import cached, scratch_folder
+from changeloom.operators.tables import faulty, sound
+from changeloom.sinks.background import background_writes
 from changeloom.sinks.tables import KeyedTable, Table
 
+# Sound rows that have no place in the result, and records that cannot be used at all.
 SET_ASIDE = "set_aside"
 QUARANTINE = "quarantine"
-SOUND = "sound"
 
 _log = logging.getLogger(__name__)
 
@@ -43,30 +46,65 @@ class Destination:
         table.replace(rows)
         return table.read()
 
-    def set_aside(self, rows: DataFrame, name: str = SET_ASIDE) -> int:
-        """Keep the rows that a job cannot use, and log and return their number."""
-        count = self.publish(name, rows).count()
-        _log.info("%d rows set aside in %s/%s", count, self.path, name)
-        return count
-
-    def publish_nesting(
-        self, name: str, nesting: Nesting, partition_by: Sequence[str] = ()
+    def publish_sound(
+        self,
+        name: str,
+        records: DataFrame,
+        partition_by: Sequence[str] = (),
+        without: Sequence[str] = (),
+        evidence: Sequence[str] = (VALUE,),
     ) -> DataFrame:
-        """Publish a nesting, tombstones included, and set aside the children it cannot list."""
-        members = nesting.members()
-        with cached(*members):
-            rows = self.publish(name, nesting.assemble(nesting.parents(), members), partition_by)
-            self.set_aside(nesting.set_aside(members).drop(DELETED))
-        return rows
-
-    def publish_split(self, name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """In one pass, write rows with a reason to a quarantine folder and the rest to another.
+        """In one pass, publish the sound records and quarantine the others with their evidence.
 
-        Returns the sound and the quarantined rows.
+        ``without`` names evidence that the output has no use for.
         """
-        verdict = F.when(F.col(REASON).isNull(), SOUND).otherwise(QUARANTINE)
-        written = self.publish(name, rows.withColumn("verdict", verdict), ["verdict"])
-        return (
-            written.where(F.col("verdict") == SOUND).drop("verdict", REASON),
-            written.where(F.col("verdict") == QUARANTINE).drop("verdict"),
-        )
+        table = self.table(name, partition_by)
+        columns = [column for column in records.columns if column not in (REASON, *without)]
+        details = faulty(records, *evidence).columns
+        table.replace_sound(records, columns, self.table(QUARANTINE), details)
+        return table.read()
+
+
+class BatchRun(Destination):
+    """A destination whose side outputs are written while the job goes on.
+
+    Leaving the ``with`` block waits for them and frees what was cached to share work with them.
+    """
+
+    def __enter__(self) -> Self:
+        self._stack = ExitStack()
+        self._caches = self._stack.enter_context(ExitStack())
+        self._start = self._stack.enter_context(background_writes(self.spark))
+        return self
+
+    def __exit__(self, *error: object) -> bool:
+        return self._stack.__exit__(*error)
+
+    def report(self, name: str, rows: DataFrame) -> Future[DataFrame]:
+        """Start to publish a side output, and log its number of rows when done."""
+
+        def write() -> DataFrame:
+            published = self.publish(name, rows)
+            _log.info("%d rows in %s/%s", published.count(), self.path, name)
+            return published
+
+        return self._start(write)
+
+    def quarantine(self, records: DataFrame, evidence: Sequence[str] = (VALUE,)) -> DataFrame:
+        """Report the records that have a reason and return the others. Both are computed once."""
+        records = self._caches.enter_context(cached(records))
+        self.report(QUARANTINE, faulty(records, *evidence))
+        return sound(records)
+
+    def assemble(self, nesting: Nesting, page_size: int | None = None) -> DataFrame:
+        """A nesting's rows, tombstones included. The children that it cannot list are set aside."""
+        children = [self._caches.enter_context(cached(rows)) for rows in nesting.children()]
+        self.report(SET_ASIDE, nesting.set_aside(children))
+        members = [sound(rows) for rows in children]
+        return nesting.assemble(nesting.parents(), members, page_size=page_size)
+
+    def publish_nesting(
+        self, name: str, nesting: Nesting, page_size: int | None = None
+    ) -> DataFrame:
+        """Assemble a nesting and publish it, with a folder for each value of its scope."""
+        return self.publish(name, self.assemble(nesting, page_size), nesting.scope)

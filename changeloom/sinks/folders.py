@@ -1,25 +1,28 @@
-"""Small files and scratch space on whatever file system Spark writes to."""
+"""The few file operations that Spark's readers and writers lack."""
 
-import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder of small text files, reached through Hadoop so that any URI scheme works."""
+    """A folder, reached through Hadoop so that any URI scheme that Spark writes to works."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def count(self, pattern: str) -> int:
-        """How many files match a glob pattern; 0 if the folder does not exist."""
-        return len(self._files.globStatus(self._new_path(self._path, pattern)) or ())
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._files.exists(self._new_path(self._path, name))
+
+    def size(self, name: str) -> int:
+        """The bytes in a file or folder."""
+        return self._files.getContentSummary(self._new_path(self._path, name)).getLength()
 
     def read(self, name: str) -> str:
-        """The text of one file."""
+        """The text of a small file."""
         stream = self._files.open(self._new_path(self._path, name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -28,31 +31,17 @@ class Folder:
 
     def create(self, name: str, text: str) -> None:
         """Add a file that readers see whole or not at all. An existing one is never replaced."""
-        draft = self._new_path(self._path, f"{name}.{uuid.uuid4().hex}.draft")
-        target = self._new_path(self._path, name)
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._new_path(self._path, draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"another writer has created {target}")
-
+        self.move(draft, self, name)
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new path under the shared folder that the session names in ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="changeloom-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/changeloom-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Cut the lineage through a table in shared storage, which outlives any executor."""
-    path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    def move(self, name: str, folder: "Folder", new_name: str) -> None:
+        """Give a file or folder a name that is not taken, in a folder of the same file system."""
+        source, target = self._new_path(self._path, name), self._new_path(folder._path, new_name)
+        self._files.mkdirs(folder._path)
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise FileExistsError(f"another writer has created {target}")

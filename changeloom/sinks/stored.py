@@ -4,7 +4,7 @@ The state is each table's latest entry per key, removed keys included, so a reco
 stored position changes nothing. That makes a merge safe to repeat and its result independent of
 how the records are cut into batches. Batch upserts, backfills and streams all use it.
 
-A merge scans the stored state but shuffles and writes only what the batch touches.
+A merge reads only the buckets of the keys and owners that it touches, and writes only their rows.
 """
 
 import uuid
@@ -12,18 +12,20 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.model import DELETED, KEY, REASON, change_action
-from changeloom.operators.caching import cached
-from changeloom.operators.joins import LogTable, entry_rows, latest_entries
+from changeloom.functions.columns import packed
+from changeloom.model import ACTION, DELETED, KEY, REASON, change_action
+from changeloom.operators.joins import LogTable, entry_rows, latest_entries, union_all
+from changeloom.operators.lists import MEMBER
 from changeloom.operators.lookups import KeySet
-from changeloom.operators.nesting import CHILD_KEY, LIST_NAME, Nesting
+from changeloom.operators.nesting import CHILD_KEY, LIST_NAME, Children, Nesting
+from changeloom.operators.reuse import cached
+from changeloom.operators.tables import sound, without_deleted
+from changeloom.sinks.background import background_writes
 from changeloom.sinks.destination import SET_ASIDE, Destination
-from changeloom.sinks.tables import KeyedTable
-
-ACTION = "action"
+from changeloom.sinks.tables import StateTable
 
 
 class StoredTables:
@@ -32,33 +34,33 @@ class StoredTables:
     def __init__(self, tables: Sequence[LogTable], path: str):
         self._tables = tables
         self._names = [table.name for table in tables]
-        self.store = KeyedTable(tables[0].updates.sparkSession, path, tables[0].keys)
+        self.store = StateTable(tables[0].updates.sparkSession, path, tables[0].keys)
 
-    def merge(self, updates: DataFrame) -> None:
+    def merge(self, updates: DataFrame, token: str | None = None) -> None:
         """Take in updates of the shape that ``all_updates`` gives, in one commit."""
-        arrived = latest_entries(updates, *self._tables)
-        token = uuid.uuid4().hex
+        arrived, token = latest_entries(updates, *self._tables), token or uuid.uuid4().hex
         if not self.store.exists():
             self.store.replace(arrived, token)
-            return
-        with cached(arrived):
-            self.store.upsert(self._advance(arrived), token)
+        elif not self.store.has_applied(token):
+            with cached(arrived):
+                self.store.upsert(self._advance(arrived), token)
 
-    def rows(self) -> DataFrame:
-        """Each table's current row per key, as ``join_tables`` gives it."""
-        return entry_rows(self.store.read().drop("before"), *self._tables)
+    def rows(self, keys: KeySet | None = None) -> DataFrame:
+        """Each table's current row, as ``join_tables`` gives it, for these keys or for all."""
+        entries = self.store.read() if keys is None else self.store.lookup(keys)
+        return entry_rows(entries.drop("before"), *self._tables)
 
     def last_changes(self) -> DataFrame:
         """The keys that the last merge moved on, with the tables' rows ``before`` and ``after``."""
         changes = entry_rows(self.store.last_change(), *self._tables)
-        after = F.struct(self._names)
+        after = packed(self._names)
         before = F.col("before") if "before" in changes.columns else F.when(F.lit(False), after)
         return changes.select(*self.store.keys, before.alias("before"), after.alias("after"))
 
     def _advance(self, arrived: DataFrame) -> DataFrame:
         keys = self.store.keys
-        known = KeySet(arrived.select(keys)).restrict(self.store.read())
-        both = arrived.join(known.select(*keys, F.struct(self._names).alias("known")), keys, "left")
+        known = self.store.lookup(KeySet(arrived.select(keys)))
+        both = arrived.join(known.select(*keys, packed(self._names).alias("known")), keys, "left")
 
         is_newer, entries, before = [], [], []
         for name in self._names:
@@ -74,90 +76,133 @@ class StoredTables:
 class StoredNesting:
     """A nesting kept current in a keyed output, of which a merge rewrites only the changed rows.
 
+    Changes flow from the tables, stored by record key, to each list's members, stored by owner, and
+    on to the output. Every step carries the merge's token, so whatever a stop leaves undone is
+    finished before the next merge.
+
     A removed parent is published as a tombstone, and ``action`` tells an insert from an update.
     Without a parent, an owner whose last member leaves is published with no members.
     """
 
     def __init__(self, nesting: Nesting, state_path: str, destination: Destination, name: str):
-        self._nesting = nesting
+        self._nesting, self._spark = nesting, destination.spark
+        self._tables = StoredTables(nesting.tables, f"{state_path}/tables")
+        self._members = [
+            StateTable(self._spark, f"{state_path}/lists/{listed.name}", nesting.keys, [CHILD_KEY])
+            for listed in nesting.lists
+        ]
+        self._set_aside = destination.keyed_table(SET_ASIDE, [*nesting.keys, LIST_NAME])
         self._carry = [ACTION] if nesting.parent else []
-        self.state = StoredTables(nesting.tables, state_path)
         self.output = destination.keyed_table(name, nesting.keys, partition_by=nesting.scope)
-        self.set_aside = destination.keyed_table(SET_ASIDE, [LIST_NAME, *nesting.keys])
-
-    def merge(self, updates: DataFrame) -> None:
-        """Take in updates of the nesting's tables and publish what they change.
-
-        The state commits first. If a stop falls between that and the output, the next merge begins
-        by publishing what is owed.
-        """
-        if self.state.store.exists():
-            self.publish()
-        self.state.merge(updates)
-        self.publish()
-
-    def publish(self) -> None:
-        """Bring the output up to the state: by changes if it is one merge behind, else whole."""
-        store = self.state.store
+
+    def has_state(self) -> bool:
+        """Whether any records have been merged."""
+        return self._tables.store.exists()
+
+    def merge(self, updates: DataFrame, token: str | None = None) -> None:
+        """Take in updates of the nesting's tables and publish what they change."""
+        if self.has_state():
+            self.catch_up()
+        self._tables.merge(updates, token)
+        self.catch_up()
+
+    def catch_up(self) -> None:
+        """Bring members and outputs up to date: by changes if one merge behind, else as a whole."""
+        store = self._tables.store
         last = store.commit()
-        if self.output.has_applied(last.token):
-            return
-        if last.number > 1 and self.output.has_applied(store.commit(last.number - 1).token):
-            self._publish_changes(last.token)
-        else:
+        previous = store.commit(last.number - 1).token if last.number > 1 else None
+        derived = (*self._members, self._set_aside, self.output)
+        behind = [table for table in derived if not table.has_applied(last.token)]
+        if not all(table.has_applied(previous) for table in behind):
             self._publish_whole(last.token)
+        elif behind:
+            self._publish_changes(last.token)
 
     def _publish_whole(self, token: str) -> None:
-        nesting, rows, parents = self._nesting, self.state.rows(), None
-        if parent := nesting.parent:
-            parents = rows.where(parent.present).select(*nesting.keys, parent.name)
-            parents = parents.withColumns({DELETED: F.lit(False), ACTION: F.lit("insert")})
-        members = nesting.members(rows)
-        self.set_aside.replace(nesting.set_aside(members), token)
-        self.output.replace(nesting.assemble(parents, members, self._carry), token)
+        nesting, rows, parents = self._nesting, self._tables.rows(), None
+        children = nesting.children(rows)
+        members = [sound(found).withColumn(DELETED, F.lit(False)) for found in children]
+        with background_writes(self._spark) as start:
+            start(self._set_aside.replace, _as_upserts(nesting.set_aside(children)), token)
+            for table, found in zip(self._members, members):
+                start(table.replace, found, token)
+            if parent := nesting.parent:
+                parents = rows.where(parent.present).select(*nesting.keys, parent.name)
+                parents = parents.withColumns({DELETED: F.lit(False), ACTION: F.lit("insert")})
+            self.output.replace(nesting.assemble(parents, members, self._carry), token)
 
     def _publish_changes(self, token: str) -> None:
-        nesting, rows = self._nesting, self.state.rows()
-        compared = nesting.compare(self.state.last_changes())
-        if not self.set_aside.has_applied(token):
-            self.set_aside.upsert(nesting.set_aside_changes(compared), token)
-        touched = self._touched_owners(compared)
-        with cached(touched):
-            owners = KeySet(touched.select(nesting.keys))
-            members = [owners.restrict(found, [CHILD_KEY]) for found in nesting.members(rows)]
-            parents = self._touched_parents(touched, owners.restrict(rows))
-            self.output.upsert(nesting.assemble(parents, members, self._carry), token)
-
-    def _touched_owners(self, compared: DataFrame) -> DataFrame:
+        nesting, changes = self._nesting, self._tables.last_changes()
+        moves = [_moves(listed, changes) for listed in nesting.lists]
+        member_changes = list(map(_member_changes, nesting.lists, moves))
+        unfit = nesting.describe(list(map(_unfit_changes, nesting.lists, moves)))
+        with background_writes(self._spark) as start:
+            start(self._set_aside.upsert, _as_upserts(unfit), token)
+            member_writes = [
+                start(table.upsert, changed, token)
+                for table, changed in zip(self._members, member_changes)
+            ]
+            with cached(self._touched_owners(changes, member_changes)) as touched:
+                owners = KeySet(touched.select(nesting.keys))
+                parents = self._touched_parents(touched, owners)
+                for write in member_writes:
+                    write.result()
+                members = [without_deleted(table.lookup(owners)) for table in self._members]
+                self.output.upsert(nesting.assemble(parents, members, self._carry), token)
+
+    def _touched_owners(self, changes: DataFrame, member_changes: list[DataFrame]) -> DataFrame:
         """The keys to publish again; ``existed`` is set where the parent's own row changed."""
-
-        def touch(changed: Column, owner: Column, existed: Column | None = None) -> Column:
-            flag = F.lit(existed).cast("boolean").alias("existed")
-            return F.struct(F.when(changed, owner).alias(KEY), flag)
-
-        nesting, before, after = self._nesting, F.col("before"), F.col("after")
-        touches = []
-        for listed in nesting.lists:
-            old, new = before[listed.name], after[listed.name]
-            changed = ~old.eqNullSafe(new)
-            touches += [touch(changed & at[REASON].isNull(), at["owner"]) for at in (old, new)]
-        if parent := nesting.parent:
-            old, new = before[parent.name], after[parent.name]
-            touches.append(touch(~old.eqNullSafe(new), F.col(KEY), old.isNotNull()))
-        return (
-            compared.select(*nesting.scope, F.inline(F.array(touches)))
-            .where(F.col(KEY).isNotNull())
-            .groupBy(nesting.keys)
-            .agg(F.max("existed").alias("existed"))
-        )
-
-    def _touched_parents(self, touched: DataFrame, rows: DataFrame) -> DataFrame:
+        keys, parent = self._nesting.keys, self._nesting.parent
+        touched = [rows.selectExpr(*keys, "boolean(NULL) AS existed") for rows in member_changes]
+        if parent:
+            old, new = F.col("before")[parent.name], F.col("after")[parent.name]
+            changed = changes.where(~old.eqNullSafe(new))
+            touched.append(changed.select(*keys, old.isNotNull().alias("existed")))
+        return union_all(touched).groupBy(keys).agg(F.max("existed").alias("existed"))
+
+    def _touched_parents(self, touched: DataFrame, owners: KeySet) -> DataFrame:
         keys, parent = self._nesting.keys, self._nesting.parent
         if parent is None:
             return touched.withColumn(DELETED, F.lit(False))
         action = change_action(F.coalesce("existed", parent.present), parent.present)
         return (
-            touched.join(rows.select(*keys, parent.name), keys, "left")
+            touched.join(self._tables.rows(owners).select(*keys, parent.name), keys, "left")
             .withColumns({ACTION: action, DELETED: ~parent.present})
             .where(F.col(ACTION).isNotNull())
         )
+
+
+def _moves(listed: Children, changes: DataFrame) -> DataFrame:
+    """The children whose placement differs, with the one ``before`` and the one ``after``."""
+    keys = listed.source.keys
+    return (
+        changes.select(*keys, "before", "after.*")
+        .select(*keys, listed.placement.alias("after"), "before.*")
+        .select(*keys, listed.placement.alias("before"), "after")
+        .where("NOT before <=> after")
+    )
+
+
+def _member_changes(listed: Children, moves: DataFrame) -> DataFrame:
+    """Each moved child under the owner that it has, and a tombstone under one that it has left."""
+    was, now = (f"if({side}.{REASON} IS NULL, {side}.owner, NULL)" for side in ("before", "after"))
+    owners = F.expr(f"explode(array_distinct(array_compact(array({was}, {now}))))")
+    placed = moves.withColumn("owner", owners).withColumn("stays", F.expr(f"owner <=> {now}"))
+    return placed.selectExpr(
+        *listed.source.scope,
+        f"{KEY} AS {CHILD_KEY}",
+        f"owner AS {KEY}",
+        f"if(stays, after.{MEMBER}, NULL) AS {MEMBER}",
+        "if(stays, after.rank, NULL) AS rank",
+        f"NOT stays AS {DELETED}",
+    )
+
+
+def _unfit_changes(listed: Children, moves: DataFrame) -> DataFrame:
+    """The moved children that are set aside, or were until now."""
+    concerned = moves.where(f"coalesce(before.{REASON}, after.{REASON}) IS NOT NULL")
+    return listed.by_owner(concerned, F.col("after"))
+
+
+def _as_upserts(described: DataFrame) -> DataFrame:
+    return described.withColumn(DELETED, F.col(REASON).isNull())

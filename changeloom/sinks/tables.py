@@ -11,15 +11,25 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changeloom.functions.columns import packed, quoted
+from changeloom.model import DELETED, REASON
+from changeloom.operators.lookups import KeySet
 from changeloom.operators.tables import without_deleted
 from changeloom.sinks.folders import Folder
 
 COMMIT = "commit"
 
+_WRITE_OPTIONS = {
+    "timeZone": "UTC",
+    # A row may hold a long list. By default Parquet buffers 100 rows before it looks at their size.
+    "parquet.page.size.row.check.min": "1",
+}
+_BUCKET = "_bucket"
+
 
 def parquet_codec(compression: str | None) -> str | None:
     """Parquet's name for a compression. Of its two LZ4 framings, other tools read only one."""
@@ -33,11 +43,17 @@ class Commit:
     number: int
     parts: list[str]
     schema: dict
+    keys: list[str]
     token: str | None
 
 
 class Table:
-    """An output that each run replaces as a whole."""
+    """An output that each run replaces as a whole. It also reads a ``KeyedTable``.
+
+    A write may carry a ``token``. If the last write had the same, it is a retry and does nothing.
+    """
+
+    keys: Sequence[str] = ()
 
     def __init__(
         self,
@@ -50,7 +66,8 @@ class Table:
         self.path = path
         self._partition_by = list(partition_by)
         self._compression = parquet_codec(compression)
-        self._commits = Folder(spark, f"{path}/_commits")
+        self._folder = Folder(spark, path)
+        self._known_commits = 0
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -61,47 +78,89 @@ class Table:
         number = number or self._commit_count()
         if not number:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return Commit(**json.loads(self._commits.read(f"{number:010d}.json")))
+        return Commit(**json.loads(self._folder.read(_commit_file(number))))
 
-    def has_applied(self, token: str) -> bool:
-        """Whether the last write carried this token; a writer that retries asks this first."""
-        return self.exists() and self.commit().token == token
+    def has_applied(self, token: str | None) -> bool:
+        """Whether the last write carried this token."""
+        return token is not None and self.exists() and self.commit().token == token
 
     def replace(self, rows: DataFrame, token: str | None = None) -> None:
         """Make ``rows`` the whole content."""
-        self._write(rows, [], token)
+        if not self.has_applied(token):
+            rows = self._as_snapshot(rows)
+            self._commit([self._write(rows)], rows.schema, token)
+
+    def replace_sound(
+        self, rows: DataFrame, columns: Sequence[str], rejects: "Table", details: Sequence[str]
+    ) -> None:
+        """Take ``columns`` of the rows without a reason, and give ``rejects`` the others' details.
+
+        The rows are computed once and not cached: one write makes two folders, and that of the
+        rejected rows then becomes part of the other table.
+        """
+        marked = rows.withColumn("rejected", F.col(REASON).isNotNull())
+        part = self._write(marked, ["rejected"])
+        rejected, moved = f"{COMMIT}={part}/rejected=true", []
+        if self._folder.has(rejected):
+            moved.append(rejects._new_part())
+            self._folder.move(rejected, rejects._folder, f"{COMMIT}={moved[0]}")
+        rejects._commit(moved, rows.select(*details).schema)
+        self._commit([part], rows.select(*columns).schema)
 
     def read(self) -> DataFrame:
-        """The current content."""
+        """The current content. Only the change sets since the last snapshot are aggregated."""
         last = self.commit()
-        return self._scan(last, last.parts).drop(COMMIT)
+        snapshot = self._scan(last, last.parts[:1]).drop(COMMIT)
+        if len(last.parts) <= 1:
+            return snapshot
+        changes = self._scan(last, last.parts[1:])
+        untouched = snapshot.join(changes.select(last.keys).distinct(), last.keys, "left_anti")
+        return _newest(changes, last.keys).unionByName(untouched)
 
     def obsolete_folders(self) -> list[str]:
         """Folders of earlier content, for a retention job to remove once no reader needs them."""
         last = self.commit()
-        written = (self.commit(number).parts[-1] for number in range(1, last.number))
-        return [self._folder(part) for part in written if part not in last.parts]
+        earlier = {part for number in range(1, last.number) for part in self.commit(number).parts}
+        return [self._part_path(part) for part in sorted(earlier - set(last.parts))]
 
     def _commit_count(self) -> int:
-        return self._commits.count("*.json")
-
-    def _folder(self, part: str) -> str:
+        # Commits are numbered without gaps, so the last is found without listing them all.
+        count, step = self._known_commits, 1
+        while step:
+            if self._folder.has(_commit_file(count + step)):
+                count, step = count + step, step * 2
+            else:
+                step //= 2
+        self._known_commits = count
+        return count
+
+    def _new_part(self) -> str:
+        return f"{self._commit_count() + 1:010d}-{uuid.uuid4().hex[:12]}"
+
+    def _part_path(self, part: str) -> str:
         return f"{self.path}/{COMMIT}={part}"
 
-    def _write(self, rows: DataFrame, earlier_parts: list[str], token: str | None) -> Commit:
-        number = self._commit_count() + 1
-        part = f"{number:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.option("timeZone", "UTC").parquet(
-            self._folder(part), partitionBy=self._partition_by, compression=self._compression
+    def _as_snapshot(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _write(self, rows: DataFrame, split_by: Sequence[str] = (), part: str | None = None) -> str:
+        part = part or self._new_part()
+        rows.write.options(**_WRITE_OPTIONS).parquet(
+            self._part_path(part),
+            partitionBy=[*split_by, *self._partition_by],
+            compression=self._compression,
         )
-        commit = Commit(number, [*earlier_parts, part], rows.schema.jsonValue(), token)
-        self._commits.create(f"{number:010d}.json", json.dumps(asdict(commit)))
-        return commit
+        return part
+
+    def _commit(self, parts: list[str], schema: T.StructType, token: str | None = None) -> None:
+        number = self._commit_count() + 1
+        commit = Commit(number, parts, schema.jsonValue(), list(self.keys), token)
+        self._folder.create(_commit_file(number), json.dumps(asdict(commit)))
 
     def _scan(self, commit: Commit, parts: Sequence[str]) -> DataFrame:
         schema = T.StructType.fromJson(commit.schema).add(COMMIT, T.StringType())
         reader = self.spark.read.schema(schema).options(basePath=self.path, timeZone="UTC")
-        rows = reader.parquet(*map(self._folder, parts)).selectExpr(*map(_quoted, schema.names))
+        rows = reader.parquet(*map(self._part_path, parts)).selectExpr(*map(quoted, schema.names))
         # A folder name cannot tell the empty string from null, and no partition value is null.
         return rows.fillna("", self._partition_by) if self._partition_by else rows
 
@@ -109,8 +168,8 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key that also takes upserts, at the cost of the changed rows.
 
-    Like a compacted topic it is a feed and a table at once. After ``compact_after`` change sets
-    they are folded into a new snapshot.
+    Like a compacted topic it is a table and a feed of changes at once. Every ``compact_after``
+    change sets are folded into one, and into the snapshot once they reach a quarter of its size.
     """
 
     def __init__(
@@ -120,7 +179,7 @@ class KeyedTable(Table):
         keys: Sequence[str],
         partition_by: Sequence[str] = (),
         compression: str | None = None,
-        compact_after: int = 64,
+        compact_after: int = 32,
     ):
         super().__init__(spark, path, partition_by, compression)
         self.keys = list(keys)
@@ -130,24 +189,11 @@ class KeyedTable(Table):
         """Set the rows of these keys. Keys are not null and each comes at most once."""
         if not self.exists():
             self.replace(rows, token)
-            return
-        last = self.commit()
-        if len(last.parts) > self._compact_after:
-            last = self._write(self.read(), [], last.token)
-        self._write(rows, last.parts, token)
-
-    def read(self) -> DataFrame:
-        """The last row written for each key. Only the change sets need to be aggregated."""
-        last = self.commit()
-        snapshot = self._scan(last, last.parts[:1]).drop(COMMIT)
-        if len(last.parts) == 1:
-            return snapshot
-        changes = self._scan(last, last.parts[1:])
-        newest = changes.groupBy(self.keys).agg(
-            F.max_by(F.struct(snapshot.columns), COMMIT).alias("newest")
-        )
-        untouched = snapshot.join(changes.select(self.keys).distinct(), self.keys, "left_anti")
-        return newest.select("newest.*").unionByName(untouched)
+        elif not self.has_applied(token):
+            last = self.commit()
+            parts = self._compact(last) if len(last.parts) > self._compact_after else last.parts
+            rows = self._as_change_set(rows)
+            self._commit([*parts, self._write(rows)], rows.schema, token)
 
     def live(self) -> DataFrame:
         """The current rows, without the keys whose last row is a tombstone."""
@@ -155,14 +201,80 @@ class KeyedTable(Table):
 
     def last_change(self) -> DataFrame:
         """The rows of the last write alone."""
-        last = self.commit()
-        return self._scan(last, last.parts[-1:]).drop(COMMIT)
+        return self.changes(after=self._commit_count() - 1).drop(COMMIT)
 
-    def feed(self) -> DataFrame:
-        """All rows from the last snapshot on; ``commit`` sorts them in the order of publishing."""
+    def changes(self, after: int = 0) -> DataFrame:
+        """The rows of all writes after a commit number; ``commit`` sorts them in that order."""
         last = self.commit()
-        return self._scan(last, last.parts)
+        written = (self.commit(number) for number in range(after + 1, last.number + 1))
+        return self._scan(last, [commit.parts[-1] for commit in written])
+
+    def _as_change_set(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _compact(self, last: Commit) -> list[str]:
+        snapshot, *changes = (self._folder.size(f"{COMMIT}={part}") for part in last.parts)
+        # The folded rows are as old as the last commit, and have to sort before the next.
+        part = f"{last.number:010d}-{uuid.uuid4().hex[:12]}"
+        if 4 * sum(changes) < snapshot:
+            folded = _newest(self._scan(last, last.parts[1:]), self.keys)
+            return [last.parts[0], self._write(self._as_snapshot(folded), part=part)]
+        rows = self.read()
+        kept = rows.where(f"NOT {DELETED}") if DELETED in rows.columns else rows
+        return [self._write(self._as_snapshot(kept), part=part)]
+
+
+class StateTable(KeyedTable):
+    """A keyed table in which rows are looked up by some of their keys.
+
+    The rows are clustered in buckets by the hash of those keys, so that Parquet skips the files of
+    all buckets that a lookup does not ask for. As in Spark's own state stores, there are as many
+    buckets as the session has shuffle partitions at the first write.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, lookup_by: Sequence[str], then_by: Sequence[str] = ()
+    ):
+        super().__init__(spark, path, [*lookup_by, *then_by])
+        self._lookup_by = list(lookup_by)
+        self._then_by = list(then_by)
+
+    def read(self) -> DataFrame:
+        """The current content."""
+        return super().read().drop(_BUCKET)
+
+    def lookup(self, wanted: KeySet) -> DataFrame:
+        """The current rows of some keys. They are picked before their versions are compared."""
+        last, buckets = self.commit(), self._bucket_count()
+        rows = self._scan(last, last.parts)
+        # More keys than this leave hardly any bucket out.
+        if 0 < wanted.count < 2 * buckets:
+            (asked,) = wanted.keys.agg(F.collect_set(self._bucket(buckets))).first()
+            rows = rows.where(f"{_BUCKET} IN ({', '.join(map(str, asked))})")
+        return _newest(wanted.restrict(rows.drop(_BUCKET), self._then_by), self.keys)
+
+    def _bucket_count(self) -> int:
+        if self.exists():
+            return T.StructType.fromJson(self.commit().schema)[_BUCKET].metadata["buckets"]
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.hash(*self._lookup_by), F.lit(buckets))
+
+    def _as_change_set(self, rows: DataFrame) -> DataFrame:
+        buckets = self._bucket_count()
+        bucket = self._bucket(buckets).alias(_BUCKET, metadata={"buckets": buckets})
+        return rows.drop(_BUCKET).select("*", bucket)
+
+    def _as_snapshot(self, rows: DataFrame) -> DataFrame:
+        # Buckets use Spark's own hash, so rows that were grouped by these keys stay where they are.
+        return self._as_change_set(rows.repartition(self._bucket_count(), *self._lookup_by))
+
+
+def _commit_file(number: int) -> str:
+    return f"_commits/{number:010d}.json"
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def _newest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    row = packed(name for name in versions.columns if name != COMMIT)
+    return versions.groupBy(*keys).agg(F.max_by(row, COMMIT).alias("newest")).select("newest.*")

@@ -1,11 +1,16 @@
 """Read change logs from Parquet, whole or as a stream, always with their declared schema."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from changeloom.model import TOPIC
+from changeloom.operators.tables import record_ids
 from changeloom.sinks.tables import Table
-from changeloom.sources.schemas import LOG_SCHEMAS
+from changeloom.sources.schemas import ENCODED_LOG, LOG_SCHEMAS
 
 
 def log_path(data_dir: str, name: str) -> str:
@@ -13,9 +18,9 @@ def log_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_source(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The log at ``path``, with the schema of ``name``. It may be the output of another job."""
-    schema, published = LOG_SCHEMAS[name], Table(spark, path)
+def read_source(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The log at ``path``, which may be the output of another job."""
+    published = Table(spark, path)
     if published.exists():
         return published.read().to(schema)
     return spark.read.schema(schema).parquet(path)
@@ -23,7 +28,7 @@ def read_source(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One log of a data folder."""
-    return read_source(spark, log_path(data_dir, name), name)
+    return read_source(spark, log_path(data_dir, name), LOG_SCHEMAS[name])
 
 
 def read_logs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -31,11 +36,41 @@ def read_logs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame
     return [read_log(spark, data_dir, name) for name in names]
 
 
+def read_to_decode(spark: SparkSession, data_dir: str, name: str = "topic_records") -> DataFrame:
+    """An encoded log of a data folder, spread over the cores if its files would leave most idle.
+
+    JSON compresses so well that a split which is quick to read can take long to decode.
+    """
+    log, cores = read_log(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if 2 * log.rdd.getNumPartitions() > cores:
+        return log
+    return log.repartition(cores, *record_ids(log))
+
+
 def stream_source(
-    spark: SparkSession, path: str, name: str, options: Mapping[str, object] | None = None
+    spark: SparkSession, path: str, schema: T.StructType, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow the log at ``path`` from its earliest record, with the schema of ``name``."""
+    """Follow the log at ``path`` from its earliest record."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default Spark passes over a file that looks a week older than the newest it has seen.
+    reader = reader.option("maxFileAge", "36500d")
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     # The file source insists on a folder unless it is given a pattern, which may match a file too.
     parent, slash, leaf = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(LOG_SCHEMAS[name]).options(**(options or {}))
-    return reader.option("recursiveFileLookup", True).parquet(f"{parent}{slash}{{{leaf}}}")
+    return reader.parquet(f"{parent}{slash}{{{leaf}}}")
+
+
+@dataclass(frozen=True)
+class TopicFiles:
+    """Topics that are kept as one encoded log in Parquet, opened like those of a Kafka cluster."""
+
+    path: str
+
+    def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+        """All that these topics hold now."""
+        return read_source(spark, self.path, ENCODED_LOG).where(F.col(TOPIC).isin(*topics))
+
+    def follow(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+        """These topics as a stream, from their earliest record."""
+        return stream_source(spark, self.path, ENCODED_LOG).where(F.col(TOPIC).isin(*topics))

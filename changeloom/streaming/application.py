@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from changeloom.sinks.destination import Destination
 from changeloom.sinks.tables import parquet_codec
 from changeloom.sources.files import log_path, stream_source
+from changeloom.sources.schemas import LOG_SCHEMAS
 
 # A table's state has a row for every key ever seen, which belongs on disk and not on the heap.
 _STATE_STORE_DEFAULTS = {
@@ -37,16 +39,23 @@ class Application:
     compression: str = "lz4"
 
 
-class StreamRun:
+class Batch(NamedTuple):
+    """One batch of a query. Its token comes again only if the batch is retried."""
+
+    rows: DataFrame
+    token: str
+    is_first: bool
+
+
+class StreamRun(Destination):
     """One run of an application. Leaving the ``with`` block waits for the queries started in it."""
 
     def __init__(self, spark: SparkSession, destination: str | None, application: Application):
-        self.spark = spark
+        super().__init__(spark, destination, application.compression)
         self.application = application
-        self.destination = Destination(spark, destination, application.compression)
         self._queries: list[StreamingQuery] = []
 
-    def __enter__(self) -> "StreamRun":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
@@ -60,30 +69,26 @@ class StreamRun:
 
     def state_path(self, part: str) -> str:
         """A folder that belongs to this application's state."""
-        folder = self.application.state_folder or f"{self.destination.path}/_state"
+        folder = self.application.state_folder or f"{self.path}/_state"
         return f"{folder}/{self.application.name}/{part}"
 
     def source(self, path: str, name: str) -> DataFrame:
         """Follow the log at ``path``, with the schema of ``name``."""
         limit = self.application.max_files_per_batch
-        return stream_source(self.spark, path, name, {"maxFilesPerTrigger": limit} if limit else {})
+        return stream_source(self.spark, path, LOG_SCHEMAS[name], limit)
 
     def logs(self, data_dir: str, *names: str) -> list[DataFrame]:
         """Follow these logs of a data folder."""
         return [self.source(log_path(data_dir, name), name) for name in names]
 
     def for_each_batch(
-        self,
-        name: str,
-        stream: DataFrame,
-        handle: Callable[[DataFrame, str], None],
-        mode: str = "append",
+        self, name: str, stream: DataFrame, handle: Callable[[Batch], None], mode: str = "append"
     ) -> None:
-        """Pass each batch to ``handle``, with a token that is the same only if it is retried."""
+        """Pass each batch of a stream to ``handle``."""
 
-        def run_batch(batch: DataFrame, batch_id: int) -> None:
+        def run_batch(rows: DataFrame, number: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch, f"{query_id}/{batch_id}")
+            handle(Batch(rows, f"{query_id}/{number}", is_first=number == 0))
 
         self._start(name, stream.writeStream.outputMode(mode).foreachBatch(run_batch))
 
@@ -94,18 +99,19 @@ class StreamRun:
 
         Spark ties such a folder to one checkpoint, so each application gets its own.
         """
-        path = f"{self.destination.path}/{name}/{self.application.name}"
+        path = f"{self.path}/{name}/{self.application.name}"
         writer = stream.writeStream.format("parquet").partitionBy(*partition_by)
         codec = parquet_codec(self.application.compression)
         self._start(name, writer.options(path=path, compression=codec))
         return lambda: self.spark.read.schema(stream.schema).parquet(path).select(stream.columns)
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
-        interval = self.application.interval
+        interval, checkpoint = self.application.interval, self.state_path(f"{name}/checkpoint")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", self.state_path(name))
+        writer = writer.trigger(**trigger).option("checkpointLocation", checkpoint)
         with _defaults(self.spark, _STATE_STORE_DEFAULTS):
-            self._queries.append(writer.queryName(f"{self.application.name}.{name}").start())
+            query = writer.queryName(f"{self.application.name}: {self.path}/{name}").start()
+        self._queries.append(query)
 
 
 @contextmanager

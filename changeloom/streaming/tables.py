@@ -7,15 +7,16 @@ There is no watermark, and the state keeps a row for every key, removed ones too
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.model import DELETED
-from changeloom.operators.joins import KeyJoin, all_updates
+from changeloom.functions.columns import named
+from changeloom.model import DELETED, KEY
+from changeloom.operators.joins import KeyJoin, LogTable, all_updates
 from changeloom.operators.nesting import Nesting
 from changeloom.sinks.stored import StoredNesting
 from changeloom.sinks.tables import KeyedTable
-from changeloom.streaming.application import StreamRun
+from changeloom.streaming.application import Batch, StreamRun
 
 
 def join_changes(join: KeyJoin) -> DataFrame:
@@ -25,74 +26,77 @@ def join_changes(join: KeyJoin) -> DataFrame:
     Each entry remembers the batch that first brought it, which silences stale and redelivered
     records. A key that loses its row gets a tombstone; a further delete may repeat it.
     """
-    batch, now = F.col("_batch"), F.unix_millis(F.current_timestamp())
-    states = []
-    for table in join.tables:
+    # In a stream this is the time of the batch, which the checkpoint keeps for a retry.
+    this_batch, batch = F.unix_millis(F.current_timestamp()), F.col("batch")
+
+    def state(table: LogTable) -> Column:
         order = F.when(table.present, F.struct(table["position"], -batch))
         written_in = F.when(table["row"].isNotNull(), batch)
-        state = F.struct(
+        return F.struct(
             F.max_by(F.struct(table["row"].alias("row"), batch), order).alias("latest"),
             F.min(written_in).alias("first_written"),
             F.max(written_in).alias("last_written"),
+        ).alias(table.name)
+
+    def moved(table: LogTable) -> Column:
+        return table["latest"]["batch"] == this_batch
+
+    def may_have_had_row(table: LogTable) -> Column:
+        earlier = (table["first_written"] != this_batch) | (table["last_written"] != this_batch)
+        return earlier & (table["latest"]["row"].isNotNull() | moved(table))
+
+    columns = {name: F.when(join.present, column) for name, column in join.columns.items()}
+    return (
+        all_updates(*join.tables)
+        .withColumn("batch", this_batch)
+        .groupBy(*join.keys)
+        .agg(*map(state, join.tables))
+        .where(reduce(or_, map(moved, join.tables)))
+        .select(
+            *join.keys,
+            reduce(and_, map(may_have_had_row, join.required)).alias("published"),
+            *(table["latest"]["row"].alias(table.name) for table in join.tables),
         )
-        states.append(state.alias(table.name))
-    current = all_updates(*join.tables).withColumn("_batch", now).groupBy(*join.keys).agg(*states)
-
-    moved = {table.name: table["latest"]["_batch"] == now for table in join.tables}
-    had_row = (
-        ((table["first_written"] != now) | (table["last_written"] != now))
-        & (table["latest"]["row"].isNotNull() | moved[table.name])
-        for table in join.required
-    )
-    joined = current.where(reduce(or_, moved.values())).select(
-        *join.keys,
-        reduce(and_, had_row).alias("_had_row"),
-        *(table["latest"]["row"].alias(table.name) for table in join.tables),
-    )
-    return joined.where(join.present | F.col("_had_row")).select(
-        *join.keys,
-        (~join.present).alias(DELETED),
-        *(F.when(join.present, column).alias(name) for name, column in join.columns.items()),
+        .where(join.present | F.col("published"))
+        .select(*join.scope, KEY, (~join.present).alias(DELETED), *named(columns))
     )
 
 
-def publish_batch(output: KeyedTable, changes: DataFrame, token: str, whole: bool) -> None:
-    """Write one batch of a stateful query to a keyed table, unless an earlier attempt did."""
-    if output.has_applied(token):
-        # The state stores commit only when every row has been consumed.
-        changes.write.format("noop").mode("append").save()
-    elif whole:
-        output.replace(changes, token)
-    else:
-        output.upsert(changes, token)
+def write_batch(output: KeyedTable, batch: Batch, rows: DataFrame) -> None:
+    """Upsert a batch's rows once. An application's first batch replaces what was there."""
+    write = output.replace if batch.is_first else output.upsert
+    write(rows, batch.token)
 
 
 def follow_join(run: StreamRun, name: str, join: KeyJoin) -> KeyedTable:
-    """Mirror a join in a keyed output. An application's first batch replaces what was there."""
-    output = run.destination.keyed_table(name, join.keys)
+    """Mirror a join over streams in a keyed output."""
+    output = run.keyed_table(name, join.keys, partition_by=join.scope)
 
-    def publish(changes: DataFrame, token: str) -> None:
-        publish_batch(output, changes, token, whole=token.endswith("/0"))
+    def publish(batch: Batch) -> None:
+        if output.has_applied(batch.token):
+            # The state stores of a retried batch commit only when every row has been consumed.
+            batch.rows.write.format("noop").mode("append").save()
+        else:
+            write_batch(output, batch, batch.rows)
 
     run.for_each_batch(name, join_changes(join), publish, mode="update")
     return output
 
 
-def stored_nesting(run: StreamRun, name: str, nesting: Nesting) -> StoredNesting:
-    """A nesting with its tables in the application's state and its output in the destination."""
-    return StoredNesting(nesting, run.state_path(f"{name}.tables"), run.destination, name)
-
-
 def follow_nesting(
     run: StreamRun, name: str, nesting: Nesting, backfill: Nesting | None = None
 ) -> KeyedTable:
     """Keep a nesting over streams current in a keyed output.
 
-    ``backfill`` is the same nesting over the history that the streams leave out. It is read in one
-    batch, and only in the application's first run.
+    No built-in aggregation can take a member out of a list, so each batch is merged into stored
+    tables. ``backfill`` is the same nesting over the history that the streams leave out. It is
+    read in one batch, and only in the application's first run.
     """
-    stored = stored_nesting(run, name, nesting)
-    if backfill and not stored.state.store.exists():
+    stored = StoredNesting(nesting, run.state_path(name), run, name)
+    if stored.has_state():
+        stored.catch_up()
+    elif backfill:
         stored.merge(all_updates(*backfill.tables))
-    run.for_each_batch(name, all_updates(*nesting.tables), lambda batch, _: stored.merge(batch))
+    updates = all_updates(*nesting.tables)
+    run.for_each_batch(name, updates, lambda batch: stored.merge(batch.rows, batch.token))
     return stored.output
