@@ -29,5 +29,11 @@ def statement(name: str) -> str:
     return f"WITH {definitions}\nSELECT * FROM (\n{_text(name)}\n)"
 
 
+def statement_for(job: str) -> str | None:
+    """The name of a job's statement. A stream without its own shares that of its batch form."""
+    names = (job, job.removesuffix("_stream"))
+    return next((name for name in names if files(__name__).joinpath(f"{name}.sql").is_file()), None)
+
+
 def _text(name: str) -> str:
     return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8").strip()

@@ -5,6 +5,8 @@ payload. Of the records of one key, the one at the greatest position is the late
 say in that. Rows at the same position are redeliveries of one record.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,9 +33,10 @@ DELETE = "DELETE"
 COMMIT = "COMMIT"
 
 
-def payload_columns(log: DataFrame) -> list[str]:
-    """The columns of a typed log that belong to the changed row itself."""
-    return [name for name in log.columns if name not in (TOPIC, *LOG_COLUMNS, *HEADER_COLUMNS)]
+def payload_columns(log: DataFrame, scope: Sequence[str] = ()) -> list[str]:
+    """The columns of a typed log that belong to the changed row, and not to its key's ``scope``."""
+    others = (TOPIC, *LOG_COLUMNS, *HEADER_COLUMNS, *scope)
+    return [name for name in log.columns if name not in others]
 
 
 def payload_fields(log: DataFrame) -> list[T.StructField]:

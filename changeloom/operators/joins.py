@@ -64,7 +64,7 @@ def table_from(
     A key has a row while its latest record satisfies ``live``, by default ``is_write``. ``scope``
     names further key columns, such as a tenant.
     """
-    row = packed(payload_columns(log)) if columns is None else F.struct(*columns)
+    row = packed(payload_columns(log, scope)) if columns is None else F.struct(*columns)
     entry = F.struct(
         position().alias("position"),
         F.when(is_write() if live is None else live, row).alias("row"),

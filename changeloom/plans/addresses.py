@@ -39,7 +39,7 @@ def address_pairs(
     """
 
     def wanted(log: DataFrame) -> list[str]:
-        names = payload_columns(log)
+        names = payload_columns(log, scope)
         return names if fields is None else [name for name in names if name in (OWNER, *fields)]
 
     live = is_write() if apply_deletes else is_event()

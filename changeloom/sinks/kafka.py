@@ -15,4 +15,4 @@ def send(records: DataFrame, cluster: Cluster, compression: str = "lz4") -> None
     """
     options = {"kafka.compression.type": compression, "kafka.acks": "all", **cluster.options()}
     keyed = records.select(TOPIC, F.col(KEY).alias("key"), F.col(VALUE).alias("value"))
-    keyed.write.format("kafka").options(**options).mode("append").save()
+    keyed.write.format(cluster.FORMAT).options(**options).mode("append").save()

@@ -44,6 +44,7 @@ class Commit:
     parts: list[str]
     schema: dict
     keys: list[str]
+    partition_by: list[str]
     token: str | None
 
 
@@ -154,7 +155,7 @@ class Table:
 
     def _commit(self, parts: list[str], schema: T.StructType, token: str | None = None) -> None:
         number = self._commit_count() + 1
-        commit = Commit(number, parts, schema.jsonValue(), list(self.keys), token)
+        commit = Commit(number, parts, schema.jsonValue(), [*self.keys], self._partition_by, token)
         self._folder.create(_commit_file(number), json.dumps(asdict(commit)))
 
     def _scan(self, commit: Commit, parts: Sequence[str]) -> DataFrame:
@@ -162,7 +163,7 @@ class Table:
         reader = self.spark.read.schema(schema).options(basePath=self.path, timeZone="UTC")
         rows = reader.parquet(*map(self._part_path, parts)).selectExpr(*map(quoted, schema.names))
         # A folder name cannot tell the empty string from null, and no partition value is null.
-        return rows.fillna("", self._partition_by) if self._partition_by else rows
+        return rows.fillna("", commit.partition_by) if commit.partition_by else rows
 
 
 class KeyedTable(Table):

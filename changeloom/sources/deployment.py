@@ -18,7 +18,7 @@ class Deployment:
     """The topics of one tenant and deployment, decoded, without corrupt and keyless records.
 
     A table has the current row of each live key. A stream has every change of data, deletes
-    included, from the earliest record on.
+    included, from the earliest record on; it keeps no state, so a redelivered record comes again.
     """
 
     spark: SparkSession

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ class Cluster:
     most ``max_records_per_batch`` records at a time, and leaves the rest to the next batch.
     """
 
+    FORMAT: ClassVar[str] = "kafka"
+
     brokers: str
     client: Mapping[str, str] = field(default_factory=dict)
     max_records_per_batch: int | None = None
@@ -27,11 +30,11 @@ class Cluster:
 
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """All that these topics hold now."""
-        return _as_log(spark.read.format("kafka").options(**self._subscribe(topics)).load())
+        return _as_log(spark.read.format(self.FORMAT).options(**self._subscribe(topics)).load())
 
     def follow(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """These topics as a stream, from their earliest record."""
-        reader = spark.readStream.format("kafka").options(**self._subscribe(topics))
+        reader = spark.readStream.format(self.FORMAT).options(**self._subscribe(topics))
         if self.max_records_per_batch:
             reader = reader.option("maxOffsetsPerTrigger", self.max_records_per_batch)
         return _as_log(reader.load())
