@@ -152,8 +152,9 @@ def person_documents_as_of(
     Only records collected before the instant count, so a later record never rewrites a snapshot.
     """
     snapshots = documents.snapshots(*read_logs(spark, data_dir, *DOCUMENT_SOURCES), instants)
-    rows = snapshots.rows(page_size)
-    return Destination(spark, destination).publish("snapshots", rows, snapshots.scope)
+    with BatchRun(spark, destination) as run:
+        rows = without_deleted(run.assemble(snapshots, page_size))
+        return run.publish("snapshots", rows, snapshots.scope)
 
 
 def person_document_pages(

@@ -6,13 +6,14 @@ task holds more than a page, even if one owner has most of the rows.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.model import DELETED
 from changeloom.operators.joins import union_all
-from changeloom.operators.lookups import CROWD, salted_lookup, without_crowded_strays
+from changeloom.operators.lookups import CROWD, crowded_strays, salted_lookup
 from changeloom.operators.ordered import count_all, count_before, in_range_chunks, with_scans
 from changeloom.operators.reuse import materialize
 
@@ -26,6 +27,7 @@ def nest(
     members: Mapping[str, DataFrame],
     keys: Sequence[str],
     page_size: int | None = None,
+    all_owned: bool = False,
     crowd: int = CROWD,
 ) -> DataFrame:
     """Give each parent one list per named frame of members, null if it has none.
@@ -36,6 +38,10 @@ def nest(
 
     With a ``page_size`` there is a row for every so many members, counted through all lists. Each
     has the parent's columns and the ``PAGE_COLUMNS``.
+
+    The members are counted by owner first, so it pays to cache them. A placeholder such as an empty
+    id can gather much of a log, and its list is not built only to find that it has no parent.
+    ``all_owned`` promises that every member has one, which spares whole lists that count.
     """
     keys = list(keys)
     if parents is None and len(members) != 1:
@@ -44,14 +50,16 @@ def nest(
         pages = _pages(members, keys, page_size, crowd).withColumn(DELETED, F.lit(False))
         return pages if parents is None else _under_parents(parents, materialize(pages), keys)
 
-    nested = parents
-    for name, rows in members.items():
-        if parents is not None:
-            rows = without_crowded_strays(rows, parents.where(f"NOT {DELETED}"), keys, crowd)
-        lists = rows.groupBy(keys).agg(_sorted_list(MEMBER).alias(name))
-        if nested is None:
-            return lists.withColumn(DELETED, F.lit(False))
-        nested = nested.join(lists, keys, "left")
+    if parents is not None and not all_owned:
+        owners = union_all([rows.select(keys) for rows in members.values()])
+        strays = F.broadcast(crowded_strays(owners, parents.where(f"NOT {DELETED}"), keys, crowd))
+        members = {name: rows.join(strays, keys, "left_anti") for name, rows in members.items()}
+    lists = [
+        rows.groupBy(keys).agg(_sorted_list(MEMBER).alias(name)) for name, rows in members.items()
+    ]
+    if parents is None:
+        return lists[0].withColumn(DELETED, F.lit(False))
+    nested = reduce(lambda rows, listed: rows.join(listed, keys, "left"), lists, parents)
     return nested.withColumns({name: F.when(~F.col(DELETED), F.col(name)) for name in members})
 
 

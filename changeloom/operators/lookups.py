@@ -6,6 +6,8 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeloom.operators.reuse import materialize
+
 SALTS = 4096
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 # A key with more rows than this is worth spreading over tasks.
@@ -34,28 +36,25 @@ def salted_lookup(
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], crowd: int = CROWD) -> DataFrame:
-    """The keys with more than ``crowd`` rows, as a frame that is safe to broadcast.
+    """Count the rows now, and give the keys with more than ``crowd`` as a frame to broadcast.
 
     It holds the 10,000 largest at most, so any key left out has no more than a 10,000th of the
-    rows. It only steers how work is spread: no result depends on which keys are in it.
+    rows. It only steers how work is spread: no result depends on which keys are in it. If it is
+    empty, the optimiser knows that and removes every step that serves crowded keys.
     """
     crowded = rows.groupBy(*keys).count().where(f"count > {crowd}")
-    return crowded.orderBy(F.desc("count"), *keys).limit(_MOST_CROWDED).select(*keys)
+    if crowded.isEmpty():
+        return crowded.select(*keys).limit(0)
+    return materialize(crowded.orderBy(F.desc("count")).limit(_MOST_CROWDED).select(*keys))
 
 
-def without_crowded_strays(
+def crowded_strays(
     rows: DataFrame, table: DataFrame, on: Sequence[str], crowd: int = CROWD
 ) -> DataFrame:
-    """Leave out, without a shuffle, the rows of crowded keys that ``table`` does not have.
-
-    A placeholder such as an empty id can gather much of a log. This spares grouping its rows only
-    for the join with ``table`` to discard the group.
-    """
-    on = list(on)
+    """Those of the ``crowded_keys`` of the rows that ``table`` does not have."""
     crowded = crowded_keys(rows, on, crowd)
-    known = table.select(on).join(F.broadcast(crowded), on, "left_semi")
-    strays = crowded.join(F.broadcast(known), on, "left_anti")
-    return rows.join(F.broadcast(strays), on, "left_anti")
+    known = table.select(*on).join(F.broadcast(crowded), list(on), "left_semi")
+    return crowded.join(F.broadcast(known), list(on), "left_anti")
 
 
 class KeySet:
@@ -66,10 +65,10 @@ class KeySet:
     """
 
     def __init__(self, keys: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES):
-        row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES
+        key_bytes = F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *keys.columns))))
         self.keys = keys
-        self.count, size = keys.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
-        self._is_small = size <= limit_bytes
+        self.count, size = keys.agg(F.count("*"), key_bytes).first()
+        self._is_small = size + self.count * _ROW_OVERHEAD_BYTES <= limit_bytes
 
     def restrict(self, rows: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
         """The rows with one of the keys. Give ``spread_by`` if many rows can share a key."""

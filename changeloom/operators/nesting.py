@@ -131,19 +131,21 @@ class Nesting:
         members: Sequence[DataFrame],
         carry: Sequence[str] = (),
         page_size: int | None = None,
+        all_owned: bool = False,
     ) -> DataFrame:
         """The keys, ``deleted``, the parents' ``carry`` columns and the nesting's own columns.
 
-        The last are null for a deleted parent. With a ``page_size`` they are computed per page.
+        The last are null for a deleted parent. With a ``page_size`` they are computed per page;
+        ``lists.nest`` explains that and ``all_owned``.
         """
         lists = {
             listed.name: listed.winners(rows)
             for listed, rows in zip(self.lists, members, strict=True)
         }
         paging = () if page_size is None else PAGE_COLUMNS
-        alive = ~F.col(DELETED)
+        alive = F.expr(f"NOT {DELETED}")
         columns = {name: F.when(alive, column) for name, column in self.columns.items()}
-        return nest(parents, lists, self.keys, page_size).select(
+        return nest(parents, lists, self.keys, page_size, all_owned).select(
             *self.scope, KEY, *paging, DELETED, *carry, *named(columns)
         )
 

@@ -8,12 +8,19 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from changeloom.session import default_settings
+
+# Otherwise a small result keeps all shuffle partitions, and is written as that many tiny files.
+_SIZED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Their lineage stays, so lost blocks are rebuilt."""
+    with default_settings(rows.sparkSession, _SIZED_PARTITIONS):
+        rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        yield rows.persist(StorageLevel.MEMORY_AND_DISK)
+        yield rows
     finally:
         rows.unpersist()
 

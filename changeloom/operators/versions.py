@@ -43,7 +43,7 @@ def successive_versions(nesting: Nesting, page_size: int | None = None) -> DataF
     ticks = moments.where(~F.col(DELETED)).groupBy(KEY).agg(F.collect_list(TICK).alias("ticks"))
     covered = F.expr("filter(ticks, tick -> tick >= since AND (until IS NULL OR tick < until))")
     members = salted_lookup(spans, ticks, [KEY], [CHILD_KEY]).withColumn(TICK, F.explode(covered))
-    return nesting.assemble(moments, [members], ["version"], page_size)
+    return nesting.assemble(moments, [members], ["version"], page_size, all_owned=True)
 
 
 def _over_time() -> WindowSpec:

@@ -1,6 +1,8 @@
-"""A Spark session for the command line and for tests."""
+"""Spark sessions and their settings."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,8 +12,12 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a stream needs more than the default of 100, and would compile them all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_settings_lock = threading.RLock()
+
 
 def open_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. No result of the library depends on the defaults set here."""
@@ -20,3 +26,17 @@ def open_session(name: str, settings: Mapping[str, str] | None = None) -> SparkS
         .config(map={**_DEFAULTS, **(settings or {})})
         .getOrCreate()
     )
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, fill in those of these settings that the session leaves open."""
+    with _settings_lock:
+        missing = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in missing:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)

@@ -9,13 +9,12 @@ A merge reads only the buckets of the keys and owners that it touches, and write
 
 import uuid
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.functions.columns import packed
+from changeloom.functions.columns import packed, quoted
 from changeloom.model import ACTION, DELETED, KEY, REASON, change_action
 from changeloom.operators.joins import LogTable, entry_rows, latest_entries, union_all
 from changeloom.operators.lists import MEMBER
@@ -63,14 +62,13 @@ class StoredTables:
         both = arrived.join(known.select(*keys, packed(self._names).alias("known")), keys, "left")
 
         is_newer, entries, before = [], [], []
-        for name in self._names:
-            new, old = F.col(name), F.col("known")[name]
-            newer = new.isNotNull() & (old.isNull() | (new["position"] > old["position"]))
-            is_newer.append(newer)
-            entries.append(F.when(newer, new).otherwise(old).alias(name))
-            before.append(old["row"].alias(name))
-        advanced = both.where(reduce(or_, is_newer))
-        return advanced.select(*keys, *entries, F.struct(before).alias("before"))
+        for new in map(quoted, self._names):
+            old = f"known.{new}"
+            is_newer.append(f"coalesce({new}.position > {old}.position, {new} IS NOT NULL)")
+            entries.append(f"if({is_newer[-1]}, {new}, {old}) AS {new}")
+            before.append(f"{old}.row AS {new}")
+        advanced = both.where(" OR ".join(is_newer))
+        return advanced.selectExpr(*keys, *entries, f"struct({', '.join(before)}) AS before")
 
 
 class StoredNesting:
@@ -125,7 +123,7 @@ class StoredNesting:
         with background_writes(self._spark) as start:
             start(self._set_aside.replace, _as_upserts(nesting.set_aside(children)), token)
             for table, found in zip(self._members, members):
-                start(table.replace, found, token)
+                start(table.replace, table.clustered(found), token)
             if parent := nesting.parent:
                 parents = rows.where(parent.present).select(*nesting.keys, parent.name)
                 parents = parents.withColumns({DELETED: F.lit(False), ACTION: F.lit("insert")})
@@ -135,40 +133,53 @@ class StoredNesting:
         nesting, changes = self._nesting, self._tables.last_changes()
         moves = [_moves(listed, changes) for listed in nesting.lists]
         member_changes = list(map(_member_changes, nesting.lists, moves))
-        unfit = nesting.describe(list(map(_unfit_changes, nesting.lists, moves)))
-        with background_writes(self._spark) as start:
-            start(self._set_aside.upsert, _as_upserts(unfit), token)
+        with background_writes(self._spark) as start, ExitStack() as caches:
             member_writes = [
                 start(table.upsert, changed, token)
                 for table, changed in zip(self._members, member_changes)
             ]
-            with cached(self._touched_owners(changes, member_changes)) as touched:
-                owners = KeySet(touched.select(nesting.keys))
-                parents = self._touched_parents(touched, owners)
-                for write in member_writes:
-                    write.result()
-                members = [without_deleted(table.lookup(owners)) for table in self._members]
-                self.output.upsert(nesting.assemble(parents, members, self._carry), token)
+            start(self._update_set_aside, moves, token)
+
+            parents = caches.enter_context(cached(self._touched_owners(changes, member_changes)))
+            if nesting.parent:
+                parents = caches.enter_context(cached(self._with_parent_rows(parents)))
+            owners = KeySet(without_deleted(parents).select(nesting.keys))
+
+            for write in member_writes:
+                write.result()
+            members = [without_deleted(table.lookup(owners)) for table in self._members]
+            changed = nesting.assemble(parents, members, self._carry, all_owned=True)
+            self.output.upsert(changed, token)
+
+    def _update_set_aside(self, moves: list[DataFrame], token: str) -> None:
+        """Upsert the moved children that are unfit, and remove those that are no longer."""
+        concerned = f"coalesce(before.{REASON}, after.{REASON}) IS NOT NULL"
+        children = [
+            listed.by_owner(moved.where(concerned), F.col("after"))
+            for listed, moved in zip(self._nesting.lists, moves)
+        ]
+        self._set_aside.upsert(_as_upserts(self._nesting.describe(children)), token)
 
     def _touched_owners(self, changes: DataFrame, member_changes: list[DataFrame]) -> DataFrame:
         """The keys to publish again; ``existed`` is set where the parent's own row changed."""
         keys, parent = self._nesting.keys, self._nesting.parent
         touched = [rows.selectExpr(*keys, "boolean(NULL) AS existed") for rows in member_changes]
         if parent:
-            old, new = F.col("before")[parent.name], F.col("after")[parent.name]
-            changed = changes.where(~old.eqNullSafe(new))
-            touched.append(changed.select(*keys, old.isNotNull().alias("existed")))
-        return union_all(touched).groupBy(keys).agg(F.max("existed").alias("existed"))
-
-    def _touched_parents(self, touched: DataFrame, owners: KeySet) -> DataFrame:
+            old, new = (f"{side}.{quoted(parent.name)}" for side in ("before", "after"))
+            changed = changes.where(f"NOT {old} <=> {new}")
+            touched.append(changed.selectExpr(*keys, f"{old} IS NOT NULL AS existed"))
+        owners = union_all(touched).groupBy(keys).agg(F.max("existed").alias("existed"))
+        return owners.withColumn(DELETED, F.lit(False))
+
+    def _with_parent_rows(self, touched: DataFrame) -> DataFrame:
+        """The touched owners that are parents or were until now, with their row and action."""
         keys, parent = self._nesting.keys, self._nesting.parent
-        if parent is None:
-            return touched.withColumn(DELETED, F.lit(False))
+        rows = self._tables.rows(KeySet(touched.select(keys))).select(*keys, parent.name)
         action = change_action(F.coalesce("existed", parent.present), parent.present)
         return (
-            touched.join(self._tables.rows(owners).select(*keys, parent.name), keys, "left")
+            touched.join(rows, keys, "left")
             .withColumns({ACTION: action, DELETED: ~parent.present})
-            .where(F.col(ACTION).isNotNull())
+            .where(f"{ACTION} IS NOT NULL")
         )
 
 
@@ -198,11 +209,5 @@ def _member_changes(listed: Children, moves: DataFrame) -> DataFrame:
     )
 
 
-def _unfit_changes(listed: Children, moves: DataFrame) -> DataFrame:
-    """The moved children that are set aside, or were until now."""
-    concerned = moves.where(f"coalesce(before.{REASON}, after.{REASON}) IS NOT NULL")
-    return listed.by_owner(concerned, F.col("after"))
-
-
 def _as_upserts(described: DataFrame) -> DataFrame:
     return described.withColumn(DELETED, F.col(REASON).isNull())

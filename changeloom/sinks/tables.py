@@ -88,7 +88,7 @@ class Table:
     def replace(self, rows: DataFrame, token: str | None = None) -> None:
         """Make ``rows`` the whole content."""
         if not self.has_applied(token):
-            rows = self._as_snapshot(rows)
+            rows = self._as_stored(rows)
             self._commit([self._write(rows)], rows.schema, token)
 
     def replace_sound(
@@ -135,17 +135,19 @@ class Table:
         self._known_commits = count
         return count
 
-    def _new_part(self) -> str:
-        return f"{self._commit_count() + 1:010d}-{uuid.uuid4().hex[:12]}"
+    def _new_part(self, number: int | None = None) -> str:
+        return f"{number or self._commit_count() + 1:010d}-{uuid.uuid4().hex[:12]}"
 
     def _part_path(self, part: str) -> str:
         return f"{self.path}/{COMMIT}={part}"
 
-    def _as_snapshot(self, rows: DataFrame) -> DataFrame:
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _write(self, rows: DataFrame, split_by: Sequence[str] = (), part: str | None = None) -> str:
-        part = part or self._new_part()
+    def _write(
+        self, rows: DataFrame, split_by: Sequence[str] = (), number: int | None = None
+    ) -> str:
+        part = self._new_part(number)
         rows.write.options(**_WRITE_OPTIONS).parquet(
             self._part_path(part),
             partitionBy=[*split_by, *self._partition_by],
@@ -193,7 +195,7 @@ class KeyedTable(Table):
         elif not self.has_applied(token):
             last = self.commit()
             parts = self._compact(last) if len(last.parts) > self._compact_after else last.parts
-            rows = self._as_change_set(rows)
+            rows = self._as_stored(rows)
             self._commit([*parts, self._write(rows)], rows.schema, token)
 
     def live(self) -> DataFrame:
@@ -210,19 +212,19 @@ class KeyedTable(Table):
         written = (self.commit(number) for number in range(after + 1, last.number + 1))
         return self._scan(last, [commit.parts[-1] for commit in written])
 
-    def _as_change_set(self, rows: DataFrame) -> DataFrame:
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Many rows, arranged for being written to this table."""
         return rows
 
     def _compact(self, last: Commit) -> list[str]:
         snapshot, *changes = (self._folder.size(f"{COMMIT}={part}") for part in last.parts)
-        # The folded rows are as old as the last commit, and have to sort before the next.
-        part = f"{last.number:010d}-{uuid.uuid4().hex[:12]}"
         if 4 * sum(changes) < snapshot:
-            folded = _newest(self._scan(last, last.parts[1:]), self.keys)
-            return [last.parts[0], self._write(self._as_snapshot(folded), part=part)]
-        rows = self.read()
-        kept = rows.where(f"NOT {DELETED}") if DELETED in rows.columns else rows
-        return [self._write(self._as_snapshot(kept), part=part)]
+            kept, rows = last.parts[:1], _newest(self._scan(last, last.parts[1:]), self.keys)
+        else:
+            kept, rows = [], self.read()
+            rows = rows.where(f"NOT {DELETED}") if DELETED in rows.columns else rows
+        # The folded rows are as old as the last commit, and have to sort before the next.
+        return [*kept, self._write(self._as_stored(self.clustered(rows)), number=last.number)]
 
 
 class StateTable(KeyedTable):
@@ -230,7 +232,8 @@ class StateTable(KeyedTable):
 
     The rows are clustered in buckets by the hash of those keys, so that Parquet skips the files of
     all buckets that a lookup does not ask for. As in Spark's own state stores, there are as many
-    buckets as the session has shuffle partitions at the first write.
+    buckets as the session has shuffle partitions at the first write. The hash is that of Spark's
+    shuffles, so rows that were just grouped by those keys need not be ``clustered`` first.
     """
 
     def __init__(
@@ -254,6 +257,10 @@ class StateTable(KeyedTable):
             rows = rows.where(f"{_BUCKET} IN ({', '.join(map(str, asked))})")
         return _newest(wanted.restrict(rows.drop(_BUCKET), self._then_by), self.keys)
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """The rows by bucket. Spark splits a bucket that is too large and joins small ones."""
+        return rows.hint("rebalance", self._bucket_count(), *map(F.col, self._lookup_by))
+
     def _bucket_count(self) -> int:
         if self.exists():
             return T.StructType.fromJson(self.commit().schema)[_BUCKET].metadata["buckets"]
@@ -262,15 +269,11 @@ class StateTable(KeyedTable):
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.hash(*self._lookup_by), F.lit(buckets))
 
-    def _as_change_set(self, rows: DataFrame) -> DataFrame:
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
         buckets = self._bucket_count()
         bucket = self._bucket(buckets).alias(_BUCKET, metadata={"buckets": buckets})
         return rows.drop(_BUCKET).select("*", bucket)
 
-    def _as_snapshot(self, rows: DataFrame) -> DataFrame:
-        # Buckets use Spark's own hash, so rows that were grouped by these keys stay where they are.
-        return self._as_change_set(rows.repartition(self._bucket_count(), *self._lookup_by))
-
 
 def _commit_file(number: int) -> str:
     return f"_commits/{number:010d}.json"

@@ -1,13 +1,13 @@
 """The settings of a streaming job, and the starting and awaiting of its queries."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from changeloom.session import default_settings
 from changeloom.sinks.destination import Destination
 from changeloom.sinks.tables import parquet_codec
 from changeloom.sources.files import log_path, stream_source
@@ -109,19 +109,7 @@ class StreamRun(Destination):
         interval, checkpoint = self.application.interval, self.state_path(f"{name}/checkpoint")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", checkpoint)
-        with _defaults(self.spark, _STATE_STORE_DEFAULTS):
+        # A query copies the session's settings as it starts.
+        with default_settings(self.spark, _STATE_STORE_DEFAULTS):
             query = writer.queryName(f"{self.application.name}: {self.path}/{name}").start()
         self._queries.append(query)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A query copies them as it starts."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

@@ -67,7 +67,7 @@ def test_compaction_changes_neither_content_nor_feed(spark, out, size, keeps_sna
 
 def test_lookup_asks_parquet_only_for_the_buckets_of_its_keys(spark, out):
     table = StateTable(spark, out, KEYS)
-    table.replace(many_rows(spark, 1000))
+    table.replace(many_rows(spark, 1000).repartition(4, *KEYS))
     files = [pq.ParquetFile(file).read() for file in Path(out).glob("commit=*/*.parquet")]
     assert sorted(file["_bucket"].unique().to_pylist() for file in files) == [[0], [1], [2], [3]]
 

@@ -8,7 +8,7 @@ from changeloom.model import KEY, POSITION
 from changeloom.operators import ordered
 from changeloom.operators.chains import follow_chains
 from changeloom.operators.lists import nest
-from changeloom.operators.lookups import KeySet, salted_lookup, without_crowded_strays
+from changeloom.operators.lookups import KeySet, crowded_strays, salted_lookup
 from tests.support.compare import assert_same_rows, by_key, rows_of
 
 CROWD = 40
@@ -80,10 +80,9 @@ def test_salted_lookup_equals_a_join(spark, log, how):
     assert_same_rows(rows_of(actual), rows_of(rows.join(table, KEY, how)))
 
 
-def test_only_crowded_keys_without_a_partner_are_left_out(spark, log):
+def test_only_crowded_keys_without_a_partner_are_strays(spark, log):
     table = spark.createDataFrame([("hot",)], [KEY])
-    actual = without_crowded_strays(log, table, [KEY], CROWD)
-    assert_same_rows(rows_of(actual), rows_of(log.where("record_key != ''")))
+    assert rows_of(crowded_strays(log, table, [KEY], CROWD)) == [{KEY: ""}]
 
 
 @pytest.mark.parametrize("limit_bytes, spread_by", [(1000, ()), (10, ()), (10, POSITION)])
@@ -100,7 +99,7 @@ def test_lists_are_whole_and_sorted_with_and_without_pages(spark, log, page_size
     owners = [("hot", False), ("", True), ("2", False), ("4", True), ("alone", False)]
     parents = spark.createDataFrame(owners, [KEY, "deleted"])
     members = {"all": members_of(log), "high": members_of(log.where("value > 700"))}
-    rows = rows_of(nest(parents, members, [KEY], page_size, CROWD))
+    rows = rows_of(nest(parents, members, [KEY], page_size, crowd=CROWD))
     rows.sort(key=lambda row: row.get("page", 1))
 
     expected = {name: lists_of(frame) for name, frame in members.items()}
