@@ -104,6 +104,18 @@ def anonymize_topics_stream(
     return anonymize.snapshot_summary(latest_records(output.read()))
 
 
+def unmasked_columns(
+    spark: SparkSession, data_dir: str, targets: Mapping[str, str] = _TARGETS
+) -> DataFrame:
+    """Report which columns ``anonymize_topics`` leaves readable, to check before a copy is shared.
+
+    Each record keeps its own first primary key, which may be something personal such as an email
+    address. ``beyond_key`` counts the kept values that tell more than the record key does.
+    """
+    sources = anonymize.screened_sources(read_to_decode(spark, data_dir), targets)
+    return anonymize.readable_columns(sources)
+
+
 def anonymize_history_keep_keys(
     spark: SparkSession,
     data_dir: str,

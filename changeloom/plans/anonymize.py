@@ -78,6 +78,21 @@ def snapshot_summary(masked: DataFrame) -> DataFrame:
     )
 
 
+def readable_columns(sources: DataFrame) -> DataFrame:
+    """Per topic and column, the values that a ``masked_snapshot`` of these records would keep."""
+    name = masking.first_primary_key()
+    beyond_key = value_text(F.col(CELLS), name) != F.col(KEY)
+    kept = sound(sources).select(
+        TOPIC, KEY, *POSITION, name.alias("column_name"), beyond_key.alias("beyond_key")
+    )
+    return (
+        latest_records(kept)
+        .where("beyond_key IS NOT NULL")
+        .groupBy(TOPIC, "column_name")
+        .agg(F.count("*").alias("kept_values"), F.count_if("beyond_key").alias("beyond_key"))
+    )
+
+
 def masked_history(records: DataFrame, also_keep: Sequence[str]) -> DataFrame:
     """Every replicated record, masked but for its primary keys and ``also_keep``, and encoded.
 

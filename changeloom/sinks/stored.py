@@ -117,18 +117,23 @@ class StoredNesting:
             self._publish_changes(last.token)
 
     def _publish_whole(self, token: str) -> None:
-        nesting, rows, parents = self._nesting, self._tables.rows(), None
-        children = nesting.children(rows)
+        nesting = self._nesting
+        children = nesting.children(self._tables.rows())
         members = [sound(found).withColumn(DELETED, F.lit(False)) for found in children]
         with background_writes(self._spark) as start:
             start(self._set_aside.replace, _as_upserts(nesting.set_aside(children)), token)
             for table, found in zip(self._members, members):
                 start(table.replace, table.clustered(found), token)
-            if parent := nesting.parent:
-                parents = rows.where(parent.present).select(*nesting.keys, parent.name)
-                parents = parents.withColumns({DELETED: F.lit(False), ACTION: F.lit("insert")})
+            parents = self._all_parents() if nesting.parent else None
             self.output.replace(nesting.assemble(parents, members, self._carry), token)
 
+    def _all_parents(self) -> DataFrame:
+        """Removed parents are included, since an earlier application may have published them."""
+        parent = self._nesting.parent
+        entries = self._tables.store.read().select(*parent.keys, parent.name).where(parent.present)
+        action = F.when(parent.present, "insert").otherwise("delete")
+        return entry_rows(entries, parent).withColumns({ACTION: action, DELETED: ~parent.present})
+
     def _publish_changes(self, token: str) -> None:
         nesting, changes = self._nesting, self._tables.last_changes()
         moves = [_moves(listed, changes) for listed in nesting.lists]

@@ -217,6 +217,14 @@ def test_new_application_name_rebuilds_from_the_start(spark, tmp_path, out, job)
     assert (tmp_path / "state" / "second").is_dir()
 
 
+def test_rebuild_retracts_a_person_that_was_removed_in_the_meantime(spark, tmp_path):
+    runs = Runs(spark, tmp_path, documents.person_documents_stream, "documents")
+    runs.deliver(person_log=[record(1, "P")], person_address_log=[], address_log=[])
+    data_dir = write_logs(runs.data_dir, person_log=[tombstone(2, "P")])
+    runs.job(spark, data_dir, runs.out, Application("second"))
+    assert by_key(runs.output.last_change(), "action") == {"P": "delete"}
+
+
 @pytest.mark.parametrize("name, job", PERSON_STREAMS.items())
 def test_stop_between_output_and_checkpoint_doubles_nothing(spark, tmp_path, name, job):
     runs = Runs(spark, tmp_path, job, name)
