@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.operators.reuse import materialize
+from changeloom.operators.reuse import materialize, shared
 
 SALTS = 4096
 BROADCAST_LIMIT_BYTES = 64 * 2**20
@@ -30,7 +30,7 @@ def salted_lookup(
     A table row is copied once per salt that asks for it, so there are never more copies than rows
     and no list of hot values is needed.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
+    salted = shared(rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS))))
     copies = table.join(salted.select(*on, "_salt").distinct(), list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 

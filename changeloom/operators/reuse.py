@@ -7,13 +7,24 @@ from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from changeloom.functions.columns import packed
 from changeloom.session import default_settings
 
 # Otherwise a small result keeps all shuffle partitions, and is written as that many tiny files.
 _SIZED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
+def shared(rows: DataFrame) -> DataFrame:
+    """The same rows, for several branches of one plan that should share the shuffles behind them.
+
+    Spark reuses a shuffle only if the branches are equal up to it, and a filter that is pushed
+    into one of them spoils that. Nothing is pushed through the columns of a generator.
+    """
+    return rows.select(F.inline(F.array(packed(rows.columns))))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Their lineage stays, so lost blocks are rebuilt."""

@@ -168,8 +168,9 @@ def team_rosters(latest: DataFrame, page_size: int | None = None) -> DataFrame:
         F.col(KEY).alias(OWNER),
         F.map_filter(cells, lambda name, _: name == "name").alias("person"),
     )
-    memberships = _replicas(live, _TEAM_MEMBERS).withColumns(
-        {name: value_text(cells, name) for name in ("teamid", OWNER)}
+    ids = (value_text(cells, name).alias(name) for name in ("teamid", OWNER))
+    memberships = _replicas(live, _TEAM_MEMBERS).select(
+        *SCOPE, KEY, *ids, "changed_at", "primary_keys", CELLS
     )
     member = F.struct(
         KEY,

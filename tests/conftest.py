@@ -14,8 +14,8 @@ def spark(tmp_path_factory):
     session = open_session(
         "changeloom tests",
         {
-            "spark.master": "local[4]",
-            "spark.driver.memory": "4g",
+            "spark.master": "local[8]",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -46,7 +46,7 @@ def odd_dir(odd_logs, tmp_path_factory):
     return write_logs(tmp_path_factory.mktemp("odd"), **odd_logs)
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
 def data_dir(request):
     """Each of the two data folders in turn."""
     return request.getfixturevalue(request.param)

@@ -2,7 +2,7 @@
 
 import re
 
-from changeloom.jobs import addresses, history
+from changeloom.jobs import addresses, audits, history
 from changeloom.jobs.tables import LAST_WEEK
 from changeloom.operators.records import decode_records, sift_latest
 from changeloom.operators.tables import distinct_records, live_rows, logged_since, sound
@@ -40,6 +40,13 @@ def test_filters_do_not_decode_a_record_again(spark, sample_dir):
     assert "EqualTo(topic,t)" in physical_plan(filtered)
 
 
-def test_history_is_shuffled_by_chunk_and_not_by_whole_key(spark, sample_dir):
-    plan = physical_plan(history.list_retractions(spark, sample_dir))
+def test_successive_scans_share_one_shuffle_by_chunk(spark, sample_dir):
+    plan = physical_plan(history.link_owner_moves(spark, sample_dir))
+    assert plan.count("Exchange") == 1
     assert re.search(r"Exchange hashpartitioning\(record_key#\d+, chunk#\d+", plan)
+
+
+def test_salted_lookup_reads_each_log_once(spark, sample_dir):
+    findings = audits.broken_references(spark, sample_dir)
+    findings.collect()
+    assert physical_plan(findings).partition("Initial Plan")[0].count("FileScan") == 3

@@ -2,6 +2,7 @@
 
 import json
 import random
+from functools import partial
 from operator import itemgetter
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from changeloom.streaming.application import Application
 from tests.support.compare import assert_same_rows, by_key, output, rows_of, stated_rows
 from tests.support.logs import START, envelope, raw, record, tombstone, write_logs
 from tests.support.odd_logs import MISNAMED_TOPICS
+from tests.support.prefetch import prefetched
 from tests.support.stops import stopping_at
 
 STREAMS = {
@@ -48,23 +50,30 @@ def keys_in(lists):
     return {owner: rows and [row["record_key"] for row in rows] for owner, rows in lists.items()}
 
 
+@pytest.fixture(scope="module")
+def rows_after_three_batches(request, spark, odd_logs, tmp_path_factory):
+    """Each stream's result for the odd logs in random order, with a restart after one batch."""
+
+    def run_in_thirds(name):
+        shuffler, folder = random.Random(name), root / name
+        mixed = {log: shuffler.sample(records, len(records)) for log, records in odd_logs.items()}
+        thirds = [{log: records[start::3] for log, records in mixed.items()} for start in range(3)]
+        job = partial(STREAMS[name], spark, destination=f"{folder}/out", application=application)
+        if "backfill" in name:
+            # A backfill reads its history once, so here all records have to come after it.
+            job = partial(job, handover=START)
+        job(write_logs(folder, **thirds[0]))
+        write_logs(folder, **thirds[1])
+        return rows_of(job(write_logs(folder, **thirds[2])))
+
+    root, application = tmp_path_factory.mktemp("thirds"), Application(max_files_per_batch=1)
+    yield from prefetched(request, run_in_thirds)
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_cuts_order_and_restarts_do_not_change_the_result(spark, odd_logs, tmp_path, out, name):
-    shuffler = random.Random(name)
-    mixed = {log: shuffler.sample(records, len(records)) for log, records in odd_logs.items()}
-    thirds = [{log: records[start::3] for log, records in mixed.items()} for start in range(3)]
-    settings = {"application": Application(max_files_per_batch=1)}
-    if "backfill" in name:
-        # A backfill reads its history once, so here all records have to come after it.
-        settings["handover"] = START
-
-    data_dir = write_logs(tmp_path, **thirds[0])
-    STREAMS[name](spark, data_dir, out, **settings)
-    write_logs(tmp_path, **thirds[1])
-    write_logs(tmp_path, **thirds[2])
-    result = STREAMS[name](spark, data_dir, out, **settings)
-
-    assert_same_rows(rows_of(result), stated_rows(statement_for(name), data_dir))
+def test_cuts_order_and_restarts_do_not_change_the_result(rows_after_three_batches, odd_dir, name):
+    expected = stated_rows(statement_for(name), odd_dir)
+    assert_same_rows(rows_after_three_batches[name].result(), expected)
 
 
 def test_mirror_publishes_one_change_per_key_and_nothing_for_stale_records(spark, tmp_path):
