@@ -126,7 +126,7 @@ def anonymize_history_keep_keys(
 
     Every record keeps its position, key, header, primary key columns and those in ``also_keep``.
     """
-    masked = anonymize.masked_history(read_to_decode(spark, data_dir), also_keep)
+    masked = anonymize.masked_history(read_log(spark, data_dir, "topic_records"), also_keep)
     written = Destination(spark, destination).publish_sound("topics", masked, [TOPIC], evidence=())
     return anonymize.history_summary(written, also_keep)
 

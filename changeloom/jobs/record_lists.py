@@ -34,7 +34,7 @@ def decode_record_lists(
 
     A null value is an empty list, and a list with any corrupt part is quarantined whole.
     """
-    members = record_lists.team_members(read_to_decode(spark, data_dir, _LISTS))
+    members = record_lists.team_members(read_log(spark, data_dir, _LISTS))
     return Destination(spark, destination).publish_sound("lists", members, without=[VALUE])
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from changeloom.model import position
 from changeloom.operators.lookups import CROWD, crowded_keys
 from changeloom.operators.reuse import materialize
+from changeloom.operators.tables import distinct_records
 
 CHUNK = "chunk"
 
@@ -23,24 +24,24 @@ _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def in_log_chunks(log: DataFrame, keys: Sequence[str], crowd: int = CROWD) -> DataFrame:
-    """Add a ``chunk`` for scans in log order: a crowded key is cut every ``crowd`` offsets."""
-    crowded = crowded_keys(log, keys, crowd).withColumn("_crowded", F.lit(True))
-    is_cut, span = F.col("_crowded").isNotNull(), F.expr(f"log_offset div {crowd}")
-    chunk = _chunk(is_cut, F.when(is_cut, F.struct("log_partition", span)))
-    marked = log.join(F.broadcast(crowded), list(keys), "left")
-    return marked.withColumn(CHUNK, chunk).drop("_crowded")
+    """Add a ``chunk`` for scans in log order: a crowded key is cut every ``crowd`` offsets.
+
+    It also loses its redeliveries here, since any number of those would fall in one chunk.
+    """
+    whole, crowded = _split(log, keys, crowd)
+    chunk = _chunk(True, "log_partition", f"log_offset div {crowd}")
+    return whole.unionByName(distinct_records(crowded, within=keys).withColumn(CHUNK, chunk))
 
 
 def in_range_chunks(
     rows: DataFrame, keys: Sequence[str], order: Column, crowd: int = CROWD
 ) -> DataFrame:
     """Add a ``chunk`` for scans in any order: crowded keys are cut by a range partitioning."""
-    crowded = F.broadcast(crowded_keys(rows, keys, crowd))
-    whole = rows.join(crowded, list(keys), "left_anti")
-    ranged = rows.join(crowded, list(keys), "left_semi").repartitionByRange(*keys, order)
+    whole, crowded = _split(rows, keys, crowd)
+    chunk = _chunk(True, "spark_partition_id()")
+    cut = crowded.repartitionByRange(*keys, order).withColumn(CHUNK, chunk)
     # The ranges come from a sample, so the chunks are written down before they are read twice.
-    cut = materialize(ranged.withColumn(CHUNK, _chunk(F.lit(True), F.spark_partition_id())))
-    return whole.withColumn(CHUNK, _chunk(F.lit(False), F.lit(0))).unionByName(cut)
+    return whole.unionByName(materialize(cut))
 
 
 @dataclass(frozen=True)
@@ -137,5 +138,12 @@ def with_previous(log: DataFrame, keys: Sequence[str], value: Column, **scans: S
     return first_deliveries.withColumn("previous", F.col("previous.value"))
 
 
-def _chunk(is_cut: Column, place: Column) -> Column:
-    return F.struct(is_cut.alias("is_cut"), place.alias("place"))
+def _split(rows: DataFrame, keys: Sequence[str], crowd: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, each of which is one chunk, and those of crowded keys."""
+    crowded = F.broadcast(crowded_keys(rows, keys, crowd))
+    whole = rows.join(crowded, list(keys), "left_anti").withColumn(CHUNK, _chunk(False))
+    return whole, rows.join(crowded, list(keys), "left_semi")
+
+
+def _chunk(is_cut: bool, part: str = "0", span: str = "0L") -> Column:
+    return F.expr(f"struct({is_cut} AS is_cut, {part} AS part, {span} AS span)")

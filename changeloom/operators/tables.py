@@ -4,6 +4,7 @@ A log that has a ``topic`` column holds several logs, whose keys and positions n
 key columns start with the most selective one, which lets Spark sort on its prefix alone.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,13 +29,14 @@ def keyed_records(log: DataFrame) -> DataFrame:
     return log.where(f"{KEY} IS NOT NULL")
 
 
-def distinct_records(log: DataFrame) -> DataFrame:
-    """Every record once, however often it was delivered."""
+def distinct_records(log: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Every record once, however often it was delivered. ``within`` keeps several logs apart."""
+    ids = list(dict.fromkeys([*record_ids(log), *within]))
     if log.isStreaming:
-        return log.dropDuplicates(record_ids(log))
+        return log.dropDuplicates(ids)
     # Spark applies a limit per window before the shuffle too, and passes whole rows through it,
     # whereas dropDuplicates would aggregate every column.
-    copy = F.row_number().over(Window.partitionBy(record_ids(log)).orderBy("log_offset"))
+    copy = F.row_number().over(Window.partitionBy(ids).orderBy("log_offset"))
     return log.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
 
 

@@ -2,8 +2,8 @@
 
 Every write goes to a new folder, ``<path>/commit=<number>-<id>``, and counts from the moment a
 small file in ``<path>/_commits`` names it. So a reader, or a job that was stopped halfway, finds
-the old content or the new, never a mix. Nothing is overwritten or removed. A table has one writer
-at a time.
+the old content or the new, never a mix. Nothing is overwritten or removed. A table is meant to have
+one writer at a time; a write that another has overtaken fails.
 """
 
 import json
@@ -88,8 +88,8 @@ class Table:
     def replace(self, rows: DataFrame, token: str | None = None) -> None:
         """Make ``rows`` the whole content."""
         if not self.has_applied(token):
-            rows = self._as_stored(rows)
-            self._commit([self._write(rows)], rows.schema, token)
+            number, rows = self._commit_count() + 1, self._as_stored(rows)
+            self._commit(number, [self._write(number, rows)], rows.schema, token)
 
     def replace_sound(
         self, rows: DataFrame, columns: Sequence[str], rejects: "Table", details: Sequence[str]
@@ -99,14 +99,15 @@ class Table:
         The rows are computed once and not cached: one write makes two folders, and that of the
         rejected rows then becomes part of the other table.
         """
+        number, rejects_number = self._commit_count() + 1, rejects._commit_count() + 1
         marked = rows.withColumn("rejected", F.col(REASON).isNotNull())
-        part = self._write(marked, ["rejected"])
+        part = self._write(number, marked, ["rejected"])
         rejected, moved = f"{COMMIT}={part}/rejected=true", []
         if self._folder.has(rejected):
-            moved.append(rejects._new_part())
+            moved.append(_new_part(rejects_number))
             self._folder.move(rejected, rejects._folder, f"{COMMIT}={moved[0]}")
-        rejects._commit(moved, rows.select(*details).schema)
-        self._commit([part], rows.select(*columns).schema)
+        rejects._commit(rejects_number, moved, rows.select(*details).schema)
+        self._commit(number, [part], rows.select(*columns).schema)
 
     def read(self) -> DataFrame:
         """The current content. Only the change sets since the last snapshot are aggregated."""
@@ -135,19 +136,14 @@ class Table:
         self._known_commits = count
         return count
 
-    def _new_part(self, number: int | None = None) -> str:
-        return f"{number or self._commit_count() + 1:010d}-{uuid.uuid4().hex[:12]}"
-
     def _part_path(self, part: str) -> str:
         return f"{self.path}/{COMMIT}={part}"
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _write(
-        self, rows: DataFrame, split_by: Sequence[str] = (), number: int | None = None
-    ) -> str:
-        part = self._new_part(number)
+    def _write(self, number: int, rows: DataFrame, split_by: Sequence[str] = ()) -> str:
+        part = _new_part(number)
         rows.write.options(**_WRITE_OPTIONS).parquet(
             self._part_path(part),
             partitionBy=[*split_by, *self._partition_by],
@@ -155,8 +151,9 @@ class Table:
         )
         return part
 
-    def _commit(self, parts: list[str], schema: T.StructType, token: str | None = None) -> None:
-        number = self._commit_count() + 1
+    def _commit(
+        self, number: int, parts: list[str], schema: T.StructType, token: str | None = None
+    ) -> None:
         commit = Commit(number, parts, schema.jsonValue(), [*self.keys], self._partition_by, token)
         self._folder.create(_commit_file(number), json.dumps(asdict(commit)))
 
@@ -195,8 +192,8 @@ class KeyedTable(Table):
         elif not self.has_applied(token):
             last = self.commit()
             parts = self._compact(last) if len(last.parts) > self._compact_after else last.parts
-            rows = self._as_stored(rows)
-            self._commit([*parts, self._write(rows)], rows.schema, token)
+            number, rows = last.number + 1, self._as_stored(rows)
+            self._commit(number, [*parts, self._write(number, rows)], rows.schema, token)
 
     def live(self) -> DataFrame:
         """The current rows, without the keys whose last row is a tombstone."""
@@ -224,7 +221,7 @@ class KeyedTable(Table):
             kept, rows = [], self.read()
             rows = rows.where(f"NOT {DELETED}") if DELETED in rows.columns else rows
         # The folded rows are as old as the last commit, and have to sort before the next.
-        return [*kept, self._write(self._as_stored(self.clustered(rows)), number=last.number)]
+        return [*kept, self._write(last.number, self._as_stored(self.clustered(rows)))]
 
 
 class StateTable(KeyedTable):
@@ -275,6 +272,10 @@ class StateTable(KeyedTable):
         return rows.drop(_BUCKET).select("*", bucket)
 
 
+def _new_part(number: int) -> str:
+    return f"{number:010d}-{uuid.uuid4().hex[:12]}"
+
+
 def _commit_file(number: int) -> str:
     return f"_commits/{number:010d}.json"
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeloom.model import TOPIC
-from changeloom.operators.tables import record_ids
+from changeloom.sinks.folders import Folder
 from changeloom.sinks.tables import Table
 from changeloom.sources.schemas import ENCODED_LOG, LOG_SCHEMAS
 
@@ -39,12 +39,11 @@ def read_logs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame
 def read_to_decode(spark: SparkSession, data_dir: str, name: str = "topic_records") -> DataFrame:
     """An encoded log of a data folder, spread over the cores if its files would leave most idle.
 
-    JSON compresses so well that a split which is quick to read can take long to decode.
+    JSON compresses so well that a split which is quick to read can take long to decode. A job that
+    shuffles before it decodes has no need of this.
     """
     log, cores = read_log(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if 2 * log.rdd.getNumPartitions() > cores:
-        return log
-    return log.repartition(cores, *record_ids(log))
+    return log if 2 * log.rdd.getNumPartitions() > cores else log.repartition(cores)
 
 
 def stream_source(
@@ -57,6 +56,9 @@ def stream_source(
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     # The file source insists on a folder unless it is given a pattern, which may match a file too.
+    # It would take a pattern that matches nothing for a log without records.
+    if not Folder(spark, path).has("."):
+        raise FileNotFoundError(f"there is no log at {path}")
     parent, slash, leaf = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{leaf}}}")
 

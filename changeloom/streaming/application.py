@@ -54,15 +54,15 @@ class StreamRun(Destination):
         super().__init__(spark, destination, application.compression)
         self.application = application
         self._queries: list[StreamingQuery] = []
+        self._when_done: list[Callable[[], None]] = []
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
         try:
-            running = self._queries if error_type is None else []
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            if error_type is None:
+                self._await_queries()
         finally:
             for query in self._queries:
                 query.stop()
@@ -84,13 +84,20 @@ class StreamRun(Destination):
     def for_each_batch(
         self, name: str, stream: DataFrame, handle: Callable[[Batch], None], mode: str = "append"
     ) -> None:
-        """Pass each batch of a stream to ``handle``."""
+        """Pass each batch of a stream to ``handle``, which writes the output of the same name."""
 
         def run_batch(rows: DataFrame, number: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(Batch(rows, f"{query_id}/{number}", is_first=number == 0))
 
+        def ensure_output() -> None:
+            # Spark runs no batch at all while the sources are still empty.
+            if not self.table(name).exists():
+                no_rows = self.spark.read.schema(stream.schema).parquet()
+                handle(Batch(no_rows, "no records yet", is_first=True))
+
         self._start(name, stream.writeStream.outputMode(mode).foreachBatch(run_batch))
+        self._when_done.append(ensure_output)
 
     def append(
         self, name: str, stream: DataFrame, partition_by: Sequence[str] = ()
@@ -105,6 +112,14 @@ class StreamRun(Destination):
         self._start(name, writer.options(path=path, compression=codec))
         return lambda: self.spark.read.schema(stream.schema).parquet(path).select(stream.columns)
 
+    def _await_queries(self) -> None:
+        """Wait for the queries in turns, so that a failure of any of them is raised at once."""
+        running = self._queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+        for finish in self._when_done:
+            finish()
+
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         interval, checkpoint = self.application.interval, self.state_path(f"{name}/checkpoint")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}

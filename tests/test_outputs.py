@@ -44,6 +44,19 @@ def test_table_that_was_never_written_says_so(spark, out):
         Table(spark, out).read()
 
 
+def test_write_that_another_has_overtaken_fails_and_loses_nothing(spark, out):
+    class Overtaken(KeyedTable):
+        def _write(self, *arguments):
+            other.upsert(upserts(spark, b=2))
+            return super()._write(*arguments)
+
+    other = KeyedTable(spark, out, KEYS)
+    other.replace(upserts(spark, a=1))
+    with pytest.raises(FileExistsError, match="another writer"):
+        Overtaken(spark, out, KEYS).upsert(upserts(spark, c=3))
+    assert by_key(other.read(), "value") == {"a": 1, "b": 2}
+
+
 def test_retried_upsert_is_applied_once(spark, out):
     table = KeyedTable(spark, out, KEYS)
     for token, value in [("first", 1), ("second", 2), ("second", 3)]:

@@ -43,6 +43,12 @@ def test_only_crowded_keys_are_cut_and_no_chunk_is_crowded(log):
     assert max(row["count"] for row in chunks) <= CROWD
 
 
+def test_flood_of_redeliveries_does_not_crowd_a_chunk(log):
+    copies = log.where("record_key = '2'").limit(1).selectExpr("*", "explode(sequence(1, 500))")
+    chunked = ordered.in_log_chunks(log.union(copies.drop("col")), [KEY], CROWD)
+    assert_same_rows(rows_of(chunked), rows_of(log))
+
+
 def test_scans_over_chunks_equal_windows_over_keys(log):
     value, by_key_in_order = F.col("value"), Window.partitionBy(KEY).orderBy(*POSITION)
     before = by_key_in_order.rowsBetween(Window.unboundedPreceding, -1)

@@ -13,6 +13,7 @@ from changeloom.cli import all_jobs
 from changeloom.jobs import addresses, attachments, attributes, documents, tables, tenants, topics
 from changeloom.jobs.sql import statement_for
 from changeloom.sinks.tables import KeyedTable
+from changeloom.sources.schemas import DOCUMENT_SOURCES
 from changeloom.streaming.application import Application
 from tests.support.compare import assert_same_rows, by_key, output, rows_of, stated_rows
 from tests.support.logs import START, envelope, raw, record, tombstone, write_logs
@@ -226,6 +227,17 @@ def test_new_application_name_rebuilds_from_the_start(spark, tmp_path, out, job)
     assert (tmp_path / "state" / "second").is_dir()
 
 
+@pytest.mark.parametrize("name, job", PERSON_STREAMS.items())
+def test_stream_may_start_before_its_first_file_but_not_on_a_wrong_path(spark, tmp_path, name, job):
+    runs = Runs(spark, tmp_path, job, name)
+    with pytest.raises(FileNotFoundError, match="no log at"):
+        runs.deliver()
+    for log in DOCUMENT_SOURCES:
+        (runs.data_dir / f"{log}.parquet").mkdir(parents=True)
+    assert runs.deliver().isEmpty()
+    assert by_key(runs.deliver(person_log=[record(1, "P", name="Ann")]), "name") == {"P": "Ann"}
+
+
 def test_rebuild_retracts_a_person_that_was_removed_in_the_meantime(spark, tmp_path):
     runs = Runs(spark, tmp_path, documents.person_documents_stream, "documents")
     runs.deliver(person_log=[record(1, "P")], person_address_log=[], address_log=[])
