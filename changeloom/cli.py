@@ -38,7 +38,8 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in all_jobs().items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        _add_options(command, job)
+        for parameter in _parameters(job):
+            _add_options(command, parameter)
         command.add_argument("--save", metavar="PATH", help="write the returned rows as a table")
         command.add_argument("--show", metavar="ROWS", type=int, help="print some returned rows")
     return parser
@@ -70,17 +71,19 @@ def _is_group(kind: object) -> bool:
     return is_dataclass(kind) or hasattr(kind, "_fields")
 
 
-def _add_options(command: argparse.ArgumentParser, function: Callable, prefix: str = "") -> None:
-    for parameter in _parameters(function):
-        name, kind = prefix + parameter.name, parameter.annotation
-        if _is_group(kind):
-            _add_options(command, kind, f"{name}_")
-            continue
-        command.add_argument(
+def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    section, settings = command, {parameter.name: parameter}
+    if _is_group(kind := parameter.annotation):
+        section = command.add_argument_group(parameter.name, inspect.getdoc(kind))
+        settings = {f"{parameter.name}_{setting.name}": setting for setting in _parameters(kind)}
+    for name, setting in settings.items():
+        has_plain_default = isinstance(setting.default, str | int | float | datetime)
+        section.add_argument(
             f"--{name.replace('_', '-')}",
-            required=parameter.default is parameter.empty,
+            required=setting.default is setting.empty,
             default=argparse.SUPPRESS,
-            **_reading(kind),
+            help=f"default: {setting.default}" if has_plain_default else None,
+            **_reading(setting.annotation),
         )
 
 

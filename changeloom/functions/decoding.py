@@ -75,6 +75,11 @@ def header_of(parsed: Column) -> list[Column]:
     ]
 
 
+def may_have_sub_records(value: Column) -> Column:
+    """Without decoding: whether the bytes name sub-records, or have an escaped letter that may."""
+    return value.cast("string").rlike(r"SubMessage|\\u00[4-7]")
+
+
 def direct_sub_records(nested: Column) -> Column:
     """``struct<step, text>`` per sub-record; a step is ``name``, or ``name[i]`` in a list."""
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from changeloom.functions import parsing
 from changeloom.functions.cells import CELLS, sorted_cells
-from changeloom.functions.decoding import all_sub_records, direct_sub_records
+from changeloom.functions.decoding import all_sub_records, direct_sub_records, may_have_sub_records
 from changeloom.functions.flattening import flatten_record, member_names
 from changeloom.functions.topics import is_replica_of, is_well_named, topic_parts
 from changeloom.model import (
@@ -19,7 +19,9 @@ from changeloom.model import (
     is_event,
     is_write,
 )
+from changeloom.operators.lookups import KeySet
 from changeloom.operators.records import decode_records, parse_columns, quarantined_bytes
+from changeloom.operators.reuse import materialize
 from changeloom.operators.tables import (
     distinct_records,
     keyed_records,
@@ -175,8 +177,13 @@ def flat_documents(latest: DataFrame) -> DataFrame:
 
 
 def sub_record_rows(records: DataFrame) -> DataFrame:
-    """One row per sub-record, at any depth, of each live key."""
-    live = live_rows(sound(decode_records(records)), "nested")
+    """One row per sub-record, at any depth, of each live key.
+
+    Most keys never have a sub-record, and their records are not decoded.
+    """
+    nesting = records.where(may_have_sub_records(F.col(VALUE))).select(KEY, TOPIC).distinct()
+    candidates = KeySet(materialize(nesting)).restrict(records, POSITION)
+    live = live_rows(sound(decode_records(candidates)), "nested")
     return live.select(TOPIC, KEY, F.inline(all_sub_records(F.col("nested")))).select(
         TOPIC,
         KEY,

@@ -11,7 +11,7 @@ from tests.support.logs import START
 
 PERSONS = ["", "é", "😀", "￮", *(f"P{number}" for number in range(16))]
 ADDRESSES = ["", "P1", "😀", "￮", *(f"A{number}" for number in range(70))]
-DOCUMENTS = [f"D{number}" for number in range(60)]
+DOCUMENTS = [f"D{number}" for number in range(150)]
 TEAMS = ["", *(f"T{number}" for number in range(6))]
 MISNAMED_TOPICS = ["heartbeat", "REPLICATION-a-b", "a--c", ""]
 
@@ -38,7 +38,7 @@ class _Maker(random.Random):
             "geocode_log": self.typed(150, ADDRESSES, "locationid", self.geocode),
             "attribute_log": self.typed(300, ADDRESSES + DOCUMENTS, "attr_name", self.attribute),
             "preference_log": self.typed(60, PERSONS, "personid", self.attribute),
-            "document_log": self.typed(250, DOCUMENTS, "documentid", self.document),
+            "document_log": self.typed(700, DOCUMENTS, "documentid", self.document),
             "topic_records": self.topics(),
             "list_records": [
                 record
@@ -54,7 +54,9 @@ class _Maker(random.Random):
         return keys[-1] if self.random() < 1 / 3 else self.maybe(keys)
 
     def instant(self):
-        return START + timedelta(weeks=self.randrange(27), microseconds=self.randrange(3) * 700)
+        # Many ties, and a third of all instants in the last week, which the upserts merge.
+        week = min(self.randrange(38), 25)
+        return START + timedelta(weeks=week, microseconds=self.randrange(3) * 700)
 
     def delivered(self, size, keys, content):
         records = []
@@ -126,11 +128,11 @@ class _Maker(random.Random):
         }
 
     def document(self):
-        owners = {"PERSON": PERSONS, "ADDRESS": ADDRESSES, "DOCUMENT": DOCUMENTS}
-        kind = self.maybe(["PERSON", "ADDRESS", "person", *["DOCUMENT"] * 4])
+        owners = {"PERSON": PERSONS[:6], "ADDRESS": ADDRESSES[:6], "DOCUMENT": DOCUMENTS[:40]}
+        kind = self.maybe(["person", *["PERSON", "ADDRESS"] * 3, *["DOCUMENT"] * 10])
         return {
             "objecttype": kind,
-            "objectid": self.maybe(owners.get(kind, PERSONS)),
+            "objectid": self.skewed(owners.get(kind, PERSONS)),
             "title": self.maybe(_TEXTS),
             "data": self.maybe([b"", b"\x00\xff" * 60]),
         }

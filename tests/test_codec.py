@@ -166,6 +166,12 @@ def test_sub_records_have_no_depth_limit(spark, tmp_path):
     assert paths == {depth: "/".join(["in[0]"] * depth) for depth in range(1, 41)}
 
 
+def test_sub_records_are_found_under_an_escaped_member_name(spark, tmp_path):
+    escaped = rb'{"Columns":{},"Sub\u004dessage":{"a":{"Columns":{}}}}'
+    data_dir = write_logs(tmp_path, topic_records=[raw(1, "t", "k", escaped)])
+    assert by_key(records.unnest_sub_records(spark, data_dir), "path") == {"k": "a"}
+
+
 def test_sound_and_quarantined_records_together_are_all_records(spark, odd_dir, out):
     topics.validate_change_records(spark, odd_dir, out)
     written = rows_of(output(spark, out, "records")) + rows_of(output(spark, out, "quarantine"))

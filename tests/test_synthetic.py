@@ -4,7 +4,8 @@ import json
 import re
 
 from changeloom.jobs import synthetic
-from tests.support.compare import assert_same_rows, output, rows_of
+from changeloom.plans.synthetic import synthetic_logs
+from tests.support.compare import assert_same_rows, by_key, output, rows_of
 from tests.support.logs import record, tombstone, write_logs
 
 
@@ -43,6 +44,12 @@ def test_generated_logs_have_the_known_shape(spark, tmp_path):
     assert len(set("".join(texts))) == 62
 
 
+def test_task_that_runs_again_generates_the_same_values(spark):
+    persons = synthetic_logs(spark, 20)["TESTPERSON"]
+    first, again = (by_key(persons.drop(other), "randomField0") for other in ("name", "gender"))
+    assert first == again
+
+
 def test_log_of_fewer_than_ten_keys_gives_one_address_and_no_documents(spark, tmp_path):
     data_dir = log_of_keys(tmp_path, 9)
     assert synthetic.synthetic_change_logs(spark, data_dir).count() == 1
