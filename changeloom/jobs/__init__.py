@@ -4,7 +4,7 @@ Most take ``(spark, data_dir)``, where ``data_dir`` holds ``<log name>.parquet``
 also takes a ``destination`` folder and returns what it reads back from there; without one it writes
 to a new folder under ``spark.checkpoint.dir``. A streaming job also takes an ``Application``.
 
-A batch job that builds lists takes a ``page_size``. With one, it publishes a row for every so many
+A job that lists child rows takes a ``page_size``. With one, it publishes a row for every so many
 members of an owner instead of one for all, which no owner can outgrow; see ``operators.lists``.
 
 Unless a job says otherwise, records without a key are ignored, redeliveries count once, and a key

@@ -71,11 +71,13 @@ def nest_geocode_stream(
     return output.live()
 
 
-def address_lists(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+def address_lists(
+    spark: SparkSession, data_dir: str, destination: str | None = None, page_size: int | None = None
+) -> DataFrame:
     """Publish one list of merged link and address pairs per owner; set aside those without one."""
     nesting = addresses.address_lists(*read_logs(spark, data_dir, *_PAIR_SOURCES))
     with BatchRun(spark, destination) as run:
-        published = run.publish_nesting("lists", nesting)
+        published = run.publish_nesting("lists", nesting, page_size)
     return without_deleted(published).withColumnRenamed(KEY, OWNER)
 
 
@@ -84,6 +86,7 @@ def address_lists_stream(
     data_dir: str,
     destination: str | None = None,
     application: Application = Application(),
+    page_size: int | None = None,
 ) -> DataFrame:
     """Keep each owner's list of pairs current, and return the lists that are not empty.
 
@@ -91,7 +94,7 @@ def address_lists_stream(
     """
     with StreamRun(spark, destination, application) as run:
         nesting = addresses.address_lists(*run.logs(data_dir, *_PAIR_SOURCES))
-        output = follow_nesting(run, "lists", nesting)
+        output = follow_nesting(run, "lists", nesting, page_size)
     return output.live().where("address_count > 0").withColumnRenamed(KEY, OWNER)
 
 
@@ -129,11 +132,12 @@ def link_lists_stream(
     data_dir: str,
     destination: str | None = None,
     application: Application = Application(),
+    page_size: int | None = None,
 ) -> DataFrame:
     """Keep a list of links for every person a link has ever named; an emptied list stays."""
     with StreamRun(spark, destination, application) as run:
         nesting = addresses.link_lists(*run.logs(data_dir, "person_address_log"))
-        output = follow_nesting(run, "lists", nesting)
+        output = follow_nesting(run, "lists", nesting, page_size)
     return output.live().drop(ACTION).withColumnRenamed(KEY, OWNER)
 
 

@@ -36,6 +36,7 @@ def documents_of_type_stream(
     destination: str | None = None,
     application: Application = Application(),
     object_type: str = "PERSON",
+    page_size: int | None = None,
 ) -> DataFrame:
     """Keep each object's list current as documents are edited, emptied, retyped, moved or deleted.
 
@@ -43,7 +44,7 @@ def documents_of_type_stream(
     """
     with StreamRun(spark, destination, application) as run:
         nesting = attachments.encoded_attachments(*run.logs(data_dir, "document_log"), object_type)
-        output = follow_nesting(run, attachments.list_table_name(object_type), nesting)
+        output = follow_nesting(run, attachments.list_table_name(object_type), nesting, page_size)
     return attachments.decoded_attachments(output.live())
 
 

@@ -6,11 +6,11 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.jobs.tables import LAST_WEEK
-from changeloom.model import ACTION, KEY
+from changeloom.model import ACTION
 from changeloom.operators.joins import all_updates
 from changeloom.operators.tables import logged_before, logged_since, without_deleted
 from changeloom.plans import documents
-from changeloom.plans.documents import ADDRESSES, DocumentForm
+from changeloom.plans.documents import DocumentForm
 from changeloom.sinks.destination import BatchRun, Destination
 from changeloom.sinks.stored import StoredNesting
 from changeloom.sources.files import log_path, read_logs, read_source
@@ -46,10 +46,11 @@ def publish_person_documents(
 
 
 def person_documents(
-    spark: SparkSession, data_dir: str, destination: str | None = None
+    spark: SparkSession, data_dir: str, destination: str | None = None, page_size: int | None = None
 ) -> DataFrame:
     """Publish one nested JSON document per person from the logs of a data folder."""
-    return publish_person_documents(spark, *_source_paths(data_dir), destination)
+    paths = _source_paths(data_dir)
+    return publish_person_documents(spark, *paths, destination, page_size=page_size)
 
 
 def follow_person_documents(
@@ -60,6 +61,7 @@ def follow_person_documents(
     destination: str | None = None,
     application: Application = Application(),
     form: DocumentForm = DocumentForm(),
+    page_size: int | None = None,
 ) -> DataFrame:
     """Keep the person documents current from the three change streams at these paths.
 
@@ -69,7 +71,7 @@ def follow_person_documents(
     with StreamRun(spark, destination, application) as run:
         paths = (persons, links, addresses)
         logs = (run.source(path, name) for path, name in zip(paths, DOCUMENT_SOURCES))
-        output = follow_nesting(run, OUTPUT, documents.person_documents(*logs, form))
+        output = follow_nesting(run, OUTPUT, documents.person_documents(*logs, form), page_size)
     return output.live().drop(ACTION)
 
 
@@ -78,9 +80,11 @@ def person_documents_stream(
     data_dir: str,
     destination: str | None = None,
     application: Application = Application(),
+    page_size: int | None = None,
 ) -> DataFrame:
     """Keep the person documents current from the logs of a data folder."""
-    return follow_person_documents(spark, *_source_paths(data_dir), destination, application)
+    paths = _source_paths(data_dir)
+    return follow_person_documents(spark, *paths, destination, application, page_size=page_size)
 
 
 def person_documents_backfill_stream(
@@ -89,6 +93,7 @@ def person_documents_backfill_stream(
     destination: str | None = None,
     application: Application = Application(),
     handover: datetime = HANDOVER,
+    page_size: int | None = None,
 ) -> DataFrame:
     """Build documents and state from the history in one batch, then follow the changes from there.
 
@@ -99,12 +104,16 @@ def person_documents_backfill_stream(
         old = (logged_before(log, handover) for log in logs)
         new = (logged_since(log, handover) for log in run.logs(data_dir, *DOCUMENT_SOURCES))
         history, changes = (documents.person_documents(*logs, form) for logs in (old, new))
-        output = follow_nesting(run, OUTPUT, changes, backfill=history)
-    return output.live().select(KEY, "name", ADDRESSES)
+        output = follow_nesting(run, OUTPUT, changes, page_size, backfill=history)
+    return output.live().drop(ACTION, "document")
 
 
 def person_documents_upsert(
-    spark: SparkSession, data_dir: str, destination: str | None = None, since: datetime = LAST_WEEK
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    since: datetime = LAST_WEEK,
+    page_size: int | None = None,
 ) -> DataFrame:
     """Merge the records collected from ``since`` on into the stored person documents.
 
@@ -114,7 +123,7 @@ def person_documents_upsert(
     logs = read_logs(spark, data_dir, *DOCUMENT_SOURCES)
     new = documents.person_documents(*(logged_since(log, since) for log in logs))
     outputs = Destination(spark, destination)
-    stored = StoredNesting(new, f"{outputs.path}/_state", outputs, OUTPUT)
+    stored = StoredNesting(new, f"{outputs.path}/_state", outputs, OUTPUT, page_size)
     if not stored.has_state():
         old = documents.person_documents(*(logged_before(log, since) for log in logs))
         stored.merge(all_updates(*old.tables))
@@ -165,17 +174,17 @@ def person_document_pages(
     Each page is a document with the person's columns, and their ``addresses`` put together are the
     whole list. Removed persons are published as tombstones but not returned.
     """
-    paths = _source_paths(data_dir)
-    pages = publish_person_documents(spark, *paths, destination, page_size=page_size)
-    return without_deleted(pages)
+    return without_deleted(person_documents(spark, data_dir, destination, page_size))
 
 
-def address_list_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_list_states(
+    spark: SparkSession, data_dir: str, page_size: int | None = None
+) -> DataFrame:
     """Tell for each person whether the address list is filled, emptied or was never there.
 
     It is emptied if some write of a link once named the person and its address was written too.
     """
-    return documents.list_states(*read_logs(spark, data_dir, *DOCUMENT_SOURCES))
+    return documents.list_states(*read_logs(spark, data_dir, *DOCUMENT_SOURCES), page_size)
 
 
 def _source_paths(data_dir: str) -> list[str]:

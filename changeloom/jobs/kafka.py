@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeloom.jobs.anonymize import follow_masked
-from changeloom.model import TOPIC
+from changeloom.model import KEY, TOPIC
+from changeloom.operators.lists import PAGE
 from changeloom.operators.nesting import Nesting
 from changeloom.operators.records import decode_records
 from changeloom.plans import synthetic
@@ -29,21 +30,25 @@ def kafka_person_documents(
     target: str,
     destination: str,
     application: Application = Application(),
+    page_size: int | None = None,
 ) -> None:
     """Follow a person, a link and an address topic, and send each changed document to ``target``.
 
-    The topics may be real, masked or generated. A removed person is sent as a tombstone.
+    The topics may be real, masked or generated. A removed person is sent as a tombstone. Pages are
+    sent under the key ``<person>/<page>``.
     """
 
     def documents(decoded: DataFrame) -> Nesting:
         return dynamic_documents(*(decoded.where(F.col(TOPIC) == topic) for topic in topics))
 
     def forward(changed: DataFrame) -> None:
-        send(changed.withColumn(TOPIC, F.lit(target)), cluster, application.compression)
+        key = F.col(KEY) if page_size is None else F.concat_ws("/", KEY, PAGE)
+        addressed = changed.withColumns({TOPIC: F.lit(target), KEY: key})
+        send(addressed, cluster, application.compression)
 
     with StreamRun(spark, destination, application) as run:
         decoded = decode_records(cluster.follow(spark, topics))
-        follow_decoded_nesting(run, target, decoded, documents, forward)
+        follow_decoded_nesting(run, target, decoded, documents, page_size, forward)
 
 
 def kafka_anonymize_topics(

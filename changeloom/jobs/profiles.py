@@ -33,11 +33,12 @@ def person_profiles_stream(
     data_dir: str,
     destination: str | None = None,
     application: Application = Application(),
+    page_size: int | None = None,
 ) -> DataFrame:
     """Keep the profiles current from six streams, publishing one again when any part changes."""
     with StreamRun(spark, destination, application) as run:
         nesting = profiles.person_profiles(*run.logs(data_dir, *_PROFILE_SOURCES))
-        output = follow_nesting(run, "profiles", nesting)
+        output = follow_nesting(run, "profiles", nesting, page_size)
     return output.live().drop(ACTION, "document")
 
 

@@ -43,6 +43,7 @@ def tenant_person_documents_stream(
     destination: str | None = None,
     application: Application = Application(),
     names: SourceNames = SourceNames(),
+    page_size: int | None = None,
 ) -> DataFrame:
     """Follow the replicated topics of all tenants and keep their person documents current.
 
@@ -51,7 +52,7 @@ def tenant_person_documents_stream(
     with StreamRun(spark, destination, application) as run:
         decoded = tenants.decoded_sources(*run.logs(data_dir, "topic_records"), names)
         documents = partial(tenants.tenant_documents, names=names)
-        output = follow_decoded_nesting(run, OUTPUT, decoded, documents)
+        output = follow_decoded_nesting(run, OUTPUT, decoded, documents, page_size)
     return tenants.readable_documents(output.read())
 
 

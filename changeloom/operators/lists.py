@@ -1,8 +1,8 @@
 """Gather rows into sorted lists under their owner, whole or in pages.
 
 Every list of the library is built here. A whole list is one value of one row and so has to fit in
-one task; nothing but the final merge of its members happens there. Pages have no such limit: no
-task holds more than a page, even if one owner has most of the rows.
+one task; everything before its final merge is spread by child. Pages have no such limit: no group
+is larger than a page, and an owner with most of the rows is spread over most of the tasks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,7 +19,8 @@ from changeloom.operators.reuse import materialize
 
 MEMBER = "member"
 # The number of a page, counted from 1, and its owner's numbers of pages and of members.
-PAGE_COLUMNS = ("page", "page_count", "total_members")
+PAGE = "page"
+PAGE_COLUMNS = (PAGE, "page_count", "total_members")
 
 
 def nest(
@@ -83,7 +84,7 @@ def _pages(
     ranked = with_scans(chunked, keys, order, earlier=count_before(), total_members=count_all())
     return ranked.groupBy(
         *keys,
-        F.expr(f"int(earlier div {page_size} + 1)").alias("page"),
+        F.expr(f"int(earlier div {page_size} + 1)").alias(PAGE),
         F.expr(f"int((total_members - 1) div {page_size} + 1)").alias("page_count"),
         "total_members",
     ).agg(*(F.when(F.count(name) > 0, _sorted_list(name)).alias(name) for name in members))
@@ -91,6 +92,6 @@ def _pages(
 
 def _under_parents(parents: DataFrame, pages: DataFrame, keys: list[str]) -> DataFrame:
     on = [*keys, DELETED]
-    first = parents.join(pages.where("page = 1"), on, "left")
-    further = salted_lookup(pages.where("page > 1"), parents, on, ["page"])
-    return first.fillna({"page": 1, "page_count": 1, "total_members": 0}).unionByName(further)
+    first = parents.join(pages.where(f"{PAGE} = 1"), on, "left")
+    further = salted_lookup(pages.where(f"{PAGE} > 1"), parents, on, [PAGE])
+    return first.fillna({PAGE: 1, "page_count": 1, "total_members": 0}).unionByName(further)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from changeloom.functions.arrays import pick
 from changeloom.functions.columns import named
 from changeloom.functions.json_text import to_json
-from changeloom.model import ACTION, DELETED, KEY, is_write
+from changeloom.model import DELETED, KEY, is_write
 from changeloom.operators.joins import LogTable, table_from
+from changeloom.operators.lists import PAGE
 from changeloom.operators.lookups import salted_lookup
 from changeloom.operators.nesting import Nesting, list_by
 from changeloom.operators.tables import keyed_records
@@ -83,7 +84,7 @@ def document_versions(
 def change_summary(changes: DataFrame) -> DataFrame:
     """A change set of documents as action, name and the keys of the listed addresses."""
     listed = F.when(~F.col(DELETED), F.coalesce(F.col(ADDRESSES)[KEY], F.array()))
-    return changes.select(KEY, ACTION, "name", listed.alias("address_keys"))
+    return changes.withColumn("address_keys", listed).drop(DELETED, ADDRESSES, "document")
 
 
 def snapshots(
@@ -104,11 +105,13 @@ def snapshots(
     return Nesting(person, [list_by(ADDRESSES, pairs, OWNER, SHORT_FIELDS)], columns)
 
 
-def list_states(persons: DataFrame, links: DataFrame, addresses: DataFrame) -> DataFrame:
+def list_states(
+    persons: DataFrame, links: DataFrame, addresses: DataFrame, page_size: int | None = None
+) -> DataFrame:
     """Whether each person's address list is filled, emptied or has always been absent."""
     pairs = list_by(ADDRESSES, address_pairs(links, addresses, fields=()), OWNER, fields=())
     person = table_from(persons, "person", [KEY])
-    current = Nesting(person, [pairs], {"listed": F.col(ADDRESSES)[KEY]}).rows()
+    current = Nesting(person, [pairs], {"listed": F.col(ADDRESSES)[KEY]}).rows(page_size)
 
     named_owners = keyed_records(links).where(is_write()).select(KEY, OWNER).dropna().distinct()
     written = keyed_records(addresses).where(is_write()).select(KEY).distinct()
@@ -117,8 +120,8 @@ def list_states(persons: DataFrame, links: DataFrame, addresses: DataFrame) -> D
 
     listed, had_any = F.col("listed"), F.col("had_any")
     state = F.when(listed.isNotNull(), "filled").when(had_any, "emptied").otherwise("absent")
-    return current.join(former, KEY, "left").select(
-        KEY,
-        state.alias("state"),
-        F.coalesce(listed, F.when(had_any, F.array())).alias("address_keys"),
-    )
+    columns = {"state": state, "address_keys": F.coalesce(listed, F.when(had_any, F.array()))}
+    # Only a first page can be empty, so the further pages of a large owner need not meet.
+    on = [KEY] if page_size is None else [KEY, PAGE]
+    former = former.withColumn(PAGE, F.lit(1)).select(*on, had_any)
+    return current.join(former, on, "left").withColumns(columns).drop("listed", "had_any")

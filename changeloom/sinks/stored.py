@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from changeloom.functions.columns import packed, quoted
 from changeloom.model import ACTION, DELETED, KEY, REASON, change_action
 from changeloom.operators.joins import LogTable, entry_rows, latest_entries, union_all
-from changeloom.operators.lists import MEMBER
+from changeloom.operators.lists import MEMBER, PAGE
 from changeloom.operators.lookups import KeySet
 from changeloom.operators.nesting import CHILD_KEY, LIST_NAME, Children, Nesting
 from changeloom.operators.reuse import cached
@@ -79,11 +79,19 @@ class StoredNesting:
     finished before the next merge.
 
     A removed parent is published as a tombstone, and ``action`` tells an insert from an update.
-    Without a parent, an owner whose last member leaves is published with no members.
+    Without a parent, an owner whose last member leaves is published with no members. With a
+    ``page_size``, all pages of a changed owner are published, and tombstones for those it has lost.
     """
 
-    def __init__(self, nesting: Nesting, state_path: str, destination: Destination, name: str):
-        self._nesting, self._spark = nesting, destination.spark
+    def __init__(
+        self,
+        nesting: Nesting,
+        state_path: str,
+        destination: Destination,
+        name: str,
+        page_size: int | None = None,
+    ):
+        self._nesting, self._spark, self._page_size = nesting, destination.spark, page_size
         self._tables = StoredTables(nesting.tables, f"{state_path}/tables")
         self._members = [
             StateTable(self._spark, f"{state_path}/lists/{listed.name}", nesting.keys, [CHILD_KEY])
@@ -91,7 +99,8 @@ class StoredNesting:
         ]
         self._set_aside = destination.keyed_table(SET_ASIDE, [*nesting.keys, LIST_NAME])
         self._carry = [ACTION] if nesting.parent else []
-        self.output = destination.keyed_table(name, nesting.keys, partition_by=nesting.scope)
+        output_keys = nesting.keys if page_size is None else [*nesting.keys, PAGE]
+        self.output = destination.keyed_table(name, output_keys, partition_by=nesting.scope)
 
     def has_state(self) -> bool:
         """Whether any records have been merged."""
@@ -125,7 +134,8 @@ class StoredNesting:
             for table, found in zip(self._members, members):
                 start(table.replace, table.clustered(found), token)
             parents = self._all_parents() if nesting.parent else None
-            self.output.replace(nesting.assemble(parents, members, self._carry), token)
+            rows = nesting.assemble(parents, members, self._carry, self._page_size)
+            self.output.replace(rows, token)
 
     def _all_parents(self) -> DataFrame:
         """Removed parents are included, since an earlier application may have published them."""
@@ -153,8 +163,17 @@ class StoredNesting:
             for write in member_writes:
                 write.result()
             members = [without_deleted(table.lookup(owners)) for table in self._members]
-            changed = nesting.assemble(parents, members, self._carry, all_owned=True)
-            self.output.upsert(changed, token)
+            rows = nesting.assemble(parents, members, self._carry, self._page_size, all_owned=True)
+            if self._page_size is not None:
+                rows = self._with_lost_pages(caches.enter_context(cached(rows)), parents)
+            self.output.upsert(rows, token)
+
+    def _with_lost_pages(self, pages: DataFrame, parents: DataFrame) -> DataFrame:
+        """The new pages of these parents, and a tombstone for each of their other pages."""
+        published = self.output.lookup(KeySet(parents.select(self._nesting.keys)), [DELETED])
+        lost = without_deleted(published).join(pages, self.output.keys, "left_anti")
+        tombstones = lost.withColumns({DELETED: F.lit(True), ACTION: F.lit("delete")})
+        return union_all([pages, tombstones]).select(pages.columns)
 
     def _update_set_aside(self, moves: list[DataFrame], token: str) -> None:
         """Upsert the moved children that are unfit, and remove those that are no longer."""

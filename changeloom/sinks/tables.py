@@ -191,6 +191,8 @@ class KeyedTable(Table):
             self.replace(rows, token)
         elif not self.has_applied(token):
             last = self.commit()
+            if last.keys != self.keys:
+                raise ValueError(f"{self.path} is keyed by {last.keys} and has to be rebuilt")
             parts = self._compact(last) if len(last.parts) > self._compact_after else last.parts
             number, rows = last.number + 1, self._as_stored(rows)
             self._commit(number, [*parts, self._write(number, rows)], rows.schema, token)
@@ -199,6 +201,17 @@ class KeyedTable(Table):
         """The current rows, without the keys whose last row is a tombstone."""
         return without_deleted(self.read())
 
+    def lookup(self, wanted: KeySet, columns: Sequence[str] | None = None) -> DataFrame:
+        """The current rows that have these values of some of their keys, whole or in ``columns``.
+
+        The rows are picked before their versions are compared, so the others are never shuffled.
+        """
+        rows = self._versions_of(wanted)
+        if columns is not None:
+            rows = rows.select(*self.keys, *columns, COMMIT)
+        other_keys = [key for key in self.keys if key not in wanted.keys.columns]
+        return _newest(wanted.restrict(rows, other_keys), self.keys)
+
     def last_change(self) -> DataFrame:
         """The rows of the last write alone."""
         return self.changes(after=self._commit_count() - 1).drop(COMMIT)
@@ -213,6 +226,11 @@ class KeyedTable(Table):
         """Many rows, arranged for being written to this table."""
         return rows
 
+    def _versions_of(self, wanted: KeySet) -> DataFrame:
+        """The stored versions of at least the wanted rows."""
+        last = self.commit()
+        return self._scan(last, last.parts)
+
     def _compact(self, last: Commit) -> list[str]:
         snapshot, *changes = (self._folder.size(f"{COMMIT}={part}") for part in last.parts)
         if 4 * sum(changes) < snapshot:
@@ -238,25 +256,22 @@ class StateTable(KeyedTable):
     ):
         super().__init__(spark, path, [*lookup_by, *then_by])
         self._lookup_by = list(lookup_by)
-        self._then_by = list(then_by)
 
     def read(self) -> DataFrame:
         """The current content."""
         return super().read().drop(_BUCKET)
 
-    def lookup(self, wanted: KeySet) -> DataFrame:
-        """The current rows of some keys. They are picked before their versions are compared."""
-        last, buckets = self.commit(), self._bucket_count()
-        rows = self._scan(last, last.parts)
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """The rows by bucket. Spark splits a bucket that is too large and joins small ones."""
+        return rows.hint("rebalance", self._bucket_count(), *map(F.col, self._lookup_by))
+
+    def _versions_of(self, wanted: KeySet) -> DataFrame:
+        rows, buckets = super()._versions_of(wanted), self._bucket_count()
         # More keys than this leave hardly any bucket out.
         if 0 < wanted.count < 2 * buckets:
             (asked,) = wanted.keys.agg(F.collect_set(self._bucket(buckets))).first()
             rows = rows.where(f"{_BUCKET} IN ({', '.join(map(str, asked))})")
-        return _newest(wanted.restrict(rows.drop(_BUCKET), self._then_by), self.keys)
-
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """The rows by bucket. Spark splits a bucket that is too large and joins small ones."""
-        return rows.hint("rebalance", self._bucket_count(), *map(F.col, self._lookup_by))
+        return rows.drop(_BUCKET)
 
     def _bucket_count(self) -> int:
         if self.exists():

@@ -41,13 +41,14 @@ def follow_decoded_nesting(
     name: str,
     decoded: DataFrame,
     nesting_of: Callable[[DataFrame], Nesting],
+    page_size: int | None = None,
     forward: Callable[[DataFrame], None] | None = None,
 ) -> KeyedTable:
     """Keep the nesting of a decoded stream current in a keyed output.
 
     ``forward`` is given the rows that each batch publishes, and the same again on a retry.
     """
-    stored = StoredNesting(nesting_of(decoded), run.state_path(name), run, name)
+    stored = StoredNesting(nesting_of(decoded), run.state_path(name), run, name, page_size)
 
     def merge(batch: Batch) -> None:
         stored.merge(all_updates(*nesting_of(batch.rows).tables), batch.token)

@@ -84,7 +84,11 @@ def follow_join(run: StreamRun, name: str, join: KeyJoin) -> KeyedTable:
 
 
 def follow_nesting(
-    run: StreamRun, name: str, nesting: Nesting, backfill: Nesting | None = None
+    run: StreamRun,
+    name: str,
+    nesting: Nesting,
+    page_size: int | None = None,
+    backfill: Nesting | None = None,
 ) -> KeyedTable:
     """Keep a nesting over streams current in a keyed output.
 
@@ -92,7 +96,7 @@ def follow_nesting(
     tables. ``backfill`` is the same nesting over the history that the streams leave out. It is
     read in one batch, and only in the application's first run.
     """
-    stored = StoredNesting(nesting, run.state_path(name), run, name)
+    stored = StoredNesting(nesting, run.state_path(name), run, name, page_size)
     if stored.has_state():
         stored.catch_up()
     elif backfill:

@@ -12,7 +12,8 @@ from tests.support.prefetch import prefetched
 
 PAGE_SIZE = 2
 # Columns that are computed from the lists, and so describe one page only.
-PER_PAGE = ("document", "record_value", "address_count", "document_count", "member_count")
+ENCODINGS = ("document", "record_value")
+COUNTS = ("address_count", "document_count", "link_count", "member_count")
 
 
 def has_optional_pages(job):
@@ -33,15 +34,16 @@ def whole_and_paged(request, spark, odd_dir):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_pages_put_together_are_the_whole_lists(whole_and_paged, name):
-    whole, paged = (frame.drop(*PER_PAGE) for frame in whole_and_paged[name].result())
+    whole, paged = (frame.drop(*ENCODINGS) for frame in whole_and_paged[name].result())
     lists = [field.name for field in whole.schema if isinstance(field.dataType, T.ArrayType)]
-    owner_of = itemgetter(*(column for column in whole.columns if column not in lists))
+    adding_up = [column for column in whole.columns if column in (*lists, *COUNTS)]
+    owner_of = itemgetter(*(column for column in whole.columns if column not in adding_up))
 
     pages, joined = rows_of(paged.orderBy("page")), {}
     for page in pages:
         assert sum(len(page[column] or []) for column in lists) <= PAGE_SIZE
         first = joined.setdefault(repr(owner_of(page)), page)
-        for column in lists:
+        for column in adding_up:
             if page is not first and page[column]:
                 first[column] = (first[column] or []) + page[column]
 

@@ -123,6 +123,28 @@ def test_moved_link_publishes_both_lists_and_no_other(spark, tmp_path):
     assert by_key(output(spark, runs.out, "set_aside"), "deleted") == {"C": True}
 
 
+def test_pages_that_an_owner_loses_are_retracted(spark, tmp_path):
+    def pages(published):
+        return keys_in({row["page"]: row["addresses"] for row in rows_of(published)})
+
+    job = partial(documents.person_documents_stream, page_size=2)
+    runs = Runs(spark, tmp_path, job, "documents")
+    links = [record(offset, key, personid="P") for offset, key in enumerate("ABCDE")]
+    first = runs.deliver(person_log=[record(1, "P")], person_address_log=links, address_log=links)
+    assert pages(first) == {1: ["A", "B"], 2: ["C", "D"], 3: ["E"]}
+
+    shrunk = runs.deliver(address_log=[tombstone(9, "A")])
+    assert pages(shrunk) == {1: ["B", "C"], 2: ["D", "E"], 3: None}
+    assert pages(runs.output.live()) == {1: ["B", "C"], 2: ["D", "E"]}
+
+    assert pages(runs.deliver(person_log=[tombstone(2, "P")])) == {1: None, 2: None}
+    assert runs.output.live().isEmpty()
+
+    runs.job = documents.person_documents_stream
+    with pytest.raises(StreamingQueryException, match="has to be rebuilt"):
+        runs.deliver(person_log=[record(3, "P")])
+
+
 def test_change_publishes_only_its_shard(spark, tmp_path):
     runs = Runs(spark, tmp_path, addresses.address_list_shards_stream, "shards")
     keys = [f"A{number}" for number in range(80)]

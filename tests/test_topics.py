@@ -88,6 +88,14 @@ def test_generated_topics_become_documents_and_a_delete_a_tombstone(spark, clust
     assert (last["key"], last["value"]) == ("PERSON1", None)
 
 
+def test_pages_are_sent_under_keys_of_their_own(spark, cluster, out):
+    children = [(topic, key) for topic in ("PERSONADDRESS", "ADDRESS") for key in "ABC"]
+    records = [sent(*place, envelope(personid="P")) for place in [("PERSON", "P"), *children]]
+    produce(cluster.brokers, records)
+    kafka.kafka_person_documents(spark, cluster, SourceNames(), "JOINED", out, page_size=2)
+    assert sorted(row["key"] for row in consume(cluster.brokers, "JOINED")) == ["P/1", "P/2"]
+
+
 def test_topic_is_masked_into_another(spark, cluster, out):
     produce(cluster.brokers, [sent("people", "P", envelope(keys=["id"], id="P", name="Ann"))])
     kafka.kafka_anonymize_topics(spark, cluster, {"people": "masked"}, out)
