@@ -27,9 +27,13 @@ def shared(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Their lineage stays, so lost blocks are rebuilt."""
+    """Cache rows for the length of a block. Their lineage stays, so lost parts are rebuilt.
+
+    They may be a whole table and are read only a few times, so they go to disk and leave the
+    executors' memory to the sorts around them.
+    """
     with default_settings(rows.sparkSession, _SIZED_PARTITIONS):
-        rows.persist(StorageLevel.MEMORY_AND_DISK)
+        rows.persist(StorageLevel.DISK_ONLY)
     try:
         yield rows
     finally:
