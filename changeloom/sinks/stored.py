@@ -165,7 +165,7 @@ class StoredNesting:
             members = [without_deleted(table.lookup(owners)) for table in self._members]
             rows = nesting.assemble(parents, members, self._carry, self._page_size, all_owned=True)
             if self._page_size is not None:
-                rows = self._with_lost_pages(caches.enter_context(cached(rows)), parents)
+                rows = self._with_lost_pages(rows, parents)
             self.output.upsert(rows, token)
 
     def _with_lost_pages(self, pages: DataFrame, parents: DataFrame) -> DataFrame:
