@@ -5,8 +5,6 @@ source's type tag and ``value`` the value text: a string unescaped, a number or
 ``bare`` is true for the last two, so that they can be written back as they came.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -69,19 +67,3 @@ def cell_json(found: Column) -> Column:
 def plain_members(entries: Column) -> Column:
     """JSON members ``"name":value``, without type tags, for the ``map_entries`` of a row."""
     return F.transform(entries, lambda entry: json_member(entry["key"], cell_json(entry["value"])))
-
-
-def field(name: Column, type_tag: Column, value: Column) -> Column:
-    """One named value, as an element of a field list."""
-    return F.struct(name.alias("name"), type_tag.alias("type"), value.alias("value"))
-
-
-def string_fields(columns: Mapping[str, Column]) -> Column:
-    """Typed string columns as a field list."""
-    return F.array(*(field(F.lit(name), F.lit("string"), value) for name, value in columns.items()))
-
-
-def set_fields(fields: Column, added: Column) -> Column:
-    """A field list with ``added`` put in, replacing fields of the same name, sorted by name."""
-    kept = F.filter(fields, lambda own: ~F.array_contains(added["name"], own["name"]))
-    return F.sort_array(F.when(added.isNull(), fields).otherwise(F.concat(kept, added)))

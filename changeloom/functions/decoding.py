@@ -8,7 +8,8 @@ An *envelope* is::
 
 Only ``Columns`` is required and unknown members are ignored. A decoded envelope is
 ``struct<op, changed_at, primary_keys, cells, nested>``. A Spark type cannot contain itself, so
-``nested`` holds the sub-records as text, ``struct<singles, lists>``, and is null without any.
+``nested`` holds the sub-records as texts for ``decode_sub_record``, in ``struct<singles, lists>``,
+and is null without any.
 """
 
 from collections.abc import Callable

@@ -18,8 +18,8 @@ from changeloom.operators.ordered import count_all, count_before, in_range_chunk
 from changeloom.operators.reuse import materialize
 
 MEMBER = "member"
-# The number of a page, counted from 1, and its owner's numbers of pages and of members.
 PAGE = "page"
+# The number of a page, counted from 1, and its owner's numbers of pages and of members.
 PAGE_COLUMNS = (PAGE, "page_count", "total_members")
 
 
@@ -42,7 +42,7 @@ def nest(
 
     The members are counted by owner first, so it pays to cache them. A placeholder such as an empty
     id can gather much of a log, and its list is not built only to find that it has no parent.
-    ``all_owned`` promises that every member has one, which spares whole lists that count.
+    ``all_owned`` promises that every member has a parent, so that this check can be skipped.
     """
     keys = list(keys)
     if parents is None and len(members) != 1:

@@ -6,8 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.functions import parsing
-from changeloom.functions.cells import field, set_fields, string_fields
 from changeloom.model import KEY, REASON
+from changeloom.operators.fields import (
+    field,
+    fields_by_owner,
+    fold_fields,
+    join_field,
+    string_fields,
+)
 from changeloom.operators.joins import KeyJoin, table_from
 from changeloom.operators.nesting import Children, Nesting
 from changeloom.operators.tables import live_rows
@@ -28,10 +34,8 @@ def with_preference(persons: DataFrame, preferences: DataFrame) -> KeyJoin:
     """Each person's fields, plus the one that its preference names, spelled as it is."""
     person = table_from(persons, "person", PERSON_FIELDS)
     preference = table_from(preferences, "preference", ["attr_name", "attr_type", "attr_value"])
-    name = preference["attr_name"]
-    added = F.array(field(name, preference["attr_type"], preference["attr_value"]))
-    fields = set_fields(string_fields(person.columns), F.when(name.isNotNull(), added))
-    return KeyJoin([person], [preference], {"added_name": name, "fields": fields})
+    added = field(preference["attr_name"], preference["attr_type"], preference["attr_value"])
+    return join_field(person, string_fields(person.columns), preference, added)
 
 
 def nameless_preferences(preferences: DataFrame) -> DataFrame:
@@ -48,14 +52,13 @@ def attribute_list(attributes: DataFrame, **fields: str) -> Children:
     """
     columns = ["personid", "attr_name", "logged_at", *fields.values()]
     attribute = table_from(attributes, "attribute", columns)
-    name = attribute["attr_name"]
-    entry = {"name": F.lower(name), **{to: attribute[source] for to, source in fields.items()}}
-    return Children(
+    return fields_by_owner(
         "attributes",
-        KeyJoin([attribute], [], entry),
+        attribute,
         owner=attribute["personid"],
+        name=attribute["attr_name"],
         rank=F.struct(attribute["logged_at"].alias("logged_at"), KEY),
-        reject=F.when(name.isNull(), "null_name"),
+        **{part: attribute[column] for part, column in fields.items()},
     )
 
 
@@ -63,8 +66,7 @@ def folded_attributes(persons: DataFrame, attributes: DataFrame) -> Nesting:
     """Each person's fields with its attributes folded in, over any field of the same name."""
     person = table_from(persons, "person", PERSON_FIELDS)
     listed = attribute_list(attributes, type="attr_type", value="attr_value")
-    fields = set_fields(string_fields(person.columns), F.col(listed.name))
-    return Nesting(person, [listed], {"fields": fields})
+    return fold_fields(person, string_fields(person.columns), listed)
 
 
 def pivoted_attributes(

@@ -4,11 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from changeloom.functions.arrays import append_all, remove_all
+from changeloom.functions.cells import sorted_cells
+from changeloom.operators.fields import field, fields_by_owner, fold_fields, join_field
 from changeloom.operators.joins import inner_join, left_join, table_from
 from changeloom.operators.nesting import Nesting, list_by
+from changeloom.operators.records import decode_records
 from changeloom.operators.tables import change_events, live_rows
 from tests.support.compare import by_key, rows_of
-from tests.support.logs import START, record, tombstone
+from tests.support.logs import START, envelope, raw, record, to_frame, tombstone
 
 HEADER = "log_partition int, log_offset long, record_key string, tombstone boolean, op string"
 
@@ -84,6 +87,32 @@ def test_shipped_orders_are_nested_under_their_latest_customer(spark):
         Nesting(table_from(customer_log, "orders"), [orders], {})
 
 
+def test_fields_of_raw_records_keep_the_type_tag_of_their_value(spark):
+    def table(name, **envelopes):
+        records = [raw(at, name, key, value) for at, (key, value) in enumerate(envelopes.items())]
+        decoded = decode_records(to_frame(spark, "topic_records", records))
+        return table_from(decoded, name, ["cells", "log_offset"])
+
+    def fields_of(result):
+        return [tuple(found.values()) for found in by_key(result.rows(), "fields")["T"]]
+
+    team = table("team", T=envelope(size="big"))
+    setting = table(
+        "setting",
+        T=envelope(team="T", what="Size", amount=11),
+        later=envelope(team="T", what="SIZE", amount=1.5),
+        nameless=envelope(team="T", amount=0),
+    )
+    own, cells = sorted_cells(team["cells"], "type", "value"), setting["cells"]
+    name, tag, value = cells["what"]["value"], cells["amount"]["type"], cells["amount"]["value"]
+
+    single = join_field(team, own, setting, field(name, tag, value))
+    assert fields_of(single) == [("Size", "long", "11"), ("size", "string", "big")]
+    owner, rank = cells["team"]["value"], setting["log_offset"]
+    listed = fields_by_owner("settings", setting, owner, name, rank, type=tag, value=value)
+    assert fields_of(fold_fields(team, own, listed)) == [("size", "double", "1.5")]
+
+
 @pytest.mark.parametrize(
     "first, second, appended, remaining",
     [
