@@ -30,6 +30,8 @@ def salted_join(
     """
     salts = F.greatest(F.ceil(F.col(uses) / _ROWS_PER_SALT), F.lit(1))
     crowded = table.select(key, salts.alias("_salts")).where("_salts > 1")
+    if crowded.isEmpty():
+        return rows.join(table, key, how)
     salted = rows.join(broadcast_if_small(crowded), key, "left")
     salted = salted.withColumn("_salt", F.coalesce(F.pmod(spread_by, "_salts"), F.lit(0)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

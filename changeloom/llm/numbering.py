@@ -1,10 +1,16 @@
-"""Running totals over a sorted table, without a window over all of it."""
+"""Row numbers and running totals over a sorted table, without a window over all of it."""
 
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeloom.llm.scratch import keep
+
+# monotonically_increasing_id has the partition above this many bits of row number.
+_ROW_BITS = 33
+
 
 def totals_before(rows: DataFrame, part: Column, amount: Column) -> tuple[Column, int]:
     """For each row the sum of ``amount`` in all parts before its own, and the sum over all rows.
@@ -16,3 +22,18 @@ def totals_before(rows: DataFrame, part: Column, amount: Column) -> tuple[Column
     before = [0, *accumulate(sums.get(number, 0) for number in range(max(sums, default=0) + 1))]
     table = F.split(F.lit(",".join(map(str, before))), ",").cast("array<long>")
     return table[part], before[-1]
+
+
+def numbered(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    store: Callable[[DataFrame], DataFrame] = keep,
+) -> tuple[DataFrame, int]:
+    """The rows with their number from 0 in this order as the column ``name``, and their count."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The ranges come from a sample, so they are fixed in a table before anything is counted.
+    marked = store(ordered.withColumn(name, F.monotonically_increasing_id()))
+    part = F.shiftright(name, _ROW_BITS).cast("int")
+    earlier_parts, total = totals_before(marked, part, F.lit(1))
+    return marked.withColumn(name, earlier_parts + F.col(name) % (1 << _ROW_BITS)), total

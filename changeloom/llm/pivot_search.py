@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from changeloom.llm.ragged import owners, ranges
 from changeloom.llm.scratch import LARGE_ROWS, Scratch, keep, shuffle_partitions
-from changeloom.llm.tasks import map_batches
+from changeloom.llm.tasks import map_batches, single_rows
 
 _QUERIES_PER_BLOCK = 1024
 # Far more than the rounding error of a distance in single precision, relative to the largest.
@@ -47,12 +47,12 @@ def top_inner_products(
     spark = candidates.sparkSession
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for row in _rows(batches):
+        for row in single_rows(batches):
             table = PivotTable.build(*_members(row["members"]), pivots)
             yield {"block": row["block"], "members": row["members"], **table.columns()}
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for row in _rows(batches):
+        for row in single_rows(batches):
             table, (query_ids, vectors) = PivotTable.read(row), _members(row["queries"])
             found = [table.search(vector, k, own) for own, vector in zip(query_ids, vectors)]
             yield {
@@ -179,10 +179,6 @@ def _each(blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("long")))
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(number, 1) for batch in batches for number in range(batch.num_rows))
-
-
 def _members(block: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The ids of one block, and its vectors as the rows of a matrix."""
     ids, vectors = block.flatten().flatten()

@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 
 from changeloom.llm import bpe
 from changeloom.llm.chunks import tokenizer_file
+from changeloom.llm.decontamination import find_contamination
+from changeloom.llm.katz import train_and_score
+from changeloom.llm.near_duplicates import Likeness, near_duplicate_classes
 from changeloom.llm.pivot_search import quantize, top_inner_products
+from changeloom.llm.repeats import repeated_spans
 from changeloom.llm.sharding import assign_shards
 from changeloom.llm.token_files import write_token_files
+from changeloom.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 from changeloom.llm.url_reputation import Rule, judge_urls, url_parts
 from changeloom.operators.reuse import scratch_folder
 
@@ -35,6 +40,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a third of them held out of the training."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _fold(3) == 1
+    model = train_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    scored = score_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest quantised inner product."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -58,6 +73,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, URL_RULES)
 
 
+def language_model_scores(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
+    """Score every document with a trigram model of the corpus, with a seventh of them held out."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _fold(7) == 2
+    scores = train_and_score(documents, ~held_out, destination or scratch_folder(spark))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def token_file_index(
     spark: SparkSession,
     data_dir: str,
@@ -71,6 +95,19 @@ def token_file_index(
     return files.index(ids_crc32=_crc32_of_ids(F.col("ids")))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words and the benchmark items that a window of ten words has in common."""
+    documents, benchmark = (read_table(spark, data_dir, n) for n in ("documents", "benchmark"))
+    return find_contamination(documents, benchmark, window=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle the documents into eight shards with equal numbers of rows."""
     text = F.coalesce("text", F.lit("")).cast("binary")
@@ -83,6 +120,25 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(documents, shards=8).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what goes and what stays when every repeated string of 200 bytes is removed."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return repeated_spans(documents, length=200).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class among those that share 85% of their three-word shingles."""
+    documents = read_table(spark, data_dir, "documents")
+    return near_duplicate_classes(documents, Likeness(words=3, percent=85))
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -97,6 +153,11 @@ def bpe_round_trip(
     )
 
 
+def _fold(folds: int) -> Column:
+    """One of so many parts for each document, the same on every engine."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def _crc32_of_ids(ids: Column) -> Column:
     @F.arrow_udf("long")
     def checksums(lists: pa.Array) -> pa.Array:

@@ -11,7 +11,11 @@ from changeloom.session import default_settings
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _PARQUET = {"compression": "zstd", "parquet.block.size": str(8 << 20)}
 # For rows of megabytes: by default Parquet buffers 100 rows before it looks at their size.
-LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
+LARGE_ROWS = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.enable.dictionary": "false",
+}
 
 
 def write_table(rows: DataFrame, path: str, **options: str) -> DataFrame:

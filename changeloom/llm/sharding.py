@@ -14,14 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.functions.columns import quoted
-from changeloom.llm.numbering import totals_before
+from changeloom.llm.numbering import numbered
 from changeloom.llm.ragged import mix
-from changeloom.llm.scratch import keep
 from changeloom.llm.tasks import ship_package
 
 _ROUNDS = 8
-# monotonically_increasing_id has the partition above this many bits of row number.
-_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -74,18 +71,14 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, key: str = "doc_i
     ship_package(rows.sparkSession)
     rows, place = rows.drop("shard", "slot"), f"place_{uuid.uuid4().hex}"
     content = F.xxhash64(*(F.col(quoted(name)).cast("string") for name in rows.columns))
-    ordered = rows.repartitionByRange(key, content).sortWithinPartitions(key, content)
-    # The ranges come from a sample, so they are fixed in a table before anything is counted.
-    marked = keep(ordered.withColumn(place, F.monotonically_increasing_id()))
-    part = F.shiftright(place, _ROW_BITS).cast("int")
-    earlier_parts, total = totals_before(marked, part, F.lit(1))
+    marked, total = numbered(rows, [key, content], place)
     permutation = FeistelPermutation(total, seed)
 
     @F.arrow_udf("long")
     def shuffled(numbers: pa.Array) -> pa.Array:
         return pa.array(permutation.forward(numbers.to_numpy()))
 
-    placed = marked.withColumn(place, shuffled(earlier_parts + F.col(place) % (1 << _ROW_BITS)))
+    placed = marked.withColumn(place, shuffled(place))
     shard, slot = (F.col(place) % shards).cast("int"), F.expr(f"{place} DIV {shards}")
     return placed.withColumns({"shard": shard, "slot": slot}).drop(place)
 

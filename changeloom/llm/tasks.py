@@ -9,7 +9,7 @@ from urllib.parse import unquote
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -63,6 +63,27 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterato
             yield batch.slice(start, stop - start)
 
 
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row as a batch of its own, for rows that hold a whole block of data."""
+    return (batch.slice(number, 1) for batch in batches for number in range(batch.num_rows))
+
+
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, column: str, size: int
+) -> Iterator[pa.RecordBatch]:
+    """``slices`` of rows that are sorted by an integer ``key``, of which none divides a key."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in slices(batches, column, size):
+        keys = batch[key].to_numpy()
+        last_group = int(np.searchsorted(keys, keys[-1]))
+        if last_group or (waiting and waiting[-1][key][-1].as_py() != keys[0]):
+            yield pa.concat_batches([*waiting, batch.slice(0, last_group)])
+            waiting = []
+        waiting.append(batch.slice(last_group))
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def map_texts(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], dict],
@@ -83,7 +104,7 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name, cast here to the schema."""
     ship_package(rows.sparkSession)
-    wanted = arrow_schema(schema)
+    wanted = _arrow_schema(schema)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
@@ -92,6 +113,20 @@ def map_batches(
     return rows.mapInArrow(task, schema)
 
 
-def arrow_schema(schema: str) -> pa.Schema:
-    """The Arrow form of a DDL schema."""
+def map_groups(
+    groups: GroupedData | PandasCogroupedOps, work: Callable[..., dict], schema: str
+) -> DataFrame:
+    """``applyInArrow`` for a function that returns columns by name, on groups of bounded size."""
+    wanted = _arrow_schema(schema)
+
+    def one(table):
+        return pa.table(work(table), wanted)
+
+    def two(left, right):
+        return pa.table(work(left, right), wanted)
+
+    return groups.applyInArrow(one if isinstance(groups, GroupedData) else two, schema)
+
+
+def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
