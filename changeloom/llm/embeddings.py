@@ -1,8 +1,9 @@
-"""Word and character embeddings that can be learnt from few labels of whole documents.
+"""The word and character inputs of a network that learns from few labels of whole documents.
 
-A label says nothing about where in a long text its cause lies. So the first component of each
-embedding starts as an estimate of how likely that word or character alone causes the label, and
-gradient descent goes on from there.
+A label says nothing about where in a long text its cause lies, and free embeddings of rare words
+would just memorise the training texts. So only frequent words and characters get a learnt vector
+of their own, and all of them get two numbers that say how they are spread over the two classes.
+In training those numbers leave out the very document at hand, which is how a new one will find them.
 """
 
 from dataclasses import dataclass
@@ -14,62 +15,87 @@ import pandas as pd
 from changeloom.llm.ragged import offsets_of, owners, ranges, run_heads, stretches
 from changeloom.llm.words import Words, text_bytes
 
-_WIDTH = 8
-FEATURES = 2 * _WIDTH
+_COUNTED, _LEARNT = 2, 6
+FEATURES = 2 * (_COUNTED + _LEARNT)
 
 # A character is told apart by this many neighbours on either side.
-_NEIGHBOURS = 2
-# Anything that fewer documents hold shares the embedding of the unknown.
-_FEWEST_DOCUMENTS = 3
-_UNKNOWN = -1
+_NEIGHBOURS = 3
+_DOCUMENTS_FOR_OWN_VECTOR = 20
+# The share of positive documents among those that hold a cause of the label.
+_SHARE_WITH_CAUSE = 0.98
+_NO_LABEL = 2
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Where the embeddings of some words lie, and those of their characters, end to end."""
+    """The table entries of some words, and those of their characters, end to end.
+
+    ``labels`` has for each word the label of the training document that it is taken from.
+    """
 
     words: np.ndarray
     characters: np.ndarray
     offsets: np.ndarray
+    labels: np.ndarray
 
     def take(self, chosen: np.ndarray) -> Self:
         """The same for a selection of the words."""
         lengths = self.offsets[chosen + 1] - self.offsets[chosen]
         characters = self.characters[ranges(self.offsets[chosen], lengths)]
-        return Lexicon(self.words[chosen], characters, offsets_of(lengths))
+        return Lexicon(self.words[chosen], characters, offsets_of(lengths), self.labels[chosen])
 
 
 class Embeddings:
-    """A word's input: its own embedding, and the maximum over those of its characters."""
+    """A word's input: its own features, and the maximum over those of its characters."""
 
-    def __init__(self, texts: Words, labels: np.ndarray, weights: np.ndarray, seed: int):
-        random = np.random.default_rng(seed)
+    def __init__(self, texts: Words, labels: np.ndarray, random: np.random.Generator):
         one_each = np.arange(len(texts.vocabulary) + 1)
-        self._word_keys, self._words = _table(texts.hashes(), one_each, texts, labels, weights)
-        self._character_keys, self._characters = _table(*_contexts(texts), texts, labels, weights)
-        for table in (self._words, self._characters):
-            table[1:] = random.normal(0, 0.01, table[1:].shape)
+        self._words = _Table(texts.hashes(), one_each, texts, labels, random)
+        self._characters = _Table(*_contexts(texts), texts, labels, random)
 
     def lexicon(self, texts: Words) -> Lexicon:
         """Look up the vocabulary of some texts."""
-        contexts, offsets = _contexts(texts)
-        words = self._word_keys.get_indexer(texts.hashes())
-        return Lexicon(words, self._character_keys.get_indexer(contexts), offsets)
+        words, (contexts, offsets) = self._words.find(texts.hashes()), _contexts(texts)
+        labels = np.full(len(words), _NO_LABEL)
+        return Lexicon(words, self._characters.find(contexts), offsets, labels)
 
     def inputs(self, lexicon: Lexicon) -> np.ndarray:
-        """A row of ``FEATURES`` numbers for each word."""
-        characters = self._characters.take(lexicon.characters, axis=1)
-        pooled = np.maximum.reduceat(characters, lexicon.offsets[:-1], axis=1)
-        return np.concatenate([self._words.take(lexicon.words, axis=1), pooled]).T.copy()
+        """A row of ``FEATURES`` numbers for each word. The first is the evidence against it."""
+        labels = np.repeat(lexicon.labels, np.diff(lexicon.offsets))
+        characters = self._characters.features(lexicon.characters, labels)
+        pooled = [np.maximum.reduceat(values, lexicon.offsets[:-1]) for values in characters]
+        return np.stack([*self._words.features(lexicon.words, lexicon.labels), *pooled], axis=1)
 
     def descend(self, lexicon: Lexicon, inputs: np.ndarray, steps: np.ndarray) -> None:
-        """Subtract ``steps`` from the embeddings that made these inputs."""
-        np.subtract.at(self._words.T, lexicon.words, steps[:, :_WIDTH])
-        word = owners(np.diff(lexicon.offsets))
-        is_maximum = self._characters[:, lexicon.characters] == inputs[word, _WIDTH:].T
-        component, at = np.nonzero(is_maximum)
-        changed = (component, lexicon.characters[at])
-        np.subtract.at(self._characters, changed, steps[word[at], _WIDTH + component])
+        """Subtract ``steps`` from the learnt vectors that made these inputs."""
+        words, characters = self._words, self._characters
+        of_words = steps[:, _COUNTED : _COUNTED + _LEARNT]
+        np.subtract.at(words.vectors.T, words.vector_of[lexicon.words], of_words)
+        word, vector = owners(np.diff(lexicon.offsets)), characters.vector_of[lexicon.characters]
+        part, at = np.nonzero(characters.vectors[:, vector] == inputs[word, -_LEARNT:].T)
+        np.subtract.at(characters.vectors, (part, vector[at]), steps[word[at], part - _LEARNT])
+
+
+class _Table:
+    """The features of the ``keys`` that the words of some texts have. The last entry is the unknown."""
+
+    def __init__(self, keys, offsets, texts: Words, labels: np.ndarray, random: np.random.Generator):
+        numbers, distinct = pd.factorize(keys)
+        self._keys = pd.Index(distinct)
+        negative, positive = _holders(numbers, offsets, texts, labels, len(distinct) + 1)
+        left_out = [(negative - 1, positive), (negative, positive - 1), (negative, positive)]
+        self._counted = np.stack([_evidence(*counts, labels.mean()) for counts in left_out], axis=1)
+        is_frequent = negative + positive >= _DOCUMENTS_FOR_OWN_VECTOR
+        self.vector_of = np.cumsum(is_frequent, dtype=np.int32) * is_frequent
+        self.vectors = random.normal(0, 0.01, (_LEARNT, is_frequent.sum() + 1)).astype(np.float32)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The entry of each key."""
+        return self._keys.get_indexer(keys)
+
+    def features(self, entries: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+        """Each feature of some entries, not counting one document of the given label."""
+        return [*self._counted[:, labels, entries], *self.vectors.take(self.vector_of[entries], 1)]
 
 
 def _contexts(texts: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -82,41 +108,23 @@ def _contexts(texts: Words) -> tuple[np.ndarray, np.ndarray]:
     return eight_bytes[places - _NEIGHBOURS] & np.uint64(256 ** (2 * _NEIGHBOURS + 1) - 1), offsets
 
 
-def _table(
-    keys: np.ndarray, offsets: np.ndarray, texts: Words, labels: np.ndarray, weights: np.ndarray
-) -> tuple[pd.Index, np.ndarray]:
-    """The frequent ones among the keys of the vocabulary, with a column each and one for others."""
-    distinct, numbers = np.unique(keys, return_inverse=True)
-    size = len(distinct)
-    holders, exposure, marked = np.zeros(size, np.int64), np.zeros(size), []
+def _holders(numbers, offsets, texts: Words, labels: np.ndarray, size: int) -> np.ndarray:
+    """How many negative and how many positive documents hold each key."""
+    counts = np.zeros(2 * size, np.int64)
     for start, stop in stretches(texts.lengths, 1 << 16):
         words = texts.ids[texts.offsets[start] : texts.offsets[stop]]
         lengths = offsets[words + 1] - offsets[words]
         document = np.repeat(start + owners(texts.lengths[start:stop]), lengths)
         pairs = np.sort(document << 32 | numbers[ranges(offsets[words], lengths)])
         pairs = pairs[run_heads(pairs)]
-        document, key = pairs >> 32, pairs & 0xFFFFFFFF
-        holders += np.bincount(key, minlength=size)
-        exposure += np.bincount(key, weights[document], size)
-        marked.append(np.stack([document, key], dtype=np.int32)[:, labels[document]])
-    document, key = np.concatenate(marked, axis=1)
-    frequent = holders >= _FEWEST_DOCUMENTS
-    suspect = (frequent & (3 * np.bincount(key, minlength=size) > exposure))[key]
-    table = np.zeros((_WIDTH, frequent.sum() + 1), np.float32)
-    table[0, :_UNKNOWN] = 4 * np.sqrt(_noisy_or(document[suspect], key[suspect], exposure))[frequent]
-    return pd.Index(distinct[frequent]), table
-
-
-def _noisy_or(document: np.ndarray, key: np.ndarray, exposure: np.ndarray) -> np.ndarray:
-    """The chance of each key to cause the label, from the keys that labelled documents hold.
-
-    This is expectation-maximisation under a prior that favours few causes, so a key that only ever
-    accompanies a better one ends at zero. The prior's second half starts once the credit is shared.
-    """
-    size, rounds = len(exposure), 60
-    chance = np.bincount(key, minlength=size) / (exposure + 5)
-    for done in range(rounds):
-        explained = 1 - 0.999 * np.exp(np.bincount(document, np.log1p(-chance)[key]))
-        credit = chance * np.bincount(key, 1 / explained[document], size)
-        chance = np.maximum(credit - (0.5 if 2 * done >= rounds else 0), 0) / (1.1 * exposure + 1)
-    return chance
+        counts += np.bincount(labels[pairs >> 32] * size + (pairs & 0xFFFFFFFF), minlength=2 * size)
+    return counts.reshape(2, size)
+
+
+def _evidence(negative: np.ndarray, positive: np.ndarray, share: float) -> np.ndarray:
+    """The log-odds that keys are causes and not chance, and their smoothed excess of positives."""
+    negative, positive = np.maximum(negative, 0), np.maximum(positive, 0)
+    odds = positive * np.log(_SHARE_WITH_CAUSE / share)
+    odds += negative * np.log((1 - _SHARE_WITH_CAUSE) / (1 - share))
+    excess = (positive - share * (positive + negative)) / (positive + negative + 10) / (1 - share)
+    return np.stack([np.clip(odds / 5, -0.5, 3), 2 * np.maximum(excess, 0)], dtype=np.float32)

@@ -7,9 +7,10 @@ bound. Nothing but the text goes into a score.
 
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from changeloom.llm.embeddings import FEATURES, Embeddings, Lexicon
 from changeloom.llm.ragged import offsets_of, owners, ranges
 from changeloom.llm.recurrent import Adam, AttentiveGru, Trace, sigmoid
 from changeloom.llm.scratch import Scratch
+from changeloom.llm.shingles import SKETCH_SIZE, ShingleSets
 from changeloom.llm.tasks import ship_package, slices, spread
 from changeloom.llm.words import NOT_ALPHANUMERIC, Words, split_words
 
@@ -85,15 +87,18 @@ class ToxicityModel:
 
     def __init__(self, texts: pa.Array, toxic: np.ndarray, prior: float, training: Training):
         self._prior, self._network = prior, None
-        words = split_words(texts, NOT_ALPHANUMERIC)
+        is_original = _originals(texts, toxic)
+        words, toxic = split_words(texts.filter(is_original), NOT_ALPHANUMERIC), toxic[is_original]
         if len(set(toxic[words.lengths > 0])) < 2:
             return
         random = np.random.default_rng(training.seed)
-        weights = np.where(toxic, 1, (1 - prior) / prior * toxic.sum() / (~toxic).sum())
-        self._embeddings = Embeddings(words, toxic, weights, training.seed)
+        self._embeddings = Embeddings(words, toxic, random)
         self._network = AttentiveGru(FEATURES, training.hidden, random)
         self._network.weights["offset"] += np.log(prior / (1 - prior))
-        self._fit(Windows(words), self._embeddings.lexicon(words), toxic, training, random)
+        # A word has other inputs in a toxic training text than in a clean one.
+        ids, uses = pd.factorize(2 * words.ids + np.repeat(toxic, words.lengths))
+        lexicon = replace(self._embeddings.lexicon(words).take(uses // 2), labels=uses % 2)
+        self._fit(Windows(replace(words, ids=ids)), lexicon, toxic, training, random)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic; 0 for one without words."""
@@ -203,3 +208,14 @@ def _sample(labelled: DataFrame, toxic: int, training: Training) -> pa.Table:
             taken.append(number)
             lots.add(lot)
     return drawn.select(["doc_id", "toxic"]).take(pa.array(taken, pa.int64()))
+
+
+def _originals(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    """Which texts are no near copy of an earlier one of their class.
+
+    Copies would make every rare word of a toxic text look like the cause of several labels.
+    """
+    parts = slices([pa.record_batch({"text": texts})], "text", 1 << 20)
+    sketches = [ShingleSets.of(part["text"], 3).sketches() for part in parts]
+    bands = np.concatenate([np.empty((0, SKETCH_SIZE), np.uint16), *sketches]).view(np.uint64)
+    return ~np.any([pd.Index(band ^ toxic).duplicated() for band in bands.T], axis=0)
