@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from changeloom.functions.columns import named, quoted
 from changeloom.llm.chosen_path import Forest
 from changeloom.llm.components import smallest_reachable
-from changeloom.llm.expressions import salted_join
+from changeloom.llm.expressions import broadcast_if_small, salted_join
 from changeloom.llm.ragged import owners, runs
 from changeloom.llm.scratch import Scratch, keep
 from changeloom.llm.shingles import ShingleSets
@@ -76,7 +76,8 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
         copies = salted_join(linkable, originals, "digest", "copies", F.xxhash64("doc_id"))
 
         leaves = scratch.table(forest.leaves(sets.select("doc_id", "sketch"), scratch))
-        candidates = scratch.table(texts.join(leaves, "doc_id", "left_semi").distinct())
+        wanted = broadcast_if_small(leaves.select("doc_id"))
+        candidates = scratch.table(texts.join(wanted, "doc_id", "left_semi").distinct())
         comparison = _Comparison(candidates, likeness, scratch)
         roots = comparison.roots(leaves, copies.select("doc_id", "original"))
 
