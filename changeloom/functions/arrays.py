@@ -41,26 +41,31 @@ def remove_all(
     """``items`` without every element whose identity occurs in ``unwanted``.
 
     Unlike ``array_except`` this keeps the repeats among the remaining elements. Identities are
-    compared as text, null equals null, and a null list counts as empty.
+    compared as text, null equals null, and a null list counts as empty. Both lists are sorted
+    together once, after which an identity stays if its run does not begin with an unwanted element.
     """
 
-    def tag(item: Column) -> Column:
-        return F.coalesce(F.concat(F.lit("="), identity(item).cast("string")), F.lit(""))
-
-    def keep(tags: Column) -> Column:
-        # The two sets come from hashing; each element then searches only the shorter one.
-        staying, leaving = tags["staying"], tags["leaving"]
-        return F.when(
-            F.size(staying) < F.size(leaving),
-            F.filter(present, lambda item: F.array_contains(staying, tag(item))),
-        ).otherwise(F.filter(present, lambda item: ~F.array_contains(leaving, tag(item))))
-
-    present = or_empty(items)
-    own, other = F.transform(present, tag), F.transform(or_empty(unwanted), tag)
-    return bind(
-        F.struct(
-            F.array_except(own, other).alias("staying"),
-            F.array_intersect(own, other).alias("leaving"),
-        ),
-        keep,
-    )
+    def tagged(item: Column, place: Column) -> Column:
+        tag = F.coalesce(F.concat(F.lit("="), identity(item).cast("string")), F.lit(""))
+        return F.struct(tag.alias("tag"), place.alias("place"))
+
+    def staying_places(merged: Column) -> Column:
+        def places_in(starts: Column) -> Column:
+            stops = F.array_append(F.slice(starts, 2, F.size(starts)), F.size(merged))
+            return F.flatten(F.array_compact(F.zip_with(starts, stops, run)))
+
+        def run(start: Column, stop: Column) -> Column:
+            places = F.slice(merged, start + 1, stop - start)["place"]
+            return F.when(merged[start]["place"] >= 0, places)
+
+        def if_start(entry: Column, at: Column) -> Column:
+            return F.when(~entry["tag"].eqNullSafe(F.get(merged, at - 1)["tag"]), at)
+
+        return F.sort_array(bind(F.array_compact(F.transform(merged, if_start)), places_in))
+
+    def remaining(present: Column) -> Column:
+        markers = F.transform(or_empty(unwanted), lambda item: tagged(item, F.lit(-1)))
+        merged = F.sort_array(F.concat(markers, F.transform(present, tagged)))
+        return F.transform(bind(merged, staying_places), lambda place: present[place])
+
+    return bind(or_empty(items), remaining)
