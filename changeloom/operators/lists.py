@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from changeloom.model import DELETED
 from changeloom.operators.joins import union_all
-from changeloom.operators.lookups import CROWD, crowded_strays, salted_lookup
+from changeloom.operators.lookups import crowded_strays, salted_lookup
 from changeloom.operators.ordered import count_all, count_before, in_range_chunks, with_scans
 from changeloom.operators.reuse import materialize
 
@@ -29,7 +29,7 @@ def nest(
     keys: Sequence[str],
     page_size: int | None = None,
     all_owned: bool = False,
-    crowd: int = CROWD,
+    crowd: int | None = None,
 ) -> DataFrame:
     """Give each parent one list per named frame of members, null if it has none.
 
@@ -53,8 +53,9 @@ def nest(
 
     if parents is not None and not all_owned:
         owners = union_all([rows.select(keys) for rows in members.values()])
-        strays = F.broadcast(crowded_strays(owners, parents.where(f"NOT {DELETED}"), keys, crowd))
-        members = {name: rows.join(strays, keys, "left_anti") for name, rows in members.items()}
+        strays = crowded_strays(owners, parents.where(f"NOT {DELETED}"), keys, crowd)
+        if strays is not None:
+            members = {name: rows.join(strays, keys, "left_anti") for name, rows in members.items()}
     lists = [
         rows.groupBy(keys).agg(_sorted_list(MEMBER).alias(name)) for name, rows in members.items()
     ]
@@ -69,7 +70,7 @@ def _sorted_list(member: str) -> Column:
 
 
 def _pages(
-    members: Mapping[str, DataFrame], keys: list[str], page_size: int, crowd: int
+    members: Mapping[str, DataFrame], keys: list[str], page_size: int, crowd: int | None
 ) -> DataFrame:
     if page_size < 1:
         raise ValueError("a page holds at least one member")

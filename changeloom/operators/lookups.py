@@ -3,16 +3,17 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.operators.reuse import materialize, shared
+from changeloom.operators.reuse import shared
 
 SALTS = 4096
 BROADCAST_LIMIT_BYTES = 64 * 2**20
-# A key with more rows than this is worth spreading over tasks.
-CROWD = 2**15
+CROWD_SETTING = "spark.changeloom.crowdedKeyRows"
 
+_DEFAULT_CROWD = 2**15
 _MOST_CROWDED = 10_000
 _ROW_OVERHEAD_BYTES = 64
 
@@ -35,26 +36,35 @@ def salted_lookup(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], crowd: int = CROWD) -> DataFrame:
-    """Count the rows now, and give the keys with more than ``crowd`` as a frame to broadcast.
+def crowd_size(spark: SparkSession) -> int:
+    """The number of rows above which a key is spread over tasks. No result depends on it."""
+    return int(spark.conf.get(CROWD_SETTING, str(_DEFAULT_CROWD)))
 
-    It holds the 10,000 largest at most, so any key left out has no more than a 10,000th of the
-    rows. It only steers how work is spread: no result depends on which keys are in it. If it is
-    empty, the optimiser knows that and removes every step that serves crowded keys.
+
+def most_crowded(counts: DataFrame, crowd: int) -> pa.Table:
+    """Those rows of ``counts`` whose ``count`` exceeds ``crowd``, computed now and in one pass.
+
+    They are the 10,000 largest at most, so any key left out has no more than a 10,000th of the
+    rows. They only steer how work is spread: no result depends on which keys are among them.
     """
-    crowded = rows.groupBy(*keys).count().where(f"count > {crowd}")
-    if crowded.isEmpty():
-        return crowded.select(*keys).limit(0)
-    return materialize(crowded.orderBy(F.desc("count")).limit(_MOST_CROWDED).select(*keys))
+    return counts.where(f"count > {crowd}").orderBy(F.desc("count")).limit(_MOST_CROWDED).toArrow()
+
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str], crowd: int | None = None) -> DataFrame | None:
+    """The ``most_crowded`` keys of the rows as a frame to broadcast, if there are any."""
+    spark = rows.sparkSession
+    found = most_crowded(rows.groupBy(*keys).count(), crowd or crowd_size(spark))
+    return F.broadcast(spark.createDataFrame(found.select(keys))) if len(found) else None
 
 
 def crowded_strays(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], crowd: int = CROWD
-) -> DataFrame:
+    rows: DataFrame, table: DataFrame, on: Sequence[str], crowd: int | None = None
+) -> DataFrame | None:
     """Those of the ``crowded_keys`` of the rows that ``table`` does not have."""
-    crowded = crowded_keys(rows, on, crowd)
-    known = table.select(*on).join(F.broadcast(crowded), list(on), "left_semi")
-    return crowded.join(F.broadcast(known), list(on), "left_anti")
+    if (crowded := crowded_keys(rows, on, crowd)) is None:
+        return None
+    known = table.select(*on).join(crowded, list(on), "left_semi")
+    return F.broadcast(crowded.join(F.broadcast(known), list(on), "left_anti"))
 
 
 class KeySet:

@@ -11,10 +11,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from changeloom.functions.columns import quoted
 from changeloom.model import position
-from changeloom.operators.lookups import CROWD, crowded_keys
-from changeloom.operators.reuse import materialize
+from changeloom.operators.lookups import crowd_size, crowded_keys, most_crowded
+from changeloom.operators.reuse import materialize, shared
 from changeloom.operators.tables import distinct_records
 
 CHUNK = "chunk"
@@ -23,25 +25,39 @@ _BEFORE = (Window.unboundedPreceding, -1)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def in_log_chunks(log: DataFrame, keys: Sequence[str], crowd: int = CROWD) -> DataFrame:
+def in_log_chunks(log: DataFrame, keys: Sequence[str], crowd: int | None = None) -> DataFrame:
     """Add a ``chunk`` for scans in log order: a crowded key is cut every ``crowd`` offsets.
 
-    It also loses its redeliveries here, since any number of those would fall in one chunk.
+    The keys are counted first, in one pass over keys and positions. If that shows a chunk flooded
+    by redeliveries, of which any number share an offset, the redeliveries are removed.
     """
-    whole, crowded = _split(log, keys, crowd)
-    chunk = _chunk(True, "log_partition", f"log_offset div {crowd}")
-    return whole.unionByName(distinct_records(crowded, within=keys).withColumn(CHUNK, chunk))
+    spark = log.sparkSession
+    crowd = crowd or crowd_size(spark)
+    span = ("log_partition", f"log_offset div {crowd}")
+    sizes = log.groupBy(*keys, *map(F.expr, span)).count().groupBy(*keys)
+    found = most_crowded(sizes.agg(F.sum("count").alias("count"), F.max("count").alias("most")), crowd)
+    if not len(found):
+        return _uncut(log)
+    if max(found["most"].to_pylist()) > 2 * crowd:
+        log = distinct_records(log, within=keys)
+    crowded = spark.createDataFrame(found.select(keys)).withColumn(CHUNK, F.lit(True))
+    chunk = F.when(F.col(CHUNK), _chunk(True, *span)).otherwise(_chunk(False))
+    return log.join(F.broadcast(crowded), list(keys), "left").withColumn(CHUNK, chunk)
 
 
 def in_range_chunks(
-    rows: DataFrame, keys: Sequence[str], order: Column, crowd: int = CROWD
+    rows: DataFrame, keys: Sequence[str], order: Column, crowd: int | None = None
 ) -> DataFrame:
-    """Add a ``chunk`` for scans in any order: crowded keys are cut by a range partitioning."""
-    whole, crowded = _split(rows, keys, crowd)
-    chunk = _chunk(True, "spark_partition_id()")
-    cut = crowded.repartitionByRange(*keys, order).withColumn(CHUNK, chunk)
+    """Add a ``chunk`` for scans in any order: crowded keys are cut by a range partitioning.
+
+    The rows are read several times, so they should be cached or written.
+    """
+    if (crowded := crowded_keys(rows, keys, crowd)) is None:
+        return _uncut(rows)
+    whole = rows.join(crowded, list(keys), "left_anti").withColumn(CHUNK, _chunk(False))
+    cut = rows.join(crowded, list(keys), "left_semi").repartitionByRange(*keys, order)
     # The ranges come from a sample, so the chunks are written down before they are read twice.
-    return whole.unionByName(materialize(cut))
+    return whole.unionByName(materialize(cut.withColumn(CHUNK, _chunk(True, "spark_partition_id()"))))
 
 
 @dataclass(frozen=True)
@@ -57,17 +73,26 @@ class Scan:
     summary: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
 
+    def alone(self, window: WindowSpec) -> Column:
+        """The result for a key that is one chunk."""
+        return self.combine(self.over(self.value, window), F.when(F.lit(False), self.value))
 
-def count_before(condition: Column | bool = True) -> Scan:
-    """The number of earlier rows of the key that satisfy ``condition``."""
+
+def sum_before(amount: Column) -> Scan:
+    """The sum over the earlier rows of the key; 0 without any."""
     return Scan(
-        F.lit(condition).cast("bigint"),
+        amount.cast("bigint"),
         over=lambda value, window: F.sum(value).over(window.rowsBetween(*_BEFORE)),
         summary=F.sum,
         combine=lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried),
     )
 
 
+def count_before(condition: Column | bool = True) -> Scan:
+    """The number of earlier rows of the key that satisfy ``condition``."""
+    return sum_before(F.lit(condition))
+
+
 def count_all() -> Scan:
     """The number of rows of the key."""
     return Scan(
@@ -88,6 +113,16 @@ def max_before(value: Column) -> Scan:
     )
 
 
+def greatest_before(value: Column, field: str) -> Scan:
+    """Of the structs in the earlier rows of the key, the one with the greatest ``field``."""
+    return Scan(
+        value,
+        over=lambda value, window: F.max_by(value, value[field]).over(window.rowsBetween(*_BEFORE)),
+        summary=lambda value: F.max_by(value, value[field]),
+        combine=lambda own, carried: F.coalesce(F.when(own[field] > carried[field], own), carried, own),
+    )
+
+
 def previous_record(*columns: Column | str) -> Scan:
     """A struct of ``position`` and these columns of the key's record just before; else null."""
     return Scan(
@@ -111,11 +146,16 @@ def next_record(*columns: Column | str) -> Scan:
 def with_scans(
     rows: DataFrame, keys: Sequence[str], order: Column | None = None, **scans: Scan
 ) -> DataFrame:
-    """Add a column per scan to chunked rows, taken in log order unless ``order`` gives another."""
+    """Add a column per scan to chunked rows, taken in log order unless ``order`` gives another.
+
+    No key may be null.
+    """
     chunk_keys = [*keys, CHUNK]
     inside = Window.partitionBy(*chunk_keys).orderBy(position() if order is None else order)
-    across = Window.partitionBy(*keys).orderBy(CHUNK)
+    if not isinstance(rows.schema[CHUNK].dataType, T.StructType):
+        return rows.withColumns({name: scan.alone(inside) for name, scan in scans.items()})
 
+    across = Window.partitionBy(*keys).orderBy(CHUNK)
     summaries, carried, results = [], {}, {}
     for name, scan in scans.items():
         carry = f"_carried_{name}"
@@ -123,8 +163,12 @@ def with_scans(
         carried[carry] = scan.over(F.col(carry), across)
         results[name] = scan.combine(scan.over(scan.value, inside), F.col(carry))
 
-    carries = rows.where(f"{CHUNK}.is_cut").groupBy(chunk_keys).agg(*summaries).withColumns(carried)
-    return rows.join(carries, chunk_keys, "left").withColumns(results).drop(*carried)
+    # The summaries come from the very shuffle that the windows need, so the input is computed once.
+    marked = rows.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in chunk_keys))
+    marked = marked.withColumn("_is_cut", F.col(CHUNK)["is_cut"]).repartition(*chunk_keys)
+    marked = shared(marked, keeping=chunk_keys)
+    carries = marked.where("_is_cut").groupBy(chunk_keys).agg(*summaries).withColumns(carried)
+    return marked.join(carries, chunk_keys, "left").withColumns(results).drop("_is_cut", *carried)
 
 
 def with_previous(log: DataFrame, keys: Sequence[str], value: Column, **scans: Scan) -> DataFrame:
@@ -138,11 +182,9 @@ def with_previous(log: DataFrame, keys: Sequence[str], value: Column, **scans: S
     return first_deliveries.withColumn("previous", F.col("previous.value"))
 
 
-def _split(rows: DataFrame, keys: Sequence[str], crowd: int) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary keys, each of which is one chunk, and those of crowded keys."""
-    crowded = F.broadcast(crowded_keys(rows, keys, crowd))
-    whole = rows.join(crowded, list(keys), "left_anti").withColumn(CHUNK, _chunk(False))
-    return whole, rows.join(crowded, list(keys), "left_semi")
+def _uncut(rows: DataFrame) -> DataFrame:
+    """Rows without a crowded key. Their chunk is no struct, which tells a scan to carry nothing."""
+    return rows.withColumn(CHUNK, F.lit(0))
 
 
 def _chunk(is_cut: bool, part: str = "0", span: str = "0L") -> Column:

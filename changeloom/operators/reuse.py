@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +16,18 @@ from changeloom.session import default_settings
 # Otherwise a small result keeps all shuffle partitions, and is written as that many tiny files.
 _SIZED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
-def shared(rows: DataFrame) -> DataFrame:
+
+def shared(rows: DataFrame, keeping: Sequence[str] = ()) -> DataFrame:
     """The same rows, for several branches of one plan that should share the shuffles behind them.
 
     Spark reuses a shuffle only if the branches are equal up to it, and a filter that is pushed
-    into one of them spoils that. Nothing is pushed through the columns of a generator.
+    into one of them spoils that. Nothing is pushed through the columns of a generator. Those in
+    ``keeping`` stay outside it, so that Spark still knows how the rows are partitioned by them.
     """
-    return rows.select(F.inline(F.array(packed(rows.columns))))
+    others = (name for name in rows.columns if name not in keeping)
+    return rows.select(*keeping, F.inline(F.array(packed(others))))
 
 
 @contextmanager
@@ -58,5 +63,21 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage through a table in shared storage."""
     path = scratch_folder(rows.sparkSession)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of a block, remove the tables that ``materialize`` has made within it."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+            located.getFileSystem(spark._jsc.hadoopConfiguration()).delete(located, True)

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from changeloom.operators.lookups import CROWD_SETTING
 from changeloom.session import open_session
 from tests.support.logs import write_logs
 from tests.support.odd_logs import make_odd_logs
@@ -28,9 +29,19 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def crowded_spark(spark):
+    """A session in which a key with over a dozen rows counts as crowded."""
+    session = spark.newSession()
+    session.conf.set(CROWD_SETTING, "12")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest set of registry logs."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 

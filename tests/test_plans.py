@@ -40,10 +40,10 @@ def test_filters_do_not_decode_a_record_again(spark, sample_dir):
     assert "EqualTo(topic,t)" in physical_plan(filtered)
 
 
-def test_successive_scans_share_one_shuffle_by_chunk(spark, sample_dir):
+def test_successive_scans_without_a_crowded_key_share_one_shuffle(spark, sample_dir):
     plan = physical_plan(history.link_owner_moves(spark, sample_dir))
     assert plan.count("Exchange") == 1
-    assert re.search(r"Exchange hashpartitioning\(record_key#\d+, chunk#\d+", plan)
+    assert re.search(r"Exchange hashpartitioning\(record_key#\d+", plan)
 
 
 def test_salted_lookup_reads_each_log_once(spark, sample_dir):

@@ -4,12 +4,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from changeloom.cli import all_jobs
 from changeloom.model import KEY, POSITION
 from changeloom.operators import ordered
 from changeloom.operators.chains import follow_chains
 from changeloom.operators.lists import nest
 from changeloom.operators.lookups import KeySet, crowded_strays, salted_lookup
-from tests.support.compare import assert_same_rows, by_key, rows_of
+from changeloom.plans import history
+from changeloom.sources.files import read_log
+from tests.support.compare import assert_same_rows, by_key, physical_plan, rows_of, stated_rows
 
 CROWD = 40
 
@@ -78,6 +81,29 @@ def test_previous_value_crosses_chunks_and_passes_over_redeliveries(log):
     assert_same_rows(rows_of(actual), rows_of(log.withColumn("previous", previous)))
 
 
+@pytest.mark.parametrize(
+    "name, log_name, plan",
+    [
+        ("person_version_history", "person_log", history.version_history),
+        ("out_of_order_changes", "person_log", history.late_records),
+        ("column_changes", "topic_records", history.column_changes),
+    ],
+)
+def test_history_of_crowded_keys_is_right_and_reads_the_log_once_after_the_count(
+    crowded_spark, odd_dir, name, log_name, plan
+):
+    result = plan(read_log(crowded_spark, odd_dir, log_name))
+    assert_same_rows(rows_of(result), stated_rows(name, odd_dir))
+    executed = physical_plan(result).partition("Initial Plan")[0]
+    assert "_carried_" in executed
+    assert executed.count("FileScan") == 1
+
+
+@pytest.mark.parametrize("name", ["person_documents", "address_list_pages", "cascade_person_deletes"])
+def test_jobs_give_the_same_rows_when_owners_count_as_crowded(crowded_spark, odd_dir, name):
+    assert_same_rows(rows_of(all_jobs()[name](crowded_spark, odd_dir)), stated_rows(name, odd_dir))
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_lookup_equals_a_join(spark, log, how):
     rows = log.withColumn(KEY, F.nullif(KEY, F.lit("8")))
