@@ -8,7 +8,7 @@ source's type tag and ``value`` the value text: a string unescaped, a number or
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from changeloom.functions.json_text import json_member, json_string
+from changeloom.functions.json_text import json_string
 
 CELLS = "cells"
 CELLS_TYPE = "map<string, struct<type: string, value: string, bare: boolean>>"
@@ -46,6 +46,13 @@ def sorted_cells(cells: Column, *fields: str) -> Column:
     return F.sort_array(F.arrays_zip(F.map_keys(cells).alias("name"), *parts))
 
 
+def from_fields(fields: Column) -> Column:
+    """The row that a list of ``struct<name, type, value, bare>`` with distinct names makes."""
+    return F.map_from_entries(
+        F.transform(fields, lambda found: F.struct(found["name"], found.dropFields("name")))
+    )
+
+
 def overlay(winner: Column, other: Column) -> Column:
     """All columns of both rows. A column that ``winner`` has is taken from it, even if null."""
     rest = F.map_filter(other, lambda name, _: ~F.map_contains_key(winner, name))
@@ -62,8 +69,3 @@ def cell_json(found: Column) -> Column:
     """A cell's value as the JSON kind it came as."""
     text = found["value"]
     return F.coalesce(F.when(found["bare"], text), json_string(text))
-
-
-def plain_members(entries: Column) -> Column:
-    """JSON members ``"name":value``, without type tags, for the ``map_entries`` of a row."""
-    return F.transform(entries, lambda entry: json_member(entry["key"], cell_json(entry["value"])))

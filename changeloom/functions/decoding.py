@@ -12,57 +12,74 @@ Only ``Columns`` is required and unknown members are ignored. A decoded envelope
 and is null without any.
 """
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from changeloom.functions.arrays import append_all, bind, or_empty
-from changeloom.functions.cells import CELLS, CELLS_TYPE
+from changeloom.functions.cells import CELLS, CELLS_TYPE, cell
+from changeloom.functions.deep_json import with_large_objects_quoted
+from changeloom.functions.json_text import UNLIMITED
 from changeloom.functions.parsing import JSON_NUMBER
 
 # Asked for a string, Spark's JSON reader takes any value, forgets its kind and respells it if it is
-# a number (1.50 becomes 1.5). So numbers and booleans are first put in quotes and marked as bare.
-# Strings that may start with a bracket are marked too, which gives away real objects and arrays.
+# a number (1.50 becomes 1.5). So numbers and booleans are first put in quotes behind the mark #b.
+# A string that may start with a bracket or a # gets the mark #s, so no input can pass for a marked
+# value, and a text that starts with a bracket gives away a real object or array.
 # The patterns cannot match inside a string, where every quote has a backslash before it.
 _VALUE_MEMBER = r'"Value"(?<!\\"Value")[ \t\r\n]*+:[ \t\r\n]*+'
-_MARK_BARE = (f"{_VALUE_MEMBER}({JSON_NUMBER}|true|false)", '"#bare":true,"Value":"$1"')
-_MARK_BRACKETED = (rf'{_VALUE_MEMBER}(?="[{{\[\\])', '"#bare":false,"Value":')
+_MARK_STRING = (rf'{_VALUE_MEMBER}"(?=[{{\[\\#])', '"Value":"#s')
+_MARK_BARE = (f"{_VALUE_MEMBER}({JSON_NUMBER}|true|false)", '"Value":"#b$1"')
+_UNMARK = (f'{_VALUE_MEMBER}(?:"#b([^"]*)"|(")#s)', '"Value":$1$2')
 _ESCAPED_NAME = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in "Value")
 
 _ENVELOPE = (
     "struct<Timestamp: bigint, Operation: string, PrimaryKeys: array<string>,"
-    " Columns: map<string, struct<Type: string, Value: string, `#bare`: boolean>>,"
+    " Columns: map<string, struct<Type: string, Value: string>>,"
     " SubMessage: map<string, string>, SubMessages: map<string, array<string>>>"
 )
+# Read as this, an envelope fails if a sub-record is a string and not an object.
+_SUB_RECORD_SHAPES = (
+    "struct<SubMessage: map<string, struct<Operation: string>>,"
+    " SubMessages: map<string, array<struct<Operation: string>>>>"
+)
 _STRICT_JSON = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "malformed",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    **UNLIMITED,
 }
+# Member names that no input can know.
+_FIRST, _LAST = (secrets.token_hex(8) for _ in range(2))
 
+_NAMES_SUB_RECORDS = r"SubMessage|\\u00[4-7]"
 _MAX_MILLIS = (2**63 - 1) // 1000
 
 
 def decode_record(value: Column) -> Column:
     """The envelope in these bytes; null if they are null or corrupt at any depth."""
-    envelope = _read(_with_value_texts(value), _ENVELOPE, _to_envelope)
+    envelope = decode_sub_record(_with_value_texts(value))
     return bind(envelope, lambda found: F.when(_is_sound(found), found))
 
 
 def decode_list(value: Column) -> Column:
     """The list of envelopes in these bytes: empty if they are null, null if any part is corrupt."""
-    envelopes = _read(
-        _with_value_texts(value), f"array<{_ENVELOPE}>", lambda raw: F.transform(raw, _to_envelope)
-    )
+    envelopes = F.transform(_read(_with_value_texts(value), is_list=True), _to_envelope)
     checked = bind(envelopes, lambda found: F.when(F.forall(found, _is_sound), found))
     return F.when(value.isNull(), F.array()).otherwise(checked)
 
 
 def decode_sub_record(text: Column) -> Column:
     """The envelope in one of the texts of ``nested``; null if it is none."""
-    return _read(text, _ENVELOPE, _to_envelope)
+    return bind(_read(text, is_list=False), _to_envelope)
+
+
+def sub_record_json(text: Column) -> Column:
+    """JSON that holds texts of ``nested``, with their values as they were written."""
+    return F.regexp_replace(text, *_UNMARK)
 
 
 def header_of(parsed: Column) -> list[Column]:
@@ -78,7 +95,7 @@ def header_of(parsed: Column) -> list[Column]:
 
 def may_have_sub_records(value: Column) -> Column:
     """Without decoding: whether the bytes name sub-records, or have an escaped letter that may."""
-    return value.cast("string").rlike(r"SubMessage|\\u00[4-7]")
+    return value.cast("string").rlike(_NAMES_SUB_RECORDS)
 
 
 def direct_sub_records(nested: Column) -> Column:
@@ -99,12 +116,12 @@ def direct_sub_records(nested: Column) -> Column:
     return append_all(singles, F.flatten(F.transform(F.map_entries(nested["lists"]), elements)))
 
 
-def possible_depths(nested: Column) -> Column:
-    """1, 2, ... up to a depth that these sub-records cannot exceed.
+def possible_depths(text: Column) -> Column:
+    """1, 2, ... up to a depth that the sub-records in a text cannot exceed.
 
     Folding over it visits a tree of any depth inside one row, without a shuffle per level.
     """
-    return F.sequence(F.lit(1), F.regexp_count(F.to_json(nested), F.lit("SubMessage")) + 1)
+    return F.sequence(F.lit(1), F.regexp_count(text, F.lit(_NAMES_SUB_RECORDS)) + 1)
 
 
 def all_sub_records(nested: Column) -> Column:
@@ -130,8 +147,8 @@ def all_sub_records(nested: Column) -> Column:
         reached = F.try_element_at(found, F.lit(-1))["depth"] == depth
         return F.when(reached, F.concat(found, F.flatten(deeper))).otherwise(found)
 
-    top = children(nested, F.lit(""), F.lit(1))
-    return or_empty(F.when(nested.isNotNull(), F.aggregate(possible_depths(nested), top, descend)))
+    top, depths = children(nested, F.lit(""), F.lit(1)), possible_depths(F.to_json(nested))
+    return or_empty(F.when(nested.isNotNull(), F.aggregate(depths, top, descend)))
 
 
 def _with_value_texts(value: Column) -> Column:
@@ -139,19 +156,36 @@ def _with_value_texts(value: Column) -> Column:
     has_escapes = F.contains(value, F.lit(rb"\u00"))
     unescaped = F.regexp_replace(text, f'"{_ESCAPED_NAME}"', '"Value"')
     text = F.when(has_escapes, unescaped).otherwise(text)
-    return F.regexp_replace(F.regexp_replace(text, *_MARK_BRACKETED), *_MARK_BARE)
+    return F.regexp_replace(F.regexp_replace(text, *_MARK_STRING), *_MARK_BARE)
 
 
-def _read(text: Column, schema: str, convert: Callable[[Column], Column]) -> Column:
-    # The reader ignores what follows the first JSON value. A member after it makes that an error.
-    wrapped = F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(
-        wrapped, f"content {schema}, complete boolean, malformed string", _STRICT_JSON
-    )
-    return bind(
-        parsed,
-        lambda row: F.when(row["complete"] & row["malformed"].isNull(), convert(row["content"])),
-    )
+def _read(text: Column, is_list: bool) -> Column:
+    """The members of the envelope in a text, or of each in a list; null if it has another form."""
+    form = "array<{}>" if is_list else "{}"
+
+    def checked(whole: Column) -> Column:
+        has_shape = _parse(whole, form.format(_SUB_RECORD_SHAPES)).isNotNull()
+        nesting = F.when(has_shape, with_large_objects_quoted(whole, level=3 + is_list))
+        is_flat = ~(whole.contains("SubMessage") | whole.contains("\\u00"))
+        return F.when(is_flat | ~whole.rlike(_NAMES_SUB_RECORDS), whole).otherwise(nesting)
+
+    return _parse(bind(text, checked), form.format(_ENVELOPE))
+
+
+def _parse(text: Column, schema: str) -> Column:
+    """The one JSON value that a text is, or null.
+
+    The reader ignores what follows a value, so the text is read as the first of two members. If it
+    is not exactly one value, the members that come out are others.
+    """
+    wrapped = F.concat(F.lit(f'{{"members":{{"{_FIRST}":'), text, F.lit(f',"{_LAST}":null}}}}'))
+    parsed = F.from_json(wrapped, f"members map<string, {schema}>, malformed string", _STRICT_JSON)
+
+    def only_value(row: Column) -> Column:
+        is_whole = F.map_keys(row["members"]) == F.lit([_FIRST, _LAST])
+        return F.when(row["malformed"].isNull() & is_whole, F.map_values(row["members"])[0])
+
+    return bind(parsed, only_value)
 
 
 def _to_envelope(raw: Column) -> Column:
@@ -165,7 +199,7 @@ def _to_envelope(raw: Column) -> Column:
         & (singles.isNull() | _is_object_of(singles, F.isnotnull))
         & (lists.isNull() | _is_object_of(lists, F.isnotnull))
     )
-    cells = columns.cast(CELLS_TYPE).alias(CELLS)
+    cells = F.transform_values(columns, _to_cell).cast(CELLS_TYPE).alias(CELLS)
     return F.when(well_formed, F.struct(*header_of(raw), cells, nested.alias("nested")))
 
 
@@ -176,11 +210,16 @@ def _is_object_of(members: Column, fits: Callable[[Column], Column]) -> Column:
 
 
 def _is_cell(member: Column) -> Column:
-    text = member["Value"]
-    is_container = member["#bare"].isNull() & (text.startswith("{") | text.startswith("["))
+    is_container = member["Value"].startswith("{") | member["Value"].startswith("[")
     return member.isNotNull() & ~is_container.eqNullSafe(True)
 
 
+def _to_cell(_: Column, member: Column) -> Column:
+    text = member["Value"]
+    unmarked = F.when(text.startswith("#"), F.substr(text, F.lit(3))).otherwise(text)
+    return cell(member["Type"], unmarked, F.when(text.startswith("#b"), True))
+
+
 def _is_sound(envelope: Column) -> Column:
     sub_records = all_sub_records(envelope["nested"])
     return envelope.isNotNull() & F.forall(sub_records, lambda node: node["record"].isNotNull())

@@ -1,36 +1,47 @@
 """Write rows without a fixed schema as the envelopes that ``decoding`` reads."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from changeloom.functions.cells import cell_json
+from changeloom.functions.decoding import sub_record_json
 from changeloom.functions.json_text import json_array, json_member, json_object, json_string
 
 
 def encode_cells(
-    header: Column, cells: Column, sub_lists: Mapping[str, Column] | None = None
+    header: Column,
+    cells: Column,
+    nested: Column | None = None,
+    depth: int | None = None,
+    **sub_lists: Column,
 ) -> Column:
-    """The envelope text of a row of cells.
+    """The envelope text of a row of cells; given a ``depth``, pretty-printed at that depth.
 
-    ``header`` is a struct with ``changed_at``, ``op`` and ``primary_keys``. ``sub_lists`` are named
-    lists of envelope texts; a null list is left out.
+    ``header`` is a struct with ``changed_at``, ``op`` and ``primary_keys``. The sub-records are
+    either those that decoding gave as ``nested``, or ``sub_lists`` of envelope texts, of which a
+    null one is left out.
     """
 
-    def column(entry: Column) -> Column:
-        found = entry["value"]
+    def typed(found: Column) -> Column:
         tag, value = json_string(found["type"]), cell_json(found)
-        typed = F.concat(F.lit('{"Type":'), tag, F.lit(',"Value":'), value, F.lit("}"))
-        return json_member(entry["key"], typed)
+        return F.concat(F.lit('{"Type":'), tag, F.lit(',"Value":'), value, F.lit("}"))
+
+    def by_name(values: Column, to_json) -> Column:
+        entries = F.map_entries(values)
+        texts = F.transform(entries, lambda entry: json_member(entry["key"], to_json(entry["value"])))
+        return json_object(texts, None if depth is None else F.lit(depth + 1))
 
     members = {
         "Timestamp": F.unix_millis(header["changed_at"]).cast("string"),
         "Operation": F.when(header["op"].isNotNull(), json_string(header["op"])),
         "PrimaryKeys": F.to_json(header["primary_keys"]),
-        "Columns": json_object(F.transform(F.map_entries(cells), column)),
+        "Columns": by_name(cells, typed),
     }
-    if sub_lists:
+    if nested is not None:
+        members["SubMessage"] = by_name(nested["singles"], sub_record_json)
+        members["SubMessages"] = sub_record_json(by_name(nested["lists"], json_array))
+    elif sub_lists:
         lists = (json_member(name, json_array(texts)) for name, texts in sub_lists.items())
         members["SubMessages"] = json_object(F.array(*lists))
-    return json_object(F.array(*(json_member(name, text) for name, text in members.items())))
+    texts = F.array(*(json_member(name, text) for name, text in members.items()))
+    return json_object(texts, None if depth is None else F.lit(depth))

@@ -1,10 +1,14 @@
-"""Turn an envelope into a plain JSON document, without header or type tags."""
+"""Turn envelopes into plain JSON documents, without headers or type tags.
+
+A document is first written with its sub-records *pending*, as the texts that decoding left of them.
+Such documents can be nested in one another freely; ``resolved`` then flattens all that is pending.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from changeloom.functions.arrays import bind, or_empty
-from changeloom.functions.cells import non_null, plain_members
+from changeloom.functions.cells import cell_json, non_null
 from changeloom.functions.decoding import decode_sub_record, possible_depths
 from changeloom.functions.json_text import json_array, json_member, json_object
 
@@ -12,29 +16,84 @@ from changeloom.functions.json_text import json_array, json_member, json_object
 _PENDING = "\x1f"
 
 
+def record_members(cells: Column, nested: Column) -> Column:
+    """``struct<name, json>`` for a record's columns, single sub-records and lists of them.
+
+    Where a name clashes, the later kind wins.
+    """
+
+    def pending(text: Column) -> Column:
+        return F.concat(F.lit(_PENDING), text, F.lit(_PENDING))
+
+    def members(by_name: Column, to_json) -> Column:
+        return F.transform(
+            F.map_entries(by_name),
+            lambda entry: F.struct(entry["key"].alias("name"), to_json(entry["value"]).alias("json")),
+        )
+
+    singles = or_empty(members(nested["singles"], pending))
+    lists = members(nested["lists"], lambda texts: json_array(F.transform(texts, pending)))
+    sub_records = F.when(nested.isNotNull(), merged_members(lists, singles))
+    return merged_members(sub_records, members(cells, cell_json))
+
+
+def merged_members(winners: Column, others: Column) -> Column:
+    """Two lists of members as one, in which no name comes twice. The ``winners`` may be null."""
+
+    def merge(both: Column) -> Column:
+        first, second = both["winners"], both["others"]
+        rest = F.filter(second, lambda member: ~F.array_contains(first["name"], member["name"]))
+        return F.when(first.isNull(), second).otherwise(F.concat(rest, first))
+
+    return bind(F.struct(winners.alias("winners"), others.alias("others")), merge)
+
+
+def document_of(members: Column, depth: Column | None = None, /, **attached: Column) -> Column:
+    """The JSON object of some members and of ``attached`` JSON texts, which replace their namesakes.
+
+    An attached text that is null is left out and replaces nothing.
+    """
+    for name, text in attached.items():
+        member = F.struct(F.lit(name).alias("name"), text.alias("json"))
+        given = F.filter(F.array(member), lambda found: found["json"].isNotNull())
+        members = merged_members(given, members)
+    return json_object(F.transform(members, lambda one: json_member(one["name"], one["json"])), depth)
+
+
+def resolved(document: Column) -> Column:
+    """A document with its pending sub-records flattened to any depth, null columns included."""
+    return _resolve(document, lambda cells, nested, _: document_of(record_members(cells, nested)))[
+        "document"
+    ]
+
+
 def member_names(cells: Column, nested: Column) -> Column:
-    """The sorted top-level names of the flattened document."""
-    columns, singles, lists = _visible_entries(cells, nested)
-    return F.sort_array(F.concat(columns["key"], singles["key"], lists["key"]))
+    """The sorted top-level names of the document that ``flatten_record`` gives."""
+    parts = (non_null(cells), nested["singles"], nested["lists"])
+    return F.sort_array(F.array_distinct(F.concat(*(or_empty(F.map_keys(part)) for part in parts))))
 
 
 def flatten_record(cells: Column, nested: Column) -> Column:
     """``struct<document, nested_count>``: the pretty-printed document and its inner objects.
 
-    Columns become members, sub-records objects and lists of them arrays, to any depth. Each step
-    of the fold replaces the pending sub-records of one level by their flattened text.
+    Columns that are not null become members, sub-records objects and lists of them arrays.
     """
 
-    def progress(document: Column, count: Column) -> Column:
-        return F.struct(document.alias("document"), count.alias("nested_count")).cast(
-            "struct<document: string, nested_count: int>"
-        )
+    def one_level(cells: Column, nested: Column, depth: Column) -> Column:
+        return document_of(record_members(non_null(cells), nested), depth)
+
+    return _resolve(one_level(cells, nested, F.lit(0)), one_level)
+
+
+def _resolve(document: Column, one_level) -> Column:
+    """Each step of the fold replaces the pending sub-records of one level by their documents."""
+
+    def progress(text: Column, count: Column) -> Column:
+        return F.struct(text, count).cast("struct<document: string, nested_count: int>")
 
     def descend(state: Column, depth: Column) -> Column:
         def expand(part: Column, index: Column) -> Column:
-            flat = bind(
-                decode_sub_record(part), lambda sub: _one_level(sub["cells"], sub["nested"], depth)
-            )
+            flat = bind(decode_sub_record(part), lambda r: one_level(r["cells"], r["nested"], depth))
             return F.when(index % 2 == 1, flat).otherwise(part)
 
         parts = F.split(state["document"], _PENDING)
@@ -44,32 +103,9 @@ def flatten_record(cells: Column, nested: Column) -> Column:
         )
         return F.when(state["document"].contains(_PENDING), expanded).otherwise(state)
 
-    top = progress(_one_level(cells, nested, F.lit(0)), F.lit(0))
-    return F.aggregate(or_empty(possible_depths(nested)), top, descend)
-
-
-def _visible_entries(cells: Column, nested: Column) -> tuple[Column, Column, Column]:
-    """Columns, single sub-records and lists. Where a name clashes, the later kind wins."""
-
-    def without(entries: Column, names: Column) -> Column:
-        return F.filter(entries, lambda entry: ~F.array_contains(names, entry["key"]))
-
-    lists = or_empty(F.map_entries(nested["lists"]))
-    singles = or_empty(F.map_entries(nested["singles"]))
-    columns = without(F.map_entries(non_null(cells)), F.concat(singles["key"], lists["key"]))
-    return columns, without(singles, lists["key"]), lists
-
-
-def _one_level(cells: Column, nested: Column, depth: Column) -> Column:
-    def pending(text: Column) -> Column:
-        return F.concat(F.lit(_PENDING), text, F.lit(_PENDING))
-
-    def single(entry: Column) -> Column:
-        return json_member(entry["key"], pending(entry["value"]))
-
-    def listed(entry: Column) -> Column:
-        return json_member(entry["key"], json_array(F.transform(entry["value"], pending)))
+    def all_levels(top: Column) -> Column:
+        text = top["document"]
+        deeper = F.aggregate(possible_depths(text), top, descend)
+        return F.when(text.contains(_PENDING), deeper).otherwise(top)
 
-    columns, singles, lists = _visible_entries(cells, nested)
-    members = plain_members(columns), F.transform(singles, single), F.transform(lists, listed)
-    return json_object(F.concat(*members), depth)
+    return bind(progress(document, F.lit(0)), all_levels)

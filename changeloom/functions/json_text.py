@@ -4,6 +4,10 @@ import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Lifts the limits that Spark's JSON reader sets by default.
+UNLIMITED = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
 
 _INSTANTS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _INDENT = "  "
@@ -14,6 +18,16 @@ def to_json(value: Column, pretty: bool = False) -> Column:
     return F.to_json(value, {**_INSTANTS, "ignoreNullFields": "true", "pretty": str(pretty)})
 
 
+def stowed(row: Column) -> Column:
+    """A struct as a text from which ``unstowed`` gives it back, for code that only passes it on."""
+    return to_json(row)
+
+
+def unstowed(text: Column, data_type: T.DataType | str) -> Column:
+    """The struct of this type that was ``stowed``."""
+    return F.from_json(text, data_type, {**_INSTANTS, **UNLIMITED})
+
+
 def json_string(text: Column) -> Column:
     """A text as a JSON string; the word ``null`` for null."""
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))

@@ -11,7 +11,8 @@ from changeloom.plans.addresses import OWNER, SHORT_FIELDS
 from changeloom.sinks.destination import BatchRun
 from changeloom.sources.files import read_log, read_logs
 from changeloom.streaming.application import Application, StreamRun
-from changeloom.streaming.tables import follow_join, follow_nesting
+from changeloom.streaming.lists import follow_nesting
+from changeloom.streaming.tables import follow_join
 
 _PAIR_SOURCES = ("person_address_log", "address_log")
 _GEOCODE_SOURCES = ("address_log", "geocode_log")
@@ -103,7 +104,7 @@ def address_list_shards_stream(
     data_dir: str,
     destination: str | None = None,
     application: Application = Application(),
-    shards: int = 8,
+    shards: int = 4096,
 ) -> DataFrame:
     """Keep the address lists current in shards, for owners too large to publish at every change.
 

@@ -9,23 +9,25 @@ from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeloom.model import TOPIC
+from changeloom.jobs.documents import follow_documents
+from changeloom.model import ACTION, TOPIC
 from changeloom.operators import masking
 from changeloom.operators.records import sift_latest
-from changeloom.operators.tables import faulty, latest_records, record_ids, without_deleted
+from changeloom.operators.tables import faulty, sound, without_deleted
 from changeloom.plans import anonymize
 from changeloom.plans.documents import DocumentForm, person_documents
 from changeloom.sinks.destination import QUARANTINE, BatchRun, Destination
 from changeloom.sinks.tables import KeyedTable
-from changeloom.sources.files import read_log, read_logs, read_to_decode
+from changeloom.sources.files import log_path, read_log, read_logs, read_to_decode
 from changeloom.sources.schemas import DOCUMENT_SOURCES
-from changeloom.streaming.application import Application, Batch, StreamRun
-from changeloom.streaming.records import follow_latest
-from changeloom.streaming.tables import follow_join, write_batch
+from changeloom.streaming.application import Application, StreamRun
+from changeloom.streaming.records import follow_latest, with_faults
+from changeloom.streaming.tables import follow_table
 
 PERSON_TARGET, ADDRESS_TARGET, DOCUMENT_TARGET = "ANONPERSON", "ANONADDRESS", "ANONJOINED"
 
 _TARGETS = MappingProxyType({"PERSON": PERSON_TARGET, "ADDRESS": ADDRESS_TARGET})
+_FORM = DocumentForm(("name", "email"), ("address_type", "street", "zipcode", "city"))
 
 
 def anonymize_persons(
@@ -50,7 +52,7 @@ def anonymize_addresses_stream(
     with StreamRun(spark, destination, application) as run:
         screened = masking.screen(*run.logs(data_dir, "address_log"))
         run.append(QUARANTINE, faulty(screened))
-        target = follow_join(run, ADDRESS_TARGET, anonymize.masked_stream(screened))
+        target = follow_table(run, ADDRESS_TARGET, anonymize.masked_stream(screened))
     return anonymize.with_primary_key(target.live()).drop("changed_at")
 
 
@@ -62,14 +64,37 @@ def anonymized_person_documents(
     Links are used as they are, since masking would cut them off from their owners.
     """
     persons, links, addresses = read_logs(spark, data_dir, *DOCUMENT_SOURCES)
-    form = DocumentForm(("name", "email"), ("address_type", "street", "zipcode", "city"))
     with BatchRun(spark, destination) as run:
         masked_persons = _mask_log(run, persons, PERSON_TARGET)
         masked_addresses = _mask_log(run, addresses, ADDRESS_TARGET)
-        nesting = person_documents(masked_persons.result(), links, masked_addresses.result(), form)
+        nesting = person_documents(masked_persons.result(), links, masked_addresses.result(), _FORM)
         return without_deleted(run.publish_nesting(DOCUMENT_TARGET, nesting, page_size))
 
 
+def anonymized_person_documents_stream(
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    application: Application = Application(),
+    page_size: int | None = None,
+) -> DataFrame:
+    """Chain two running jobs: the anonymiser publishes masked logs, and the main job follows them.
+
+    The main job sees a batch of ANONPERSON or ANONADDRESS only once it is complete, and keeps
+    ANONJOINED current from those and the unmasked links. Each has its own checkpoint.
+    """
+    with StreamRun(spark, destination, application) as run:
+        logs = run.logs(data_dir, "person_log", "address_log")
+        for screened, target in zip(map(masking.screen, logs), (PERSON_TARGET, ADDRESS_TARGET)):
+            run.append(f"{QUARANTINE}/{target}", faulty(screened))
+            run.append(target, masking.mask_typed(sound(screened), anonymize.run_time()))
+        run.catch_up()
+        links = log_path(data_dir, "person_address_log")
+        paths = (run.appended_path(PERSON_TARGET), links, run.appended_path(ADDRESS_TARGET))
+        output = follow_documents(run, DOCUMENT_TARGET, paths, _FORM, page_size)
+    return output.live().drop(ACTION)
+
+
 def anonymize_topics(
     spark: SparkSession,
     data_dir: str,
@@ -97,11 +122,11 @@ def anonymize_topics_stream(
 ) -> DataFrame:
     """Keep the masked topics of ``anonymize_topics`` current, and return their latest records.
 
-    A masked record keeps its position, so the job needs no state to put late records in place.
+    The output has one row per source topic and key. A stale or redelivered record publishes nothing.
     """
     with StreamRun(spark, destination, application) as run:
         output = follow_masked(run, *run.logs(data_dir, "topic_records"), targets)
-    return anonymize.snapshot_summary(latest_records(output.read()))
+    return anonymize.snapshot_summary(output.read())
 
 
 def unmasked_columns(
@@ -137,16 +162,13 @@ def follow_masked(
     targets: Mapping[str, str],
     forward: Callable[[DataFrame], None] | None = None,
 ) -> KeyedTable:
-    """Add each batch's latest record per key to the masked topics, and give it to ``forward``."""
-    output = run.keyed_table("topics", record_ids(records), partition_by=[TOPIC])
-
-    def mask(batch: Batch) -> None:
-        write_batch(output, batch, anonymize.masked_snapshot(batch.rows))
-        if forward:
-            forward(output.last_change())
+    """Keep the masked topics current, and give ``forward`` the records that each batch adds.
 
-    follow_latest(run, "topics", anonymize.screened_sources(records, targets), mask, evidence=())
-    return output
+    The records are masked first, so that the state holds nothing personal.
+    """
+    screened = with_faults(anonymize.screened_sources(records, targets), evidence=())
+    masked = anonymize.masked_snapshot(screened)
+    return follow_latest(run, "topics", masked, anonymize.SOURCE, forward)
 
 
 def _mask_log(run: BatchRun, log: DataFrame, target: str) -> Future[DataFrame]:

@@ -7,7 +7,7 @@ from changeloom.plans import attachments
 from changeloom.sinks.destination import BatchRun
 from changeloom.sources.files import read_log
 from changeloom.streaming.application import Application, StreamRun
-from changeloom.streaming.tables import follow_nesting
+from changeloom.streaming.lists import follow_nesting
 
 
 def documents_of_type(

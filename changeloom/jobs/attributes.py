@@ -8,7 +8,7 @@ from changeloom.plans import attributes
 from changeloom.sinks.destination import SET_ASIDE, BatchRun, Destination
 from changeloom.sources.files import read_logs
 from changeloom.streaming.application import Application, StreamRun
-from changeloom.streaming.tables import follow_nesting
+from changeloom.streaming.lists import follow_nesting
 
 _SOURCES = ("person_log", "attribute_log")
 

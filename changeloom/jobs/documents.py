@@ -1,22 +1,26 @@
 """The main job, one nested JSON document per person, in each of the ways it is run."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.jobs.tables import LAST_WEEK
 from changeloom.model import ACTION
 from changeloom.operators.joins import all_updates
+from changeloom.operators.reuse import scratch_scope
 from changeloom.operators.tables import logged_before, logged_since, without_deleted
 from changeloom.plans import documents
 from changeloom.plans.documents import DocumentForm
 from changeloom.sinks.destination import BatchRun, Destination
 from changeloom.sinks.stored import StoredNesting
+from changeloom.sinks.tables import KeyedTable
 from changeloom.sources.files import log_path, read_logs, read_source
 from changeloom.sources.schemas import DOCUMENT_SOURCES, LOG_SCHEMAS
 from changeloom.streaming.application import Application, StreamRun
-from changeloom.streaming.tables import follow_nesting
+from changeloom.streaming.backfill import follow_after_backfill
+from changeloom.streaming.lists import follow_nesting
 
 OUTPUT = "documents"
 
@@ -66,12 +70,11 @@ def follow_person_documents(
     """Keep the person documents current from the three change streams at these paths.
 
     A document is published again when its person, a link or an address changes, and a tombstone
-    when its person goes. Children may come before their person and outlast it.
+    when its person goes. Children may come before their person and outlast it. In the JSON the
+    address list is absent until the first pair arrives, and empty once all have left.
     """
     with StreamRun(spark, destination, application) as run:
-        paths = (persons, links, addresses)
-        logs = (run.source(path, name) for path, name in zip(paths, DOCUMENT_SOURCES))
-        output = follow_nesting(run, OUTPUT, documents.person_documents(*logs, form), page_size)
+        output = follow_documents(run, OUTPUT, (persons, links, addresses), form, page_size)
     return output.live().drop(ACTION)
 
 
@@ -97,14 +100,14 @@ def person_documents_backfill_stream(
 ) -> DataFrame:
     """Build documents and state from the history in one batch, then follow the changes from there.
 
-    The stream takes only records collected from ``handover`` on. Deletes apply to all three logs.
+    The history is what was collected before ``handover`` and is there at the first run. All else
+    goes to the stream, late files included. Deletes apply to all three logs.
     """
-    logs, form = read_logs(spark, data_dir, *DOCUMENT_SOURCES), DocumentForm(apply_deletes=True)
+    nesting_of = partial(documents.person_documents, form=DocumentForm(apply_deletes=True))
     with StreamRun(spark, destination, application) as run:
-        old = (logged_before(log, handover) for log in logs)
-        new = (logged_since(log, handover) for log in run.logs(data_dir, *DOCUMENT_SOURCES))
-        history, changes = (documents.person_documents(*logs, form) for logs in (old, new))
-        output = follow_nesting(run, OUTPUT, changes, page_size, backfill=history)
+        output = follow_after_backfill(
+            run, OUTPUT, nesting_of, data_dir, DOCUMENT_SOURCES, handover, page_size
+        )
     return output.live().drop(ACTION, "document")
 
 
@@ -132,21 +135,21 @@ def person_documents_upsert(
 
 
 def person_documents_update_feed(
-    spark: SparkSession,
-    data_dir: str,
-    destination: str | None = None,
-    interval_seconds: float = 86_400,
-    page_size: int | None = None,
+    spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
-    """Publish every successive version of each person's document.
-
-    The logs are replayed in the order of collection. As in a stream, the changes of one interval
-    make one version; shorten it to see every single change. The address list is absent until the
-    first pair arrives and empty once all have left, and a removed person gets a tombstone.
+    """Publish every successive version of each person's document, one per record that changes it.
+
+    A version's ``document`` has the whole person and, under ``addresses``, the pair that it adds or
+    changes; the list is empty if the last pair has just left or none is left. A removed person
+    gets a null document. Pairs that stay as they are are not sent again, so the feed grows with
+    the changes and not with the lists. A reader gets the whole list at any ``step`` by keeping the
+    latest ``address`` of each ``address_key``, which is null once it has left; ``address_count`` is
+    that list's length, and null while there has never been a pair. Pairs also come and go while
+    their person does not exist, at steps without a ``version``.
     """
-    logs = read_logs(spark, data_dir, *DOCUMENT_SOURCES)
-    feed = documents.document_versions(*logs, timedelta(seconds=interval_seconds), page_size)
-    return Destination(spark, destination).publish("document_versions", feed)
+    with scratch_scope(spark):
+        feed = documents.document_versions(*read_logs(spark, data_dir, *DOCUMENT_SOURCES))
+        return Destination(spark, destination).publish("document_versions", feed)
 
 
 def person_documents_as_of(
@@ -187,5 +190,13 @@ def address_list_states(
     return documents.list_states(*read_logs(spark, data_dir, *DOCUMENT_SOURCES), page_size)
 
 
+def follow_documents(
+    run: StreamRun, name: str, paths: Sequence[str], form: DocumentForm, page_size: int | None
+) -> KeyedTable:
+    """Start to keep the output ``name`` current from a person, a link and an address log."""
+    logs = (run.source(path, log) for path, log in zip(paths, DOCUMENT_SOURCES, strict=True))
+    return follow_nesting(run, name, documents.person_documents(*logs, form), page_size)
+
+
 def _source_paths(data_dir: str) -> list[str]:
     return [log_path(data_dir, name) for name in DOCUMENT_SOURCES]

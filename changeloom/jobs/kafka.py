@@ -39,7 +39,7 @@ def kafka_person_documents(
     """
 
     def documents(decoded: DataFrame) -> Nesting:
-        return dynamic_documents(*(decoded.where(F.col(TOPIC) == topic) for topic in topics))
+        return dynamic_documents(decoded, [F.col(TOPIC) == topic for topic in topics])
 
     def forward(changed: DataFrame) -> None:
         key = F.col(KEY) if page_size is None else F.concat_ws("/", KEY, PAGE)

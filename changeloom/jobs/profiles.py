@@ -9,7 +9,7 @@ from changeloom.sinks.destination import BatchRun, Destination
 from changeloom.sources.files import read_logs
 from changeloom.sources.schemas import DOCUMENT_SOURCES
 from changeloom.streaming.application import Application, StreamRun
-from changeloom.streaming.tables import follow_nesting
+from changeloom.streaming.lists import follow_nesting
 
 _PROFILE_SOURCES = (*DOCUMENT_SOURCES, "geocode_log", "attribute_log", "document_log")
 

@@ -37,6 +37,11 @@ latest_records AS (
 live_records AS (
     SELECT * FROM latest_records WHERE is_write
 ),
+live_teams AS (
+    SELECT topic, tenant, deployment, record_key, cells['name'].Value AS name,
+        (len(envelope -> '$..Columns') - 1)::INT AS nested_count
+    FROM live_records t WHERE kind = 'internal' AND t.name = 'TEAMVIEW'
+),
 record_columns AS (
     SELECT *,
         cells[column_name].Type AS column_type,

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeloom.model import ACTION, KEY, POSITION, change_action, payload_columns
-from changeloom.operators.joins import single_table, table_from
+from changeloom.operators.joins import table_from
 from changeloom.operators.tables import change_events, live_rows, logged_before, logged_since
 from changeloom.sinks.destination import Destination
 from changeloom.sinks.stored import StoredTables
 from changeloom.sources.files import read_log
 from changeloom.streaming.application import Application, StreamRun
-from changeloom.streaming.tables import follow_join
+from changeloom.streaming.tables import follow_table
 
 LAST_WEEK = datetime(2024, 6, 24, tzinfo=UTC)
 
@@ -42,7 +42,7 @@ def live_person_table_stream(
     with StreamRun(spark, destination, application) as run:
         (log,) = run.logs(data_dir, "person_log")
         persons = table_from(log, "person", [*POSITION, *payload_columns(log)])
-        mirror = follow_join(run, "persons", single_table(persons))
+        mirror = follow_table(run, "persons", persons)
     return mirror.live()
 
 

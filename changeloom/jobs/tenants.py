@@ -9,6 +9,7 @@ from changeloom.functions.topics import scoped_topic
 from changeloom.model import TOPIC, VALUE
 from changeloom.operators.records import decode_records, sift_latest
 from changeloom.plans import tenants
+from changeloom.plans.dynamic import is_membership_source
 from changeloom.plans.tenants import SourceNames
 from changeloom.sinks.destination import BatchRun
 from changeloom.sources.files import read_to_decode
@@ -69,7 +70,7 @@ def team_rosters(
     The rosters go to each tenant's internal topic TEAMROSTER as envelopes with sub-records. Corrupt
     records are quarantined.
     """
-    records = read_to_decode(spark, data_dir).where(tenants.is_roster_source(F.col(TOPIC)))
+    records = read_to_decode(spark, data_dir).where(is_membership_source(F.col(TOPIC)))
     with BatchRun(spark, destination) as run:
         latest = run.quarantine(sift_latest(decode_records(records)))
         rosters = tenants.team_rosters(latest, page_size)

@@ -12,6 +12,7 @@ from changeloom.plans import topics
 from changeloom.sinks.destination import QUARANTINE, BatchRun, Destination
 from changeloom.sources.files import read_log, read_to_decode
 from changeloom.streaming.application import Application, StreamRun
+from changeloom.streaming.records import first_deliveries
 
 
 def compact_topics(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
@@ -48,12 +49,12 @@ def topic_event_streams(
 ) -> DataFrame:
     """Split the raw feed into one folder of decoded events per kind, tenant, deployment and name.
 
-    Each record is delivered once, however late it comes again, so the state holds every position
-    seen. The events go under ``verdict=event``, and corrupt records under ``verdict=quarantine``.
+    Each record is delivered once, however late it comes again, for which the state has a bit per
+    offset. The events go under ``verdict=event``, and corrupt records under ``verdict=quarantine``.
     """
     with StreamRun(spark, destination, application) as run:
         records = topics.sorted_out_events(*run.logs(data_dir, "topic_records"))
-        delivered = run.append("records", records, ["verdict", *TOPIC_PARTS])
+        delivered = run.append("records", first_deliveries(records), ["verdict", *TOPIC_PARTS])
     events = delivered().where("verdict = 'event'")
     return events.select(*TOPIC_PARTS, *POSITION, KEY, "op", "changed_at")
 

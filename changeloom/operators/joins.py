@@ -5,10 +5,11 @@ are one aggregation over the union of the logs: one shuffle, reduced before it i
 join, that aggregation also runs on streams, where it follows updates and deletes on every side.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from operator import and_
+from operator import and_, or_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -16,22 +17,22 @@ from pyspark.sql import functions as F
 
 from changeloom.functions.columns import named, packed, quoted
 from changeloom.model import KEY, is_write, payload_columns, position
-from changeloom.operators.tables import keyed_records
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class LogTable:
     """A change log read as a table.
 
-    ``updates`` has the key columns and, under the table's name, an *entry* per record:
+    Each record of the ``log`` for which ``only`` holds has an ``entry`` under the table's name:
     ``struct<position, row>``, with a null row if the record removes its key. After ``join_tables``
     that column holds the current row; ``table["street"]`` is one of its fields.
     """
 
     name: str
     scope: tuple[str, ...]
-    fields: tuple[str, ...]
-    updates: DataFrame
+    log: DataFrame
+    entry: Column
+    only: Column
 
     def __getitem__(self, field: str) -> Column:
         return F.expr(f"{quoted(self.name)}.{quoted(field)}")
@@ -41,6 +42,16 @@ class LogTable:
         """The columns that identify a row."""
         return [KEY, *self.scope]
 
+    @cached_property
+    def updates(self) -> DataFrame:
+        """The key columns and the entry of each record."""
+        return _entries_of([self])
+
+    @cached_property
+    def fields(self) -> tuple[str, ...]:
+        """The names of the row's fields."""
+        return tuple(self.updates.schema[self.name].dataType["row"].dataType.names)
+
     @cached_property
     def present(self) -> Column:
         """Whether the table has a row for the key."""
@@ -58,20 +69,21 @@ def table_from(
     columns: Sequence[Column | str] | None = None,
     live: Column | None = None,
     scope: Sequence[str] = (),
+    only: Column | None = None,
 ) -> LogTable:
     """Read a batch or streaming log as a table of ``columns``, by default the whole payload.
 
     A key has a row while its latest record satisfies ``live``, by default ``is_write``. ``scope``
-    names further key columns, such as a tenant.
+    names further key columns, such as a tenant. Where one log holds several tables, ``only`` tells
+    the records of this one.
     """
     row = packed(payload_columns(log, scope)) if columns is None else F.struct(*columns)
     entry = F.struct(
         position().alias("position"),
         F.when(is_write() if live is None else live, row).alias("row"),
     )
-    updates = keyed_records(log).select(*scope, KEY, entry.alias(name))
-    fields = updates.schema[name].dataType["row"].dataType.names
-    return LogTable(name, tuple(scope), tuple(fields), updates)
+    only = F.lit(True) if only is None else only
+    return LogTable(name, tuple(scope), log, F.when(only, entry).alias(name), only)
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -80,8 +92,14 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def all_updates(*tables: LogTable) -> DataFrame:
-    """The updates of several tables in one frame, with an entry column for each table."""
-    return union_all([table.updates for table in tables])
+    """The updates of several tables in one frame, with an entry column for each table.
+
+    Tables that share their log read it once.
+    """
+    by_log = defaultdict(list)
+    for table in tables:
+        by_log[id(table.log)].append(table)
+    return union_all([_entries_of(sharing) for sharing in by_log.values()])
 
 
 def latest_entries(updates: DataFrame, *tables: LogTable) -> DataFrame:
@@ -187,3 +205,9 @@ def nest_single(
         child.name: F.when(nested, F.struct(*(child[field].alias(field) for field in fields))),
     }
     return KeyJoin([core], [child], columns)
+
+
+def _entries_of(tables: Sequence[LogTable]) -> DataFrame:
+    log, is_wanted = tables[0].log, reduce(or_, (table.only for table in tables))
+    records = log.where(F.col(KEY).isNotNull() & is_wanted)
+    return records.select(*tables[0].scope, KEY, *(table.entry for table in tables))

@@ -1,7 +1,7 @@
 """Group the rows of child tables by their owner and nest the lists under a parent table.
 
 A ``Nesting`` names the tables and the columns of such a result once. ``Nesting.rows`` computes it
-in one batch, and ``sinks.stored`` keeps the same result current as changes arrive.
+in one batch, ``sinks.stored`` merges new records into it and ``streaming.lists`` keeps it current.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,6 +20,8 @@ from changeloom.operators.tables import sound, without_deleted
 
 CHILD_KEY = "child_key"
 LIST_NAME = "list_name"
+# The names of the lists in which an owner has ever had a member. Only a stream knows any.
+HAD_MEMBERS = "had_members"
 
 
 @dataclass(frozen=True)
@@ -78,6 +80,11 @@ def list_by(
     return Children(name, listed, source.columns[owner])
 
 
+def or_emptied(name: str) -> Column:
+    """For a nesting's columns: the list of this name, but empty and not null once all have left."""
+    return F.coalesce(F.col(name), F.when(F.array_contains(HAD_MEMBERS, name), F.array()))
+
+
 @dataclass(frozen=True)
 class Nesting:
     """One row of ``columns`` per parent, or per owner of the only list if there is no parent.
@@ -145,9 +152,10 @@ class Nesting:
         paging = () if page_size is None else PAGE_COLUMNS
         alive = F.expr(f"NOT {DELETED}")
         columns = {name: F.when(alive, column) for name, column in self.columns.items()}
-        return nest(parents, lists, self.keys, page_size, all_owned).select(
-            *self.scope, KEY, *paging, DELETED, *carry, *named(columns)
-        )
+        nested = nest(parents, lists, self.keys, page_size, all_owned)
+        if HAD_MEMBERS not in nested.columns:
+            nested = nested.withColumn(HAD_MEMBERS, F.lit(None).cast("array<string>"))
+        return nested.select(*self.scope, KEY, *paging, DELETED, *carry, *named(columns))
 
     def rows(self, page_size: int | None = None) -> DataFrame:
         """The current result without deleted parents, computed in one batch."""

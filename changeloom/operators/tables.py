@@ -32,8 +32,6 @@ def keyed_records(log: DataFrame) -> DataFrame:
 def distinct_records(log: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Every record once, however often it was delivered. ``within`` keeps several logs apart."""
     ids = list(dict.fromkeys([*record_ids(log), *within]))
-    if log.isStreaming:
-        return log.dropDuplicates(ids)
     # Spark applies a limit per window before the shuffle too, and passes whole rows through it,
     # whereas dropDuplicates would aggregate every column.
     copy = F.row_number().over(Window.partitionBy(ids).orderBy("log_offset"))

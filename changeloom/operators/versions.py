@@ -1,99 +1,118 @@
-"""Replay logs to find every version that a nesting went through."""
+"""Replay logs record by record to find every version that a nesting went through."""
 
-from collections.abc import Sequence
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.model import DELETED, KEY
-from changeloom.operators.joins import LogTable, all_updates, latest_entries, union_all
-from changeloom.operators.lookups import salted_lookup
-from changeloom.operators.nesting import CHILD_KEY, Children, Nesting
+from changeloom.functions.columns import packed
+from changeloom.model import ACTION, DELETED, KEY, REASON, change_action
+from changeloom.operators.joins import LogTable, union_all
+from changeloom.operators.lists import MEMBER
+from changeloom.operators.nesting import CHILD_KEY, Children
+from changeloom.operators.ordered import (
+    count_before,
+    greatest_before,
+    in_range_chunks,
+    sum_before,
+    with_scans,
+)
 from changeloom.operators.reuse import materialize
-from changeloom.operators.tables import sound
-
-TICK = "published_at"
-# True from the tick at which a parent's first member arrives, which tells emptied from absent.
-HAD_MEMBERS = "had_members"
+from changeloom.operators.tables import keyed_records
 
+_MOMENT = "moment"
 
-def with_tick(log: DataFrame, interval: timedelta) -> DataFrame:
-    """Add ``published_at``: the end of the interval in which each record was collected."""
-    step = interval // timedelta(microseconds=1)
-    if step < 1:
-        raise ValueError("the interval must be positive")
-    micros = F.unix_micros("logged_at")
-    return log.withColumn(TICK, F.timestamp_micros(micros - F.pmod(micros, F.lit(step)) + step))
 
+def successive_versions(parent: LogTable, listed: Children) -> DataFrame:
+    """One row for each record that changes a parent's row or a member of its list.
 
-def successive_versions(nesting: Nesting, page_size: int | None = None) -> DataFrame:
-    """One row per parent and tick at which its row or its list changed, numbered by ``version``.
+    Records are replayed by the time of their collection, then by table and then by position, and
+    one behind its key's greatest position so far changes nothing. A row has the owner's key, its
+    ``step`` from 1, ``published_at``, the parent's row as it then stands, and the ``action``. That
+    is done to the ``member`` of a ``child_key``, or to the parent if there is none. The list at any
+    step is thus the latest member of each child key, and ``member_count`` is its length, which is
+    null until a first member comes.
 
-    The nesting has a parent and one list, over tables whose scope is the tick; its columns may use
-    ``had_members``. A parent that goes gets one tombstone.
+    ``version`` numbers the steps that a reader of the parent sees: those at which it exists, and
+    those at which it is ``deleted``. Members come and go in between too, at steps without one.
 
-    Records are first reduced to one per key and tick, so no window or array is longer than the
-    number of ticks, however busy its key.
+    A row never repeats the rest of the list, and a busy key is scanned in chunks on many tasks.
     """
-    (listed,) = nesting.lists
-    spans = materialize(_member_spans(listed))
-    moments = materialize(_moments(nesting.parent, spans))
-
-    ticks = moments.where(~F.col(DELETED)).groupBy(KEY).agg(F.collect_list(TICK).alias("ticks"))
-    covered = F.expr("filter(ticks, tick -> tick >= since AND (until IS NULL OR tick < until))")
-    members = salted_lookup(spans, ticks, [KEY], [CHILD_KEY]).withColumn(TICK, F.explode(covered))
-    return nesting.assemble(moments, [members], ["version"], page_size, all_owned=True)
+    moment, is_member = F.col(_MOMENT), F.col(CHILD_KEY).isNotNull()
+    growth = F.when(is_member, F.col("exists").cast("int") - F.col("existed").cast("int"))
+    scanned = with_scans(
+        in_range_chunks(materialize(_changes_by_owner(parent, listed)), [KEY], moment),
+        [KEY],
+        moment,
+        steps=count_before(),
+        member_steps=count_before(is_member),
+        members=sum_before(growth),
+        own=greatest_before(F.when(~is_member, packed([_MOMENT, parent.name])), _MOMENT),
+    )
+    count = F.col("members") + F.zeroifnull(growth)
+    steps = scanned.withColumns(
+        {
+            parent.name: F.when(is_member, F.col("own")[parent.name]).otherwise(F.col(parent.name)),
+            "member_count": F.when(is_member | (F.col("member_steps") > 0), count),
+        }
+    ).drop("own")
+    is_seen = parent.present | ~is_member
+    return with_scans(steps, [KEY], moment, versions=count_before(is_seen)).select(
+        KEY,
+        (F.col("steps") + 1).alias("step"),
+        F.when(is_seen, F.col("versions") + 1).alias("version"),
+        moment["logged_at"].alias("published_at"),
+        (~parent.present).alias(DELETED),
+        change_action(F.col("existed"), F.col("exists")).alias(ACTION),
+        parent.name,
+        CHILD_KEY,
+        MEMBER,
+        "member_count",
+    )
 
 
-def _over_time() -> WindowSpec:
-    return Window.partitionBy(KEY).orderBy(TICK)
+def _replayed(tables: list[LogTable]) -> DataFrame:
+    """For each record, the rows that all tables have under its key ``before`` and ``after`` it."""
 
+    def timed(number: int, table: LogTable) -> DataFrame:
+        moment = F.struct("logged_at", F.lit(number).alias("table"), "log_partition", "log_offset")
+        return keyed_records(table.log).select(KEY, moment.alias(_MOMENT), table.entry)
 
-def _so_far() -> WindowSpec:
-    return _over_time().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def earlier(table: LogTable) -> Column:
+        return F.col(f"earlier_{table.name}")
 
+    def later(table: LogTable) -> Column:
+        is_newer = F.coalesce(table["position"] > earlier(table)["position"], table.present)
+        return F.when(is_newer, F.col(table.name)).otherwise(earlier(table))
 
-def _changes_of(tables: Sequence[LogTable], value: Column) -> DataFrame:
-    """``record_key, published_at, value`` wherever a function of the joined rows changes."""
-    rows = {
-        table.name: F.max_by(table["row"], table["position"]).over(_so_far()) for table in tables
-    }
-    joined = latest_entries(all_updates(*tables), *tables).withColumns(rows)
-    valued = joined.select(KEY, TICK, value.alias("value"))
-    same = F.col("value").eqNullSafe(F.lag("value").over(_over_time()))
-    return valued.withColumn("same", same).where("NOT same").drop("same")
+    records = materialize(union_all([timed(*numbered) for numbered in enumerate(tables)]))
+    scans = {f"earlier_{t.name}": greatest_before(F.col(t.name), "position") for t in tables}
+    moment = F.col(_MOMENT)
+    sides = (
+        F.struct(*(entry(table)["row"].alias(table.name) for table in tables)).alias(side)
+        for side, entry in (("before", earlier), ("after", later))
+    )
+    scanned = with_scans(in_range_chunks(records, [KEY], moment), [KEY], moment, **scans)
+    return scanned.select(KEY, _MOMENT, *sides).where("NOT before <=> after")
 
 
-def _member_spans(listed: Children) -> DataFrame:
-    """Each version of each member under its owner, with the ticks between which it is listed."""
-    spans = _changes_of(listed.source.tables, listed.placement).select(
-        F.col(KEY).alias(CHILD_KEY),
-        F.col(TICK).alias("since"),
-        F.lead(TICK).over(_over_time()).alias("until"),
-        "value.*",
+def _changes_by_owner(parent: LogTable, listed: Children) -> DataFrame:
+    """Each change under the owner that it concerns; a member that moves concerns two."""
+    placed = (
+        _replayed([parent, *listed.source.tables])
+        .select(KEY, _MOMENT, "after", "before.*")
+        .select(KEY, _MOMENT, listed.placement.alias("was"), F.col(parent.name).alias("old"), "after.*")
+        .withColumn("now", listed.placement)
     )
-    return sound(spans).where("owner IS NOT NULL").withColumnRenamed("owner", KEY)
-
-
-def _moments(parent: LogTable, spans: DataFrame) -> DataFrame:
-    """The parent's row at each tick at which something is published for it."""
-    own = _changes_of([parent], F.col(parent.name)).selectExpr(KEY, TICK, "struct(value) AS own")
-    bounds = F.explode(F.array_compact(F.array("since", "until"))).alias(TICK)
-    from_members = spans.select(KEY, bounds, F.lit(True).alias(HAD_MEMBERS))
-    timeline = (
-        union_all([own, from_members])
-        .groupBy(KEY, TICK)
-        .agg(F.first("own", True).alias("own"), F.max(HAD_MEMBERS).alias(HAD_MEMBERS))
-        .select(
-            KEY,
-            TICK,
-            F.last("own", True).over(_so_far())["value"].alias(parent.name),
-            F.max(HAD_MEMBERS).over(_so_far()).alias(HAD_MEMBERS),
-        )
+    was, now = (F.expr(f"if({side}.{REASON} IS NULL, {side}.owner, NULL)") for side in ("was", "now"))
+    is_own, owner = ~F.col("old").eqNullSafe(F.col(parent.name)), F.col("owner")
+    owners = F.when(is_own, F.array(KEY)).when(
+        ~F.col("was").eqNullSafe(F.col("now")), F.array_distinct(F.array_compact(F.array(was, now)))
     )
-    return (
-        timeline.withColumn("published", parent.present | F.lag(parent.present).over(_over_time()))
-        .where("published")
-        .withColumns({DELETED: ~parent.present, "version": F.row_number().over(_over_time())})
+    return placed.withColumn("owner", F.explode(owners)).select(
+        owner.alias(KEY),
+        _MOMENT,
+        F.when(is_own, F.col("old").isNotNull()).otherwise(owner.eqNullSafe(was)).alias("existed"),
+        F.when(is_own, parent.present).otherwise(owner.eqNullSafe(now)).alias("exists"),
+        F.when(is_own, F.col(parent.name)).alias(parent.name),
+        F.when(~is_own, F.col(KEY)).alias(CHILD_KEY),
+        F.when(~is_own & (owner == now), F.col("now")[MEMBER]).alias(MEMBER),
     )

@@ -9,7 +9,7 @@ from changeloom.functions.cells import CELLS, non_null, sorted_cells, sorted_nam
 from changeloom.functions.topics import REPLICATION_PREFIX, is_replica_of, scoped_topic, topic_parts
 from changeloom.model import KEY, POSITION, REASON, TOPIC, VALUE, payload_columns
 from changeloom.operators import masking
-from changeloom.operators.joins import KeyJoin, single_table, table_from
+from changeloom.operators.joins import LogTable, table_from
 from changeloom.operators.records import decode_records, with_encoded_value
 from changeloom.operators.tables import distinct_records, latest_records, sound
 
@@ -26,11 +26,11 @@ def masked_table(screened: DataFrame) -> DataFrame:
     return masking.mask_typed(latest_records(sound(screened)), run_time())
 
 
-def masked_stream(screened: DataFrame) -> KeyJoin:
+def masked_stream(screened: DataFrame) -> LogTable:
     """``masked_table`` for a stream. It masks first, so that the state holds nothing personal."""
     masked = masking.mask_typed(sound(screened), run_time())
     columns = [name for name in masked.columns if name != KEY]
-    return single_table(table_from(masked, "record", columns, live=F.lit(True)))
+    return table_from(masked, "record", columns, live=F.lit(True))
 
 
 def with_primary_key(masked: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from changeloom.functions.arrays import pick
 from changeloom.functions.columns import named
 from changeloom.functions.json_text import to_json
-from changeloom.model import DELETED, KEY, is_write
+from changeloom.model import ACTION, DELETED, KEY, is_write
 from changeloom.operators.joins import LogTable, table_from
-from changeloom.operators.lists import PAGE
+from changeloom.operators.lists import MEMBER, PAGE
 from changeloom.operators.lookups import salted_lookup
-from changeloom.operators.nesting import Nesting, list_by
+from changeloom.operators.nesting import CHILD_KEY, Nesting, list_by, or_emptied
 from changeloom.operators.tables import keyed_records
-from changeloom.operators.versions import HAD_MEMBERS, TICK, successive_versions, with_tick
+from changeloom.operators.versions import successive_versions
 from changeloom.plans.addresses import LISTED_FIELDS, OWNER, SHORT_FIELDS, address_pairs
 
 ADDRESSES = "addresses"
@@ -43,42 +43,40 @@ def parent_json(parent: LogTable, pretty: bool = False, **nested: Column) -> Col
 
 
 def person_documents(
-    persons: DataFrame,
-    links: DataFrame,
-    addresses: DataFrame,
-    form: DocumentForm = DocumentForm(),
-    scope: Sequence[str] = (),
-    emptied: Column | None = None,
+    persons: DataFrame, links: DataFrame, addresses: DataFrame, form: DocumentForm = DocumentForm()
 ) -> Nesting:
     """Each person with the merged link and address pairs that name it as their owner.
 
-    A person without pairs has no list, or an empty one where ``emptied`` holds.
+    A person without pairs has no list. In a stream's JSON it has an empty one once all have left.
     """
-    person = table_from(persons, "person", scope=scope)
-    pairs = address_pairs(links, addresses, apply_deletes=form.apply_deletes, scope=scope)
-    listed = F.col(ADDRESSES)
-    if emptied is not None:
-        listed = F.coalesce(listed, F.when(emptied, F.array()))
-    payloads = F.transform(listed, lambda pair: pair.dropFields(KEY))
+    person = table_from(persons, "person")
+    pairs = address_pairs(links, addresses, apply_deletes=form.apply_deletes)
+    payloads = F.transform(or_emptied(ADDRESSES), lambda pair: pair.dropFields(KEY))
     columns = {
         **{field: person[field] for field in form.person_fields},
-        ADDRESSES: pick(listed, [KEY, *form.address_fields]),
+        ADDRESSES: pick(F.col(ADDRESSES), [KEY, *form.address_fields]),
         "document": parent_json(person, form.pretty, addresses=payloads),
     }
     return Nesting(person, [list_by(ADDRESSES, pairs, OWNER)], columns)
 
 
-def document_versions(
-    persons: DataFrame,
-    links: DataFrame,
-    addresses: DataFrame,
-    interval: timedelta,
-    page_size: int | None = None,
-) -> DataFrame:
-    """Every version of every document, as published at the end of each interval."""
-    logs = (with_tick(log, interval) for log in (persons, links, addresses))
-    nesting = person_documents(*logs, scope=[TICK], emptied=F.col(HAD_MEMBERS))
-    return successive_versions(nesting, page_size)
+def document_versions(persons: DataFrame, links: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The ``successive_versions`` of the person documents, with person and changed pair as JSON."""
+    nesting = person_documents(persons, links, addresses)
+    person, pair, count = nesting.parent, F.col(MEMBER).dropFields(KEY), F.col("member_count")
+    changed = F.when(pair.isNotNull() | (count == 0), F.array_compact(F.array(pair)))
+    return successive_versions(person, *nesting.lists).select(
+        KEY,
+        "step",
+        "version",
+        "published_at",
+        DELETED,
+        ACTION,
+        F.col(CHILD_KEY).alias("address_key"),
+        to_json(pair).alias("address"),
+        count.alias("address_count"),
+        F.when(person.present, parent_json(person, addresses=changed)).alias("document"),
+    )
 
 
 def change_summary(changes: DataFrame) -> DataFrame:

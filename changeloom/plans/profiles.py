@@ -8,7 +8,7 @@ from changeloom.model import DELETED, KEY
 from changeloom.operators.joins import KeyJoin, left_join, table_from
 from changeloom.operators.lists import PAGE_COLUMNS, nest
 from changeloom.operators.lookups import salted_lookup
-from changeloom.operators.nesting import Nesting, list_by
+from changeloom.operators.nesting import Nesting, list_by, or_emptied
 from changeloom.operators.tables import live_rows, sound
 from changeloom.plans.addresses import OWNER, SHORT_FIELDS, address_pairs
 from changeloom.plans.attachments import attachment_list
@@ -38,7 +38,8 @@ def person_profiles(
         attribute_list(attributes, value="attr_value"),
     ]
     nested = {listed.name: F.col(listed.name) for listed in lists}
-    columns = {"name": person["name"], **nested, "document": parent_json(person, **nested)}
+    document = parent_json(person, **{name: or_emptied(name) for name in nested})
+    columns = {"name": person["name"], **nested, "document": document}
     return Nesting(person, lists, columns)
 
 

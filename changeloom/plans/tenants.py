@@ -9,17 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.functions.arrays import pick
-from changeloom.functions.cells import (
-    CELLS,
-    differing_names,
-    overlay,
-    plain_members,
-    value_text,
-    value_texts,
-)
+from changeloom.functions.arrays import bind, pick
+from changeloom.functions.cells import CELLS, differing_names, overlay, value_text, value_texts
 from changeloom.functions.encoding import encode_cells
-from changeloom.functions.json_text import json_array, json_member, json_object
+from changeloom.functions.flattening import document_of, merged_members, record_members, resolved
+from changeloom.functions.json_text import json_array
 from changeloom.functions.topics import (
     REPLICATION,
     SCOPE,
@@ -32,17 +26,16 @@ from changeloom.model import ACTION, DELETED, KEY, TOPIC, UPDATE, VALUE, is_even
 from changeloom.operators.joins import KeyJoin, LogTable, join_tables, table_from
 from changeloom.operators.lists import MEMBER, PAGE_COLUMNS, nest
 from changeloom.operators.lookups import KeySet, salted_lookup
-from changeloom.operators.nesting import Children, Nesting
+from changeloom.operators.nesting import Children, Nesting, or_emptied
 from changeloom.operators.records import decode_records
 from changeloom.operators.reuse import materialize
 from changeloom.operators.tables import sound, without_deleted
 from changeloom.plans.addresses import OWNER
 from changeloom.plans.documents import ADDRESSES
+from changeloom.plans.dynamic import TEAM_MEMBERS, TEAMS, named_record
 
 _LISTED_FIELDS = ("address_type", "house_number", "city", "modified_by")
 
-_TEAMS, _TEAM_MEMBERS = "TEAMVIEW", "league-TEAMMEMBER"
-
 
 class SourceNames(NamedTuple):
     """The names of the three tables behind a person's document."""
@@ -53,30 +46,34 @@ class SourceNames(NamedTuple):
 
 
 def dynamic_documents(
-    persons: DataFrame, links: DataFrame, addresses: DataFrame, scope: Sequence[str] = ()
+    decoded: DataFrame, is_source: Sequence[Column], scope: Sequence[str] = ()
 ) -> Nesting:
-    """Person documents as JSON bytes from three decoded logs. A DELETE removes only a person."""
-    # Unlike a map, a list of entries can be compared to see whether a person has changed.
-    entries = F.sort_array(F.map_entries(CELLS)).alias("entries")
-    person = table_from(persons, "person", [entries], scope=scope)
-    link = table_from(links, "link", [CELLS], is_event(), scope)
-    address = table_from(addresses, "address", [CELLS], is_event(), scope)
+    """Person documents as JSON bytes, with all columns and sub-records of persons and pairs.
+
+    ``is_source`` tells the decoded records of persons, of links and of addresses. A DELETE removes
+    only a person.
+    """
+    is_person, is_link, is_address = is_source
+    person = table_from(decoded, "person", named_record(), scope=scope, only=is_person)
+    link = table_from(decoded, "link", [CELLS, "nested"], is_event(), scope, is_link)
+    address = table_from(decoded, "address", [CELLS, "nested"], is_event(), scope, is_address)
 
     def merged_text(name: str) -> Column:
         return F.coalesce(link[CELLS][name], address[CELLS][name])["value"]
 
+    sides = F.transform(
+        F.array(link.name, address.name), lambda side: record_members(side[CELLS], side["nested"])
+    )
     pair = {
         KEY: F.col(KEY),
         **{name: merged_text(name) for name in _LISTED_FIELDS},
-        "json": json_object(plain_members(F.map_entries(overlay(link[CELLS], address[CELLS])))),
+        "json": document_of(bind(sides, lambda both: merged_members(both[0], both[1]))),
     }
-    listed = F.col(ADDRESSES)
-    own = F.filter(person["entries"], lambda entry: listed.isNull() | (entry["key"] != ADDRESSES))
-    members = F.array_append(plain_members(own), json_member(ADDRESSES, json_array(listed["json"])))
+    document = document_of(person["members"], addresses=json_array(or_emptied(ADDRESSES)["json"]))
     columns = {
-        "name": value_text(F.map_from_entries(person["entries"]), "name"),
-        ADDRESSES: pick(listed, [KEY, *_LISTED_FIELDS]),
-        VALUE: json_object(members).cast("binary"),
+        "name": person["name"],
+        ADDRESSES: pick(F.col(ADDRESSES), [KEY, *_LISTED_FIELDS]),
+        VALUE: resolved(document).cast("binary"),
     }
     pairs = Children(ADDRESSES, KeyJoin([link, address], [], pair), merged_text(OWNER))
     return Nesting(person, [pairs], columns)
@@ -84,10 +81,12 @@ def dynamic_documents(
 
 def tenant_documents(decoded: DataFrame, names: SourceNames = SourceNames()) -> Nesting:
     """``dynamic_documents`` within each tenant and deployment."""
-    return dynamic_documents(*(_replicas(decoded, name) for name in names), scope=SCOPE)
+    topic = F.col(TOPIC)
+    is_source = [is_replica_of(topic, name) for name in names]
+    return dynamic_documents(decoded.withColumns(topic_parts(topic)), is_source, SCOPE)
 
 
-def decoded_sources(records: DataFrame, names: SourceNames) -> DataFrame:
+def decoded_sources(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """The decoded records of all tenants' replicas of these tables."""
     return decode_records(records.where(is_replica_of(F.col(TOPIC), *names)))
 
@@ -154,11 +153,6 @@ def deployment_differences(records: DataFrame, first: str, second: str) -> DataF
     )
 
 
-def is_roster_source(topic: Column) -> Column:
-    """Whether ``team_rosters`` reads this topic."""
-    return is_internal(topic, _TEAMS) | is_replica_of(topic, _TEAM_MEMBERS, SourceNames().persons)
-
-
 def team_rosters(latest: DataFrame, page_size: int | None = None) -> DataFrame:
     """Each team with those of its members who are known persons, typed and as an envelope."""
     live, cells = latest.where(is_write()), F.col(CELLS)
@@ -169,7 +163,7 @@ def team_rosters(latest: DataFrame, page_size: int | None = None) -> DataFrame:
         F.map_filter(cells, lambda name, _: name == "name").alias("person"),
     )
     ids = (value_text(cells, name).alias(name) for name in ("teamid", OWNER))
-    memberships = _replicas(live, _TEAM_MEMBERS).select(
+    memberships = _replicas(live, TEAM_MEMBERS).select(
         *SCOPE, KEY, *ids, "changed_at", "primary_keys", CELLS
     )
     member = F.struct(
@@ -181,10 +175,10 @@ def team_rosters(latest: DataFrame, page_size: int | None = None) -> DataFrame:
     )
     known = salted_lookup(memberships.dropna(subset="teamid"), persons, [OWNER, *SCOPE], [KEY])
     members = known.select(*SCOPE, F.col("teamid").alias(KEY), member.alias(MEMBER))
-    teams = live.where(is_internal(F.col(TOPIC), _TEAMS)).withColumns(
+    teams = live.where(is_internal(F.col(TOPIC), TEAMS)).withColumns(
         {**topic_parts(F.col(TOPIC)), DELETED: F.lit(False)}
     )
-    roster = encode_cells(header, cells, {"members": F.col("members.envelope")})
+    roster = encode_cells(header, cells, members=F.col("members.envelope"))
     return nest(teams, {"members": members}, [KEY, *SCOPE], page_size).select(
         *SCOPE,
         KEY,

@@ -146,13 +146,13 @@ def typed_persons(records: DataFrame) -> DataFrame:
 
 
 def sorted_out_events(records: DataFrame) -> DataFrame:
-    """Each change of data and each corrupt record once, under the parts of its topic's name.
+    """The changes of data and the corrupt records, with the parts of their topic's name.
 
-    ``verdict`` is event or quarantine. This also runs on a stream.
+    ``verdict`` is event or quarantine. Each row is judged alone, so this also runs on a stream.
     """
     topic, is_corrupt = F.col(TOPIC), F.col(REASON).isNotNull()
     return (
-        decode_records(distinct_records(records.where(is_well_named(topic))))
+        decode_records(records.where(is_well_named(topic) & F.col(VALUE).isNotNull()))
         .where(is_corrupt | F.col(KEY).isNotNull() & is_event())
         .withColumns(topic_parts(topic))
         .withColumn("verdict", F.when(is_corrupt, "quarantine").otherwise("event"))

@@ -2,9 +2,10 @@
 
 The state is each table's latest entry per key, removed keys included, so a record at or behind the
 stored position changes nothing. That makes a merge safe to repeat and its result independent of
-how the records are cut into batches. Batch upserts, backfills and streams all use it.
+how the records are cut into batches.
 
-A merge reads only the buckets of the keys and owners that it touches, and writes only their rows.
+A merge scans the stored tables for the keys and owners that it touches, and writes only their rows.
+That suits a daily or weekly run; for anything more frequent there are the streams.
 """
 
 import uuid
@@ -20,11 +21,11 @@ from changeloom.operators.joins import LogTable, entry_rows, latest_entries, uni
 from changeloom.operators.lists import MEMBER, PAGE
 from changeloom.operators.lookups import KeySet
 from changeloom.operators.nesting import CHILD_KEY, LIST_NAME, Children, Nesting
-from changeloom.operators.reuse import cached
+from changeloom.operators.reuse import cached, scratch_scope
 from changeloom.operators.tables import sound, without_deleted
 from changeloom.sinks.background import background_writes
 from changeloom.sinks.destination import SET_ASIDE, Destination
-from changeloom.sinks.tables import StateTable
+from changeloom.sinks.tables import KeyedTable
 
 
 class StoredTables:
@@ -33,14 +34,14 @@ class StoredTables:
     def __init__(self, tables: Sequence[LogTable], path: str):
         self._tables = tables
         self._names = [table.name for table in tables]
-        self.store = StateTable(tables[0].updates.sparkSession, path, tables[0].keys)
+        self.store = KeyedTable(tables[0].log.sparkSession, path, tables[0].keys)
 
-    def merge(self, updates: DataFrame, token: str | None = None) -> None:
+    def merge(self, updates: DataFrame) -> None:
         """Take in updates of the shape that ``all_updates`` gives, in one commit."""
-        arrived, token = latest_entries(updates, *self._tables), token or uuid.uuid4().hex
+        arrived, token = latest_entries(updates, *self._tables), uuid.uuid4().hex
         if not self.store.exists():
             self.store.replace(arrived, token)
-        elif not self.store.has_applied(token):
+        else:
             with cached(arrived):
                 self.store.upsert(self._advance(arrived), token)
 
@@ -94,7 +95,7 @@ class StoredNesting:
         self._nesting, self._spark, self._page_size = nesting, destination.spark, page_size
         self._tables = StoredTables(nesting.tables, f"{state_path}/tables")
         self._members = [
-            StateTable(self._spark, f"{state_path}/lists/{listed.name}", nesting.keys, [CHILD_KEY])
+            KeyedTable(self._spark, f"{state_path}/lists/{listed.name}", [*nesting.keys, CHILD_KEY])
             for listed in nesting.lists
         ]
         self._set_aside = destination.keyed_table(SET_ASIDE, [*nesting.keys, LIST_NAME])
@@ -106,11 +107,11 @@ class StoredNesting:
         """Whether any records have been merged."""
         return self._tables.store.exists()
 
-    def merge(self, updates: DataFrame, token: str | None = None) -> None:
+    def merge(self, updates: DataFrame) -> None:
         """Take in updates of the nesting's tables and publish what they change."""
         if self.has_state():
             self.catch_up()
-        self._tables.merge(updates, token)
+        self._tables.merge(updates)
         self.catch_up()
 
     def catch_up(self) -> None:
@@ -120,10 +121,11 @@ class StoredNesting:
         previous = store.commit(last.number - 1).token if last.number > 1 else None
         derived = (*self._members, self._set_aside, self.output)
         behind = [table for table in derived if not table.has_applied(last.token)]
-        if not all(table.has_applied(previous) for table in behind):
-            self._publish_whole(last.token)
-        elif behind:
-            self._publish_changes(last.token)
+        with scratch_scope(self._spark):
+            if not all(table.has_applied(previous) for table in behind):
+                self._publish_whole(last.token)
+            elif behind:
+                self._publish_changes(last.token)
 
     def _publish_whole(self, token: str) -> None:
         nesting = self._nesting
@@ -132,17 +134,15 @@ class StoredNesting:
         with background_writes(self._spark) as start:
             start(self._set_aside.replace, _as_upserts(nesting.set_aside(children)), token)
             for table, found in zip(self._members, members):
-                start(table.replace, table.clustered(found), token)
+                start(table.replace, found, token)
             parents = self._all_parents() if nesting.parent else None
             rows = nesting.assemble(parents, members, self._carry, self._page_size)
             self.output.replace(rows, token)
 
     def _all_parents(self) -> DataFrame:
-        """Removed parents are included, since an earlier application may have published them."""
         parent = self._nesting.parent
-        entries = self._tables.store.read().select(*parent.keys, parent.name).where(parent.present)
-        action = F.when(parent.present, "insert").otherwise("delete")
-        return entry_rows(entries, parent).withColumns({ACTION: action, DELETED: ~parent.present})
+        rows = self._tables.rows().select(*parent.keys, parent.name).where(parent.present)
+        return rows.withColumns({ACTION: F.lit("insert"), DELETED: F.lit(False)})
 
     def _publish_changes(self, token: str) -> None:
         nesting, changes = self._nesting, self._tables.last_changes()

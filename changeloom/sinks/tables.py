@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,7 +88,7 @@ class Table:
     def replace(self, rows: DataFrame, token: str | None = None) -> None:
         """Make ``rows`` the whole content."""
         if not self.has_applied(token):
-            number, rows = self._commit_count() + 1, self._as_stored(rows)
+            number = self._commit_count() + 1
             self._commit(number, [self._write(number, rows)], rows.schema, token)
 
     def replace_sound(
@@ -139,9 +139,6 @@ class Table:
     def _part_path(self, part: str) -> str:
         return f"{self.path}/{COMMIT}={part}"
 
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
-        return rows
-
     def _write(self, number: int, rows: DataFrame, split_by: Sequence[str] = ()) -> str:
         part = _new_part(number)
         rows.write.options(**_WRITE_OPTIONS).parquet(
@@ -194,7 +191,7 @@ class KeyedTable(Table):
             if last.keys != self.keys:
                 raise ValueError(f"{self.path} is keyed by {last.keys} and has to be rebuilt")
             parts = self._compact(last) if len(last.parts) > self._compact_after else last.parts
-            number, rows = last.number + 1, self._as_stored(rows)
+            number = last.number + 1
             self._commit(number, [*parts, self._write(number, rows)], rows.schema, token)
 
     def live(self) -> DataFrame:
@@ -206,11 +203,12 @@ class KeyedTable(Table):
 
         The rows are picked before their versions are compared, so the others are never shuffled.
         """
-        rows = self._versions_of(wanted)
+        last = self.commit()
+        rows = self._scan(last, last.parts)
         if columns is not None:
             rows = rows.select(*self.keys, *columns, COMMIT)
-        other_keys = [key for key in self.keys if key not in wanted.keys.columns]
-        return _newest(wanted.restrict(rows, other_keys), self.keys)
+        rows = wanted.restrict(rows, [key for key in self.keys if key not in wanted.keys.columns])
+        return _newest(rows, self.keys) if len(last.parts) > 1 else rows.drop(COMMIT)
 
     def last_change(self) -> DataFrame:
         """The rows of the last write alone."""
@@ -222,69 +220,15 @@ class KeyedTable(Table):
         written = (self.commit(number) for number in range(after + 1, last.number + 1))
         return self._scan(last, [commit.parts[-1] for commit in written])
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Many rows, arranged for being written to this table."""
-        return rows
-
-    def _versions_of(self, wanted: KeySet) -> DataFrame:
-        """The stored versions of at least the wanted rows."""
-        last = self.commit()
-        return self._scan(last, last.parts)
-
     def _compact(self, last: Commit) -> list[str]:
+        """Fold the change sets. Every key keeps its last row, tombstone or not."""
         snapshot, *changes = (self._folder.size(f"{COMMIT}={part}") for part in last.parts)
         if 4 * sum(changes) < snapshot:
             kept, rows = last.parts[:1], _newest(self._scan(last, last.parts[1:]), self.keys)
         else:
             kept, rows = [], self.read()
-            rows = rows.where(f"NOT {DELETED}") if DELETED in rows.columns else rows
         # The folded rows are as old as the last commit, and have to sort before the next.
-        return [*kept, self._write(last.number, self._as_stored(self.clustered(rows)))]
-
-
-class StateTable(KeyedTable):
-    """A keyed table in which rows are looked up by some of their keys.
-
-    The rows are clustered in buckets by the hash of those keys, so that Parquet skips the files of
-    all buckets that a lookup does not ask for. As in Spark's own state stores, there are as many
-    buckets as the session has shuffle partitions at the first write. The hash is that of Spark's
-    shuffles, so rows that were just grouped by those keys need not be ``clustered`` first.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, lookup_by: Sequence[str], then_by: Sequence[str] = ()
-    ):
-        super().__init__(spark, path, [*lookup_by, *then_by])
-        self._lookup_by = list(lookup_by)
-
-    def read(self) -> DataFrame:
-        """The current content."""
-        return super().read().drop(_BUCKET)
-
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """The rows by bucket. Spark splits a bucket that is too large and joins small ones."""
-        return rows.hint("rebalance", self._bucket_count(), *map(F.col, self._lookup_by))
-
-    def _versions_of(self, wanted: KeySet) -> DataFrame:
-        rows, buckets = super()._versions_of(wanted), self._bucket_count()
-        # More keys than this leave hardly any bucket out.
-        if 0 < wanted.count < 2 * buckets:
-            (asked,) = wanted.keys.agg(F.collect_set(self._bucket(buckets))).first()
-            rows = rows.where(f"{_BUCKET} IN ({', '.join(map(str, asked))})")
-        return rows.drop(_BUCKET)
-
-    def _bucket_count(self) -> int:
-        if self.exists():
-            return T.StructType.fromJson(self.commit().schema)[_BUCKET].metadata["buckets"]
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.hash(*self._lookup_by), F.lit(buckets))
-
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
-        buckets = self._bucket_count()
-        bucket = self._bucket(buckets).alias(_BUCKET, metadata={"buckets": buckets})
-        return rows.drop(_BUCKET).select("*", bucket)
+        return [*kept, self._write(last.number, rows)]
 
 
 def _new_part(number: int) -> str:

@@ -49,16 +49,23 @@ def read_to_decode(spark: SparkSession, data_dir: str, name: str = "topic_record
 def stream_source(
     spark: SparkSession, path: str, schema: T.StructType, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow the log at ``path`` from its earliest record."""
+    """Follow the log at ``path`` from its earliest record.
+
+    Of a folder that another stream appends to, only the batches that it has completed are read.
+    """
+    folder = Folder(spark, path)
+    if not folder.has("."):
+        raise FileNotFoundError(f"there is no log at {path}")
+    if Table(spark, path).exists():
+        raise ValueError(f"{path} is a table whose content is replaced, not a log that grows")
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     # By default Spark passes over a file that looks a week older than the newest it has seen.
     reader = reader.option("maxFileAge", "36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    if folder.has("_spark_metadata"):
+        return reader.parquet(path)
     # The file source insists on a folder unless it is given a pattern, which may match a file too.
-    # It would take a pattern that matches nothing for a log without records.
-    if not Folder(spark, path).has("."):
-        raise FileNotFoundError(f"there is no log at {path}")
     parent, slash, leaf = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{leaf}}}")
 

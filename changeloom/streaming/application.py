@@ -7,8 +7,10 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from changeloom.operators.reuse import scratch_scope
 from changeloom.session import default_settings
 from changeloom.sinks.destination import Destination
+from changeloom.sinks.folders import Folder
 from changeloom.sinks.tables import parquet_codec
 from changeloom.sources.files import log_path, stream_source
 from changeloom.sources.schemas import LOG_SCHEMAS
@@ -19,6 +21,9 @@ _STATE_STORE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark fears that a step after an updating aggregation drops late rows or counts updates twice.
+    # Here there is no watermark, and each such step replaces what it had for the key.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 
@@ -72,6 +77,10 @@ class StreamRun(Destination):
         folder = self.application.state_folder or f"{self.path}/_state"
         return f"{folder}/{self.application.name}/{part}"
 
+    def resumes(self, name: str) -> bool:
+        """Whether this application has run the query of this name before."""
+        return Folder(self.spark, self.state_path(name)).has("checkpoint")
+
     def source(self, path: str, name: str) -> DataFrame:
         """Follow the log at ``path``, with the schema of ``name``."""
         limit = self.application.max_files_per_batch
@@ -88,7 +97,8 @@ class StreamRun(Destination):
 
         def run_batch(rows: DataFrame, number: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(Batch(rows, f"{query_id}/{number}", is_first=number == 0))
+            with scratch_scope(self.spark):
+                handle(Batch(rows, f"{query_id}/{number}", is_first=number == 0))
 
         def ensure_output() -> None:
             # Spark runs no batch at all while the sources are still empty.
@@ -106,12 +116,21 @@ class StreamRun(Destination):
 
         Spark ties such a folder to one checkpoint, so each application gets its own.
         """
-        path = f"{self.path}/{name}/{self.application.name}"
+        path = self.appended_path(name)
         writer = stream.writeStream.format("parquet").partitionBy(*partition_by)
         codec = parquet_codec(self.application.compression)
         self._start(name, writer.options(path=path, compression=codec))
         return lambda: self.spark.read.schema(stream.schema).parquet(path).select(stream.columns)
 
+    def appended_path(self, name: str) -> str:
+        """The folder to which ``append`` writes. Another stream can follow it as a log."""
+        return f"{self.path}/{name}/{self.application.name}"
+
+    def catch_up(self) -> None:
+        """If the queries so far end by themselves, wait for that, so that later ones see it all."""
+        if not self.application.interval:
+            self._await_queries()
+
     def _await_queries(self) -> None:
         """Wait for the queries in turns, so that a failure of any of them is raised at once."""
         running = self._queries

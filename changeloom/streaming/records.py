@@ -1,39 +1,77 @@
 """Follow encoded topics, decoding each record once and never stopping for a bad one."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from changeloom.model import VALUE
-from changeloom.operators.joins import all_updates
+from changeloom.functions.arrays import evaluated_once
+from changeloom.functions.columns import named, packed
+from changeloom.functions.json_text import stowed, unstowed
+from changeloom.model import DELETED, KEY, POSITION, REASON, TOPIC, VALUE, position
+from changeloom.operators.joins import table_from
 from changeloom.operators.nesting import Nesting
-from changeloom.operators.records import sift_latest
-from changeloom.operators.reuse import cached
-from changeloom.operators.tables import faulty, record_ids, sound
+from changeloom.operators.tables import faulty, keyed_records, record_ids
 from changeloom.sinks.background import background_writes
 from changeloom.sinks.destination import QUARANTINE
-from changeloom.sinks.stored import StoredNesting
 from changeloom.sinks.tables import KeyedTable
 from changeloom.streaming.application import Batch, StreamRun
-from changeloom.streaming.tables import write_batch
+from changeloom.streaming.lists import follow_nesting
+from changeloom.streaming.processors import FirstDeliveries, SharedRows
+from changeloom.streaming.tables import consumed, table_changes, type_of, write_batch
+
+FAULT = "fault"
+# No source has this topic, and so no table claims a record that is given it.
+_FAULT_TOPIC = "/faults"
+
+
+def with_faults(decoded: DataFrame, evidence: Sequence[str] = (VALUE,)) -> DataFrame:
+    """Give each faulty record a key of its own and a ``fault`` with what is to be quarantined.
+
+    It can then share one aggregation with the sound records, hiding none and counting only once.
+    """
+    is_faulty = F.col(REASON).isNotNull()
+    return decoded.withColumns(
+        {
+            FAULT: F.when(is_faulty, packed(faulty(decoded, *evidence).columns)),
+            KEY: F.when(is_faulty, F.concat_ws("/", *record_ids(decoded))).otherwise(F.col(KEY)),
+            TOPIC: F.when(is_faulty, _FAULT_TOPIC).otherwise(F.col(TOPIC)),
+        }
+    ).drop(REASON)
+
+
+def first_deliveries(records: DataFrame) -> DataFrame:
+    """Each record of a stream once, however late it comes again, at one bit of state per offset."""
+    block = F.shiftright("log_offset", FirstDeliveries.BLOCK_BITS).alias("block")
+    offset, *partition = record_ids(records)
+    rows = records.select(*partition, block, offset, stowed(packed(records.columns)).alias("content"))
+    first = rows.groupBy(*partition, "block").transformWithStateInPandas(
+        FirstDeliveries(), FirstDeliveries.OUTPUT, "Append", "None"
+    )
+    return first.select(F.inline(F.array(unstowed(F.col("content"), records.schema))))
 
 
 def follow_latest(
     run: StreamRun,
     name: str,
-    decoded: DataFrame,
-    handle: Callable[[Batch], None],
-    evidence: Sequence[str] = (VALUE,),
-) -> None:
-    """Pass each batch's latest sound record per key to ``handle``, and quarantine faulty ones."""
-    quarantine = run.keyed_table(QUARANTINE, record_ids(decoded))
+    records: DataFrame,
+    source: str,
+    forward: Callable[[DataFrame], None] | None = None,
+) -> KeyedTable:
+    """Mirror the latest of some ``with_faults`` records per key and ``source``, in a folder per topic.
 
-    def sift(batch: Batch) -> None:
-        with cached(sift_latest(batch.rows)) as sifted, background_writes(run.spark) as start:
-            start(write_batch, quarantine, batch, faulty(sifted, *evidence))
-            handle(batch._replace(rows=sound(sifted)))
+    A stale or redelivered record publishes nothing, and tombstones are passed on as they are.
+    """
+    content = [column for column in records.columns if column not in (KEY, source, FAULT)]
+    record = F.when(F.col(FAULT).isNull(), packed(content)).alias("record")
+    latest = table_from(records, "latest", [record, FAULT], F.lit(True), [source])
+
+    def sound_rows(changes: DataFrame) -> DataFrame:
+        return changes.select(source, KEY, F.col("record.tombstone").alias(DELETED), "record.*")
 
-    run.for_each_batch(name, decoded, sift)
+    output = run.keyed_table(name, [KEY, source], partition_by=[TOPIC])
+    _publish_or_quarantine(run, name, table_changes(latest), sound_rows, output, forward)
+    return output
 
 
 def follow_decoded_nesting(
@@ -44,16 +82,68 @@ def follow_decoded_nesting(
     page_size: int | None = None,
     forward: Callable[[DataFrame], None] | None = None,
 ) -> KeyedTable:
-    """Keep the nesting of a decoded stream current in a keyed output.
+    """``follow_nesting`` for a nesting whose tables pick their records from one stream by topic."""
+    nesting = nesting_of(with_faults(decoded))
+    records, is_fault = nesting.tables[0].log, F.col(FAULT).isNotNull()
+    details = [F.col(FAULT)[field].alias(field) for field in records.schema[FAULT].dataType.names]
+    faults = table_from(records, QUARANTINE, details, F.lit(True), nesting.scope, only=is_fault)
+    return follow_nesting(run, name, nesting, page_size, faults, forward=forward)
+
 
-    ``forward`` is given the rows that each batch publishes, and the same again on a retry.
+def follow_with_shared(
+    run: StreamRun,
+    name: str,
+    own: tuple[DataFrame, Column],
+    shared: tuple[DataFrame, Column],
+    columns: Mapping[str, Column],
+) -> KeyedTable:
+    """Join the rows of any number of topics with those of some topics that serve them all.
+
+    ``own`` and ``shared`` are each a decoded stream and the struct that a record leaves under its
+    key, or null. The ``columns`` of the output see the former as ``row`` and the latter in the map
+    ``shared`` by topic. There is a row per own topic and key, and a tombstone when that goes.
     """
-    stored = StoredNesting(nesting_of(decoded), run.state_path(name), run, name, page_size)
 
-    def merge(batch: Batch) -> None:
-        stored.merge(all_updates(*nesting_of(batch.rows).tables), batch.token)
+    def contents(decoded: DataFrame, row: Column, is_shared: bool) -> DataFrame:
+        records, fault = keyed_records(with_faults(decoded)), F.col(FAULT)
+        content = F.when(fault.isNull(), stowed(row)).otherwise(stowed(fault)).alias("content")
+        kind = (F.lit(is_shared) & fault.isNull()).alias("is_shared")
+        return records.select(KEY, TOPIC, kind, *POSITION, content)
+
+    records = contents(*own, is_shared=False).union(contents(*shared, is_shared=True))
+    latest = records.groupBy(KEY, TOPIC, "is_shared")
+    latest = latest.agg(F.max_by("content", position()).alias("content")).groupBy(KEY)
+    changes = latest.transformWithState(SharedRows(), SharedRows.OUTPUT, "Update", "None")
+    content, own_type, shared_type = F.col("content"), type_of(*own), type_of(*shared)
+    fault = F.when(F.col(TOPIC) == _FAULT_TOPIC, unstowed(content, faulty(own[0], VALUE).schema))
+
+    def sound_rows(rows: DataFrame) -> DataFrame:
+        restored = rows.withColumn("row", evaluated_once(unstowed(content, own_type))).withColumn(
+            "shared", F.transform_values("shared", lambda _, text: unstowed(text, shared_type))
+        )
+        values = {name: F.when(content.isNotNull(), value) for name, value in columns.items()}
+        return restored.select(TOPIC, KEY, content.isNull().alias(DELETED), *named(values))
+
+    output = run.keyed_table(name, [KEY, TOPIC], partition_by=[TOPIC])
+    changes = changes.withColumnRenamed("key", KEY).withColumn(FAULT, fault)
+    _publish_or_quarantine(run, name, changes, sound_rows, output)
+    return output
+
+
+def _publish_or_quarantine(
+    run: StreamRun,
+    name: str,
+    changes: DataFrame,
+    sound_rows: Callable[[DataFrame], DataFrame],
+    output: KeyedTable,
+    forward: Callable[[DataFrame], None] | None = None,
+) -> None:
+    def publish(batch: Batch) -> None:
+        with consumed(batch) as rows, background_writes(run.spark) as start:
+            faults = rows.where(F.col(FAULT).isNotNull()).select(f"{FAULT}.*")
+            start(write_batch, run.keyed_table(QUARANTINE, record_ids(faults)), batch, faults)
+            write_batch(output, batch, sound_rows(rows.where(F.col(FAULT).isNull())))
         if forward:
-            forward(stored.output.last_change())
+            forward(output.last_change())
 
-    follow_latest(run, name, decoded, merge)
-    return stored.output
+    run.for_each_batch(name, changes, publish, mode="update")

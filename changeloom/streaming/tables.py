@@ -1,106 +1,121 @@
-"""Keep tables, joins and nestings current from change streams.
+"""Keep tables and joins current from change streams.
 
 No record is too late: arrival order plays no part, since only positions decide what is latest.
-There is no watermark, and the state keeps a row for every key, removed ones too.
+There is no watermark, and the state keeps a row for every key, removed ones too. All state is in
+Spark's state store, so a batch costs what its own keys cost.
 """
 
-from functools import reduce
-from operator import and_, or_
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from changeloom.functions.columns import named
+from changeloom.functions.arrays import bind
+from changeloom.functions.columns import named, packed
+from changeloom.functions.json_text import stowed, unstowed
 from changeloom.model import DELETED, KEY
-from changeloom.operators.joins import KeyJoin, LogTable, all_updates
-from changeloom.operators.nesting import Nesting
-from changeloom.sinks.stored import StoredNesting
+from changeloom.operators.joins import KeyJoin, LogTable, join_tables
+from changeloom.operators.reuse import cached
 from changeloom.sinks.tables import KeyedTable
 from changeloom.streaming.application import Batch, StreamRun
+from changeloom.streaming.processors import Moves
 
 
-def join_changes(join: KeyJoin) -> DataFrame:
-    """The changes of a join over streams, for output mode ``update``: one row per key and batch.
+def table_changes(table: LogTable) -> DataFrame:
+    """The changes of a table over a stream, for output mode ``update``: one row per key and batch.
 
-    This is one built-in aggregation in the state store, so a batch costs what its own keys cost.
-    Each entry remembers the batch that first brought it, which silences stale and redelivered
-    records. A key that loses its row gets a tombstone; a further delete may repeat it.
+    This is one built-in aggregation. Each entry remembers the batch that first brought it, which
+    silences stale and redelivered records. A key that loses its row gets a tombstone, which a
+    further delete may repeat; one that was never written gets none.
     """
     # In a stream this is the time of the batch, which the checkpoint keeps for a retry.
     this_batch, batch = F.unix_millis(F.current_timestamp()), F.col("batch")
+    entry, written_in = F.struct(table["row"], batch), F.when(table["row"].isNotNull(), batch)
+    state = table.updates.withColumn("batch", this_batch).groupBy(*table.keys).agg(
+        F.max_by(entry, F.struct(table["position"], -batch)).alias("latest"),
+        F.min(written_in).alias("first_written"),
+        F.max(written_in).alias("last_written"),
+    )
+    is_gone = F.col("latest.row").isNull()
+    was_written = (F.col("first_written") != this_batch) | (F.col("last_written") != this_batch)
+    changed = state.where((F.col("latest.batch") == this_batch) & (~is_gone | was_written))
+    return changed.select(*table.scope, KEY, is_gone.alias(DELETED), "latest.row.*")
+
 
-    def state(table: LogTable) -> Column:
-        order = F.when(table.present, F.struct(table["position"], -batch))
-        written_in = F.when(table["row"].isNotNull(), batch)
-        return F.struct(
-            F.max_by(F.struct(table["row"].alias("row"), batch), order).alias("latest"),
-            F.min(written_in).alias("first_written"),
-            F.max(written_in).alias("last_written"),
-        ).alias(table.name)
-
-    def moved(table: LogTable) -> Column:
-        return table["latest"]["batch"] == this_batch
-
-    def may_have_had_row(table: LogTable) -> Column:
-        earlier = (table["first_written"] != this_batch) | (table["last_written"] != this_batch)
-        return earlier & (table["latest"]["row"].isNotNull() | moved(table))
-
-    columns = {name: F.when(join.present, column) for name, column in join.columns.items()}
-    return (
-        all_updates(*join.tables)
-        .withColumn("batch", this_batch)
-        .groupBy(*join.keys)
-        .agg(*map(state, join.tables))
-        .where(reduce(or_, map(moved, join.tables)))
-        .select(
-            *join.keys,
-            reduce(and_, map(may_have_had_row, join.required)).alias("published"),
-            *(table["latest"]["row"].alias(table.name) for table in join.tables),
-        )
-        .where(join.present | F.col("published"))
-        .select(*join.scope, KEY, (~join.present).alias(DELETED), *named(columns))
+def join_changes(join: KeyJoin) -> DataFrame:
+    """The changes of a join over streams: each row that differs, and a tombstone for one that goes."""
+    joined, row = join_tables(*join.tables), F.struct(*named(join.columns))
+    changes = moves(joined, join.scope, [F.when(join.present, placement("row", F.col(KEY), row))])
+    content = unstowed(F.col("content"), type_of(joined, row))
+    restored = with_keys(changes, joined, join.scope).withColumn("row", content)
+    return restored.select(*join.scope, KEY, F.col("content").isNull().alias(DELETED), "row.*")
+
+
+def placement(part: str, owner: Column, row: Column, identity: Column | None = None) -> Column:
+    """Says that a record key's ``row`` belongs to this part of an owner."""
+    identity = F.lit(None).cast("string") if identity is None else identity
+    fields = {"part": F.lit(part), "owner": owner, "identity": identity}
+    return bind(
+        stowed(row),
+        lambda text: F.struct(*named({**fields, "content": text, "digest": F.xxhash64(text)})),
     )
 
 
+def moves(joined: DataFrame, scope: Sequence[str], placements: Sequence[Column]) -> DataFrame:
+    """What ``Moves`` makes of a streaming aggregation by record key. A placement may be null."""
+    in_scope, placed = stowed(packed(scope)), F.array_compact(F.array(*placements))
+    rows = joined.select(KEY, in_scope.alias("scope"), placed.alias("placements"))
+    return rows.groupBy(KEY, "scope").transformWithState(Moves(), Moves.OUTPUT, "Update", "None")
+
+
+def with_keys(rows: DataFrame, joined: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """A processor's rows with their ``owner`` as record key, and the scope columns of ``joined``."""
+    if scope:
+        values = unstowed(F.col("scope"), joined.select(*scope).schema)
+        rows = rows.withColumns({name: values[name] for name in scope})
+    return rows.withColumnRenamed("owner", KEY)
+
+
+def type_of(rows: DataFrame, column: Column) -> T.DataType:
+    """The type that an expression has over these rows."""
+    return rows.select(column.alias("value")).schema["value"].dataType
+
+
+@contextmanager
+def consumed(batch: Batch) -> Iterator[DataFrame]:
+    """A batch's rows, computed once. Its state stores commit only when every row has been read."""
+    with cached(batch.rows) as rows:
+        rows.write.format("noop").mode("append").save()
+        yield rows
+
+
 def write_batch(output: KeyedTable, batch: Batch, rows: DataFrame) -> None:
     """Upsert a batch's rows once. An application's first batch replaces what was there."""
     write = output.replace if batch.is_first else output.upsert
     write(rows, batch.token)
 
 
+def follow_table(run: StreamRun, name: str, table: LogTable) -> KeyedTable:
+    """Mirror a table over a stream in a keyed output."""
+    return _mirror(run, name, table_changes(table), table.scope)
+
+
 def follow_join(run: StreamRun, name: str, join: KeyJoin) -> KeyedTable:
     """Mirror a join over streams in a keyed output."""
-    output = run.keyed_table(name, join.keys, partition_by=join.scope)
+    return _mirror(run, name, join_changes(join), join.scope)
+
+
+def _mirror(run: StreamRun, name: str, changes: DataFrame, scope: Sequence[str]) -> KeyedTable:
+    output = run.keyed_table(name, [KEY, *scope], partition_by=scope)
 
     def publish(batch: Batch) -> None:
         if output.has_applied(batch.token):
-            # The state stores of a retried batch commit only when every row has been consumed.
+            # The state stores of a retried batch commit only when every row has been read.
             batch.rows.write.format("noop").mode("append").save()
         else:
             write_batch(output, batch, batch.rows)
 
-    run.for_each_batch(name, join_changes(join), publish, mode="update")
+    run.for_each_batch(name, changes, publish, mode="update")
     return output
-
-
-def follow_nesting(
-    run: StreamRun,
-    name: str,
-    nesting: Nesting,
-    page_size: int | None = None,
-    backfill: Nesting | None = None,
-) -> KeyedTable:
-    """Keep a nesting over streams current in a keyed output.
-
-    No built-in aggregation can take a member out of a list, so each batch is merged into stored
-    tables. ``backfill`` is the same nesting over the history that the streams leave out. It is
-    read in one batch, and only in the application's first run.
-    """
-    stored = StoredNesting(nesting, run.state_path(name), run, name, page_size)
-    if stored.has_state():
-        stored.catch_up()
-    elif backfill:
-        stored.merge(all_updates(*backfill.tables))
-    updates = all_updates(*nesting.tables)
-    run.for_each_batch(name, updates, lambda batch: stored.merge(batch.rows, batch.token))
-    return stored.output

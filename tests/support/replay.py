@@ -66,6 +66,14 @@ def values_of(envelope):
     return {name: column["Value"] for name, column in envelope["Columns"].items()}
 
 
+def flattened(envelope, keep_nulls=True):
+    """An envelope as a plain document."""
+    columns = {n: value for n, value in values_of(envelope).items() if keep_nulls or value is not None}
+    singles = {n: flattened(sub, keep_nulls) for n, sub in envelope.get("SubMessage", {}).items()}
+    lists = envelope.get("SubMessages", {}).items()
+    return columns | singles | {n: [flattened(sub, keep_nulls) for sub in subs] for n, subs in lists}
+
+
 def _payload(record, fields):
     if "envelope" in record:
         return values_of(record["envelope"])

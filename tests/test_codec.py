@@ -33,6 +33,9 @@ CORRUPT_VALUES = {
     "a list": b'[{"Columns":{}}]',
     "trailing text": b'{"Columns":{}} and more',
     "two records": b'{"Columns":{}}{"Columns":{}}',
+    "a member after the end": b'{"Columns":{}},"x":1',
+    "an end and a new start": b'{"Columns":{}}},"members":{"x":{"Columns":{}}',
+    "a sub-record in a string": rb'{"Columns":{},"SubMessage":{"a":"{\"Columns\":{}}"}}',
     "single quotes": b"{'Columns':{}}",
     "columns as a list": b'{"Columns":[]}',
     "a column without a cell": b'{"Columns":{"a":1}}',
@@ -54,6 +57,8 @@ VALUE_TEXTS = {
     "null": None,
     '""': "",
     '"[1]"': "[1]",
+    '"#b1"': "#b1",
+    r'"\u0023s"': "#s",
     r'"\u007b\"Value\": 1}"': '{"Value": 1}',
     r'"\ud83d\ude00\n\\"': "😀\n\\",
 }
@@ -64,13 +69,6 @@ def encoded_log(spark, values):
     return to_frame(spark, "topic_records", rows)
 
 
-def flattened(source):
-    columns = {name: value for name, value in replay.values_of(source).items() if value is not None}
-    singles = {name: flattened(sub) for name, sub in source.get("SubMessage", {}).items()}
-    lists = {name: [*map(flattened, subs)] for name, subs in source.get("SubMessages", {}).items()}
-    return columns | singles | lists
-
-
 def objects_in(value):
     if isinstance(value, dict):
         return 1 + sum(map(objects_in, value.values()))
@@ -102,8 +100,9 @@ def test_values_keep_their_text_and_their_kind_through_a_round_trip(spark, membe
 
 def test_null_list_is_empty_and_a_list_with_a_bad_element_is_corrupt(spark):
     values = {"null": None, "two": [envelope()] * 2, "mixed": [envelope(), 1], "one": envelope()}
+    values["trailing"] = b'[],"x":1'
     lists = decode_lists(encoded_log(spark, values)).selectExpr("*", "array_size(elements) AS size")
-    assert by_key(lists, "size") == {"null": 0, "two": 2, "mixed": None, "one": None}
+    assert by_key(lists, "size") == {**dict.fromkeys(values), "null": 0, "two": 2}
 
 
 def test_typed_rows_survive_a_round_trip(spark):
@@ -145,7 +144,7 @@ def test_flat_documents_match_a_recursive_flattening(spark, data_dir):
     expected = []
     for topic in {row["topic"] for row in sound}:
         for key, row in replay.table([row for row in sound if row["topic"] == topic]).items():
-            flat = flattened(row["envelope"])
+            flat = replay.flattened(row["envelope"], keep_nulls=False)
             described = {"member_names": sorted(flat), "nested_count": objects_in(flat) - 1}
             expected.append({"topic": topic, "record_key": key, "document": flat, **described})
 
@@ -153,17 +152,28 @@ def test_flat_documents_match_a_recursive_flattening(spark, data_dir):
     assert_same_rows([{**row, "document": json.loads(row["document"])} for row in actual], expected)
 
 
+def test_unknown_members_of_a_column_cannot_change_the_kind_of_its_value(spark, tmp_path):
+    columns = {
+        "text": {"Type": "t", "Value": "a b", "#bare": True},
+        "number": {"Type": "t", "Value": 1, "#bare": "note"},
+        "#bare": {"Type": "t", "Value": "#b}"},
+    }
+    data_dir = write_logs(tmp_path, topic_records=[raw(1, "t", "k", {"Columns": columns})])
+    (flat,) = rows_of(records.flatten_records_to_json(spark, data_dir))
+    assert json.loads(flat["document"]) == {"text": "a b", "number": 1, "#bare": "#b}"}
+
+
 def test_sub_records_have_no_depth_limit(spark, tmp_path):
-    nested = envelope(level=0.5)
-    for level in range(40):
-        nested = {**envelope(level=level), "SubMessages": {"in": [nested], "none": []}}
-    data_dir = write_logs(tmp_path, topic_records=[raw(1, "t", "k", nested)])
+    inner = json.dumps(envelope(text='"}]\\', number=0.5))
+    levels = '{"Columns":{},"SubMessages":{"in":[{"Columns":{},"SubMessage":{"on":'
+    value = levels * 500 + inner + '}}],"none":[]}}' * 500
+    data_dir = write_logs(tmp_path, topic_records=[raw(1, "t", "k", value.encode())])
 
     (flat,) = rows_of(records.flatten_records_to_json(spark, data_dir))
-    assert (json.loads(flat["document"]), flat["nested_count"]) == (flattened(nested), 40)
-    unnested = rows_of(records.unnest_sub_records(spark, data_dir))
-    paths = {row["depth"]: row["path"] for row in unnested}
-    assert paths == {depth: "/".join(["in[0]"] * depth) for depth in range(1, 41)}
+    expected = '{"in":[{"on":' * 500 + r'{"text":"\"}]\\","number":0.5}' + '}],"none":[]}' * 500
+    assert ("".join(flat["document"].split()), flat["nested_count"]) == (expected, 1000)
+    paths = dict(records.unnest_sub_records(spark, data_dir).select("depth", "path").collect())
+    assert paths == {depth: "/".join((["in[0]", "on"] * 500)[:depth]) for depth in range(1, 1001)}
 
 
 def test_sub_records_are_found_under_an_escaped_member_name(spark, tmp_path):

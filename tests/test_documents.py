@@ -2,7 +2,6 @@
 
 import json
 from collections import defaultdict
-from datetime import timedelta
 from pathlib import Path
 
 from changeloom.jobs import documents, profiles, tenants
@@ -13,8 +12,6 @@ from tests.support import replay
 from tests.support.compare import by_key, output, rows_of, stated_rows
 from tests.support.logs import START, read_records, record, tombstone, write_logs
 
-DAY = timedelta(days=1)
-
 
 def source_records(data_dir):
     return [read_records(data_dir, name) for name in DOCUMENT_SOURCES]
@@ -25,21 +22,40 @@ def parsed(texts):
 
 
 def replayed_versions(logs):
-    """What a reader who looks at the end of every day sees change."""
-    days = {(row["logged_at"] - START) // DAY for log in logs for row in log}
-    versions, before, owners = defaultdict(list), {}, set()
-    for end in sorted(START + (day + 1) * DAY for day in days):
-        persons, links, addresses = ([r for r in log if r["logged_at"] < end] for log in logs)
-        owners |= {pair["personid"] for pair in replay.pairs(links, addresses).values()}
-        now = replay.documents(persons, links, addresses)
+    """What a reader who looks after every single record sees change."""
+    arrivals = sorted(
+        ((row["logged_at"], number, row["log_partition"], row["log_offset"]), index)
+        for number, log in enumerate(logs)
+        for index, row in enumerate(log)
+    )
+    versions, so_far, before, owners = defaultdict(list), [[], [], []], {}, set()
+    for (logged_at, number, *_), index in arrivals:
+        so_far[number] = [*replay.latest([*so_far[number], logs[number][index]]).values()]
+        owners |= {pair["personid"] for pair in replay.pairs(*so_far[1:]).values()}
+        now = replay.documents(*so_far)
         for key in now.keys() | before.keys():
             if now.get(key) != before.get(key):
                 document = replay.as_published(now[key], key in owners) if key in now else None
-                versions[key].append((len(versions[key]) + 1, end, document))
+                versions[key].append((len(versions[key]) + 1, logged_at, document))
         before = now
     return versions
 
 
+def versions_in(feed):
+    """The whole documents that a reader of the feed puts together."""
+    versions, lists = defaultdict(list), defaultdict(dict)
+    for row in rows_of(feed.orderBy("step")):
+        if row["address_key"] is not None:
+            lists[row["record_key"]][row["address_key"]] = row["address"]
+        pairs = [json.loads(text) for _, text in sorted(lists[row["record_key"]].items()) if text]
+        assert len(pairs) == (row["address_count"] or 0)
+        if row["version"]:
+            listed = {} if row["address_count"] is None else {"addresses": pairs}
+            document = None if row["deleted"] else json.loads(row["document"]) | listed
+            versions[row["record_key"]].append((row["version"], row["published_at"], document))
+    return versions
+
+
 def test_documents_hold_every_column_of_the_person_and_its_pairs(spark, data_dir, out):
     published = documents.person_documents(spark, data_dir, out)
     logs = source_records(data_dir)
@@ -90,12 +106,22 @@ def test_pages_put_together_are_the_whole_documents(spark, data_dir):
     assert len(pages) > len(whole)
 
 
-def test_update_feed_has_every_version_that_a_daily_reader_sees(spark, data_dir):
-    feed = defaultdict(list)
-    for row in rows_of(documents.person_documents_update_feed(spark, data_dir).orderBy("version")):
-        document = None if row["deleted"] else json.loads(row["document"])
-        feed[row["record_key"]].append((row["version"], row["published_at"], document))
-    assert feed == replayed_versions(source_records(data_dir))
+def test_update_feed_has_a_version_for_every_record_that_changes_a_document(spark, data_dir):
+    feed = documents.person_documents_update_feed(spark, data_dir)
+    assert versions_in(feed) == replayed_versions(source_records(data_dir))
+
+
+def test_update_feed_is_the_same_when_busy_keys_are_cut_into_chunks(crowded_spark, odd_dir):
+    feed = documents.person_documents_update_feed(crowded_spark, odd_dir)
+    assert versions_in(feed) == replayed_versions(source_records(odd_dir))
+
+
+def test_update_feed_orders_the_changes_of_one_instant_by_position(spark, tmp_path):
+    changes = [record(3, "P", "DELETE"), record(1, "P", "INSERT"), record(2, "P", name="Ann")]
+    persons = [{**change, "logged_at": START} for change in changes]
+    data_dir = write_logs(tmp_path, person_log=persons, person_address_log=[], address_log=[])
+    feed = documents.person_documents_update_feed(spark, data_dir).orderBy("version")
+    assert [row["action"] for row in rows_of(feed)] == ["insert", "update", "delete"]
 
 
 def test_update_feed_goes_from_absent_over_filled_and_empty_to_a_tombstone(spark, tmp_path):
@@ -105,9 +131,9 @@ def test_update_feed_goes_from_absent_over_filled_and_empty_to_a_tombstone(spark
         person_address_log=[record(2, "A", personid="P"), tombstone(4, "A")],
         address_log=[record(3, "A")],
     )
-    feed = documents.person_documents_update_feed(spark, data_dir).orderBy("version")
+    feed = documents.person_documents_update_feed(spark, data_dir).dropna(subset="version")
     expected = ["{}", '{"addresses":[{"personid":"P"}]}', '{"addresses":[]}', None]
-    assert [row["document"] for row in rows_of(feed)] == expected
+    assert [row["document"] for row in rows_of(feed.orderBy("version"))] == expected
 
 
 def test_each_snapshot_has_a_folder_of_its_own(spark, odd_dir, out):

@@ -4,18 +4,17 @@ import json
 from pathlib import Path
 from types import SimpleNamespace
 
-import pyarrow.parquet as pq
 import pytest
 
 from changeloom.jobs import addresses, attributes, audits, history, topics
 from changeloom.operators.lookups import KeySet
 from changeloom.operators.reuse import scratch_folder
 from changeloom.sinks.destination import BatchRun, Destination
-from changeloom.sinks.tables import KeyedTable, StateTable, Table
+from changeloom.sinks.tables import KeyedTable, Table
 from changeloom.sources.files import read_source
 from changeloom.sources.schemas import ADDRESS, ENCODED_LOG, LOG_SCHEMAS
 from tests.support import replay
-from tests.support.compare import assert_same_rows, by_key, output, physical_plan, rows_of
+from tests.support.compare import assert_same_rows, by_key, output, rows_of
 from tests.support.logs import record, write_logs
 
 KEYS = ["record_key"]
@@ -73,24 +72,18 @@ def test_compaction_changes_neither_content_nor_feed(spark, out, size, keeps_sna
 
     live = by_key(table.live(), "value")
     assert (len(live), live["a"], live["c"], "0" in live) == (size + 1, 2, 3, False)
+    assert set(by_key(table.read().where("deleted"), "value")) == {"0", "b"}
     assert table.changes(after=1).count() == 7
     assert (table.commit().parts[0] == table.commit(1).parts[0]) == keeps_snapshot
     assert len(table.obsolete_folders()) == (2 if keeps_snapshot else 3)
 
 
-def test_lookup_asks_parquet_only_for_the_buckets_of_its_keys(spark, out):
-    table = StateTable(spark, out, KEYS)
-    table.replace(many_rows(spark, 1000).repartition(4, *KEYS))
-    files = [pq.ParquetFile(file).read() for file in Path(out).glob("commit=*/*.parquet")]
-    assert sorted(file["_bucket"].unique().to_pylist() for file in files) == [[0], [1], [2], [3]]
-
-    other_session = spark.newSession()
-    other_session.conf.set("spark.sql.shuffle.partitions", "7")
-    reopened = StateTable(other_session, out, KEYS)
-    reopened.upsert(upserts(other_session, **{"5": 55}))
-    found = reopened.lookup(KeySet(other_session.createDataFrame([("5",), ("6",)], KEYS)))
-    assert by_key(found, "value") == {"5": 55, "6": by_key(table.read(), "value")["6"]}
-    assert "In(_bucket" in physical_plan(found)
+def test_lookup_gives_the_newest_row_of_each_wanted_key(spark, out):
+    table = KeyedTable(spark, out, KEYS)
+    table.replace(upserts(spark, a=1, b=2, c=3))
+    table.upsert(upserts(spark, a=4))
+    found = table.lookup(KeySet(spark.createDataFrame([("a",), ("b",), ("z",)], KEYS)))
+    assert by_key(found, "value") == {"a": 4, "b": 2}
 
 
 @pytest.mark.parametrize("sound_rows", [0, 2, 3])

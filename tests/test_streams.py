@@ -10,15 +10,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from changeloom.cli import all_jobs
-from changeloom.jobs import addresses, attachments, attributes, documents, tables, tenants, topics
+from changeloom.jobs import (
+    addresses,
+    anonymize,
+    attachments,
+    attributes,
+    documents,
+    tables,
+    tenants,
+    topics,
+)
 from changeloom.jobs.sql import statement_for
-from changeloom.sinks.tables import KeyedTable
-from changeloom.sources.schemas import DOCUMENT_SOURCES
-from changeloom.streaming.application import Application
+from changeloom.sources.files import stream_source
+from changeloom.sources.schemas import DOCUMENT_SOURCES, LOG_SCHEMAS
+from changeloom.streaming.application import Application, StreamRun
 from tests.support.compare import assert_same_rows, by_key, output, rows_of, stated_rows
-from tests.support.logs import START, envelope, raw, record, tombstone, write_logs
+from tests.support.logs import envelope, raw, record, tombstone, write_logs
 from tests.support.odd_logs import MISNAMED_TOPICS
 from tests.support.prefetch import prefetched
+from tests.support.runs import Runs
 from tests.support.stops import stopping_at
 
 STREAMS = {
@@ -26,27 +36,13 @@ STREAMS = {
     for name, job in all_jobs().items()
     if "application" in job.__annotations__ and statement_for(name)
 }
-# By output name, one job with its state in Spark's state store and one with stored tables.
+# By output name, one job that keeps a table and one that keeps lists.
 PERSON_STREAMS = {
     "persons": tables.live_person_table_stream,
     "documents": documents.person_documents_stream,
 }
 
 
-class Runs:
-    """Runs a streaming job again after each delivery of records."""
-
-    def __init__(self, spark, folder, job, name):
-        self.spark, self.job, self.out = spark, job, str(folder / "out")
-        self.data_dir = folder / "logs"
-        self.output = KeyedTable(spark, f"{self.out}/{name}", ["record_key"])
-
-    def deliver(self, **logs):
-        """The rows that the job publishes for these records."""
-        self.job(self.spark, write_logs(self.data_dir, **logs), self.out)
-        return self.output.last_change()
-
-
 def keys_in(lists):
     return {owner: rows and [row["record_key"] for row in rows] for owner, rows in lists.items()}
 
@@ -60,9 +56,6 @@ def rows_after_three_batches(request, spark, odd_logs, tmp_path_factory):
         mixed = {log: shuffler.sample(records, len(records)) for log, records in odd_logs.items()}
         thirds = [{log: records[start::3] for log, records in mixed.items()} for start in range(3)]
         job = partial(STREAMS[name], spark, destination=f"{folder}/out", application=application)
-        if "backfill" in name:
-            # A backfill reads its history once, so here all records have to come after it.
-            job = partial(job, handover=START)
         job(write_logs(folder, **thirds[0]))
         write_logs(folder, **thirds[1])
         return rows_of(job(write_logs(folder, **thirds[2])))
@@ -98,6 +91,12 @@ def test_pair_is_retracted_with_either_side_and_returns_with_it(spark, tmp_path)
     assert by_key(runs.deliver(person_address_log=[record(3, "A")]), "city") == {"A": "x"}
 
 
+def test_pair_whose_sides_never_met_gets_no_tombstone(spark, tmp_path):
+    runs = Runs(spark, tmp_path, addresses.join_links_addresses_stream, "pairs")
+    runs.deliver(person_address_log=[record(1, "A")], address_log=[record(1, "A"), tombstone(2, "A")])
+    assert runs.deliver(address_log=[tombstone(3, "A")]).isEmpty()
+
+
 def test_address_that_turns_misrouted_gets_a_tombstone(spark, tmp_path):
     runs = Runs(spark, tmp_path, addresses.nest_geocode_stream, "addresses")
     published = runs.deliver(address_log=[record(1, "A")], geocode_log=[record(1, "A")])
@@ -127,6 +126,8 @@ def test_pages_that_an_owner_loses_are_retracted(spark, tmp_path):
     def pages(published):
         return keys_in({row["page"]: row["addresses"] for row in rows_of(published)})
 
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_before = set(shared.iterdir())
     job = partial(documents.person_documents_stream, page_size=2)
     runs = Runs(spark, tmp_path, job, "documents")
     links = [record(offset, key, personid="P") for offset, key in enumerate("ABCDE")]
@@ -139,14 +140,15 @@ def test_pages_that_an_owner_loses_are_retracted(spark, tmp_path):
 
     assert pages(runs.deliver(person_log=[tombstone(2, "P")])) == {1: None, 2: None}
     assert runs.output.live().isEmpty()
+    assert set(shared.iterdir()) == scratch_before
 
     runs.job = documents.person_documents_stream
-    with pytest.raises(StreamingQueryException, match="has to be rebuilt"):
+    with pytest.raises(ValueError, match="has to be rebuilt"):
         runs.deliver(person_log=[record(3, "P")])
 
 
 def test_change_publishes_only_its_shard(spark, tmp_path):
-    runs = Runs(spark, tmp_path, addresses.address_list_shards_stream, "shards")
+    runs = Runs(spark, tmp_path, partial(addresses.address_list_shards_stream, shards=8), "shards")
     keys = [f"A{number}" for number in range(80)]
     links = [record(offset, key, personid="P") for offset, key in enumerate(keys)]
     odd_links = [record(90, None, personid="P"), links[0]]
@@ -189,6 +191,60 @@ def test_children_wait_for_their_person_and_outlast_it(spark, tmp_path):
     assert [row["action"] for row in rows_of(feed)] == ["insert", "delete", "insert"]
 
 
+def test_list_is_absent_then_empty_and_only_published_persons_get_tombstones(spark, tmp_path):
+    runs = Runs(spark, tmp_path, documents.person_documents_stream, "documents")
+    persons, child = [record(1, "P"), record(2, "Q"), tombstone(3, "never")], [record(1, "A", personid="P")]
+    first = runs.deliver(person_log=persons, person_address_log=child, address_log=child)
+    assert by_key(first, "document") == {"P": '{"addresses":[{"personid":"P"}]}', "Q": "{}"}
+
+    (emptied,) = rows_of(runs.deliver(person_log=[tombstone(4, "never")], address_log=[tombstone(2, "A")]))
+    assert (emptied["document"], emptied["addresses"]) == ('{"addresses":[]}', None)
+
+
+def test_a_batch_touches_no_more_state_when_the_state_is_ten_times_larger(spark, tmp_path, monkeypatch):
+    def touched_by_second_batch(size):
+        runs = Runs(spark, tmp_path / str(size), addresses.address_lists_stream, "lists")
+        links = [record(n, f"A{n}", personid=f"P{n // 2}") for n in range(size)]
+        runs.deliver(person_address_log=links, address_log=links)
+        moved = [record(size + n, f"A{n}", personid="Q") for n in range(20)]
+        assert runs.deliver(person_address_log=moved).count() == 11
+        stores = queries[-1].lastProgress.stateOperators
+        return sum(store.customMetrics["rocksdbGetCount"] + store.numRowsUpdated for store in stores)
+
+    queries, wait = [], StreamRun._await_queries
+    monkeypatch.setattr(StreamRun, "_await_queries", lambda run: queries.extend(run._queries) or wait(run))
+    assert touched_by_second_batch(100) == touched_by_second_batch(1000) > 0
+
+
+def test_masked_topic_ignores_a_write_that_comes_again_after_its_tombstone(spark, tmp_path):
+    runs = Runs(spark, tmp_path, anonymize.anonymize_topics_stream, "topics")
+    topic, person = "REPLICATION-acme-production-PERSON", envelope(keys=["id"])
+    written = [raw(1, topic, "P", person), raw(3, topic, "Q", person)]
+    first = runs.deliver(topic_records=[*written, raw(2, topic, "P", None)])
+    assert by_key(first, "deleted") == {"P": True, "Q": False}
+
+    assert runs.deliver(topic_records=[*written, raw(0, topic, "Q", None)]).isEmpty()
+    assert by_key(runs.output.read(), "log_offset") == {"P": 2, "Q": 3}
+    assert by_key(runs.output.live(), "topic") == {"Q": "acme-production-ANONPERSON"}
+
+
+def test_main_job_follows_only_what_the_anonymiser_has_completed(spark, tmp_path):
+    runs = Runs(spark, tmp_path, anonymize.anonymized_person_documents_stream, "ANONJOINED")
+    person = partial(record, primary_keys=["personid"], name="Ann")
+    first = runs.deliver(person_log=[person(1, "P")], person_address_log=[], address_log=[])
+    assert by_key(first, "name") == {"P": "xxx"}
+
+    # A file such as a stopped task leaves behind.
+    (stray,) = Path(write_logs(tmp_path / "stray", person_log=[person(5, "half")])).glob("*/*")
+    Path(runs.out, "ANONPERSON", "changeloom", stray.name).write_bytes(stray.read_bytes())
+    with stopping_at("ANONJOINED"), pytest.raises(StreamingQueryException):
+        runs.deliver(person_log=[person(2, "Q"), tombstone(3, "P")])
+    assert by_key(runs.deliver(), "action") == {"P": "delete", "Q": "insert"}
+
+    with pytest.raises(ValueError, match="not a log"):
+        stream_source(spark, runs.output.path, LOG_SCHEMAS["person_log"])
+
+
 def test_deleted_attribute_uncovers_the_value_that_it_hid(spark, tmp_path):
     def email_after(**logs):
         fields = by_key(runs.deliver(**logs), "fields")["P"]
