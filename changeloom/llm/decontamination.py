@@ -1,10 +1,13 @@
 """Find the documents that quote a benchmark, through a positional index of the corpus."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeloom.functions.arrays import or_empty
 from changeloom.llm.expressions import broadcast_if_small, lower_ascii
-from changeloom.llm.phrase_index import PhraseIndex, postings_of, words_of
+from changeloom.llm.phrase_index import PhraseIndex, postings_of, row_identity, words_of
 from changeloom.llm.scratch import Scratch, keep
 
 
@@ -25,25 +28,26 @@ def find_contamination(
 ) -> DataFrame:
     """Per document row, what it has in common with the benchmark's windows.
 
-    Beside ``doc_id`` and ``text_hash`` there are ``n_words``, the ``matches`` as ``PhraseIndex``
-    finds them, ``n_hit`` words inside any match, and the ids of the matched ``items`` as sorted
-    strings. Null and empty texts have no words. Rows that repeat or lack an id are each judged by
-    their own text. An item with a null id is matched but not listed; an empty benchmark hits nothing.
+    Beside ``doc_id`` there are ``n_words``, the ``matches`` as ``PhraseIndex`` finds them, ``n_hit``
+    words inside any match, and the ids of the matched ``items`` as sorted strings. Null and empty
+    texts have no words. Rows that repeat or lack an id are each judged by their own text. An item
+    with a null id is matched but not listed, and an empty benchmark hits nothing.
     """
     windows = keep(benchmark_windows(benchmark, window))
-    with Scratch(documents.sparkSession) as scratch:
-        found = PhraseIndex(scratch.table(postings_of(documents)), documents).search(windows, slop)
-
-    matched = found.select("doc_id", "text_hash", F.explode("matches.phrase").alias("phrase"))
-    items = matched.join(broadcast_if_small(windows), "phrase").groupBy(
-        F.struct("doc_id", "text_hash").alias("row")
-    )
+    found = _search(documents, windows, slop)
+    matched = found.select("row", F.explode("matches.phrase").alias("phrase"))
+    items = matched.join(broadcast_if_small(windows), "phrase").groupBy("row")
     items = items.agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
-    covered = F.transform("matches", lambda m: F.sequence(m["start"], m["start"] + m["length"] - 1))
-    return found.join(items, F.struct("doc_id", "text_hash") == F.col("row"), "left").select(
-        *found.columns,
+
+    n_words = F.size(words_of(F.col("text"))).cast("long").alias("n_words")
+    matches = or_empty(F.col("matches"))
+    covered = F.transform(matches, lambda m: F.sequence(m["start"], m["start"] + m["length"] - 1))
+    return documents.select(row_identity(), n_words).join(found.join(items, "row"), "row", "left").select(
+        "row.doc_id",
+        "n_words",
+        matches.alias("matches"),
         F.size(F.array_distinct(F.flatten(covered))).cast("long").alias("n_hit"),
-        F.coalesce("items", F.array()).alias("items"),
+        or_empty(F.col("items")).alias("items"),
     )
 
 
@@ -51,8 +55,12 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0
 ) -> DataFrame:
     """The documents, with all their columns, in which ``find_contamination`` finds no match."""
-    hit = find_contamination(documents, benchmark, window, slop).where(F.size("matches") > 0)
-    is_same_row = documents["doc_id"].eqNullSafe(hit["doc_id"]) & (
-        F.xxhash64(documents["text"]) == hit["text_hash"]
-    )
-    return documents.join(hit, is_same_row, "left_anti")
+    found = _search(documents, benchmark_windows(benchmark, window), slop)
+    name = f"row_{uuid.uuid4().hex}"
+    hit = broadcast_if_small(found.select(F.col("row").alias(name)))
+    return documents.join(hit, row_identity() == F.col(name), "left_anti")
+
+
+def _search(documents: DataFrame, windows: DataFrame, slop: int) -> DataFrame:
+    with Scratch(documents.sparkSession) as scratch:
+        return PhraseIndex(scratch.table(postings_of(documents)), documents).search(windows, slop)

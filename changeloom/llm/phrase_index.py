@@ -11,6 +11,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeloom.functions.arrays import evaluated_once
 from changeloom.llm.expressions import broadcast_if_small, lower_ascii
 from changeloom.llm.scratch import Scratch, keep, write_table
 from changeloom.llm.tasks import spread
@@ -24,6 +25,11 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
 
 
+def row_identity() -> Column:
+    """The ``doc_id`` and a hash of the text, which tells apart rows that share an id or have none."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row")
+
+
 def postings_of(documents: DataFrame) -> DataFrame:
     """The ``term``, ``document`` and ``position`` of every word, by term within each partition.
 
@@ -57,25 +63,21 @@ class PhraseIndex:
         """Find each ``phrase``, which is lower-case words with single spaces between them.
 
         A match has the phrase's words in order, with at most ``slop`` other words among them. Each
-        document row gives its ``doc_id``, ``text_hash``, ``n_words`` and ``matches``: the
-        ``start``, ``length`` and ``phrase`` of the shortest match from each word on, in order.
+        distinct document row with a match gives its ``row_identity`` as ``row``, and its ``matches``:
+        the ``start``, ``length`` and ``phrase`` of the shortest match from each word on, in order.
         """
         with Scratch(self.postings.sparkSession) as scratch:
             places = self._places(phrases.select("phrase").distinct(), slop, scratch)
-            places = places.groupBy("document").agg(
-                F.sort_array(F.collect_set(F.struct("start", "phrase"))).alias("places")
-            )
+            in_order = F.sort_array(F.collect_set(F.struct("start", "phrase")))
+            places = scratch.table(places.groupBy("document").agg(in_order.alias("places")))
             texts = self.documents.select("doc_id", "text", _document())
-            checked = texts.join(scratch.table(places), "document", "left").select(
-                "doc_id",
-                F.xxhash64("text").alias("text_hash"),
-                words_of(F.col("text")).alias("words"),
-                F.coalesce("places", F.array()).alias("places"),
-            )
+            texts = texts.join(broadcast_if_small(places.select("document")), "document", "left_semi")
+            words = evaluated_once(words_of(F.col("text"))).alias("words")
+            checked = texts.join(places, "document").select(row_identity(), "places", words)
             measured = F.transform("places", lambda place: _measured(place, F.col("words"), slop))
-            matches = F.filter(measured, lambda match: match["length"].isNotNull()).alias("matches")
-            n_words = F.size("words").cast("long").alias("n_words")
-            return keep(checked.select("doc_id", "text_hash", n_words, matches))
+            matches = evaluated_once(F.filter(measured, lambda match: match["length"].isNotNull()))
+            found = checked.select("row", matches.alias("matches")).where(F.size("matches") > 0)
+            return keep(found.distinct())
 
     def _places(self, phrases: DataFrame, slop: int, scratch: Scratch) -> DataFrame:
         """Each ``document`` and ``start`` at which the two rarest words of a ``phrase`` fit."""

@@ -87,7 +87,7 @@ def test_a_stored_index_gives_every_phrase_and_proximity_match(spark, out, slop)
     frame = documents(spark, rows)
     assert PhraseIndex.build(frame, out).postings.count() == 20 * 150
     wanted = spark.createDataFrame([(phrase,) for phrase in phrases], "phrase string")
-    found = PhraseIndex.open(spark, out, frame).search(wanted, slop)
+    found = PhraseIndex.open(spark, out, frame).search(wanted, slop).select("row.*", "matches")
     expected = [{"doc_id": n, "matches": [*nearby_matches(t.split(), phrases, slop)]} for n, t in rows]
     assert_same_rows(rows_of(found), expected)
 
