@@ -15,14 +15,15 @@ from changeloom.functions.arrays import evaluated_once
 from changeloom.llm.expressions import broadcast_if_small, lower_ascii
 from changeloom.llm.scratch import Scratch, keep, write_table
 from changeloom.llm.tasks import spread
+from changeloom.llm.words import NOT_ALPHANUMERIC
 
-# A run of ASCII letters and digits and of any characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# All of ASCII but letters and digits. Java looks listed characters up, but tests ranges one by one.
+_SEPARATORS = "[" + "".join(f"\\x{byte:02x}" for byte in NOT_ALPHANUMERIC) + "]+"
 
 
 def words_of(text: Column) -> Column:
     """The words of a text as they are written; none for null."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), _SEPARATORS), "")
 
 
 def row_identity() -> Column:
