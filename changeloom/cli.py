@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass
 from datetime import UTC, datetime
 from importlib import import_module
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args, get_origin
 
 from changeloom import jobs
@@ -19,25 +19,30 @@ from changeloom.session import open_session
 from changeloom.sinks.tables import Table
 
 
+def jobs_in(module: ModuleType) -> dict[str, Callable]:
+    """Every public function of a module that starts from a session, by name."""
+    return {
+        name: job
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__
+        and not name.startswith("_")
+        and "spark" in inspect.signature(job).parameters
+    }
+
+
 def all_jobs() -> dict[str, Callable]:
-    """Every public function of ``changeloom.jobs`` that starts from a session, by name."""
-    found = {}
-    for entry in pkgutil.iter_modules(jobs.__path__):
-        module = import_module(f"{jobs.__name__}.{entry.name}")
-        for name, job in inspect.getmembers(module, inspect.isfunction):
-            is_own = job.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and "spark" in inspect.signature(job).parameters:
-                found[name] = job
-    return found
-
-
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands, documented by the jobs' docstrings."""
-    parser = argparse.ArgumentParser("changeloom", description="Run a job on change logs.")
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    """The jobs of all modules of ``changeloom.jobs``."""
+    names = (f"{jobs.__name__}.{entry.name}" for entry in pkgutil.iter_modules(jobs.__path__))
+    return {name: job for each in names for name, job in jobs_in(import_module(each)).items()}
+
+
+def build_parser(commands: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """The parser of these commands or of all jobs, documented by their docstrings."""
+    parser = argparse.ArgumentParser("changeloom", description="Run a job.")
+    choices = parser.add_subparsers(dest="job", metavar="JOB", required=True)
+    for name, job in (commands or all_jobs()).items():
         text = inspect.getdoc(job)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command = choices.add_parser(name, help=text.splitlines()[0], description=text)
         for parameter in _parameters(job):
             _add_options(command, parameter)
         command.add_argument("--save", metavar="PATH", help="write the returned rows as a table")
@@ -45,12 +50,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, commands: Mapping[str, Callable] | None = None
+) -> None:
+    """Run the one of these commands, by default all jobs, that the arguments name."""
+    commands = commands or all_jobs()
+    options = vars(build_parser(commands).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("changeloom").setLevel(logging.INFO)
-    job, spark = all_jobs()[options["job"]], open_session(f"changeloom {options['job']}")
+    job, spark = commands[options["job"]], open_session(f"changeloom {options['job']}")
     result = job(spark, **_given(options, job))
     if result is None:
         return

@@ -65,7 +65,8 @@ def _large_objects(pieces: Column, level: int) -> Column:
 
     def outermost(spans: Column) -> Column:
         def is_inside(span: Column) -> Column:
-            return F.exists(spans, lambda s: (s["first"] < span["first"]) & (s["last"] > span["last"]))
+            first, last = span["first"], span["last"]
+            return F.exists(spans, lambda other: (other["first"] < first) & (other["last"] > last))
 
         return F.filter(spans, lambda span: ~is_inside(span))
 

@@ -28,7 +28,7 @@ def encode_cells(
 
     def by_name(values: Column, to_json) -> Column:
         entries = F.map_entries(values)
-        texts = F.transform(entries, lambda entry: json_member(entry["key"], to_json(entry["value"])))
+        texts = F.transform(entries, lambda one: json_member(one["key"], to_json(one["value"])))
         return json_object(texts, None if depth is None else F.lit(depth + 1))
 
     members = {

@@ -28,7 +28,7 @@ def record_members(cells: Column, nested: Column) -> Column:
     def members(by_name: Column, to_json) -> Column:
         return F.transform(
             F.map_entries(by_name),
-            lambda entry: F.struct(entry["key"].alias("name"), to_json(entry["value"]).alias("json")),
+            lambda one: F.struct(one["key"].alias("name"), to_json(one["value"]).alias("json")),
         )
 
     singles = or_empty(members(nested["singles"], pending))
@@ -49,7 +49,7 @@ def merged_members(winners: Column, others: Column) -> Column:
 
 
 def document_of(members: Column, depth: Column | None = None, /, **attached: Column) -> Column:
-    """The JSON object of some members and of ``attached`` JSON texts, which replace their namesakes.
+    """The JSON object of some members and of ``attached`` JSON texts, which replace namesakes.
 
     An attached text that is null is left out and replaces nothing.
     """
@@ -57,14 +57,14 @@ def document_of(members: Column, depth: Column | None = None, /, **attached: Col
         member = F.struct(F.lit(name).alias("name"), text.alias("json"))
         given = F.filter(F.array(member), lambda found: found["json"].isNotNull())
         members = merged_members(given, members)
-    return json_object(F.transform(members, lambda one: json_member(one["name"], one["json"])), depth)
+    texts = F.transform(members, lambda one: json_member(one["name"], one["json"]))
+    return json_object(texts, depth)
 
 
 def resolved(document: Column) -> Column:
     """A document with its pending sub-records flattened to any depth, null columns included."""
-    return _resolve(document, lambda cells, nested, _: document_of(record_members(cells, nested)))[
-        "document"
-    ]
+    flat = _resolve(document, lambda cells, nested, _: document_of(record_members(cells, nested)))
+    return flat["document"]
 
 
 def member_names(cells: Column, nested: Column) -> Column:
@@ -93,7 +93,8 @@ def _resolve(document: Column, one_level) -> Column:
 
     def descend(state: Column, depth: Column) -> Column:
         def expand(part: Column, index: Column) -> Column:
-            flat = bind(decode_sub_record(part), lambda r: one_level(r["cells"], r["nested"], depth))
+            record = decode_sub_record(part)
+            flat = bind(record, lambda sub: one_level(sub["cells"], sub["nested"], depth))
             return F.when(index % 2 == 1, flat).otherwise(part)
 
         parts = F.split(state["document"], _PENDING)

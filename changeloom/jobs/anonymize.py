@@ -122,7 +122,7 @@ def anonymize_topics_stream(
 ) -> DataFrame:
     """Keep the masked topics of ``anonymize_topics`` current, and return their latest records.
 
-    The output has one row per source topic and key. A stale or redelivered record publishes nothing.
+    There is one row per source topic and key. A stale or redelivered record publishes nothing.
     """
     with StreamRun(spark, destination, application) as run:
         output = follow_masked(run, *run.logs(data_dir, "topic_records"), targets)

@@ -62,7 +62,8 @@ def tenant_membership_documents(
     records = read_to_decode(spark, data_dir).where(dynamic.is_membership_source(F.col(TOPIC)))
     with BatchRun(spark, destination) as run:
         latest = run.quarantine(sift_latest(decode_records(records), last_writes=True))
-        published = run.publish_nesting("documents", dynamic.membership_documents(latest), page_size)
+        nesting = dynamic.membership_documents(latest)
+        published = run.publish_nesting("documents", nesting, page_size)
     return readable_documents(published)
 
 

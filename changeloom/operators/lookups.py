@@ -50,7 +50,9 @@ def most_crowded(counts: DataFrame, crowd: int) -> pa.Table:
     return counts.where(f"count > {crowd}").orderBy(F.desc("count")).limit(_MOST_CROWDED).toArrow()
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], crowd: int | None = None) -> DataFrame | None:
+def crowded_keys(
+    rows: DataFrame, keys: Sequence[str], crowd: int | None = None
+) -> DataFrame | None:
     """The ``most_crowded`` keys of the rows as a frame to broadcast, if there are any."""
     spark = rows.sparkSession
     found = most_crowded(rows.groupBy(*keys).count(), crowd or crowd_size(spark))

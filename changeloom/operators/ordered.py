@@ -35,7 +35,8 @@ def in_log_chunks(log: DataFrame, keys: Sequence[str], crowd: int | None = None)
     crowd = crowd or crowd_size(spark)
     span = ("log_partition", f"log_offset div {crowd}")
     sizes = log.groupBy(*keys, *map(F.expr, span)).count().groupBy(*keys)
-    found = most_crowded(sizes.agg(F.sum("count").alias("count"), F.max("count").alias("most")), crowd)
+    totals = sizes.agg(F.sum("count").alias("count"), F.max("count").alias("most"))
+    found = most_crowded(totals, crowd)
     if not len(found):
         return _uncut(log)
     if max(found["most"].to_pylist()) > 2 * crowd:
@@ -57,7 +58,8 @@ def in_range_chunks(
     whole = rows.join(crowded, list(keys), "left_anti").withColumn(CHUNK, _chunk(False))
     cut = rows.join(crowded, list(keys), "left_semi").repartitionByRange(*keys, order)
     # The ranges come from a sample, so the chunks are written down before they are read twice.
-    return whole.unionByName(materialize(cut.withColumn(CHUNK, _chunk(True, "spark_partition_id()"))))
+    cut = materialize(cut.withColumn(CHUNK, _chunk(True, "spark_partition_id()")))
+    return whole.unionByName(cut)
 
 
 @dataclass(frozen=True)
@@ -119,7 +121,9 @@ def greatest_before(value: Column, field: str) -> Scan:
         value,
         over=lambda value, window: F.max_by(value, value[field]).over(window.rowsBetween(*_BEFORE)),
         summary=lambda value: F.max_by(value, value[field]),
-        combine=lambda own, carried: F.coalesce(F.when(own[field] > carried[field], own), carried, own),
+        combine=lambda own, carried: F.coalesce(
+            F.when(own[field] > carried[field], own), carried, own
+        ),
     )
 
 

@@ -99,10 +99,11 @@ def _changes_by_owner(parent: LogTable, listed: Children) -> DataFrame:
     placed = (
         _replayed([parent, *listed.source.tables])
         .select(KEY, _MOMENT, "after", "before.*")
-        .select(KEY, _MOMENT, listed.placement.alias("was"), F.col(parent.name).alias("old"), "after.*")
+        .withColumns({"was": listed.placement, "old": F.col(parent.name)})
+        .select(KEY, _MOMENT, "was", "old", "after.*")
         .withColumn("now", listed.placement)
     )
-    was, now = (F.expr(f"if({side}.{REASON} IS NULL, {side}.owner, NULL)") for side in ("was", "now"))
+    was, now = (F.expr(f"if({at}.{REASON} IS NULL, {at}.owner, NULL)") for at in ("was", "now"))
     is_own, owner = ~F.col("old").eqNullSafe(F.col(parent.name)), F.col("owner")
     owners = F.when(is_own, F.array(KEY)).when(
         ~F.col("was").eqNullSafe(F.col("now")), F.array_distinct(F.array_compact(F.array(was, now)))

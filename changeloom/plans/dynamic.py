@@ -40,7 +40,7 @@ class Selection:
 
 @dataclass(frozen=True)
 class Folding:
-    """Two replicated tables, and the columns of a child that name its parent, a field and its value."""
+    """Two replicated tables, and a child's columns that name its parent, a field and its value."""
 
     parents: str = PERSONS
     children: str = TEAM_MEMBERS
@@ -66,7 +66,7 @@ def lists_of_type(decoded: DataFrame, selection: Selection) -> Nesting:
 
 
 def with_decoded_members(lists: DataFrame) -> DataFrame:
-    """Add ``member_count`` and each member's ``op`` and ``cells``, read back from an encoded list."""
+    """Add ``member_count`` and each member's ``op`` and ``cells``, read from an encoded list."""
 
     def member(element: Column) -> Column:
         cells = sorted_cells(element[CELLS], "type", "value")
@@ -84,7 +84,8 @@ def folded_records(decoded: DataFrame, folding: Folding) -> Nesting:
     records, topic = decoded.withColumns(topic_parts(F.col(TOPIC))), F.col(TOPIC)
     is_parent, is_child = (is_replica_of(topic, n) for n in (folding.parents, folding.children))
     parent = table_from(records, "parent", _WHOLE_RECORD, scope=SCOPE, only=is_parent)
-    child = table_from(records, "child", [CELLS, position().alias("at")], scope=SCOPE, only=is_child)
+    placed = [CELLS, position().alias("at")]
+    child = table_from(records, "child", placed, scope=SCOPE, only=is_child)
     parts = ("type", "value", "bare")
     added = fields_by_owner(
         "children",
@@ -107,7 +108,8 @@ def is_membership_source(topic: Column) -> Column:
 
 def membership_documents(latest: DataFrame) -> Nesting:
     """Each person with its memberships, and in each of those its team, from sifted records."""
-    records, topic, cells = latest.withColumns(topic_parts(F.col(TOPIC))), F.col(TOPIC), F.col(CELLS)
+    topic, cells = F.col(TOPIC), F.col(CELLS)
+    records = latest.withColumns(topic_parts(topic))
     person = table_from(
         records, "person", named_record(), scope=SCOPE, only=is_replica_of(topic, PERSONS)
     )
@@ -154,14 +156,16 @@ def team_row() -> Column:
 def team_list_row() -> Column:
     """A decoded list's ``persons`` and the ``json`` of its whole elements."""
     persons = F.transform("elements", lambda element: value_text(element[CELLS], "personid"))
-    texts = F.transform("elements", lambda one: document_of(record_members(one[CELLS], one["nested"])))
+    members = F.transform("elements", lambda one: record_members(one[CELLS], one["nested"]))
+    texts = F.transform(members, lambda own: document_of(own))
     return F.struct(persons.alias("persons"), json_array(texts).alias("json"))
 
 
 def team_document_columns() -> dict[str, Column]:
-    """The document of a ``team_row`` named ``row``, given the map ``shared`` of ``team_list_row``."""
+    """The document of the ``team_row`` in ``row``, with each ``team_list_row`` in ``shared``."""
     lists = {name: F.col("shared")[topic] for name, topic in TEAM_LISTS.items()}
-    document = document_of(F.col("row.members"), **{name: one["json"] for name, one in lists.items()})
+    attached = {name: one["json"] for name, one in lists.items()}
+    document = document_of(F.col("row.members"), **attached)
     return {
         "name": F.col("row.name"),
         **{name: one["persons"] for name, one in lists.items()},

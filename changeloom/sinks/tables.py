@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeloom.functions.columns import packed, quoted
-from changeloom.model import DELETED, REASON
+from changeloom.model import REASON
 from changeloom.operators.lookups import KeySet
 from changeloom.operators.tables import without_deleted
 from changeloom.sinks.folders import Folder

@@ -24,7 +24,7 @@ from changeloom.operators.joins import (
 )
 from changeloom.operators.lists import MEMBER, PAGE
 from changeloom.operators.nesting import HAD_MEMBERS, LIST_NAME, Children, Nesting
-from changeloom.operators.tables import record_ids, without_deleted
+from changeloom.operators.tables import record_ids
 from changeloom.sinks.background import background_writes
 from changeloom.sinks.destination import QUARANTINE, SET_ASIDE
 from changeloom.sinks.tables import KeyedTable
@@ -135,15 +135,18 @@ class _OwnerChanges:
 
     def set_aside(self, rows: DataFrame) -> DataFrame:
         """The children that have become unfit, and tombstones for those that no longer are."""
-        parts = (
-            self._part(rows, _aside(listed), _SET_ASIDE_TYPE).withColumn(LIST_NAME, F.lit(listed.name))
+        parts = [
+            self._part(rows, _aside(listed), _SET_ASIDE_TYPE).withColumn(
+                LIST_NAME, F.lit(listed.name)
+            )
             for listed in self._nesting.lists
-        )
-        return union_all(list(parts)).withColumn(DELETED, F.col(REASON).isNull())
+        ]
+        return union_all(parts).withColumn(DELETED, F.col(REASON).isNull())
 
     def faults(self, rows: DataFrame) -> DataFrame:
         """The faulty records that have not come before."""
-        return _contents(rows, self._faults.name, self._types[self._faults.name]).select("content.*")
+        name = self._faults.name
+        return _contents(rows, name, self._types[name]).select("content.*")
 
     def _part(self, rows: DataFrame, part: str, data_type: T.DataType | str) -> DataFrame:
         return _contents(rows, part, data_type).select(*self._nesting.keys, "content.*")
@@ -168,15 +171,15 @@ def _child_placement(listed: Children) -> Column:
     identity = None if listed.rank is None else member[next(iter(listed.source.columns))]
     listing = placement(listed.name, owner, _ranked(listed), identity)
     report = F.struct(reason.alias(REASON), to_json(member).alias(MEMBER))
-    either = F.when(reason.isNull(), listing).otherwise(placement(_aside(listed), F.col(KEY), report))
-    return F.when(listed.source.present, either)
+    reported = placement(_aside(listed), F.col(KEY), report)
+    return F.when(listed.source.present, F.when(reason.isNull(), listing).otherwise(reported))
 
 
 def _left_behind(output: KeyedTable, rebuilt: DataFrame) -> DataFrame:
-    """The keys that an earlier application has published under the same key columns, and no more."""
+    """The keys that an earlier application has published and this one has not."""
     if output.commit().keys != output.keys:
         return rebuilt.select(output.keys).limit(0)
-    return without_deleted(output.read()).select(output.keys).join(rebuilt, output.keys, "left_anti")
+    return output.live().select(output.keys).join(rebuilt, output.keys, "left_anti")
 
 
 def _with_tombstones(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -32,7 +32,9 @@ class Moves(StatefulProcessor):
     has lost the row gets a null content.
     """
 
-    OUTPUT = "owner string, scope string, part string, child string, identity string, content string"
+    OUTPUT = (
+        "owner string, scope string, part string, child string, identity string, content string"
+    )
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._sent = handle.getValueState("sent", "sent string")
@@ -49,7 +51,8 @@ class Moves(StatefulProcessor):
                 yield self._row(owner, scope, part, child, None, None)
         for found in row.placements:
             if after[part := found["part"]] != before.get(part):
-                yield self._row(found["owner"], scope, part, child, found["identity"], found["content"])
+                owner, identity, content = found["owner"], found["identity"], found["content"]
+                yield self._row(owner, scope, part, child, identity, content)
 
 
 class Owners(StatefulProcessor):
@@ -100,7 +103,7 @@ class Owners(StatefulProcessor):
             yield self._row(*key, SUMMARY, [json.dumps({**summary, "members": members})])
 
     def _all_members(self, key: tuple):
-        """Yield the members, and return how many are listed: of those with an identity, one each."""
+        """Yield the members and return their number, in which equal identities count once."""
         waiting, identities, others = defaultdict(list), set(), 0
         for (part, _), (identity, content) in self._members.iterator():
             if identity is None:

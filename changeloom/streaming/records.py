@@ -44,7 +44,8 @@ def first_deliveries(records: DataFrame) -> DataFrame:
     """Each record of a stream once, however late it comes again, at one bit of state per offset."""
     block = F.shiftright("log_offset", FirstDeliveries.BLOCK_BITS).alias("block")
     offset, *partition = record_ids(records)
-    rows = records.select(*partition, block, offset, stowed(packed(records.columns)).alias("content"))
+    content = stowed(packed(records.columns)).alias("content")
+    rows = records.select(*partition, block, offset, content)
     first = rows.groupBy(*partition, "block").transformWithStateInPandas(
         FirstDeliveries(), FirstDeliveries.OUTPUT, "Append", "None"
     )
@@ -58,7 +59,7 @@ def follow_latest(
     source: str,
     forward: Callable[[DataFrame], None] | None = None,
 ) -> KeyedTable:
-    """Mirror the latest of some ``with_faults`` records per key and ``source``, in a folder per topic.
+    """Mirror the latest ``with_faults`` record per key and ``source``, in a folder per topic.
 
     A stale or redelivered record publishes nothing, and tombstones are passed on as they are.
     """

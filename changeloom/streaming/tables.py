@@ -45,7 +45,7 @@ def table_changes(table: LogTable) -> DataFrame:
 
 
 def join_changes(join: KeyJoin) -> DataFrame:
-    """The changes of a join over streams: each row that differs, and a tombstone for one that goes."""
+    """The changes of a join over streams: each row that differs, and a tombstone if one goes."""
     joined, row = join_tables(*join.tables), F.struct(*named(join.columns))
     changes = moves(joined, join.scope, [F.when(join.present, placement("row", F.col(KEY), row))])
     content = unstowed(F.col("content"), type_of(joined, row))
@@ -71,7 +71,7 @@ def moves(joined: DataFrame, scope: Sequence[str], placements: Sequence[Column])
 
 
 def with_keys(rows: DataFrame, joined: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """A processor's rows with their ``owner`` as record key, and the scope columns of ``joined``."""
+    """A processor's rows with their ``owner`` as record key, and ``joined``'s scope columns."""
     if scope:
         values = unstowed(F.col("scope"), joined.select(*scope).schema)
         rows = rows.withColumns({name: values[name] for name in scope})

@@ -3,6 +3,7 @@
 import json
 import math
 from datetime import datetime
+from functools import partial
 
 from changeloom.sources.schemas import ADDRESS, LINK, PERSON
 
@@ -68,10 +69,11 @@ def values_of(envelope):
 
 def flattened(envelope, keep_nulls=True):
     """An envelope as a plain document."""
-    columns = {n: value for n, value in values_of(envelope).items() if keep_nulls or value is not None}
-    singles = {n: flattened(sub, keep_nulls) for n, sub in envelope.get("SubMessage", {}).items()}
-    lists = envelope.get("SubMessages", {}).items()
-    return columns | singles | {n: [flattened(sub, keep_nulls) for sub in subs] for n, subs in lists}
+    flat = partial(flattened, keep_nulls=keep_nulls)
+    columns = {n: v for n, v in values_of(envelope).items() if keep_nulls or v is not None}
+    singles = {name: flat(sub) for name, sub in envelope.get("SubMessage", {}).items()}
+    lists = {name: [*map(flat, subs)] for name, subs in envelope.get("SubMessages", {}).items()}
+    return columns | singles | lists
 
 
 def _payload(record, fields):

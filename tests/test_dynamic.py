@@ -13,7 +13,8 @@ from tests.support.logs import envelope, raw, read_records, write_logs
 from tests.support.runs import Runs
 
 ACME = "REPLICATION-acme-production-"
-PARTNER = {**envelope(name="#1", age=1.5), "SubMessages": {"pets": [envelope(kind="[cat]")], "no": []}}
+PETS = {"pets": [envelope(kind="[cat]")], "no": []}
+PARTNER = {**envelope(name="#1", age=1.5), "SubMessages": PETS}
 
 
 def with_partner(**values):

@@ -134,7 +134,8 @@ def test_list_arithmetic_keeps_order_and_repeats(spark, first, second, appended,
 def test_half_of_a_very_long_list_is_removed_in_seconds(spark):
     size, start = 200_000, time.monotonic()
     items = F.transform(F.sequence(F.col("id") + size, F.lit(1)), lambda n: n % (size // 2))
-    (remaining,) = spark.range(1).select(remove_all(items, F.sequence("id", F.lit(size), F.lit(2)))).first()
+    even = F.sequence("id", F.lit(size), F.lit(2))
+    (remaining,) = spark.range(1).select(remove_all(items, even)).first()
     assert remaining == [*range(size // 2 - 1, 0, -2)] * 2
     # Searching the one list for each element of the other takes minutes.
     assert time.monotonic() - start < 60

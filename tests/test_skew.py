@@ -99,7 +99,9 @@ def test_history_of_crowded_keys_is_right_and_reads_the_log_once_after_the_count
     assert executed.count("FileScan") == 1
 
 
-@pytest.mark.parametrize("name", ["person_documents", "address_list_pages", "cascade_person_deletes"])
+@pytest.mark.parametrize(
+    "name", ["person_documents", "address_list_pages", "cascade_person_deletes"]
+)
 def test_jobs_give_the_same_rows_when_owners_count_as_crowded(crowded_spark, odd_dir, name):
     assert_same_rows(rows_of(all_jobs()[name](crowded_spark, odd_dir)), stated_rows(name, odd_dir))
 

@@ -93,7 +93,8 @@ def test_pair_is_retracted_with_either_side_and_returns_with_it(spark, tmp_path)
 
 def test_pair_whose_sides_never_met_gets_no_tombstone(spark, tmp_path):
     runs = Runs(spark, tmp_path, addresses.join_links_addresses_stream, "pairs")
-    runs.deliver(person_address_log=[record(1, "A")], address_log=[record(1, "A"), tombstone(2, "A")])
+    came_and_went = [record(1, "A"), tombstone(2, "A")]
+    runs.deliver(person_address_log=[record(1, "A")], address_log=came_and_went)
     assert runs.deliver(address_log=[tombstone(3, "A")]).isEmpty()
 
 
@@ -193,15 +194,17 @@ def test_children_wait_for_their_person_and_outlast_it(spark, tmp_path):
 
 def test_list_is_absent_then_empty_and_only_published_persons_get_tombstones(spark, tmp_path):
     runs = Runs(spark, tmp_path, documents.person_documents_stream, "documents")
-    persons, child = [record(1, "P"), record(2, "Q"), tombstone(3, "never")], [record(1, "A", personid="P")]
+    persons = [record(1, "P"), record(2, "Q"), tombstone(3, "never")]
+    child = [record(1, "A", personid="P")]
     first = runs.deliver(person_log=persons, person_address_log=child, address_log=child)
     assert by_key(first, "document") == {"P": '{"addresses":[{"personid":"P"}]}', "Q": "{}"}
 
-    (emptied,) = rows_of(runs.deliver(person_log=[tombstone(4, "never")], address_log=[tombstone(2, "A")]))
+    second = runs.deliver(person_log=[tombstone(4, "never")], address_log=[tombstone(2, "A")])
+    (emptied,) = rows_of(second)
     assert (emptied["document"], emptied["addresses"]) == ('{"addresses":[]}', None)
 
 
-def test_a_batch_touches_no_more_state_when_the_state_is_ten_times_larger(spark, tmp_path, monkeypatch):
+def test_a_batch_touches_no_more_of_a_state_that_is_ten_times_larger(spark, tmp_path, monkeypatch):
     def touched_by_second_batch(size):
         runs = Runs(spark, tmp_path / str(size), addresses.address_lists_stream, "lists")
         links = [record(n, f"A{n}", personid=f"P{n // 2}") for n in range(size)]
@@ -209,10 +212,14 @@ def test_a_batch_touches_no_more_state_when_the_state_is_ten_times_larger(spark,
         moved = [record(size + n, f"A{n}", personid="Q") for n in range(20)]
         assert runs.deliver(person_address_log=moved).count() == 11
         stores = queries[-1].lastProgress.stateOperators
-        return sum(store.customMetrics["rocksdbGetCount"] + store.numRowsUpdated for store in stores)
+        return sum(each.customMetrics["rocksdbGetCount"] + each.numRowsUpdated for each in stores)
+
+    def remember_and_wait(run):
+        queries.extend(run._queries)
+        wait(run)
 
     queries, wait = [], StreamRun._await_queries
-    monkeypatch.setattr(StreamRun, "_await_queries", lambda run: queries.extend(run._queries) or wait(run))
+    monkeypatch.setattr(StreamRun, "_await_queries", remember_and_wait)
     assert touched_by_second_batch(100) == touched_by_second_batch(1000) > 0
 
 
