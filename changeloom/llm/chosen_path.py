@@ -30,7 +30,7 @@ _DENSITY_SAMPLE = 32
 
 @dataclass(frozen=True)
 class Forest:
-    """Enough independent trees to bring a pair of this ``similarity`` together with this ``recall``."""
+    """Enough independent trees to find a pair of this ``similarity`` with this ``recall``."""
 
     similarity: float
     recall: float = 0.999
@@ -66,7 +66,7 @@ class Forest:
                 break
             open_nodes = large.join(sparse, "node", "left_semi").join(sets, "doc_id")
             members = self._branched(open_nodes.select("doc_id", "sketch", "node"))
-        return reduce(DataFrame.union, (part.select("home", "doc_id") for part in stopped)).distinct()
+        return reduce(DataFrame.unionByName, stopped).select("home", "doc_id").distinct()
 
     def descend(self, nodes: np.ndarray, rows: np.ndarray, sketches: np.ndarray) -> tuple:
         """The nodes that some rows of sketches reach from their present ones, a few levels down."""
@@ -86,7 +86,7 @@ class Forest:
         return np.tile(roots, count), np.repeat(np.arange(count), self.trees)
 
     def _branched(self, members: DataFrame) -> DataFrame:
-        """The ``node`` and ``doc_id`` further down, from the roots if the members have no node yet."""
+        """The ``node`` and ``doc_id`` further down; from the roots for members without a node."""
 
         def work(batch: pa.RecordBatch) -> dict:
             if "node" in batch.column_names:
@@ -101,14 +101,14 @@ class Forest:
     def _shared_nodes(self, members: DataFrame, scratch: Scratch) -> DataFrame:
         """The members that are not alone in their node, with its ``size`` and ``home``."""
         members = scratch.table(members)
-        sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("home"))
-        sizes = scratch.table(sizes.where("size > 1"))
+        totals = F.count("*").alias("size"), F.min("doc_id").alias("home")
+        sizes = scratch.table(members.groupBy("node").agg(*totals).where("size > 1"))
         nodes = scratch.table(salted_join(members, sizes, "node", "size", F.xxhash64("doc_id")))
         scratch.release(members, sizes)
         return nodes
 
     def _sparse_nodes(self, large: DataFrame, sets: DataFrame) -> DataFrame:
-        """The nodes that branching will shrink, judged by the sketches of a sample of their members.
+        """The nodes that branching will shrink, judged by the sketches of some of their members.
 
         Sets that each have the wanted similarity to a common core have its square to each other.
         """
@@ -120,8 +120,9 @@ class Forest:
                 yield {"node": batch["node"].filter(np.array(similarities) < dense)}
 
         sample = large.where(F.pmod(F.xxhash64("node", "doc_id"), "size") < _DENSITY_SAMPLE)
-        sketches = sample.join(sets, "doc_id").groupBy("node")
-        return map_batches(sketches.agg(F.collect_list("sketch").alias("sketches")), work, "node long")
+        sketches = F.collect_list("sketch").alias("sketches")
+        sampled = sample.join(sets, "doc_id").groupBy("node").agg(sketches)
+        return map_batches(sampled, work, "node long")
 
 
 def _matrix(sketches: pa.Array) -> np.ndarray:

@@ -12,7 +12,10 @@ from changeloom.llm.scratch import Scratch
 
 
 def smallest_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """For links in two columns, each ``node`` but the smallest of a component, and that ``root``."""
+    """For links in two columns, each ``node`` with the smallest of its component as ``root``.
+
+    A root itself has no row.
+    """
     ends = links.toDF("a", "b").where("a <> b")
     edges = scratch.table(ends.selectExpr("greatest(a, b) node", "least(a, b) other").distinct())
     while True:

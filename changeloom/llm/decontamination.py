@@ -28,10 +28,10 @@ def find_contamination(
 ) -> DataFrame:
     """Per document row, what it has in common with the benchmark's windows.
 
-    Beside ``doc_id`` there are ``n_words``, the ``matches`` as ``PhraseIndex`` finds them, ``n_hit``
-    words inside any match, and the ids of the matched ``items`` as sorted strings. Null and empty
-    texts have no words. Rows that repeat or lack an id are each judged by their own text. An item
-    with a null id is matched but not listed, and an empty benchmark hits nothing.
+    Beside ``doc_id`` there are ``n_words``, the ``matches`` as ``PhraseIndex`` finds them,
+    ``n_hit`` words inside any match, and the ids of the matched ``items`` as sorted strings. Null
+    and empty texts have no words. Rows that repeat or lack an id are each judged by their own text.
+    An item with a null id is matched but not listed, and an empty benchmark hits nothing.
     """
     windows = keep(benchmark_windows(benchmark, window))
     found = _search(documents, windows, slop)
@@ -42,7 +42,8 @@ def find_contamination(
     n_words = F.size(words_of(F.col("text"))).cast("long").alias("n_words")
     matches = or_empty(F.col("matches"))
     covered = F.transform(matches, lambda m: F.sequence(m["start"], m["start"] + m["length"] - 1))
-    return documents.select(row_identity(), n_words).join(found.join(items, "row"), "row", "left").select(
+    counted = documents.select(row_identity(), n_words)
+    return counted.join(found.join(items, "row"), "row", "left").select(
         "row.doc_id",
         "n_words",
         matches.alias("matches"),

@@ -3,7 +3,7 @@
 A label says nothing about where in a long text its cause lies, and free embeddings of rare words
 would just memorise the training texts. So only frequent words and characters get a learnt vector
 of their own, and all of them get two numbers that say how they are spread over the two classes.
-In training those numbers leave out the very document at hand, which is how a new one will find them.
+In training those numbers leave out the very document at hand, as they will for a new one.
 """
 
 from dataclasses import dataclass
@@ -77,9 +77,16 @@ class Embeddings:
 
 
 class _Table:
-    """The features of the ``keys`` that the words of some texts have. The last entry is the unknown."""
-
-    def __init__(self, keys, offsets, texts: Words, labels: np.ndarray, random: np.random.Generator):
+    """The features of the ``keys`` of some texts' words. The last entry is for unknown keys."""
+
+    def __init__(
+        self,
+        keys: np.ndarray,
+        offsets: np.ndarray,
+        texts: Words,
+        labels: np.ndarray,
+        random: np.random.Generator,
+    ):
         numbers, distinct = pd.factorize(keys)
         self._keys = pd.Index(distinct)
         negative, positive = _holders(numbers, offsets, texts, labels, len(distinct) + 1)

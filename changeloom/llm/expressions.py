@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ROWS_PER_SALT = 100_000
-_BROADCAST_ROWS = 500_000
+_BROADCAST_BYTES, _ROW_BYTES = 32 << 20, 64
 
 
 def lower_ascii(text: Column) -> Column:
@@ -16,8 +16,10 @@ def lower_ascii(text: Column) -> Column:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Narrow, stored rows marked for a broadcast if a count shows that they are few."""
-    return F.broadcast(rows) if rows.count() <= _BROADCAST_ROWS else rows
+    """Stored rows of numbers and strings, marked for a broadcast if their measured size allows."""
+    strings = [name for name, kind in rows.dtypes if kind == "string"]
+    (size,) = rows.agg(F.sum(F.octet_length(F.concat_ws("", *strings)) + _ROW_BYTES)).first()
+    return F.broadcast(rows) if (size or 0) <= _BROADCAST_BYTES else rows
 
 
 def salted_join(

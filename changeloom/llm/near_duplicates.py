@@ -33,7 +33,7 @@ _BLOCK_BYTES = 3 << 20
 
 @dataclass(frozen=True)
 class Likeness:
-    """Two documents are linked if their shingles of so many ``words`` have this Jaccard ``percent``.
+    """Documents are linked if their shingles of so many ``words`` have this Jaccard ``percent``.
 
     A link is never false. One at the very threshold is found with a chance of ``recall``, and one
     above it more surely still. ``leaf_size`` documents at most are compared in one block.
@@ -96,7 +96,7 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
 
 @dataclass(frozen=True)
 class _Comparison:
-    """The exact comparison of the members of leaves, whose ``doc_id`` and ``text`` are in ``texts``."""
+    """The exact comparison of the members of leaves; ``texts`` has their ids and texts."""
 
     texts: DataFrame
     likeness: Likeness
@@ -124,12 +124,13 @@ class _Comparison:
         return smallest_reachable(links.union(roots), self.scratch)
 
     def _links(self, tiles: DataFrame) -> DataFrame:
-        """Link the members of each ``home`` and ``tile`` to the smallest that they lead to there."""
+        """Link each member of a ``home`` and ``tile`` to the smallest that it leads to there."""
         likeness = self.likeness
 
         def work(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             for batch in whole_groups(batches, "tile", "text", 1 << 20):
-                sets, ids = ShingleSets.of(batch["text"], likeness.words), batch["doc_id"].to_numpy()
+                sets = ShingleSets.of(batch["text"], likeness.words)
+                ids = batch["doc_id"].to_numpy()
                 firsts = [
                     start + sets.between(start, stop).first_linked(likeness.percent)
                     for start, stop in runs(batch["tile"].to_numpy())
@@ -146,7 +147,8 @@ class _Comparison:
         rooted = crowds.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         rooted = self.scratch.table(rooted.withColumn("root", F.coalesce("root", "doc_id")))
         classes = rooted.groupBy("home", "root").count().groupBy("home")
-        largest = classes.agg(F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("size"))
+        main = F.max(F.struct("count", "root")).alias("main")
+        largest = classes.agg(main, F.sum("count").alias("size"))
         divided = self.scratch.table(largest.where("main.count < size"))
         marked = salted_join(rooted, divided, "home", "size", F.xxhash64("doc_id"))
         return self.scratch.table(marked.selectExpr(*crowds.columns, "root <> main.root AS stray"))
@@ -164,7 +166,7 @@ class _Comparison:
         schema = "home long, doc_id long, size long, shingle long"
         shingles = map_texts(crowds.select(member).join(self.texts, "doc_id"), work, schema)
         holders = shingles.groupBy("home", "shingle").agg(
-            F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size")
+            F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ("doc_id", "size"))
         )
         private = holders.where("holders = 1").groupBy(*member, "size").count()
         hopeless = private.where(f"100 * (size - count) < {self.likeness.percent} * size")

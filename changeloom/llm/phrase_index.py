@@ -27,7 +27,7 @@ def words_of(text: Column) -> Column:
 
 
 def row_identity() -> Column:
-    """The ``doc_id`` and a hash of the text, which tells apart rows that share an id or have none."""
+    """The ``doc_id`` and a hash of the text, to tell apart rows that share an id or have none."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row")
 
 
@@ -64,15 +64,16 @@ class PhraseIndex:
         """Find each ``phrase``, which is lower-case words with single spaces between them.
 
         A match has the phrase's words in order, with at most ``slop`` other words among them. Each
-        distinct document row with a match gives its ``row_identity`` as ``row``, and its ``matches``:
-        the ``start``, ``length`` and ``phrase`` of the shortest match from each word on, in order.
+        distinct document row with a match gives its ``row_identity`` and its ``matches``: the
+        ``start``, ``length`` and ``phrase`` of the shortest match from each word on, in order.
         """
         with Scratch(self.postings.sparkSession) as scratch:
             places = self._places(phrases.select("phrase").distinct(), slop, scratch)
             in_order = F.sort_array(F.collect_set(F.struct("start", "phrase")))
             places = scratch.table(places.groupBy("document").agg(in_order.alias("places")))
             texts = self.documents.select("doc_id", "text", _document())
-            texts = texts.join(broadcast_if_small(places.select("document")), "document", "left_semi")
+            wanted = broadcast_if_small(places.select("document"))
+            texts = texts.join(wanted, "document", "left_semi")
             words = evaluated_once(words_of(F.col("text"))).alias("words")
             checked = texts.join(places, "document").select(row_identity(), "places", words)
             measured = F.transform("places", lambda place: _measured(place, F.col("words"), slop))
@@ -99,8 +100,9 @@ class PhraseIndex:
         return starts.select("document", start, "phrase").where("start >= 0")
 
     def _probes(self, phrases: DataFrame, scratch: Scratch) -> DataFrame:
-        """Per phrase its ``rarest`` term, that one's ``offset`` and the ``gap`` to the ``second``."""
-        words = phrases.select("phrase", F.posexplode(F.split("phrase", " ")).alias("offset", "word"))
+        """Per phrase its ``rarest`` term with its ``offset``, and the ``gap`` to the ``second``."""
+        each_word = F.posexplode(F.split("phrase", " ")).alias("offset", "word")
+        words = phrases.select("phrase", each_word)
         terms = scratch.table(words.select("phrase", "offset", F.xxhash64("word").alias("term")))
         used = self.postings.join(broadcast_if_small(terms.select("term")), "term", "left_semi")
         counted = terms.join(used.groupBy("term").count(), "term", "left")

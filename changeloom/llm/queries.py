@@ -18,6 +18,7 @@ from changeloom.llm.katz import train_and_score
 from changeloom.llm.near_duplicates import Likeness, near_duplicate_classes
 from changeloom.llm.pivot_search import quantize, top_inner_products
 from changeloom.llm.repeats import repeated_spans
+from changeloom.llm.scratch import read_table
 from changeloom.llm.sharding import assign_shards
 from changeloom.llm.token_files import write_token_files
 from changeloom.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
@@ -35,11 +36,6 @@ URL_RULES = (
 )
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a third of them held out of the training."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")

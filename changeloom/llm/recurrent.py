@@ -45,7 +45,9 @@ class AttentiveGru:
         }
         self.weights |= {"bias": np.zeros((2, 3 * hidden, 1), dtype), "offset": np.zeros(1, dtype)}
 
-    def logits(self, inputs: np.ndarray, real: np.ndarray, trace: Trace | None = None) -> np.ndarray:
+    def logits(
+        self, inputs: np.ndarray, real: np.ndarray, trace: Trace | None = None
+    ) -> np.ndarray:
         """The logit of each sequence. Only the steps marked as ``real`` get attention."""
         weights, hidden, (steps, _, count) = self.weights, self._hidden, inputs.shape
         state = np.zeros((2, hidden, count), inputs.dtype)

@@ -36,7 +36,7 @@ _OWNER = "owner struct<id: long, tag: long>"
 
 
 def repeated_spans(documents: DataFrame, length: int = 200, crowd: int = 4096) -> DataFrame:
-    """The documents with the ``spans`` of bytes that lie in a repeated window, and the rest, ``kept``.
+    """The documents with the ``spans`` of bytes in repeated windows, and the rest as ``kept``.
 
     A window of ``length`` UTF-8 bytes is repeated if it also starts anywhere else, in the same text
     or another; every occurrence counts, and no window crosses the end of a text. The spans are
@@ -131,8 +131,8 @@ class _Search:
         """What ``_compare`` gives, for segments that are too many to be sorted together."""
         deeper = self.repeated(crowded.select("owner", "text"), anchor_sizes)
         whole = F.expr(f"array(struct(0 AS start, length(text) - {self.length - 1} AS stop))")
-        narrow = crowded.select("owner", "copies", F.when(F.col("copies") > 1, whole).alias("whole"))
-        joined = narrow.join(deeper, "owner", "left")
+        whole = F.when(F.col("copies") > 1, whole).alias("whole")
+        joined = crowded.select("owner", "copies", whole).join(deeper, "owner", "left")
         return joined.select("owner", "copies", F.coalesce("whole", "runs").alias("runs"))
 
     def _segments(self, texts: DataFrame, anchor_bytes: int) -> DataFrame:
@@ -207,7 +207,7 @@ def _with_cuts(
 
 
 def _anchor_places(data: np.ndarray, windows: int, choices: int, anchor_bytes: int) -> np.ndarray:
-    """For each window, the first of its ``choices`` places at which the hash of some bytes is least."""
+    """For each window, the first of its ``choices`` places with the least hash of some bytes."""
     eight_bytes = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
     # Shifted up, the factor lets no byte beyond a short anchor into the product.
     factor = np.uint64((0x9E3779B97F4A7C15 << 8 * max(8 - anchor_bytes, 0)) % 2**64)
@@ -235,7 +235,7 @@ def _fingerprints(data: np.ndarray, places: np.ndarray, size: int) -> np.ndarray
 
 
 def _repeated_runs(segments: pa.Array, copies: np.ndarray, length: int) -> pa.ListArray:
-    """For each segment, the runs of its windows that occur twice among all copies of the segments."""
+    """For each segment, the runs of its windows that occur twice among all copies of all."""
     data, offsets = text_bytes(segments)
     windows = np.diff(offsets) - length + 1
     is_window, is_repeated = np.zeros(len(data), bool), np.zeros(len(data), bool)

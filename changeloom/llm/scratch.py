@@ -1,4 +1,4 @@
-"""Intermediate tables in the folder that all executors share, which survive a lost executor."""
+"""Parquet tables, and intermediate ones in the shared folder that survive a lost executor."""
 
 from typing import Self
 
@@ -18,6 +18,11 @@ LARGE_ROWS = {
 }
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of a data folder."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
 def write_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write rows as Parquet to a new path, free the shuffles behind them and read them back."""
     spark = rows.sparkSession

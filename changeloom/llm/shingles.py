@@ -25,7 +25,7 @@ class ShingleSets:
 
     @classmethod
     def of(cls, texts: pa.Array, size: int) -> Self:
-        """The runs of ``size`` words in each text. Fewer words are one shingle, and none are none."""
+        """The runs of ``size`` words in each text. Fewer words, if any, are one shingle."""
         words = split_words(texts, WHITE_SPACE)
         lengths = words.lengths
         counts = np.where(lengths > 0, np.maximum(lengths - size + 1, 1), 0)

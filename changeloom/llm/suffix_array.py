@@ -56,8 +56,8 @@ def _smaller_than_successor(text: np.ndarray) -> np.ndarray:
     return np.repeat(np.append(values[:-1] < values[1:], False), np.diff(starts, append=len(text)))
 
 
-def _induce(order: np.ndarray, buckets: np.ndarray, text: np.ndarray, is_larger: np.ndarray) -> None:
-    """Fill the front of each bucket with its larger suffixes, as the scan meets their successors."""
+def _induce(order: np.ndarray, buckets: np.ndarray, text: np.ndarray, is_larger: np.ndarray):
+    """Fill the front of each bucket with its larger suffixes as the scan meets their successors."""
     free = buckets[:-1].copy()
     for byte in np.flatnonzero(np.diff(buckets)):
         scanned, end = buckets[byte], buckets[byte + 1]

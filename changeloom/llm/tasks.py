@@ -1,8 +1,10 @@
 """Run numpy code inside Spark tasks, on Arrow batches of bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing
 from pathlib import Path
 from urllib.parse import unquote
 
@@ -20,28 +22,19 @@ from changeloom.llm.scratch import hadoop_path
 from changeloom.operators.reuse import scratch_folder
 
 _ARCHIVE = "changeloom-tasks.zip"
+_shipping = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Let the executors import this library whether or not it is installed there."""
-    context = spark.sparkContext
-    if any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    package, archive = Path(changeloom.__file__).parent, io.BytesIO()
-    if not package.is_dir():
-        # It runs from an archive, which spark-submit has already handed out.
-        return
-    with zipfile.ZipFile(archive, "w") as zipped:
-        for source in package.rglob("*.py"):
-            zipped.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{scratch_folder(spark)}/{_ARCHIVE}"
-    files, located = hadoop_path(spark, path)
-    stream = files.create(located, False)
-    try:
-        stream.write(archive.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(files.makeQualified(located).toString())
+    context, package = spark.sparkContext, Path(changeloom.__file__).parent
+    with _shipping:
+        # A library that runs from an archive has been handed out by spark-submit.
+        if package.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            files, located = hadoop_path(spark, f"{scratch_folder(spark)}/{_ARCHIVE}")
+            with closing(files.create(located, False)) as stream:
+                stream.write(_zipped(package))
+            context.addPyFile(files.makeQualified(located).toString())
 
 
 def spread(rows: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -130,3 +123,11 @@ def map_groups(
 
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def _zipped(package: Path) -> bytes:
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as zipped:
+        for source in package.rglob("*.py"):
+            zipped.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    return archive.getvalue()

@@ -42,11 +42,11 @@ class Training:
     documents_per_class: int = 20_000
     bytes_per_class: int = 8 << 20
     hidden: int = 16
-    passes: int = 3
-    steps: int = 80
+    passes: int = 5
+    steps: int = 140
     batch: int = 32
     rate: float = 0.02
-    embedding_rate: float = 0.3
+    embedding_rate: float = 0.03
     seed: int = 0
 
 
@@ -119,26 +119,33 @@ class ToxicityModel:
         sequences[~real] = 0
         return self._network.logits(sequences.swapaxes(1, 2), real, trace)
 
-    def _fit(self, windows: Windows, lexicon: Lexicon, toxic: np.ndarray, training: Training, random):
+    def _fit(
+        self,
+        windows: Windows,
+        lexicon: Lexicon,
+        toxic: np.ndarray,
+        training: Training,
+        random: np.random.Generator,
+    ) -> None:
         optimiser, is_toxic = Adam(self._network.weights), toxic[windows.text]
         # Until the network can tell, the worst window is one around the most suspect word.
         suspicion = np.append(self._embeddings.inputs(lexicon)[:, 0], 0)
         values = np.concatenate([suspicion[words].max(axis=0) for words in windows.in_batches()])
         values = values + 1e-3 * random.random(len(values))
         # Every window of a clean text is clean. The weights undo the sampling of the classes.
-        shares = np.repeat([self._prior, (1 - self._prior) / 2, (1 - self._prior) / 2], training.batch)
+        clean = (1 - self._prior) / 2
+        weights = np.repeat([self._prior, clean, clean], training.batch) / training.batch
         for done in range(training.passes):
             worst = windows.worst(self._logits(windows, lexicon) if done else values)
             pools = (worst[is_toxic[worst]], worst[~is_toxic[worst]], np.flatnonzero(~is_toxic))
             for _ in range(training.steps):
                 chosen = np.concatenate([random.choice(pool, training.batch) for pool in pools])
-                gradients = self._descend(
-                    lexicon, windows.words(chosen), is_toxic[chosen], shares / training.batch, training
-                )
+                words = windows.words(chosen)
+                gradients = self._descend(lexicon, words, is_toxic[chosen], weights, training)
                 optimiser.step(gradients, training.rate / 2**done)
 
     def _descend(self, lexicon: Lexicon, words, toxic, weights, training: Training) -> dict:
-        """Lower the cross-entropy of some windows in the embeddings, and give its other gradients."""
+        """Lower some windows' cross-entropy in the embeddings, and give the other gradients."""
         real, trace = words != _PADDING, Trace()
         used, words[real] = np.unique(words[real], return_inverse=True)
         lexicon = lexicon.take(used)
@@ -164,8 +171,10 @@ def train_toxicity(
     sizes = texts.groupBy("doc_id").agg(
         F.sum(F.octet_length("text")).alias("size"), F.min(F.xxhash64("text")).alias("lot")
     )
+    first_copy = F.min(F.struct("size", "doc_id")).alias("copy")
+    distinct = sizes.join(known, "doc_id").groupBy("lot", "toxic").agg(first_copy)
     with Scratch(documents.sparkSession) as scratch:
-        labelled = scratch.table(sizes.join(known, "doc_id"))
+        labelled = scratch.table(distinct.select("lot", "toxic", "copy.*"))
         (prior,) = labelled.agg(F.avg("toxic")).first()
         chosen = pa.concat_tables(_sample(labelled, toxic, training) for toxic in (0, 1))
     sample = texts.join(F.broadcast(documents.sparkSession.createDataFrame(chosen)), "doc_id")
@@ -192,22 +201,25 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "scor
     return spread(documents).withColumn(name, score.asNondeterministic()("text"))
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The documents, with all their columns, that score below the threshold."""
     score = f"score_{uuid.uuid4().hex}"
     return score_toxicity(documents, model, score).where(F.col(score) < threshold).drop(score)
 
 
 def _sample(labelled: DataFrame, toxic: int, training: Training) -> pa.Table:
-    fitting = labelled.where((F.col("toxic") == toxic) & (F.col("size") <= training.bytes_per_class))
-    drawn = fitting.orderBy("lot", "doc_id").limit(training.documents_per_class).toArrow()
-    room, taken, lots = training.bytes_per_class, [], set()
-    for number, (size, lot) in enumerate(zip(drawn["size"].to_pylist(), drawn["lot"].to_pylist())):
-        if size <= room and lot not in lots:
-            room -= size
-            taken.append(number)
-            lots.add(lot)
-    return drawn.select(["doc_id", "toxic"]).take(pa.array(taken, pa.int64()))
+    fitting = labelled.where(f"toxic = {toxic} AND size <= {training.bytes_per_class}")
+    # The lots are spread evenly, so the lowest are among these and no other has to be sorted.
+    share = min(4 * training.documents_per_class / max(fitting.count(), 1), 1)
+    lowest = fitting.where(F.col("lot") <= (share - 0.5) * 2.0**64)
+    drawn = lowest.orderBy("lot").limit(training.documents_per_class).toArrow()
+    room, is_taken = training.bytes_per_class, []
+    for size in drawn["size"].to_pylist():
+        is_taken.append(size <= room)
+        room -= size * is_taken[-1]
+    return drawn.select(["doc_id", "toxic"]).filter(pa.array(is_taken, pa.bool_()))
 
 
 def _originals(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:

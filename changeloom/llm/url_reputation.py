@@ -3,7 +3,7 @@
 A host's share of bad pages has a beta prior centred on the estimate for its registered domain,
 whose own prior is centred on that for its public suffix, and that on the share among all pages.
 How strongly each level is drawn to its parent is fitted to the labelled pages by the method of
-moments. A host with few labels thus inherits its domain's reputation, and one with many has its own.
+moments. A host with few labels thus inherits its domain's reputation, and one with many earns one.
 """
 
 import re
@@ -44,7 +44,7 @@ class Policy:
 
 
 def url_parts(url: Column) -> dict[str, Column]:
-    """The ``host``, with A-Z in lower case, and ``path``; both empty for null or without ``://``."""
+    """The ``host``, with A-Z in lower case, and ``path``; empty for null or without ``://``."""
     pattern, url = r"://([^/?#]*)([^?#]*)", F.coalesce(url, F.lit(""))
     host, path = (F.regexp_extract(url, pattern, group) for group in (1, 2))
     return {"host": lower_ascii(host), "path": path}
@@ -77,7 +77,9 @@ def judge_urls(
 def _reputations(pages: DataFrame, policy: Policy, scratch: Scratch) -> DataFrame:
     """Per host: its pages, the posterior mean of its share of bad ones and a bound below that."""
     counted = pages.groupBy("host").agg(
-        F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")
+        F.count("*").alias("pages"),
+        F.count("bad").alias("labelled"),
+        F.count_if("bad").alias("bad"),
     )
     hosts = scratch.table(counted.withColumns(_ancestors(F.col("host"), policy.suffixes)))
     sums = [F.count("*").alias("children"), *(F.sum(n).alias(n) for n in ("labelled", "bad"))]

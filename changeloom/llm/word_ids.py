@@ -66,7 +66,7 @@ class WordBlocks:
 
     @classmethod
     def of(cls, documents: DataFrame, block_bytes: int, scratch: Scratch) -> Self:
-        """Split documents with a ``doc_id``, a ``text`` and a boolean ``training`` at white space."""
+        """Split the ``text`` of documents with a boolean ``training`` at white space."""
 
         def work(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             first_block = TaskContext.get().partitionId() << 32
@@ -91,7 +91,7 @@ class WordBlocks:
         return ranked.withColumn("id", F.col("id") + _FIRST_WORD)
 
     def encoded(self, vocabulary: DataFrame, scratch: Scratch) -> DataFrame:
-        """The blocks with their ``tokens`` as ids of a vocabulary, and ``END`` after each document."""
+        """The blocks with their ``tokens`` as ids of a vocabulary, and ``END`` after each text."""
 
         def work(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             for row in single_rows(batches):

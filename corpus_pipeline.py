@@ -13,9 +13,9 @@ from changeloom.llm import bpe
 from changeloom.llm.chunks import tokenizer_file
 from changeloom.llm.decontamination import drop_contaminated
 from changeloom.llm.near_duplicates import Likeness, drop_near_duplicates
-from changeloom.llm.queries import BYTE_TOKENIZER, read_table
+from changeloom.llm.queries import BYTE_TOKENIZER
 from changeloom.llm.repeats import remove_repeats
-from changeloom.llm.scratch import Scratch, keep
+from changeloom.llm.scratch import Scratch, keep, read_table
 from changeloom.llm.toxicity import drop_toxic, train_toxicity
 
 
@@ -30,7 +30,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 200 bytes that occurs twice, and drop the documents that this empties."""
+    """Cut out every string of 200 bytes that occurs twice, and drop the emptied documents."""
     return remove_repeats(docs, length=200, if_cut={"n_chars": F.length})
 
 
@@ -40,7 +40,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each ``doc_id`` with its ``n_tokens`` and ``ids``, and a digest of the text they decode to."""
+    """Each ``doc_id`` with its ``n_tokens`` and ``ids``, and a digest of their decoded text."""
     encoded = bpe.encode(docs, tokenizer_file(BYTE_TOKENIZER), with_decoded=True)
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     return encoded.select("doc_id", n_tokens, "ids", F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -14,7 +14,7 @@ from changeloom.llm.chunks import tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support.compare import assert_same_rows, rows_of
 
-FRAGMENTS = [*" \n\t\r\x0b\x85\xa0\u2003aZé×ß日1.,'|<\u0301\u0338", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x85\xa0\u2003aZé×ß日17.,'|<\u0301\u0338", "'s", "'ll", "<|endoftext|>"]
 TEXTS = st.one_of(st.text(), st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
 
 

@@ -49,7 +49,7 @@ def planted():
     rng = random.Random(1)
     quotes = [prose(rng, 25) for _ in range(3)]
     items = [(2, quotes[0]), (10, quotes[0]), (3, quotes[1]), (None, quotes[2]), (4, "Two, words!")]
-    items += [(5, "one"), (6, "ÉTÉ"), (7, None), (8, "?!"), (9, "never seen anywhere"), (3, quotes[1])]
+    items += [(5, "one"), (6, "ÉTÉ"), (7, None), (8, "?!"), (9, "never seen"), (3, quotes[1])]
     texts = [
         *ODD_TEXTS,
         f"{prose(rng, 30_000)} {quotes[0]}",
@@ -62,9 +62,9 @@ def planted():
     return [*enumerate(texts), (3, "one"), (3, "clean"), (None, quotes[0]), (None, None)], items
 
 
-@pytest.mark.parametrize("broadcast_rows", [500_000, -1])
-def test_contamination_equals_a_scan(spark, planted, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(expressions, "_BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("broadcast_bytes", [10**7, -1])
+def test_contamination_equals_a_scan(spark, planted, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(expressions, "_BROADCAST_BYTES", broadcast_bytes)
     rows, items = planted
     found = find_contamination(documents(spark, rows), benchmark(spark, items))
     assert_same_rows(rows_of(found), list(scanned(rows, items, 10)))
@@ -88,7 +88,9 @@ def test_a_stored_index_gives_every_phrase_and_proximity_match(spark, out, slop)
     assert PhraseIndex.build(frame, out).postings.count() == 20 * 150
     wanted = spark.createDataFrame([(phrase,) for phrase in phrases], "phrase string")
     found = PhraseIndex.open(spark, out, frame).search(wanted, slop).select("row.*", "matches")
-    expected = [{"doc_id": n, "matches": [*nearby_matches(t.split(), phrases, slop)]} for n, t in rows]
+    expected = [
+        {"doc_id": n, "matches": [*nearby_matches(text.split(), phrases, slop)]} for n, text in rows
+    ]
     assert_same_rows(rows_of(found), expected)
 
 

@@ -68,7 +68,8 @@ class PlainKatz:
 
 def assert_scores(frame, rows, plain):
     found = sorted(rows_of(frame.drop("held_out")), key=lambda row: str(row["doc_id"]))
-    assert found == [{"doc_id": n, **plain.row(text)} for n, text in sorted(rows, key=lambda r: str(r[0]))]
+    in_order = sorted(rows, key=lambda row: str(row[0]))
+    assert found == [{"doc_id": n, **plain.row(text)} for n, text in in_order]
 
 
 def test_discounts_follow_good_turing_and_free_the_share_of_the_singletons():
@@ -86,7 +87,8 @@ def test_scores_equal_the_definition_however_the_work_is_divided(spark, out, siz
     texts += [" hot pair ".join(["", *prose(rng, 20).split()]) for _ in range(300)] + [""] * 400
     rows = [*enumerate(texts), (5, texts[5]), (None, "one two words")]
     plain = PlainKatz(text for n, text in rows if n is not None and n % 3)
-    assert_scores(train_and_score(documents(spark, rows), F.expr("doc_id % 3 > 0"), out, sizes), rows, plain)
+    scores = train_and_score(documents(spark, rows), F.expr("doc_id % 3 > 0"), out, sizes)
+    assert_scores(scores, rows, plain)
     assert len(KatzModel(spark, out).parameters().placement.crowded_keys) > 0
 
 

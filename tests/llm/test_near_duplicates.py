@@ -28,8 +28,9 @@ def all_pairs(rows, likeness):
     for (a, left), (b, right) in combinations([s for s in sets if s[0] is not None and s[1]], 2):
         if b not in classes[a] and 100 * len(left & right) >= likeness.percent * len(left | right):
             classes |= dict.fromkeys(united := classes[a] | classes[b], united)
+    roots = {doc_id: min(members) for doc_id, members in classes.items()}
     return [
-        {"doc_id": n, "n_shingles": len(own), "component_id": min(classes[n]), "kept": n == min(classes[n])}
+        {"doc_id": n, "n_shingles": len(own), "component_id": roots[n], "kept": n == roots[n]}
         for n, own in sets
     ]
 
@@ -48,7 +49,7 @@ def numbers(start, stop):
 def test_planted_and_odd_rows_equal_all_pairs(spark):
     rng, likeness = random.Random(1), Likeness(words=3, percent=85)
     originals, long_text = [prose(rng, 120) for _ in range(25)], prose(rng, 40_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, *originals, *originals[:3], long_text, edited(rng, long_text, 99)]
+    texts = [*ODD_TEXTS * 2, *originals, *originals[:3], long_text, edited(rng, long_text, 99)]
     texts += [edited(rng, text, rng.randint(1, 6)) for text in originals * 3]
     # A chain whose ends have nothing in common, a pair at the threshold and one just below it.
     texts += [numbers(start, start + 100) for start in range(0, 150, 5)]
@@ -90,7 +91,8 @@ def test_components_of_long_paths_and_stars_get_their_smallest_node(spark):
     path = random.Random(3).sample(range(300), 300)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(500, 600)), (700, 700)]
     with Scratch(spark) as scratch:
-        roots = smallest_reachable(spark.createDataFrame(links, "a long, b long"), scratch).collect()
+        edges = spark.createDataFrame(links, "a long, b long")
+        roots = smallest_reachable(edges, scratch).collect()
     expected = [(n, 0) for n in range(1, 300)] + [(n, 500) for n in [*range(501, 600), 999]]
     assert sorted(map(tuple, roots)) == expected
 

@@ -10,8 +10,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from changeloom.llm.chunks import tokenizer_file
-from changeloom.llm.queries import BYTE_TOKENIZER, read_table
-from changeloom.llm.scratch import keep
+from changeloom.llm.queries import BYTE_TOKENIZER
+from changeloom.llm.scratch import keep, read_table
 from tests.llm.corpora import documents, prose
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -47,9 +47,10 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, out):
         docs = keep(stage(spark, docs, data_dir))
         assert docs.dtypes == kinds
         sized = [(n, text, None if text is None else len(text)) for n, text in clean + others]
-        assert_same_rows(rows_of(docs), [dict(zip(("doc_id", "text", "n_chars"), r)) for r in sized])
+        names = ("doc_id", "text", "n_chars")
+        assert_same_rows(rows_of(docs), [dict(zip(names, row)) for row in sized])
     library = Tokenizer.from_file(str(tokenizer_file(BYTE_TOKENIZER)))
-    expected = [{"doc_id": n, "ids": library.encode(text or "").ids} for n, text in clean + shortened]
+    expected = [{"doc_id": n, "ids": library.encode(t or "").ids} for n, t in clean + shortened]
     assert_same_rows(rows_of(encode(spark, docs, data_dir)), expected)
 
 

@@ -20,7 +20,7 @@ def vectors(spark, rows):
 
 def best_of_all(asking, rows, k):
     for query_id, query in asking:
-        scores = [(-math.sumprod(*zip(*zip(query, v), (0, 0))), n) for n, v in rows if n != query_id]
+        scores = [(-sum(a * b for a, b in zip(query, v)), n) for n, v in rows if n != query_id]
         for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1):
             yield {"query_id": query_id, "rank": rank, "vec_id": vec_id, "score": -score}
 
@@ -28,7 +28,8 @@ def best_of_all(asking, rows, k):
 def test_many_blocks_with_many_ties_give_the_exact_result(spark):
     rng = random.Random(1)
     rows = [(n, [rng.randint(-3, 3) for _ in range(3)] if n % 3 else [2, 2, 2]) for n in range(900)]
-    found = top_inner_products(vectors(spark, rows[::20]), vectors(spark, rows), 7, 4, block_rows=100)
+    asking, candidates = vectors(spark, rows[::20]), vectors(spark, rows)
+    found = top_inner_products(asking, candidates, k=7, pivots=4, block_rows=100)
     assert_same_rows(rows_of(found), list(best_of_all(rows[::20], rows, 7)))
 
 
@@ -37,7 +38,8 @@ def test_most_of_a_clustered_block_is_never_scored(scale):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(20, 8))
     centres *= 500 / np.linalg.norm(centres, axis=1, keepdims=True)
-    points = ((centres[np.arange(3000) % 20] + rng.normal(0, 5, (3000, 8))) * scale).astype(np.int64)
+    points = centres[np.arange(3000) % 20] + rng.normal(0, 5, (3000, 8))
+    points = (points * scale).astype(np.int64)
     table = PivotTable.build(np.arange(3000), points, pivots=16)
     for number in range(0, 3000, 97):
         best = table.search(points[number], 10, number)
@@ -50,7 +52,8 @@ def test_odd_rows_have_their_defined_result(spark):
     usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [0, 0, 5]), (5, [2, 2]), (6, [2**31, -(2**31)])]
     others = [(1, [1, 2]), (5, [1, 9]), (7, None), (8, [1, None]), (None, [9, 9])]
     frame = vectors(spark, usable + others)
-    assert_same_rows(rows_of(top_inner_products(frame, frame, 20)), list(best_of_all(usable, usable, 20)))
+    found = top_inner_products(frame, frame, 20)
+    assert_same_rows(rows_of(found), list(best_of_all(usable, usable, 20)))
 
 
 def test_a_score_beyond_a_long_is_the_nearest_long():

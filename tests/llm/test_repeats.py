@@ -29,7 +29,8 @@ def counted(rows, length):
             if counts[window] > 1:
                 goes[start : start + length] = b"\1" * length
         spans = [{"start": run.start(), "stop": run.end()} for run in re.finditer(b"\1+", goes)]
-        yield {"doc_id": doc_id, "spans": spans, "kept": bytes(b for b, g in zip(text, goes) if not g)}
+        kept = bytes(byte for byte, is_gone in zip(text, goes) if not is_gone)
+        yield {"doc_id": doc_id, "spans": spans, "kept": kept}
 
 
 @settings(max_examples=300, deadline=None, database=None)

@@ -58,7 +58,8 @@ def test_odd_and_repeated_rows_all_get_a_slot_and_are_written_in_order(spark, ou
     assert Counter((row["doc_id"], row["text"]) for row in found) == Counter(rows)
     write_shards(assigned, out)
     files = sorted(Path(out, "shard=1").glob("*.parquet"))
-    assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == [*range(9)]
+    slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+    assert slots == list(range(9))
 
 
 def test_no_rows_give_no_rows(spark):

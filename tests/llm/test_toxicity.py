@@ -93,7 +93,8 @@ def test_a_score_depends_on_the_text_alone_and_odd_rows_stay(spark, model):
         assert (row["score"] == 0) == (not (row["text"] or "").strip())
     kept = drop_toxic(frame, model)
     assert kept.columns == frame.columns
-    assert sorted((row.doc_id, row.score) for row in kept.collect()) == sorted((n, "x") for n, _ in rows[:-2])
+    assert dict(kept.select("doc_id", "score").collect()) == {n: "x" for n, _ in rows[:-2]}
+    assert kept.count() == len(rows) - 2
     assert drop_toxic(documents(spark, []), model).count() == 0
 
 

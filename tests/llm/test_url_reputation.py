@@ -18,12 +18,19 @@ def pages(spark, labelled_urls):
 
 
 def site(host, bad, good, unlabelled=1):
-    return [(f"http://{host}/", label) for label in [True] * bad + [False] * good + [None] * unlabelled]
+    labels = [True] * bad + [False] * good + [None] * unlabelled
+    return [(f"http://{host}/", label) for label in labels]
 
 
 def test_the_longest_fitting_rule_decides(spark):
     cases = [
-        ("https://WWW.Example.COM/en/a?q=/fr/#x", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
+        (
+            "https://WWW.Example.COM/en/a?q=/fr/#x",
+            "www.example.com",
+            "/en/a",
+            "www.example.com/en/",
+            "allow",
+        ),
         ("http://a.example.com/en/", "a.example.com", "/en/", "example.com/en/", "block"),
         ("http://badexample.com/en/", "badexample.com", "/en/", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
