@@ -13,6 +13,7 @@ import json
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import reduce
 from typing import Self
 
 import numpy as np
@@ -40,14 +41,16 @@ _SCORES = (
 
 @dataclass(frozen=True)
 class Sizes:
-    """What one task holds at a time. The results do not depend on it.
+    """How the work is divided. The results do not depend on it.
 
     Each block sends a packet to each shard, so a larger corpus is better served by larger sizes.
-    A task needs some 30 bytes of memory per byte of a block and 250 per token of a shard.
+    A task needs some 30 bytes of memory per byte of a block and 250 per token of a shard. The
+    blocks are scored in ``passes``, and only the questions and answers of one are on disk at a time.
     """
 
     block_bytes: int = 6 << 20
     shard_tokens: int = 750_000
+    passes: int = 3
 
 
 def good_turing_discounts(ngrams_with_count: np.ndarray) -> np.ndarray:
@@ -277,19 +280,26 @@ def _score(model: KatzModel, corpus: DataFrame, sizes: Sizes, scratch: Scratch)
 
     # A corpus far larger than the model asks in several turns, each with its copy of the shard.
     (tokens,) = corpus.select(F.explode("n_tokens")).agg(F.sum("col")).first()
-    turns = math.ceil((tokens or 1) / (1.5 * placement.shards * sizes.shard_tokens))
-    turn = F.pmod(F.hash("block"), F.lit(turns))
-    asked = map_batches(corpus.select("block", "tokens"), ask, _PACKETS).withColumn("turn", turn)
+    turns = math.ceil((tokens or 1) / (sizes.passes * placement.shards * sizes.shard_tokens))
     ngrams, backoffs = (
         model.table(name).select("shard", "packet", F.lit(name).alias("table"))
         for name in ("ngrams", "backoffs")
     )
     stored = ngrams.union(backoffs).withColumn("turn", F.expr(f"explode(sequence(0, {turns - 1}))"))
-    meeting = asked.groupBy("shard", "turn").cogroup(stored.groupBy("shard", "turn"))
-    answers = map_groups(meeting, lambda *tables: _answer(*tables, placement), _PACKETS)
-    answers = scratch.table(answers, **LARGE_ROWS)
-    answered = corpus.groupBy("block").cogroup(answers.groupBy("block"))
-    return keep(map_groups(answered, lambda *tables: _evaluate(*tables, parameters), _SCORES))
+
+    def one_pass(number: int) -> DataFrame:
+        blocks = corpus.where(F.pmod(F.xxhash64("block"), F.lit(sizes.passes)) == number)
+        asked = map_batches(blocks.select("block", "tokens"), ask, _PACKETS)
+        asked = asked.withColumn("turn", F.pmod(F.hash("block"), F.lit(turns)))
+        meeting = asked.groupBy("shard", "turn").cogroup(stored.groupBy("shard", "turn"))
+        answers = map_groups(meeting, lambda *tables: _answer(*tables, placement), _PACKETS)
+        answers = scratch.table(answers, **LARGE_ROWS)
+        answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        scores = keep(map_groups(answered, lambda *tables: _evaluate(*tables, parameters), _SCORES))
+        scratch.release(answers)
+        return scores
+
+    return reduce(DataFrame.union, map(one_pass, range(sizes.passes)))
 
 
 class _Questions:
