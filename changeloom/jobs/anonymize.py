@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changeloom.jobs.documents import follow_documents
 from changeloom.model import ACTION, TOPIC
 from changeloom.operators import masking
+from changeloom.operators.faults import with_faults
 from changeloom.operators.records import sift_latest
 from changeloom.operators.tables import faulty, sound, without_deleted
 from changeloom.plans import anonymize
@@ -21,7 +22,7 @@ from changeloom.sinks.tables import KeyedTable
 from changeloom.sources.files import log_path, read_log, read_logs, read_to_decode
 from changeloom.sources.schemas import DOCUMENT_SOURCES
 from changeloom.streaming.application import Application, StreamRun
-from changeloom.streaming.records import follow_latest, with_faults
+from changeloom.streaming.records import follow_latest
 from changeloom.streaming.tables import follow_table
 
 PERSON_TARGET, ADDRESS_TARGET, DOCUMENT_TARGET = "ANONPERSON", "ANONADDRESS", "ANONJOINED"

@@ -32,9 +32,9 @@ def tenant_person_documents(
     records are quarantined and pairs without an owner set aside.
     """
     decoded = tenants.decoded_sources(read_to_decode(spark, data_dir), names)
+    documents = partial(tenants.tenant_documents, names=names)
     with BatchRun(spark, destination) as run:
-        latest = run.quarantine(sift_latest(decoded, last_writes=True))
-        published = run.publish_nesting(OUTPUT, tenants.tenant_documents(latest, names), page_size)
+        published = run.publish_decoded_nesting(OUTPUT, decoded, documents, page_size)
     return tenants.readable_documents(published)
 
 

@@ -113,10 +113,10 @@ def entry_rows(entries: DataFrame, *tables: LogTable) -> DataFrame:
     return entries.withColumns({table.name: table["row"] for table in tables})
 
 
-def join_tables(*tables: LogTable) -> DataFrame:
-    """One row per key of any log, with each table's current row or null."""
+def join_tables(*tables: LogTable, **totals: Column) -> DataFrame:
+    """One row per key of any log, with each table's current row or null, and any ``totals``."""
     rows = (F.max_by(table["row"], table["position"]).alias(table.name) for table in tables)
-    return all_updates(*tables).groupBy(*tables[0].keys).agg(*rows)
+    return all_updates(*tables).groupBy(*tables[0].keys).agg(*rows, *named(totals))
 
 
 @dataclass(frozen=True)

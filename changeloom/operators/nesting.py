@@ -122,15 +122,17 @@ class Nesting:
         """The children of each list; the sound ones are its members."""
         return [listed.children(joined) for listed in self.lists]
 
-    def parents(self) -> DataFrame | None:
+    def joined(self, *others: LogTable) -> DataFrame:
+        """All tables, and these others, in one aggregation that serves children and parents."""
+        return join_tables(*self.tables, *others, **self._write_count())
+
+    def parents(self, joined: DataFrame | None = None) -> DataFrame | None:
         """Every parent that ever had a row, marked as deleted if it has none now."""
         if (parent := self.parent) is None:
             return None
-        latest = parent.updates.groupBy(self.keys).agg(
-            F.max_by(parent["row"], parent["position"]).alias(parent.name),
-            F.count(parent["row"]).alias("writes"),
-        )
-        return latest.where("writes > 0").drop("writes").withColumn(DELETED, ~parent.present)
+        joined = join_tables(parent, **self._write_count()) if joined is None else joined
+        ever_written = joined.where("writes > 0").select(*self.keys, parent.name)
+        return ever_written.withColumn(DELETED, ~parent.present)
 
     def assemble(
         self,
@@ -180,3 +182,6 @@ class Nesting:
     def set_aside(self, children: Sequence[DataFrame]) -> DataFrame:
         """Describe the children that cannot be listed."""
         return self.describe(children).where(f"{REASON} IS NOT NULL")
+
+    def _write_count(self) -> dict[str, Column]:
+        return {"writes": F.count(self.parent["row"])} if self.parent else {}

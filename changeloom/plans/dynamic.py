@@ -111,7 +111,7 @@ def membership_documents(latest: DataFrame) -> Nesting:
     topic, cells = F.col(TOPIC), F.col(CELLS)
     records = latest.withColumns(topic_parts(topic))
     person = table_from(
-        records, "person", named_record(), scope=SCOPE, only=is_replica_of(topic, PERSONS)
+        records, "person", _named_record(), scope=SCOPE, only=is_replica_of(topic, PERSONS)
     )
     team = table_from(records, "team", [team_row()], scope=SCOPE, only=is_internal(topic, TEAMS))
     teams = single_table(team).rows().toDF(*SCOPE, "teamid", "team")
@@ -141,16 +141,16 @@ def membership_documents(latest: DataFrame) -> Nesting:
     return Nesting(person, [listed], columns)
 
 
-def named_record() -> list[Column]:
+def _named_record() -> list[Column]:
     """A decoded record's ``name`` and the ``members`` of its document."""
     members = F.sort_array(record_members(F.col(CELLS), F.col("nested")))
     return [value_text(F.col(CELLS), "name").alias("name"), members.alias("members")]
 
 
 def team_row() -> Column:
-    """A decoded team's ``named_record`` and ``nested_count``; null if the record removes it."""
+    """A decoded team's ``name``, ``members`` and ``nested_count``; null for a removal."""
     nested_count = F.size(all_sub_records(F.col("nested"))).alias("nested_count")
-    return F.when(is_write(), F.struct(*named_record(), nested_count))
+    return F.when(is_write(), F.struct(*_named_record(), nested_count))
 
 
 def team_list_row() -> Column:

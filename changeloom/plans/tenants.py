@@ -32,7 +32,7 @@ from changeloom.operators.reuse import materialize
 from changeloom.operators.tables import sound, without_deleted
 from changeloom.plans.addresses import OWNER
 from changeloom.plans.documents import ADDRESSES
-from changeloom.plans.dynamic import TEAM_MEMBERS, TEAMS, named_record
+from changeloom.plans.dynamic import TEAM_MEMBERS, TEAMS
 
 _LISTED_FIELDS = ("address_type", "house_number", "city", "modified_by")
 
@@ -54,7 +54,9 @@ def dynamic_documents(
     only a person.
     """
     is_person, is_link, is_address = is_source
-    person = table_from(decoded, "person", named_record(), scope=scope, only=is_person)
+    # In sorted entries, a person who only lists the columns in another order has not changed.
+    entries = F.sort_array(F.map_entries(CELLS)).alias("entries")
+    person = table_from(decoded, "person", [entries, "nested"], scope=scope, only=is_person)
     link = table_from(decoded, "link", [CELLS, "nested"], is_event(), scope, is_link)
     address = table_from(decoded, "address", [CELLS, "nested"], is_event(), scope, is_address)
 
@@ -69,9 +71,10 @@ def dynamic_documents(
         **{name: merged_text(name) for name in _LISTED_FIELDS},
         "json": document_of(bind(sides, lambda both: merged_members(both[0], both[1]))),
     }
-    document = document_of(person["members"], addresses=json_array(or_emptied(ADDRESSES)["json"]))
+    cells, listed = F.map_from_entries(person["entries"]), json_array(or_emptied(ADDRESSES)["json"])
+    document = document_of(record_members(cells, person["nested"]), addresses=listed)
     columns = {
-        "name": person["name"],
+        "name": value_text(cells, "name"),
         ADDRESSES: pick(F.col(ADDRESSES), [KEY, *_LISTED_FIELDS]),
         VALUE: resolved(document).cast("binary"),
     }

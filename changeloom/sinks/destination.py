@@ -1,7 +1,7 @@
 """The folder that holds all outputs of one job."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 from contextlib import ExitStack
 from typing import Self
@@ -9,6 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.model import REASON, VALUE
+from changeloom.operators.faults import fault_table, with_faults
 from changeloom.operators.nesting import Nesting
 from changeloom.operators.reuse import cached, scratch_folder
 from changeloom.operators.tables import faulty, sound
@@ -108,3 +109,24 @@ class BatchRun(Destination):
     ) -> DataFrame:
         """Assemble a nesting and publish it, with a folder for each value of its scope."""
         return self.publish(name, self.assemble(nesting, page_size), nesting.scope)
+
+    def publish_decoded_nesting(
+        self,
+        name: str,
+        decoded: DataFrame,
+        nesting_of: Callable[[DataFrame], Nesting],
+        page_size: int | None = None,
+    ) -> DataFrame:
+        """``publish_nesting`` for a nesting whose tables pick their records from one decoded log.
+
+        One aggregation joins all tables and finds the faulty records, which are quarantined.
+        """
+        nesting = nesting_of(with_faults(decoded))
+        faults = fault_table(beside=nesting.tables[0])
+        joined = self._caches.enter_context(cached(nesting.joined(faults)))
+        self.report(QUARANTINE, joined.where(faults.present).select(f"{faults.name}.*"))
+        children = nesting.children(joined)
+        self.report(SET_ASIDE, nesting.set_aside(children))
+        members = [sound(rows) for rows in children]
+        rows = nesting.assemble(nesting.parents(joined), members, page_size=page_size)
+        return self.publish(name, rows, nesting.scope)

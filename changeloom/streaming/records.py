@@ -1,6 +1,6 @@
 """Follow encoded topics, decoding each record once and never stopping for a bad one."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from changeloom.functions.arrays import evaluated_once
 from changeloom.functions.columns import named, packed
 from changeloom.functions.json_text import stowed, unstowed
-from changeloom.model import DELETED, KEY, POSITION, REASON, TOPIC, VALUE, position
+from changeloom.model import DELETED, KEY, POSITION, TOPIC, VALUE, position
+from changeloom.operators.faults import FAULT, FAULT_TOPIC, fault_table, with_faults
 from changeloom.operators.joins import table_from
 from changeloom.operators.nesting import Nesting
 from changeloom.operators.tables import faulty, keyed_records, record_ids
@@ -20,25 +21,6 @@ from changeloom.streaming.lists import follow_nesting
 from changeloom.streaming.processors import FirstDeliveries, SharedRows
 from changeloom.streaming.tables import consumed, table_changes, type_of, write_batch
 
-FAULT = "fault"
-# No source has this topic, and so no table claims a record that is given it.
-_FAULT_TOPIC = "/faults"
-
-
-def with_faults(decoded: DataFrame, evidence: Sequence[str] = (VALUE,)) -> DataFrame:
-    """Give each faulty record a key of its own and a ``fault`` with what is to be quarantined.
-
-    It can then share one aggregation with the sound records, hiding none and counting only once.
-    """
-    is_faulty = F.col(REASON).isNotNull()
-    return decoded.withColumns(
-        {
-            FAULT: F.when(is_faulty, packed(faulty(decoded, *evidence).columns)),
-            KEY: F.when(is_faulty, F.concat_ws("/", *record_ids(decoded))).otherwise(F.col(KEY)),
-            TOPIC: F.when(is_faulty, _FAULT_TOPIC).otherwise(F.col(TOPIC)),
-        }
-    ).drop(REASON)
-
 
 def first_deliveries(records: DataFrame) -> DataFrame:
     """Each record of a stream once, however late it comes again, at one bit of state per offset."""
@@ -85,9 +67,7 @@ def follow_decoded_nesting(
 ) -> KeyedTable:
     """``follow_nesting`` for a nesting whose tables pick their records from one stream by topic."""
     nesting = nesting_of(with_faults(decoded))
-    records, is_fault = nesting.tables[0].log, F.col(FAULT).isNotNull()
-    details = [F.col(FAULT)[field].alias(field) for field in records.schema[FAULT].dataType.names]
-    faults = table_from(records, QUARANTINE, details, F.lit(True), nesting.scope, only=is_fault)
+    faults = fault_table(beside=nesting.tables[0])
     return follow_nesting(run, name, nesting, page_size, faults, forward=forward)
 
 
@@ -116,7 +96,7 @@ def follow_with_shared(
     latest = latest.agg(F.max_by("content", position()).alias("content")).groupBy(KEY)
     changes = latest.transformWithState(SharedRows(), SharedRows.OUTPUT, "Update", "None")
     content, own_type, shared_type = F.col("content"), type_of(*own), type_of(*shared)
-    fault = F.when(F.col(TOPIC) == _FAULT_TOPIC, unstowed(content, faulty(own[0], VALUE).schema))
+    fault = F.when(F.col(TOPIC) == FAULT_TOPIC, unstowed(content, faulty(own[0], VALUE).schema))
 
     def sound_rows(rows: DataFrame) -> DataFrame:
         restored = rows.withColumn("row", evaluated_once(unstowed(content, own_type))).withColumn(
