@@ -6,7 +6,7 @@ context, under a backoff weight that makes each context's probabilities sum to o
 words give up is the probability of an unknown word. No n-gram is pruned.
 
 Blocks of documents send their distinct n-grams to the shards of the model: in training to be
-counted, and in scoring to ask for counts and weights. A frequent n-gram thus costs one row per block.
+counted, and in scoring to ask for counts and weights. A frequent n-gram costs one row per block.
 """
 
 import json
@@ -45,7 +45,7 @@ class Sizes:
 
     Each block sends a packet to each shard, so a larger corpus is better served by larger sizes.
     A task needs some 30 bytes of memory per byte of a block and 250 per token of a shard. The
-    blocks are scored in ``passes``, and only the questions and answers of one are on disk at a time.
+    blocks are scored in ``passes``, and only one pass has its questions and answers on disk.
     """
 
     block_bytes: int = 6 << 20
@@ -98,8 +98,8 @@ class Parameters:
             return members | {name: np.array(members[name], np.int64) for name in lists}
 
         parts = json.loads(text, object_hook=with_arrays)
-        frequencies, placement = Frequencies(**parts["frequencies"]), Placement(**parts["placement"])
-        return cls(frequencies, placement, parts["discounts"])
+        frequencies = Frequencies(**parts["frequencies"])
+        return cls(frequencies, Placement(**parts["placement"]), parts["discounts"])
 
 
 @dataclass(frozen=True)
@@ -116,7 +116,7 @@ class KatzModel:
             return _train(documents, F.lit(True), path, sizes, scratch)[0]
 
     def score(self, documents: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
-        """Per document row its ``doc_id``, and as ``score`` the log10 probability of all its tokens.
+        """Per document row its ``doc_id``, and as ``score`` the log10 probability of its tokens.
 
         Tokens are the words between white space, with A-Z in lower case, and then one end; a null
         or empty text has just that. Also given are ``n_tokens``, ``n_known`` for those seen in
@@ -212,7 +212,7 @@ def _placement(corpus: DataFrame, frequencies: Frequencies, sizes: Sizes) -> Pla
 
 
 def _add_counts(packets: pa.Table, placement: Placement) -> dict:
-    """One shard of n-grams, with the numbers of its bigrams and trigrams that have each low count."""
+    """One shard of n-grams, and how many of its bigrams and trigrams have each low count."""
     *ngrams, counts = unpack_all(packets["packet"].to_pylist(), 4)
     rows, kinds = distinct_rows(*ngrams)
     (middle, last, first), counts = (column[rows] for column in ngrams), sums_by_kind(kinds, counts)
@@ -234,7 +234,8 @@ def _discounts(frequencies: Frequencies, ngrams: DataFrame) -> np.ndarray:
     histograms = np.zeros((3, _DISCOUNTED + 2), np.int64)
     is_low = frequencies.counts < histograms.shape[1]
     np.add.at(histograms[0], frequencies.counts[is_low], frequencies.ids_with_count[is_low])
-    for place, number in ngrams.select(F.posexplode("histogram")).groupBy("pos").sum("col").collect():
+    totals = ngrams.select(F.posexplode("histogram")).groupBy("pos").sum("col")
+    for place, number in totals.collect():
         histograms[1:].flat[place] = number
     return np.array([good_turing_discounts(histogram) for histogram in histograms])
 
@@ -243,14 +244,17 @@ def _context_masses(shard: pa.RecordBatch, model: Parameters) -> dict:
     """For each context, what its n-grams in one shard give up and what their shorter forms keep."""
     middle, last, first, counts = unpack(shard["packet"][0].as_py())
     starts, bigram_counts = _bigrams(middle, last, first, counts, model.placement)
-    everywhere = np.maximum(bigram_counts, model.placement.crowded_count(middle[starts], last[starts]))
-    shorter = np.repeat(everywhere, np.diff(starts, append=len(last)))
-    is_trigram, bigrams = first != NO_WORD, starts[bigram_counts > 0]
+    crowded_counts = model.placement.crowded_count(middle[starts], last[starts])
+    sizes = np.diff(starts, append=len(last))
+    shorter = np.repeat(np.maximum(bigram_counts, crowded_counts), sizes)
+    is_trigram, is_home = first != NO_WORD, bigram_counts > 0
+    bigrams = starts[is_home]
+    word_counts = model.frequencies.count(last[bigrams])
 
     older = np.concatenate([first[is_trigram], np.full(len(bigrams), NO_WORD)])
     newer = np.concatenate([middle[is_trigram], middle[bigrams]])
-    freed = model.given_up(3, counts[is_trigram]), model.given_up(2, bigram_counts[bigram_counts > 0])
-    taken = model.kept(2, shorter[is_trigram]), model.kept(1, model.frequencies.count(last[bigrams]))
+    freed = model.given_up(3, counts[is_trigram]), model.given_up(2, bigram_counts[is_home])
+    taken = model.kept(2, shorter[is_trigram]), model.kept(1, word_counts)
     rows, kinds = distinct_rows(older, newer)
     sums = [sums_by_kind(kinds, np.concatenate(masses)) for masses in (freed, taken)]
     contexts = older[rows], newer[rows]
@@ -323,7 +327,7 @@ class _Questions:
 
 
 def _answer(asked: pa.Table, stored: pa.Table, placement: Placement) -> dict:
-    """For each n-gram asked of a shard: its count, and the count and weight of its last two words."""
+    """For each n-gram asked of a shard: its count, and count and weight of its last two words."""
     questions = [unpack(packet) for packet in asked["packet"].to_pylist()]
     tables = {row["table"]: [row["packet"]] for row in stored.to_pylist()}
     ngrams = unpack_all(tables.get("ngrams", []), 4)
@@ -367,7 +371,8 @@ def _evaluate(block: pa.Table, answers: pa.Table, model: Parameters) -> dict:
         weight = weights[questions.of_order[order - 2][at - 1]]
         is_known = (weight > 0) & ((order == 2) | (questions.tokens[at - 1] != END))
         shares, unseen = units / _UNIT, units == 0
-        shares[unseen] = np.where(is_known, weight, 1)[unseen] * probabilities(order - 1, at[unseen])
+        shorter = probabilities(order - 1, at[unseen])
+        shares[unseen] = np.where(is_known, weight, 1)[unseen] * shorter
         return shares / np.where(is_known, total, 1)
 
     n_tokens = block["n_tokens"][0].values.to_numpy()
