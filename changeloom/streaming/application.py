@@ -25,6 +25,7 @@ _STATE_STORE_DEFAULTS = {
     # Here there is no watermark, and each such step replaces what it had for the key.
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
+_KEY_GROUPS_PER_STORE = 16
 
 
 @dataclass(frozen=True)
@@ -81,6 +82,14 @@ class StreamRun(Destination):
         """Whether this application has run the query of this name before."""
         return Folder(self.spark, self.state_path(name)).has("checkpoint")
 
+    def key_groups(self, name: str) -> int:
+        """Into how many groups a query deals its keys. Like its state stores, they never change."""
+        folder = Folder(self.spark, self.state_path(name))
+        if not folder.has("key_groups"):
+            stores = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            folder.create("key_groups", str(_KEY_GROUPS_PER_STORE * stores))
+        return int(folder.read("key_groups"))
+
     def source(self, path: str, name: str) -> DataFrame:
         """Follow the log at ``path``, with the schema of ``name``."""
         limit = self.application.max_files_per_batch

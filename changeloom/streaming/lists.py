@@ -30,7 +30,16 @@ from changeloom.sinks.destination import QUARANTINE, SET_ASIDE
 from changeloom.sinks.tables import KeyedTable
 from changeloom.streaming.application import Batch, StreamRun
 from changeloom.streaming.processors import SUMMARY, LargeOwners, Owners
-from changeloom.streaming.tables import consumed, moves, placement, type_of, with_keys, write_batch
+from changeloom.streaming.tables import (
+    consumed,
+    in_key_groups,
+    moves,
+    placement,
+    processed,
+    type_of,
+    with_keys,
+    write_batch,
+)
 
 _SUMMARY_TYPE = (
     "exists boolean, existed boolean, parent string,"
@@ -82,7 +91,7 @@ def follow_nesting(
         if forward:
             forward(output.last_change())
 
-    run.for_each_batch(name, changes.stream(), publish, mode="update")
+    run.for_each_batch(name, changes.stream(run.key_groups(name)), publish, mode="update")
     return output
 
 
@@ -97,7 +106,7 @@ class _OwnerChanges:
         self._types = {field.name: field.dataType for field in joined.schema}
         self._types |= {listed.name: type_of(joined, _ranked(listed)) for listed in nesting.lists}
 
-    def stream(self) -> DataFrame:
+    def stream(self, groups: int) -> DataFrame:
         """The output of ``Owners``."""
         nesting = self._nesting
         by_own_key = [table for table in (nesting.parent, self._faults) if table]
@@ -105,12 +114,11 @@ class _OwnerChanges:
             *(F.when(t.present, placement(t.name, F.col(KEY), F.col(t.name))) for t in by_own_key),
             *map(_child_placement, nesting.lists),
         ]
-        by_owner = moves(self._joined, nesting.scope, placements).groupBy("owner", "scope")
+        moved = moves(self._joined, nesting.scope, placements, groups)
         parts = nesting.parent and nesting.parent.name, [listed.name for listed in nesting.lists]
         if self._page_size is None:
-            return by_owner.transformWithState(Owners(*parts), Owners.OUTPUT, "Update", "None")
-        owners = LargeOwners(*parts)
-        return by_owner.transformWithStateInPandas(owners, Owners.OUTPUT, "Update", "None")
+            return processed(in_key_groups(moved, groups), Owners(*parts))
+        return processed(moved.groupBy("key", "scope"), LargeOwners(*parts))
 
     def published(self, rows: DataFrame) -> DataFrame:
         """The changed rows of the nesting, and tombstones."""

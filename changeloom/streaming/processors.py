@@ -7,13 +7,16 @@ so all that is computed from them stays in built-in expressions.
 import json
 import sys
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Generator, Iterable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Row
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import (
+    MapState,
+    StatefulProcessor,
+    StatefulProcessorHandle,
+)
 
 # The processors travel with the query, so this library need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -21,126 +24,152 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The part of ``Owners``' output that describes an owner as a whole.
 SUMMARY = "/summary"
 
-_MEMBERS_PER_ROW = 1000
+_MEMBERS_PER_ROW, _ROWS_PER_FRAME = 256, 512
 
 
-class Moves(StatefulProcessor):
+class KeyedStep(StatefulProcessor):
+    """Calls ``step`` for each ``key`` and ``scope`` of a batch, with the state it last returned.
+
+    Spark's own calls cost far more than a lookup, so it calls once for a whole group of keys, and
+    each key's state is an entry of that group's map.
+    """
+
+    OUTPUT: dict[str, str]
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._states = handle.getMapState("states", "key string, scope string", "state string")
+
+    def handleInputRows(self, key: tuple, rows: Iterator, timerValues) -> Iterator:
+        return _frames(self._steps(_rows(rows)), self.OUTPUT)
+
+    def step(self, key: tuple, state: object, rows: Sequence) -> Generator[tuple, None, object]:
+        """Yield the output for the rows of one key, and return its new state. The first is None."""
+        raise NotImplementedError
+
+    def _steps(self, rows: Iterator) -> Iterator[tuple]:
+        by_key, has_states = defaultdict(list), self._states.exists()
+        for row in rows:
+            by_key[row.key, row.scope].append(row)
+        for key, own_rows in by_key.items():
+            (before,) = (has_states and self._states.getValue(key)) or ("null",)
+            after = json.dumps((yield from self.step(key, json.loads(before), own_rows)))
+            if after != before:
+                self._states.updateValue(key, (after,))
+
+
+class Moves(KeyedStep):
     """Remembers where each record key's rows were sent, so that they can be taken back.
 
     A key comes once per batch with its ``placements``: per ``part`` an ``owner``, an ``identity``,
-    a ``content`` and a ``digest`` of them. What has changed goes to its owner, and an owner that
+    a ``content`` and its ``digest``. What has changed goes under its owner's key, and an owner that
     has lost the row gets a null content.
     """
 
-    OUTPUT = (
-        "owner string, scope string, part string, child string, identity string, content string"
-    )
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._sent = handle.getValueState("sent", "sent string")
-        self._row = Row("owner", "scope", "part", "child", "identity", "content")
+    OUTPUT = dict.fromkeys(("key", "scope", "part", "child", "identity", "content"), "string")
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        (child, scope), (row,) = key, rows
-        before = _stored_json(self._sent) or {}
+    def step(self, key: tuple, state: dict | None, rows: Sequence):
+        (child, scope), (row,), before = key, rows, state or {}
         after = {found["part"]: [found["owner"], found["digest"]] for found in row.placements}
-        if after != before:
-            self._sent.update((json.dumps(after),))
         for part, (owner, _) in before.items():
             if part not in after or after[part][0] != owner:
-                yield self._row(owner, scope, part, child, None, None)
+                yield owner, scope, part, child, None, None
         for found in row.placements:
             if after[part := found["part"]] != before.get(part):
-                owner, identity, content = found["owner"], found["identity"], found["content"]
-                yield self._row(owner, scope, part, child, identity, content)
+                yield found["owner"], scope, part, child, found["identity"], found["content"]
+        return after or None
 
 
-class Owners(StatefulProcessor):
+class Owners(KeyedStep):
     """Holds each owner's own row and the members of its lists, and gives them all when one changes.
 
     It takes the output of ``Moves``. A changed owner gives rows of ``contents`` for each of the
     ``lists`` and one ``SUMMARY``, unless it has no ``parent`` row and had none. Rows of any other
-    part pass through.
+    part pass through. Like the published row, an owner's state holds all its members.
     """
 
-    OUTPUT = "owner string, scope string, part string, contents array<string>"
+    OUTPUT = {"key": "string", "scope": "string", "part": "string", "contents": "array<string>"}
 
     def __init__(self, parent: str | None, lists: Sequence[str]):
         self._parent, self._lists = parent, lists
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._owner = handle.getValueState("owner", "owner string")
-        self._members = handle.getMapState(
-            "members", "part string, child string", "identity string, content string"
-        )
-        self._row = Row("owner", "scope", "part", "contents")
+    def step(self, key: tuple, state: list | None, rows: Sequence):
+        own, entries = state or (None, [])
+        members = {tuple(place): member for place, member in entries}
+        own = yield from self._update(key, own, rows, members)
+        return own and [own, list(members.items())]
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        parent, had_members, members_before = _stored_json(self._owner) or (None, [], 0)
-        existed, is_changed = parent is not None or members_before > 0, False
+    def _update(self, key: tuple, own: list | None, rows: Iterable, members: dict):
+        parent, had_members, count_before = own or (None, [], 0)
+        existed, is_changed = parent is not None or count_before > 0, False
         for row in rows:
             if row.part == self._parent:
                 parent = row.content
             elif row.part not in self._lists:
-                yield self._row(*key, row.part, [row.content])
+                yield *key, row.part, [row.content]
                 continue
             elif row.content is None:
-                self._members.removeKey((row.part, row.child))
+                del members[row.part, row.child]
             else:
-                self._members.updateValue((row.part, row.child), (row.identity, row.content))
+                members[row.part, row.child] = row.identity, row.content
                 had_members = sorted({*had_members, row.part})
             is_changed = True
         if not is_changed:
-            return
+            return own
 
-        exists, members = parent is not None or self._parent is None, 0
-        if exists and had_members:
-            members = yield from self._all_members(key)
-        self._owner.update((json.dumps([parent, had_members, members]),))
+        exists, count = parent is not None or self._parent is None, 0
+        if exists:
+            count = yield from self._all_members(key, members)
         if exists or existed:
-            summary = {"exists": exists, "existed": existed, "parent": parent}
-            summary |= {"had_members": had_members, "members_before": members_before}
-            yield self._row(*key, SUMMARY, [json.dumps({**summary, "members": members})])
+            summary = {"exists": exists, "existed": existed, "parent": parent, "members": count}
+            summary |= {"had_members": had_members, "members_before": count_before}
+            yield *key, SUMMARY, [json.dumps(summary)]
+        return [parent, had_members, count]
 
-    def _all_members(self, key: tuple):
+    def _all_members(self, key: tuple, members: dict):
         """Yield the members and return their number, in which equal identities count once."""
         waiting, identities, others = defaultdict(list), set(), 0
-        for (part, _), (identity, content) in self._members.iterator():
+        for (part, _), (identity, content) in members.items():
             if identity is None:
                 others += 1
             else:
                 identities.add((part, identity))
             waiting[part].append(content)
             if len(waiting[part]) == _MEMBERS_PER_ROW:
-                yield self._row(*key, part, waiting.pop(part))
-        yield from (self._row(*key, part, contents) for part, contents in waiting.items())
+                yield *key, part, waiting.pop(part)
+        yield from ((*key, part, contents) for part, contents in waiting.items())
         return others + len(identities)
 
 
 class LargeOwners(Owners):
-    """``Owners`` for the pandas interface, which is slower but never holds all output of a key."""
+    """``Owners`` for one key at a time, with an entry per member: slower, but for any number."""
 
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues):
-        changes = (row for frame in rows for row in frame.itertuples())
-        for row in super().handleInputRows(key, changes, timerValues):
-            yield pd.DataFrame([row.asDict()])
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._own = handle.getValueState("own", "own string")
+        self._members = handle.getMapState(
+            "members", "part string, child string", "identity string, content string"
+        )
+
+    def handleInputRows(self, key: tuple, rows: Iterator, timerValues) -> Iterator:
+        return _frames(self._one_owner(key, _rows(rows)), self.OUTPUT)
 
+    def _one_owner(self, key: tuple, rows: Iterator) -> Iterator[tuple]:
+        (before,) = self._own.get() or ("null",)
+        after = yield from self._update(key, json.loads(before), rows, _StoredDict(self._members))
+        if after:
+            self._own.update((json.dumps(after),))
 
-class SharedRows(StatefulProcessor):
+
+class SharedRows(KeyedStep):
     """Joins the rows that some topics have under a key with those that ``is_shared`` topics have.
 
     A changed row comes with all ``shared`` contents by topic, and a changed shared content brings
     all rows of its key again. A row that goes comes once with a null content.
     """
 
-    OUTPUT = "key string, topic string, content string, shared map<string, string>"
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._known = handle.getValueState("known", "known string")
-        self._row = Row("key", "topic", "content", "shared")
+    OUTPUT = dict.fromkeys(("key", "topic", "content"), "string") | {"shared": "map<string,string>"}
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        own, shared = _stored_json(self._known) or ({}, {})
+    def step(self, key: tuple, state: list | None, rows: Sequence):
+        own, shared = state or ({}, {})
         changed, is_shared_changed = set(), False
         for row in rows:
             known = shared if row.is_shared else own
@@ -148,23 +177,22 @@ class SharedRows(StatefulProcessor):
                 known[row.topic] = row.content
                 is_shared_changed |= row.is_shared
                 changed.add(row.topic)
-        if changed:
-            self._known.update((json.dumps([own, shared]),))
         for topic, content in own.items():
             if topic in changed or (is_shared_changed and content is not None):
-                yield self._row(*key, topic, content, shared)
+                yield key[0], topic, content, shared
+        return [own, shared]
 
 
 class FirstDeliveries(StatefulProcessor):
     """Passes each ``log_offset`` of a block once, and keeps one bit per offset to that end."""
 
-    OUTPUT = "content string"
+    OUTPUT = {"content": "string"}
     BLOCK_BITS = 15
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._seen = handle.getValueState("seen", "bits binary")
 
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues):
+    def handleInputRows(self, key: tuple, rows: Iterator, timerValues) -> Iterator:
         (bits,) = self._seen.get() or (bytes(2**self.BLOCK_BITS // 8),)
         seen = np.unpackbits(np.frombuffer(bits, np.uint8))
         for frame in rows:
@@ -176,6 +204,29 @@ class FirstDeliveries(StatefulProcessor):
         self._seen.update((np.packbits(seen).tobytes(),))
 
 
-def _stored_json(state) -> object:
-    stored = state.get()
-    return stored and json.loads(stored[0])
+class _StoredDict:
+    """As much of a dictionary as ``Owners`` uses, over a map in the state store."""
+
+    def __init__(self, state: MapState):
+        self._state = state
+
+    def __setitem__(self, key: tuple, value: tuple) -> None:
+        self._state.updateValue(key, value)
+
+    def __delitem__(self, key: tuple) -> None:
+        self._state.removeKey(key)
+
+    def items(self) -> Iterator[tuple[tuple, tuple]]:
+        return self._state.iterator()
+
+
+def _rows(frames: Iterator) -> Iterator:
+    return (row for frame in frames for row in frame.itertuples(index=False))
+
+
+def _frames(rows: Iterable[tuple], columns: Iterable[str]) -> Iterator:
+    # Each query start has a new Python process declare the state, which should not wait for pandas.
+    from pandas import DataFrame
+
+    for some in batched(rows, _ROWS_PER_FRAME):
+        yield DataFrame(some, columns=list(columns), dtype=object)

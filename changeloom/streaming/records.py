@@ -19,7 +19,14 @@ from changeloom.sinks.tables import KeyedTable
 from changeloom.streaming.application import Batch, StreamRun
 from changeloom.streaming.lists import follow_nesting
 from changeloom.streaming.processors import FirstDeliveries, SharedRows
-from changeloom.streaming.tables import consumed, table_changes, type_of, write_batch
+from changeloom.streaming.tables import (
+    consumed,
+    in_key_groups,
+    processed,
+    table_changes,
+    type_of,
+    write_batch,
+)
 
 
 def first_deliveries(records: DataFrame) -> DataFrame:
@@ -28,9 +35,7 @@ def first_deliveries(records: DataFrame) -> DataFrame:
     offset, *partition = record_ids(records)
     content = stowed(packed(records.columns)).alias("content")
     rows = records.select(*partition, block, offset, content)
-    first = rows.groupBy(*partition, "block").transformWithStateInPandas(
-        FirstDeliveries(), FirstDeliveries.OUTPUT, "Append", "None"
-    )
+    first = processed(rows.groupBy(*partition, "block"), FirstDeliveries(), "Append")
     return first.select(F.inline(F.array(unstowed(F.col("content"), records.schema))))
 
 
@@ -92,9 +97,9 @@ def follow_with_shared(
         return records.select(KEY, TOPIC, kind, *POSITION, content)
 
     records = contents(*own, is_shared=False).union(contents(*shared, is_shared=True))
-    latest = records.groupBy(KEY, TOPIC, "is_shared")
-    latest = latest.agg(F.max_by("content", position()).alias("content")).groupBy(KEY)
-    changes = latest.transformWithState(SharedRows(), SharedRows.OUTPUT, "Update", "None")
+    latest = records.groupBy(F.col(KEY).alias("key"), TOPIC, "is_shared")
+    latest = latest.agg(F.max_by("content", position()).alias("content"), F.lit("").alias("scope"))
+    changes = processed(in_key_groups(latest, run.key_groups(name)), SharedRows())
     content, own_type, shared_type = F.col("content"), type_of(*own), type_of(*shared)
     fault = F.when(F.col(TOPIC) == FAULT_TOPIC, unstowed(content, faulty(own[0], VALUE).schema))
 

@@ -8,9 +8,10 @@ Spark's state store, so a batch costs what its own keys cost.
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from changeloom.functions.arrays import bind
 from changeloom.functions.columns import named, packed
@@ -44,10 +45,11 @@ def table_changes(table: LogTable) -> DataFrame:
     return changed.select(*table.scope, KEY, is_gone.alias(DELETED), "latest.row.*")
 
 
-def join_changes(join: KeyJoin) -> DataFrame:
+def join_changes(join: KeyJoin, groups: int) -> DataFrame:
     """The changes of a join over streams: each row that differs, and a tombstone if one goes."""
     joined, row = join_tables(*join.tables), F.struct(*named(join.columns))
-    changes = moves(joined, join.scope, [F.when(join.present, placement("row", F.col(KEY), row))])
+    placed = F.when(join.present, placement("row", F.col(KEY), row))
+    changes = moves(joined, join.scope, [placed], groups)
     content = unstowed(F.col("content"), type_of(joined, row))
     restored = with_keys(changes, joined, join.scope).withColumn("row", content)
     return restored.select(*join.scope, KEY, F.col("content").isNull().alias(DELETED), "row.*")
@@ -63,19 +65,33 @@ def placement(part: str, owner: Column, row: Column, identity: Column | None = N
     )
 
 
-def moves(joined: DataFrame, scope: Sequence[str], placements: Sequence[Column]) -> DataFrame:
+def moves(
+    joined: DataFrame, scope: Sequence[str], placements: Sequence[Column], groups: int
+) -> DataFrame:
     """What ``Moves`` makes of a streaming aggregation by record key. A placement may be null."""
-    in_scope, placed = stowed(packed(scope)), F.array_compact(F.array(*placements))
-    rows = joined.select(KEY, in_scope.alias("scope"), placed.alias("placements"))
-    return rows.groupBy(KEY, "scope").transformWithState(Moves(), Moves.OUTPUT, "Update", "None")
+    placed = F.array_compact(F.array(*placements))
+    columns = {"key": F.col(KEY), "scope": stowed(packed(scope)), "placements": placed}
+    return processed(in_key_groups(joined.select(*named(columns)), groups), Moves())
+
+
+def in_key_groups(rows: DataFrame, groups: int) -> GroupedData:
+    """Rows with a ``key`` and a ``scope``, grouped for a ``KeyedStep``."""
+    group = F.pmod(F.xxhash64("key", "scope"), F.lit(groups))
+    return rows.withColumn("key_group", group).groupBy("key_group")
+
+
+def processed(rows: GroupedData, processor: StatefulProcessor, mode: str = "Update") -> DataFrame:
+    """The ``OUTPUT`` of one of the processors."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in processor.OUTPUT.items())
+    return rows.transformWithStateInPandas(processor, schema, mode, "None")
 
 
 def with_keys(rows: DataFrame, joined: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """A processor's rows with their ``owner`` as record key, and ``joined``'s scope columns."""
+    """A processor's rows with their ``key`` as record key, and ``joined``'s scope columns."""
     if scope:
         values = unstowed(F.col("scope"), joined.select(*scope).schema)
         rows = rows.withColumns({name: values[name] for name in scope})
-    return rows.withColumnRenamed("owner", KEY)
+    return rows.withColumnRenamed("key", KEY)
 
 
 def type_of(rows: DataFrame, column: Column) -> T.DataType:
@@ -104,7 +120,7 @@ def follow_table(run: StreamRun, name: str, table: LogTable) -> KeyedTable:
 
 def follow_join(run: StreamRun, name: str, join: KeyJoin) -> KeyedTable:
     """Mirror a join over streams in a keyed output."""
-    return _mirror(run, name, join_changes(join), join.scope)
+    return _mirror(run, name, join_changes(join, run.key_groups(name)), join.scope)
 
 
 def _mirror(run: StreamRun, name: str, changes: DataFrame, scope: Sequence[str]) -> KeyedTable:
