@@ -40,6 +40,11 @@ _ENVELOPE = (
     " Columns: map<string, struct<Type: string, Value: string>>,"
     " SubMessage: map<string, string>, SubMessages: map<string, array<string>>>"
 )
+_NODE = (
+    "struct<path: string, depth: int, record: struct<op: string, changed_at: timestamp,"
+    f" primary_keys: array<string>, {CELLS}: {CELLS_TYPE},"
+    " nested: struct<singles: map<string, string>, lists: map<string, array<string>>>>>"
+)
 # Read as this, an envelope fails if a sub-record is a string and not an object.
 _SUB_RECORD_SHAPES = (
     "struct<SubMessage: map<string, struct<Operation: string>>,"
@@ -127,28 +132,30 @@ def possible_depths(text: Column) -> Column:
 def all_sub_records(nested: Column) -> Column:
     """``struct<path, depth, record>`` for the sub-records at all depths, level by level."""
 
-    def children(parent: Column, prefix: Column, depth: Column) -> Column:
+    def node(path: Column, depth: Column, record: Column) -> Column:
+        return F.struct(path, depth, record).cast(_NODE)
+
+    def children(parent: Column) -> Column:
+        depth = parent["depth"] + 1
+        prefix = F.when(depth > 1, F.concat(parent["path"], F.lit("/"))).otherwise("")
         return F.transform(
-            direct_sub_records(parent),
-            lambda child: F.struct(
-                F.concat(prefix, child["step"]).alias("path"),
-                depth.alias("depth"),
-                decode_sub_record(child["text"]).alias("record"),
-            ),
+            direct_sub_records(parent["record"]["nested"]),
+            lambda sub: node(F.concat(prefix, sub["step"]), depth, decode_sub_record(sub["text"])),
         )
 
     def descend(found: Column, depth: Column) -> Column:
-        deeper = F.transform(
-            F.filter(found, lambda node: node["depth"] == depth),
-            lambda node: children(
-                node["record"]["nested"], F.concat(node["path"], F.lit("/")), depth + 1
-            ),
-        )
-        reached = F.try_element_at(found, F.lit(-1))["depth"] == depth
+        deeper = F.transform(F.filter(found, lambda parent: parent["depth"] == depth - 1), children)
+        reached = F.element_at(found, -1)["depth"] == depth - 1
         return F.when(reached, F.concat(found, F.flatten(deeper))).otherwise(found)
 
-    top, depths = children(nested, F.lit(""), F.lit(1)), possible_depths(F.to_json(nested))
-    return or_empty(F.when(nested.isNotNull(), F.aggregate(depths, top, descend)))
+    root = node(F.lit(""), F.lit(0), F.struct(*[F.lit(None)] * 4, nested))
+    below_root = F.aggregate(
+        possible_depths(F.to_json(nested)),
+        F.array(root),
+        descend,
+        lambda found: F.slice(found, 2, F.size(found)),
+    )
+    return or_empty(F.when(nested.isNotNull(), below_root))
 
 
 def _with_value_texts(value: Column) -> Column:

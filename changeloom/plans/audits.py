@@ -93,7 +93,8 @@ def tombstones_for(orphans: DataFrame, children: Mapping[str, DataFrame]) -> Dat
     partition = [LOG_NAME, "log_partition"]
     ends = _by_log(children).groupBy(partition).agg(F.max("log_offset").alias("end_offset"))
     queued = with_scans(in_log_chunks(orphans, partition), partition, earlier=count_before())
-    return salted_lookup(queued, ends, partition, [KEY]).select(
+    # One row per partition of a log is small enough for every task.
+    return queued.join(F.broadcast(ends), partition).select(
         *partition,
         (F.col("end_offset") + F.col("earlier") + 1).alias("log_offset"),
         F.current_timestamp().alias("logged_at"),

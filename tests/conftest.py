@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[8]",
             "spark.driver.memory": "6g",
+            # So many plans would fill the default code cache, after which the JVM only interprets.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
