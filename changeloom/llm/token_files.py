@@ -6,8 +6,10 @@ their own and are read without the ids.
 """
 
 import json
+import os
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched, chain
 from pathlib import Path
 from typing import Literal
 
@@ -35,7 +37,7 @@ _WORD_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-_CHUNKS_PER_CALL = 256
+_CHUNKS_PER_TEXT, _SEPARATOR = 256, "7"
 
 
 @dataclass(frozen=True)
@@ -127,6 +129,7 @@ class LibraryEncoder:
             (settings["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
             and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
             and not settings["model"].get("dropout")
+            and not any(_SEPARATOR in token for token in self._added)
             and not any(t["single_word"] or t["normalized"] for t in settings["added_tokens"])
         )
 
@@ -134,12 +137,12 @@ class LibraryEncoder:
         """The ids of each text, without special tokens added."""
         if self._splits_at_words:
             return self._chunks.ids(texts)
-        whole = texts.fill_null("").to_pylist()
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in whole]
-        return pa.array(ids, pa.list_(pa.int32()))
+        return pa.array(map(self._ids_of, texts.fill_null("").to_pylist()), pa.list_(pa.int32()))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, and the library would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -149,15 +152,20 @@ class LibraryEncoder:
     def _chunks(self) -> ChunkCache:
         return ChunkCache(self._encode_chunks, self._added)
 
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        encoded = []
-        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-            some = chunks[start : start + _CHUNKS_PER_CALL]
-            tokens = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ends = 4 * np.searchsorted(tokens.word_ids, np.arange(len(some) + 1))
-            ids = binary_array(np.array(tokens.ids, np.int32), ends)
-            encoded.extend(ids.to_numpy(zero_copy_only=False))
-        return encoded
+    def _encode_chunks(self, chunks: list[str]) -> np.ndarray:
+        """Ask for many chunks at once, each followed by a digit, which is a token of its own."""
+        groups = batched(chunks, _CHUNKS_PER_TEXT)
+        texts = [f" {_SEPARATOR} ".join([*group, ""]) for group in groups]
+        encoded = (self._ids_of(text) for text in texts)
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        digits = np.flatnonzero(ids == self._ids_of(_SEPARATOR)[0])
+        own_digits = np.fromiter((chunk.count(_SEPARATOR) for chunk in chunks), np.int64)
+        separators = digits[np.cumsum(own_digits + 1) - 1]
+        ends = 4 * np.append(0, separators - np.arange(len(chunks)))
+        return binary_array(np.delete(ids, separators), ends).to_numpy(zero_copy_only=False)
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _ended(ids: pa.ListArray, end_id: int) -> pa.ListArray:
