@@ -14,6 +14,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import reduce
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -21,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.llm.ngrams import Placement, distinct_rows, sums_by_kind
+from changeloom.llm.ngrams import Placement, counted_rows, distinct_rows, find_rows, sums_by_kind
 from changeloom.llm.packets import by_destination, pack, scatter, unpack, unpack_all
-from changeloom.llm.ragged import offsets_of, run_heads
+from changeloom.llm.ragged import offsets_of, owners, run_heads
 from changeloom.llm.scratch import LARGE_ROWS, Scratch, keep, shuffle_partitions, write_table
 from changeloom.llm.tasks import map_batches, map_groups, single_rows
-from changeloom.llm.word_ids import END, NO_WORD, Frequencies, WordBlocks
+from changeloom.llm.word_ids import NO_WORD, Frequencies, WordBlocks
 from changeloom.sinks.folders import Folder
 
 # Counts above this are trusted as they are.
@@ -166,11 +167,7 @@ def _train(
     placement = _placement(corpus, frequencies, sizes)
 
     def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for block in single_rows(batches):
-            ngrams = placement.ngrams(_training_tokens(block), np.empty(0, np.int64))
-            rows, kinds = distinct_rows(*ngrams)
-            ngrams = [column[rows] for column in ngrams]
-            yield _packets(block, placement.shard(*ngrams), [*ngrams, np.bincount(kinds)])
+        return (_block_counts(block, placement) for block in single_rows(batches))
 
     counts = map_batches(corpus, send_counts, _PACKETS).groupBy("shard")
     schema = "shard long, packet binary, histogram array<long>"
@@ -200,10 +197,10 @@ def _placement(corpus: DataFrame, frequencies: Frequencies, sizes: Sizes) -> Pla
     frequent = frequencies.ids_above(crowd)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for tokens in map(_training_tokens, single_rows(batches)):
+        for tokens, ids in map(_training_tokens, single_rows(batches)):
             before = np.roll(tokens, 1)
-            both = (before < frequent) & (tokens < frequent)
-            keys, counts = np.unique(before[both] * frequent + tokens[both], return_counts=True)
+            both = np.maximum(before, tokens) < np.searchsorted(ids, frequent)
+            keys, counts = counted_rows(ids[before[both]] * frequent + ids[tokens[both]])
             yield {"key": keys, "count": counts}
 
     pairs = map_batches(corpus, count_pairs, "key long, count long").groupBy("key")
@@ -211,6 +208,14 @@ def _placement(corpus: DataFrame, frequencies: Frequencies, sizes: Sizes) -> Pla
     return Placement(shards, frequent, *np.array(sorted(crowded), np.int64).reshape(-1, 2).T)
 
 
+def _block_counts(block: pa.RecordBatch, placement: Placement) -> dict:
+    """The distinct n-grams of a block's training documents with their counts, by shard."""
+    tokens, ids = _training_tokens(block)
+    *ngrams, counts = counted_rows(*placement.ngrams(tokens, ids, with_words=False))
+    ngrams = [ids.take(column) for column in ngrams]
+    return _packets(block, placement.shard(*ngrams), [*ngrams, counts])
+
+
 def _add_counts(packets: pa.Table, placement: Placement) -> dict:
     """One shard of n-grams, and how many of its bigrams and trigrams have each low count."""
     *ngrams, counts = unpack_all(packets["packet"].to_pylist(), 4)
@@ -278,9 +283,7 @@ def _score(model: KatzModel, corpus: DataFrame, sizes: Sizes, scratch: Scratch)
     placement = parameters.placement
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for block in single_rows(batches):
-            questions = _Questions(block, placement)
-            yield _packets(block, questions.shards, questions.ngrams)
+        return (_ask(block, placement) for block in single_rows(batches))
 
     # A corpus far larger than the model asks in several turns, each with its copy of the shard.
     (tokens,) = corpus.select(F.explode("n_tokens")).agg(F.sum("col")).first()
@@ -293,7 +296,7 @@ def _score(model: KatzModel, corpus: DataFrame, sizes: Sizes, scratch: Scratch)
 
     def one_pass(number: int) -> DataFrame:
         blocks = corpus.where(F.pmod(F.xxhash64("block"), F.lit(sizes.passes)) == number)
-        asked = map_batches(blocks.select("block", "tokens"), ask, _PACKETS)
+        asked = map_batches(blocks.select("block", "tokens", "ids"), ask, _PACKETS)
         asked = asked.withColumn("turn", F.pmod(F.hash("block"), F.lit(turns)))
         meeting = asked.groupBy("shard", "turn").cogroup(stored.groupBy("shard", "turn"))
         answers = map_groups(meeting, lambda *tables: _answer(*tables, placement), _PACKETS)
@@ -306,58 +309,58 @@ def _score(model: KatzModel, corpus: DataFrame, sizes: Sizes, scratch: Scratch)
     return reduce(DataFrame.union, map(one_pass, range(sizes.passes)))
 
 
-class _Questions:
-    """The distinct ``ngrams`` that a block has to look up, and the ``shards`` that have them.
-
-    ``of_order[n - 1]`` gives for each token the question that answers for its n-gram.
-    """
-
-    def __init__(self, block: pa.RecordBatch | pa.Table, placement: Placement):
-        (self.tokens,) = unpack(block["tokens"][0].as_py())
-        count = len(self.tokens)
-        first_uses, word = distinct_rows(self.tokens)
-        ngrams = placement.ngrams(self.tokens, self.tokens[first_uses])
-        rows, kinds = distinct_rows(*ngrams)
-        of_trigram, of_crowded, of_word = np.split(kinds, [count, len(kinds) - len(first_uses)])
-        of_bigram = of_trigram.copy()
-        of_bigram[~placement.is_at_home(*(column[:count] for column in ngrams))] = of_crowded
-        self.of_order = of_word[word], of_bigram, of_trigram
-        self.ngrams = [column[rows] for column in ngrams]
-        self.shards = placement.shard(*self.ngrams)
+def _ask(block: pa.RecordBatch, placement: Placement) -> dict:
+    """The distinct n-grams that a block has to look up, by shard."""
+    tokens, ids = _tokens(block)
+    *ngrams, _ = counted_rows(*placement.ngrams(tokens, ids, with_words=True))
+    ngrams = [ids.take(column) for column in ngrams]
+    return _packets(block, placement.shard(*ngrams), ngrams)
 
 
 def _answer(asked: pa.Table, stored: pa.Table, placement: Placement) -> dict:
     """For each n-gram asked of a shard: its count, and count and weight of its last two words."""
-    questions = [unpack(packet) for packet in asked["packet"].to_pylist()]
+    if not len(asked):
+        return {"shard": [], "block": [], "packet": []}
     tables = {row["table"]: [row["packet"]] for row in stored.to_pylist()}
-    ngrams = unpack_all(tables.get("ngrams", []), 4)
-    backoffs = unpack_all(tables.get("backoffs", []), 3)
-    parts = [backoffs, ngrams, *questions]
-    bounds = offsets_of([part.shape[1] for part in parts])
-    pair = distinct_rows(*(np.concatenate([part[n] for part in parts]) for n in (0, 1)))[1]
-    triple = distinct_rows(pair[bounds[1] :], np.concatenate([part[2] for part in parts[1:]]))[1]
-    pairs, triples = np.split(pair, bounds[1:-1]), np.split(triple, bounds[2:-1] - bounds[1])
-
-    weights = sums_by_kind(pairs[0], backoffs[2], len(pair))
-    bigram_counts = sums_by_kind(pairs[1], ngrams[3] * placement.is_at_home(*ngrams[:3]), len(pair))
-    trigram_counts = sums_by_kind(triples[0], ngrams[3] * (ngrams[2] != NO_WORD), len(triple))
-    packets = [
-        pack([trigram_counts[own_triples], bigram_counts[own_pairs], weights[own_pairs]])
-        for own_triples, own_pairs in zip(triples[1:], pairs[2:])
-    ]
+    middle, last, first, counts = unpack_all(tables.get("ngrams", []), 4)
+    *contexts, weights = unpack_all(tables.get("backoffs", []), 3)
+    starts, bigram_counts = _bigrams(middle, last, first, counts, placement)
+    counts[first == NO_WORD] = 0
+
+    questions = [unpack(packet) for packet in asked["packet"].to_pylist()]
+    *pairs, oldest = np.concatenate(questions, axis=1)
+    bigram = find_rows((middle[starts], last[starts]), pairs)
+    trigram = find_rows((owners(np.diff(starts, append=len(last))), first), (bigram, oldest))
+    found = (counts, trigram), (bigram_counts, bigram), (weights, find_rows(contexts, pairs))
+    answers = [np.append(values, 0).take(rows) for values, rows in found]
+    bounds = pairwise(offsets_of([own.shape[1] for own in questions]))
+    packets = [pack([column[start:stop] for column in answers]) for start, stop in bounds]
     return {"shard": asked["shard"], "block": asked["block"], "packet": packets}
 
 
+def _looked_up(
+    tokens: np.ndarray, ids: np.ndarray, answers: pa.Table, model: Parameters
+) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """By order, the count and the backoff weight of the n-gram that ends at each token."""
+    ngrams, size = model.placement.ngrams(tokens, ids, with_words=True), len(tokens)
+    rows, kinds = distinct_rows(*ngrams)
+    asked = [ids.take(column.take(rows)) for column in ngrams]
+    arrival = np.empty(len(rows), np.int32)
+    arrival[by_destination(model.placement.shard(*asked))] = np.arange(len(rows))
+    of_trigram, of_crowded, of_word = np.split(arrival.take(kinds), [size, len(kinds) - len(ids)])
+    of_bigram = of_trigram.copy()
+    of_bigram[~model.placement.is_at_home(*asked).take(kinds[:size])] = of_crowded
+
+    trigrams, bigrams, weights = unpack_all(answers.sort_by("shard")["packet"].to_pylist(), 3)
+    weights, words = weights.astype(np.int32).view(np.float32), model.frequencies.count(ids)
+    counts = [words.take(tokens), bigrams.take(of_bigram), trigrams.take(of_trigram)]
+    return counts, [weights.take(of_word).take(tokens), weights.take(of_bigram)]
+
+
 def _evaluate(block: pa.Table, answers: pa.Table, model: Parameters) -> dict:
     """The scores of one block's documents, from the answers to its questions."""
-    questions, frequencies = _Questions(block, model.placement), model.frequencies
-    found = np.empty((3, len(questions.shards)), np.int64)
-    packets = answers.sort_by("shard")["packet"].to_pylist()
-    found[:, by_destination(questions.shards)] = unpack_all(packets, 3)
-    is_word = questions.ngrams[0] == NO_WORD
-    found[0, is_word] = frequencies.count(questions.ngrams[1][is_word])
-    counts = [found[row][asked] for row, asked in zip((0, 1, 0), questions.of_order)]
-    weights = found[2].astype(np.int32).view(np.float32)
+    (tokens, ids), frequencies = _tokens(block), model.frequencies
+    counts, weights = _looked_up(tokens, ids, answers, model)
     all_units = _UNIT * frequencies.tokens
     unknown_units = int(model.given_up(1, frequencies.counts) @ frequencies.ids_with_count)
 
@@ -367,9 +370,8 @@ def _evaluate(block: pa.Table, answers: pa.Table, model: Parameters) -> dict:
         if order == 1:
             return np.where(units > 0, units, unknown_units or 1) / (all_units or 1)
         # The context is the shorter n-gram that ends one token earlier.
-        total = counts[order - 2][at - 1]
-        weight = weights[questions.of_order[order - 2][at - 1]]
-        is_known = (weight > 0) & ((order == 2) | (questions.tokens[at - 1] != END))
+        total, weight = counts[order - 2][at - 1], weights[order - 2][at - 1]
+        is_known = weight > 0
         shares, unseen = units / _UNIT, units == 0
         shorter = probabilities(order - 1, at[unseen])
         shares[unseen] = np.where(is_known, weight, 1)[unseen] * shorter
@@ -380,7 +382,7 @@ def _evaluate(block: pa.Table, answers: pa.Table, model: Parameters) -> dict:
     per_token = {
         "n_known": (counts[0] > 0).astype(np.int64),
         "base_score": np.log10(add_one),
-        "score": np.log10(probabilities(3, np.arange(len(questions.tokens)))),
+        "score": np.log10(probabilities(3, np.arange(len(tokens)))),
     }
     starts = offsets_of(n_tokens)[:-1]
     return {
@@ -391,10 +393,14 @@ def _evaluate(block: pa.Table, answers: pa.Table, model: Parameters) -> dict:
     }
 
 
-def _training_tokens(block: pa.RecordBatch) -> np.ndarray:
-    (tokens,) = unpack(block["tokens"][0].as_py())
+def _tokens(block: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
+    return [unpack(block[name][0].as_py())[0] for name in ("tokens", "ids")]
+
+
+def _training_tokens(block: pa.RecordBatch) -> list[np.ndarray]:
+    tokens, ids = _tokens(block)
     training, lengths = (block[name].flatten().to_numpy(False) for name in ("training", "n_tokens"))
-    return tokens[np.repeat(training, lengths)]
+    return [tokens[np.repeat(training, lengths)], ids]
 
 
 def _packets(sender: pa.RecordBatch, shards: np.ndarray, columns: list[np.ndarray]) -> dict:

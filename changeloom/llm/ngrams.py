@@ -4,30 +4,72 @@ An n-gram is the three columns ``middle``, ``last`` and ``first``, in that order
 trigrams are grouped by the bigram they end in. A shorter n-gram has ``NO_WORD`` in front.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 
-from changeloom.llm.ragged import mix, run_heads
+from changeloom.llm.ragged import run_heads
 from changeloom.llm.word_ids import END, NO_WORD
 
 
 def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One row of each distinct kind in ascending order, and the number of every row's kind."""
-    keys = columns[0]
-    for column in columns[1:]:
-        if (int(keys.max(initial=0)) + 1) * (int(column.max(initial=0)) + 1) >= 2**63:
-            keys = distinct_rows(keys)[1]
-        if len(keys) * (int(column.max(initial=0)) + 1) >= 2**63:
-            column = distinct_rows(column)[1]
-        keys = keys * (column.max(initial=0) + 1) + column
-    order = np.argsort(keys)
-    heads = run_heads(keys[order])
-    kinds = np.empty(len(keys), np.int64)
-    kinds[order] = np.cumsum(heads) - 1
+    """One row of each distinct kind in ascending order, and the number of every row's kind.
+
+    Numpy sorts values several times faster than it sorts indices. So the rows are sorted by one
+    digit after the other, each with the row's present place in its low bits.
+    """
+    places = np.arange(len(columns[0]))
+    place_bits = max(len(places).bit_length(), 1)
+    order, ordered = places, []
+    for digit in _digits(columns, 64 - place_bits):
+        keys = (digit.take(order) if ordered else digit) << place_bits
+        keys |= places
+        keys.view(np.uint64).sort()
+        moves = keys & ((1 << place_bits) - 1)
+        order = order.take(moves) if ordered else moves
+        ordered = [*(lower.take(moves) for lower in ordered), keys >> place_bits]
+    heads = reduce(or_, map(run_heads, ordered))
+    kinds = np.empty(len(places), np.int64)
+    kinds[order] = np.cumsum(heads, dtype=np.int32) - 1
     return order[heads], kinds
 
 
+def counted_rows(*columns: np.ndarray) -> list[np.ndarray]:
+    """The columns of the distinct rows in ascending order, and last how often each row occurs."""
+    width = max(int(column.max(initial=0)) for column in columns).bit_length()
+    if width * len(columns) > 63:
+        rows, kinds = distinct_rows(*columns)
+        return [*(column[rows] for column in columns), np.bincount(kinds)]
+    keys = np.zeros(len(columns[0]), np.int64)
+    for column in columns:
+        keys <<= width
+        keys |= column
+    keys.sort()
+    starts = np.flatnonzero(run_heads(keys))
+    distinct, mask = keys.take(starts), (1 << width) - 1
+    values = [distinct >> width * later & mask for later in reversed(range(len(columns)))]
+    return [*values, np.diff(starts, append=len(keys))]
+
+
+def find_rows(table: Sequence[np.ndarray], wanted: Sequence[np.ndarray]) -> np.ndarray:
+    """The number of each wanted row in a sorted table of two columns, or -1."""
+    if not len(table[0]):
+        return np.full(len(wanted[0]), -1)
+    both = (table, wanted)
+    spans = [max(int(rows[n].max(initial=0)) for rows in both) + 1 for n in (0, 1)]
+    if spans[0] * spans[1] < 2**63:
+        keys, sought = (rows[0] * spans[1] + rows[1] for rows in both)
+    else:
+        _, kinds = distinct_rows(np.append(table[0], wanted[0]) + 1, np.append(table[1], wanted[1]))
+        keys, sought = np.split(kinds, [len(table[0])])
+    found = np.searchsorted(keys, sought)
+    found[keys.take(found, mode="clip") != sought] = -1
+    return found
+
+
 def sums_by_kind(kinds: np.ndarray, values: np.ndarray, size: int = 0) -> np.ndarray:
     """The exact sum of the integer values of each kind."""
     sums = np.zeros(max(size, kinds.max(initial=-1) + 1), np.int64)
@@ -61,24 +103,49 @@ class Placement:
 
     def shard(self, middle: np.ndarray, last: np.ndarray, first: np.ndarray | int) -> np.ndarray:
         """The shard of each n-gram."""
-        first = np.where(self.crowded_count(middle, last) > 0, first, NO_WORD)
-        hashes = mix((middle * 0x100000001B3 + last + (first << 20)).view(np.uint64))
-        return ((hashes >> 32) * np.uint64(self.shards) >> 32).view(np.int64)
+        hashes = middle * 0x100000001B3
+        hashes += last
+        crowded = np.flatnonzero(self.crowded_count(middle, last) > 0)
+        hashes[crowded] += (np.broadcast_to(first, hashes.shape)[crowded] - NO_WORD) << 20
+        hashes = hashes.view(np.uint64)
+        for factor in (0x9E3779B97F4A7C15, self.shards):
+            hashes *= np.uint64(factor)
+            hashes >>= np.uint64(32)
+        return hashes.view(np.int64)
 
     def is_at_home(self, middle: np.ndarray, last: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Whether each stored row is among those whose counts add up to that of its bigram."""
         return (first == NO_WORD) | (self.crowded_count(middle, last) == 0)
 
-    def ngrams(self, tokens: np.ndarray, words: np.ndarray) -> list[np.ndarray]:
-        """The longest n-gram that ends at each token, then the crowded bigrams, then ``words``.
+    def ngrams(self, tokens: np.ndarray, ids: np.ndarray, with_words: bool) -> list[np.ndarray]:
+        """The longest n-gram that ends at each token, the crowded bigrams, and perhaps all words.
 
-        The tokens are whole documents. The first word of one follows ``END`` and has no trigram.
+        Tokens and n-grams are places in ``ids``. The tokens are whole documents, whose first word
+        follows ``END`` and has no trigram.
         """
-        middle = np.roll(tokens, 1)
-        first = np.where(middle == END, NO_WORD, np.roll(tokens, 2))
-        away = ~self.is_at_home(middle, tokens, first)
+        tokens = tokens.astype(np.int32)
+        middle, first = np.roll(tokens, 1), np.roll(tokens, 2)
+        first[middle == END] = NO_WORD
+        away = np.flatnonzero(np.maximum(middle, tokens) < np.searchsorted(ids, self.frequent))
+        away = away[~self.is_at_home(*(ids[column[away]] for column in (middle, tokens, first)))]
+        words = np.arange(len(ids) if with_words else 0, dtype=np.int32)
+        nothing = np.full(len(away) + len(words), NO_WORD, np.int32)
         return [
-            np.concatenate([middle, middle[away], np.full(len(words), NO_WORD)]),
+            np.concatenate([middle, middle[away], nothing[: len(words)]]),
             np.concatenate([tokens, tokens[away], words]),
-            np.concatenate([first, np.full(away.sum() + len(words), NO_WORD)]),
+            np.concatenate([first, nothing]),
         ]
+
+
+def _digits(columns: Sequence[np.ndarray], bits: int) -> Iterator[np.ndarray]:
+    """The columns, last first, joined into as few numbers of so many bits as they fit."""
+    digit, used = None, 0
+    for column in reversed(columns):
+        if int(column.max(initial=0)) >> bits:
+            column = np.unique(column, return_inverse=True)[1]
+        column, width = column.astype(np.int64, copy=False), int(column.max(initial=0)).bit_length()
+        if used + width > bits:
+            yield digit
+            digit, used = None, 0
+        digit, used = column if digit is None else column << used | digit, used + width
+    yield digit

@@ -27,7 +27,7 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
         values = np.diff(column, prepend=0) if ascends else column
         width = max((int(values.max(initial=0)).bit_length() + 7) // 8, 1)
         header.append(width | _ASCENDING * ascends)
-        planes += [values.view(np.uint8)[byte::8].tobytes() for byte in range(width)]
+        planes += [values.view(np.uint8)[byte::8].copy() for byte in range(width)]
     stream, parts = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, planes))), [header]
     for plane in planes:
         parts += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
@@ -51,7 +51,8 @@ def unpack(packet: bytes) -> np.ndarray:
 
 def unpack_all(packets: Iterable[bytes], columns: int) -> np.ndarray:
     """The columns of several packets, end to end."""
-    return np.concatenate([np.empty((columns, 0), np.int64), *map(unpack, packets)], axis=1)
+    parts = [*map(unpack, packets)] or [np.empty((columns, 0), np.int64)]
+    return np.concatenate(parts, axis=1) if len(parts) > 1 else parts[0]
 
 
 def by_destination(destinations: np.ndarray) -> np.ndarray:
@@ -63,6 +64,6 @@ def by_destination(destinations: np.ndarray) -> np.ndarray:
 def scatter(destinations: np.ndarray, columns: Sequence[np.ndarray]) -> Iterator[tuple[int, bytes]]:
     """Each destination, in ascending order, with a packet of its rows."""
     order = by_destination(destinations)
-    destinations, columns = destinations[order], [column[order] for column in columns]
+    destinations, columns = destinations.take(order), [column.take(order) for column in columns]
     for start, stop in runs(destinations):
         yield int(destinations[start]), pack([column[start:stop] for column in columns])

@@ -1,26 +1,32 @@
 """A corpus as blocks of word ids, through a vocabulary that is a table and is never collected."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from changeloom.llm.numbering import numbered
-from changeloom.llm.packets import pack, unpack
-from changeloom.llm.scratch import LARGE_ROWS, Scratch
-from changeloom.llm.tasks import map_batches, single_rows, slices, spread
-from changeloom.llm.words import WHITE_SPACE, split_words
+from changeloom.llm.packets import pack, unpack, unpack_all
+from changeloom.llm.ragged import offsets_of, runs
+from changeloom.llm.scratch import LARGE_ROWS, Scratch, shuffle_partitions
+from changeloom.llm.tasks import map_batches, map_groups, single_rows, slices, spread
+from changeloom.llm.words import WHITE_SPACE, binary_array, split_words, text_bytes
 
 # The end of a document, a word that the vocabulary lacks, and the absence of a word in an n-gram.
 END, UNKNOWN, NO_WORD = range(3)
 _FIRST_WORD = 3
 
 _DOCUMENTS = "block long, doc_id array<long>, training array<boolean>, n_tokens array<long>"
+# Words are dealt over tasks by ranges of a hash of so many bits, about so many to a task.
+_HASH_BITS, _WORDS_PER_SHARD = 24, 500_000
 
 
 @dataclass(frozen=True)
@@ -60,9 +66,13 @@ class Frequencies:
 
 @dataclass(frozen=True)
 class WordBlocks:
-    """Whole documents in blocks, each of which has its own list of words and refers to that."""
+    """Whole documents in blocks, each of which has its own list of words and refers to that.
+
+    The list is in the order of a hash, so what a block sends to one of the ``shards`` is a slice.
+    """
 
     table: DataFrame
+    shards: int
 
     @classmethod
     def of(cls, documents: DataFrame, block_bytes: int, scratch: Scratch) -> Self:
@@ -71,43 +81,105 @@ class WordBlocks:
         def work(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             first_block = TaskContext.get().partitionId() << 32
             for block, batch in enumerate(slices(batches, "text", block_bytes), first_block):
-                words = split_words(batch["text"], WHITE_SPACE)
-                training = np.repeat(batch["training"].to_numpy(False), words.lengths)
-                counts = np.bincount(words.ids[training], minlength=len(words.vocabulary))
-                lists = {name: batch[name] for name in ("doc_id", "training")}
-                lists |= {"n_tokens": words.lengths + 1, "word": words.vocabulary, "count": counts}
-                lists = {k: pa.ListArray.from_arrays([0, len(v)], v) for k, v in lists.items()}
-                yield {"block": [block], "tokens": [pack([words.ids])], **lists}
+                yield {"block": [block], **_split(batch)}
 
-        schema = f"{_DOCUMENTS}, tokens binary, word array<binary>, count array<long>"
-        return cls(scratch.table(map_batches(spread(documents), work, schema), **LARGE_ROWS))
+        schema = f"{_DOCUMENTS}, tokens binary, n_words long, spellings binary, words binary"
+        table = scratch.table(map_batches(spread(documents), work, schema), **LARGE_ROWS)
+        (words,) = table.agg(F.sum("n_words")).first()
+        needed = math.ceil((words or 0) / _WORDS_PER_SHARD)
+        return cls(table, max(needed, shuffle_partitions(table.sparkSession)))
 
     def vocabulary(self, scratch: Scratch) -> DataFrame:
-        """Each ``word`` of the training documents with its ``count`` and its ``id``."""
-        words = self.table.select(F.inline(F.arrays_zip("word", "count"))).where("count > 0")
-        counted = scratch.table(words.groupBy("word").agg(F.sum("count").alias("count")))
-        ranked, _ = numbered(counted, [F.desc("count"), "word"], "id", scratch.table)
+        """Each ``word`` of the training documents with its ``hash``, ``count`` and ``id``."""
+
+        def add_up(lists: pa.Table) -> dict:
+            words, (hashes, _, counts) = _listed(lists)
+            rows = pa.table({"word": words, "hash": hashes, "count": counts}).filter(counts > 0)
+            sums = rows.group_by(["word", "hash"], use_threads=False).aggregate([("count", "sum")])
+            return {"word": sums["word"], "hash": sums["hash"], "count": sums["count_sum"]}
+
+        counted = map_groups(self._by_shard(), add_up, "word binary, hash long, count long")
+        counted = scratch.table(counted)
+        ranked, _ = numbered(counted, [F.desc("count"), "hash", "word"], "id", scratch.table)
         scratch.release(counted)
         return ranked.withColumn("id", F.col("id") + _FIRST_WORD)
 
     def encoded(self, vocabulary: DataFrame, scratch: Scratch) -> DataFrame:
-        """The blocks with their ``tokens`` as ids of a vocabulary, and ``END`` after each text."""
-
-        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-            for row in single_rows(batches):
-                (words,) = unpack(row["tokens"][0].as_py())
-                ids = np.full(words.max(initial=0) + 1, UNKNOWN)
-                ids[row["index"].flatten().to_numpy()] = row["id"].flatten().to_numpy()
-                ends = np.cumsum(row["n_tokens"].flatten().to_numpy() - 1)
-                tokens = pack([np.insert(ids[words], ends, END)])
-                yield {**dict(zip(row.column_names, row.columns)), "tokens": [tokens]}
-
-        words = self.table.select("block", F.posexplode("word").alias("index", "word"))
-        known = words.join(vocabulary, "word").groupBy("block")
-        known = known.agg(*(F.collect_list(name).alias(name) for name in ("index", "id")))
-        known = scratch.table(known, **LARGE_ROWS)
-        blocks = self.table.drop("word", "count").join(known, "block", "left")
-        encoded = map_batches(blocks, work, f"{_DOCUMENTS}, tokens binary")
+        """The blocks with the ascending ``ids`` that their words have in a vocabulary.
+
+        The ``tokens`` are places in those ids, with ``END`` after each text. Every block has the
+        ids that are no words, so their places equal them.
+        """
+        shard = F.shiftright(F.col("hash") * self.shards, _HASH_BITS)
+        meeting = self._by_shard().cogroup(vocabulary.withColumn("shard", shard).groupBy("shard"))
+        found = map_groups(meeting, _look_up, "shard long, block long, ids binary")
+        found = scratch.table(found, **LARGE_ROWS)
+        blocks = self.table.drop("n_words", "spellings", "words").groupBy("block")
+        schema = f"{_DOCUMENTS}, tokens binary, ids binary"
+        encoded = map_groups(blocks.cogroup(found.groupBy("block")), _with_ids, schema)
         encoded = scratch.table(encoded, **LARGE_ROWS)
-        scratch.release(known)
+        scratch.release(found)
         return encoded
+
+    def _by_shard(self) -> GroupedData:
+        """The blocks' lists of words, cut into their slices for each shard."""
+        shards = self.shards
+
+        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+            for block in single_rows(batches):
+                columns, text = unpack(block["words"][0].as_py()), block["spellings"][0].as_py()
+                shard, offsets = columns[0] * shards >> _HASH_BITS, offsets_of(columns[1])
+                cuts = list(runs(shard))
+                yield {
+                    "shard": [shard[start] for start, _ in cuts],
+                    "block": block["block"].to_pylist() * len(cuts),
+                    "n_words": [stop - start for start, stop in cuts],
+                    "spellings": [text[offsets[start] : offsets[stop]] for start, stop in cuts],
+                    "words": [pack(columns[:, start:stop]) for start, stop in cuts],
+                }
+
+        schema = "shard long, block long, n_words long, spellings binary, words binary"
+        lists = self.table.select("block", "spellings", "words")
+        return map_batches(lists, work, schema).groupBy("shard")
+
+
+def _split(batch: pa.RecordBatch) -> dict:
+    """One block. Its ``words`` have each word's hash, length and count in training documents."""
+    words = split_words(batch["text"], WHITE_SPACE)
+    training = np.repeat(batch["training"].to_numpy(False), words.lengths)
+    counts = np.bincount(words.ids[training], minlength=len(words.vocabulary))
+    hashes = (words.hashes() >> np.uint64(64 - _HASH_BITS)).astype(np.int32)
+    order, places = np.argsort(hashes), np.empty(len(hashes), np.int32)
+    places[order] = np.arange(len(order))
+    spellings, offsets = text_bytes(words.vocabulary.take(order))
+    lists = {name: batch[name] for name in ("doc_id", "training")} | {"n_tokens": words.lengths + 1}
+    return {
+        **{name: pa.ListArray.from_arrays([0, len(batch)], own) for name, own in lists.items()},
+        "tokens": [pack([places.take(words.ids)])],
+        "n_words": [len(order)],
+        "spellings": [spellings.tobytes()],
+        "words": [pack([hashes[order], np.diff(offsets), counts[order]])],
+    }
+
+
+def _listed(lists: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    """The words of several lists end to end, and their packed columns."""
+    columns = unpack_all(lists["words"].to_pylist(), 3)
+    return binary_array(b"".join(lists["spellings"].to_pylist()), offsets_of(columns[1])), columns
+
+
+def _look_up(lists: pa.Table, vocabulary: pa.Table) -> dict:
+    rows = pc.index_in(_listed(lists)[0], vocabulary["word"].cast(pa.large_binary()))
+    ids = np.append(vocabulary["id"].to_numpy(), UNKNOWN).take(rows.fill_null(-1).to_numpy())
+    bounds = pairwise(offsets_of(lists["n_words"].to_numpy()))
+    packets = [pack([ids[start:stop]]) for start, stop in bounds]
+    return {"shard": lists["shard"], "block": lists["block"], "ids": packets}
+
+
+def _with_ids(block: pa.Table, answers: pa.Table) -> dict:
+    (words,) = unpack(block["tokens"][0].as_py())
+    (found,) = unpack_all(answers.sort_by("shard")["ids"].to_pylist(), 1)
+    ids, places = np.unique(np.append(found, range(_FIRST_WORD)), return_inverse=True)
+    ends = np.cumsum(block["n_tokens"][0].values.to_numpy() - 1)
+    packed = {"tokens": [pack([np.insert(places.take(words), ends, END)])], "ids": [pack([ids])]}
+    return dict(zip(block.column_names, block.columns)) | packed

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from changeloom.llm import queries
 from changeloom.llm.katz import KatzModel, Sizes, good_turing_discounts, train_and_score
-from changeloom.llm.ngrams import distinct_rows
+from changeloom.llm.ngrams import counted_rows, distinct_rows, find_rows
 from changeloom.llm.packets import pack, unpack
 from tests.llm.corpora import ODD_TEXTS, documents, invented_word, prose, spaced_words
 from tests.support.compare import rows_of
@@ -118,6 +118,12 @@ def test_any_ids_survive_packing_and_are_told_apart(rows):
     distinct, kinds = distinct_rows(*columns)
     assert [rows[n] for n in distinct] == sorted(set(rows))
     assert [rows[n] for n in distinct[kinds]] == rows
+    *values, counts = counted_rows(*columns)
+    assert list(zip(zip(*values), counts)) == sorted(Counter(rows).items())
+    pairs = columns[:2] >> 1
+    table = counted_rows(*pairs[:, ::2])[:2]
+    places = {pair: place for place, pair in enumerate(zip(*table))}
+    assert list(find_rows(table, pairs)) == [places.get(pair, -1) for pair in zip(*pairs)]
 
 
 def test_the_report_learns_from_all_but_the_held_out(spark, sample_dir):
