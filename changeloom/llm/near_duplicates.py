@@ -111,7 +111,7 @@ class _Comparison:
 
         is_guide = F.pmod(F.xxhash64("home", "doc_id"), "size") < _GUIDES
         blocks = F.when(is_guide, _below("blocks")).otherwise(F.array(_block("blocks")))
-        links = self._links(members.withColumn("tile", F.explode(blocks)))
+        links = self._links(members.withColumn("tile", F.explode(blocks)), "doc_id")
         roots = smallest_reachable(links.union(known_links), self.scratch)
 
         crowds = members.where("blocks > 1").select("home", "doc_id", "load")
@@ -120,27 +120,27 @@ class _Comparison:
         crowds = self._with_strays(crowds, roots)
         if crowds.isEmpty():
             return roots
-        links = self._links(self._stray_tiles(self._without_hopeless(crowds)))
-        return smallest_reachable(links.union(roots), self.scratch)
+        tiles = self._stray_tiles(self._without_hopeless(crowds))
+        links = self.scratch.table(self._links(tiles, "root"))
+        return roots if links.isEmpty() else smallest_reachable(links.union(roots), self.scratch)
 
-    def _links(self, tiles: DataFrame) -> DataFrame:
-        """Link each member of a ``home`` and ``tile`` to the smallest that it leads to there."""
+    def _links(self, tiles: DataFrame, node: str) -> DataFrame:
+        """Link the ``node`` of each member of a tile to the smallest that it leads to there."""
         likeness = self.likeness
 
         def work(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             for batch in whole_groups(batches, "tile", "text", 1 << 20):
                 sets = ShingleSets.of(batch["text"], likeness.words)
-                ids = batch["doc_id"].to_numpy()
                 firsts = [
                     start + sets.between(start, stop).first_linked(likeness.percent)
                     for start, stop in runs(batch["tile"].to_numpy())
                 ]
-                yield {"doc_id": ids, "other": ids[np.concatenate(firsts)]}
+                yield {"node": batch[node], "other": batch[node].take(np.concatenate(firsts))}
 
-        keyed = tiles.select(F.xxhash64("home", "tile").alias("tile"), "doc_id")
-        together = keyed.join(self.texts, "doc_id").repartition("tile")
-        ordered = together.sortWithinPartitions("tile", "doc_id")
-        return map_batches(ordered, work, "doc_id long, other long")
+        tile = F.xxhash64("home", "tile").alias("tile")
+        together = tiles.join(self.texts, "doc_id").select(tile, node, "text").repartition("tile")
+        ordered = together.sortWithinPartitions("tile", node)
+        return map_batches(ordered, work, "node long, other long").where("node <> other")
 
     def _with_strays(self, crowds: DataFrame, roots: DataFrame) -> DataFrame:
         """The members of crowds that have several classes; outside the largest one, a ``stray``."""
@@ -151,7 +151,7 @@ class _Comparison:
         largest = classes.agg(main, F.sum("count").alias("size"))
         divided = self.scratch.table(largest.where("main.count < size"))
         marked = salted_join(rooted, divided, "home", "size", F.xxhash64("doc_id"))
-        return self.scratch.table(marked.selectExpr(*crowds.columns, "root <> main.root AS stray"))
+        return self.scratch.table(marked.selectExpr(*rooted.columns, "root <> main.root AS stray"))
 
     def _without_hopeless(self, crowds: DataFrame) -> DataFrame:
         """The members but for those that share too few shingles with even their whole crowd."""
