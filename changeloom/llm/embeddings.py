@@ -24,6 +24,7 @@ _DOCUMENTS_FOR_OWN_VECTOR = 20
 # The share of positive documents among those that hold a cause of the label.
 _SHARE_WITH_CAUSE = 0.98
 _NO_LABEL = 2
+_CHARACTERS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -61,10 +62,14 @@ class Embeddings:
 
     def inputs(self, lexicon: Lexicon) -> np.ndarray:
         """A row of ``FEATURES`` numbers for each word. The first is the evidence against it."""
-        labels = np.repeat(lexicon.labels, np.diff(lexicon.offsets))
-        characters = self._characters.features(lexicon.characters, labels)
-        pooled = [np.maximum.reduceat(values, lexicon.offsets[:-1]) for values in characters]
-        return np.stack([*self._words.features(lexicon.words, lexicon.labels), *pooled], axis=1)
+        rows = np.empty((len(lexicon.words), FEATURES), np.float32)
+        for start, stop in stretches(np.diff(lexicon.offsets), _CHARACTERS_AT_ONCE):
+            some = lexicon.take(np.arange(start, stop))
+            labels = np.repeat(some.labels, np.diff(some.offsets))
+            characters = self._characters.features(some.characters, labels)
+            pooled = [np.maximum.reduceat(values, some.offsets[:-1]) for values in characters]
+            rows[start:stop].T[:] = [*self._words.features(some.words, some.labels), *pooled]
+        return rows
 
     def descend(self, lexicon: Lexicon, inputs: np.ndarray, steps: np.ndarray) -> None:
         """Subtract ``steps`` from the learnt vectors that made these inputs."""
@@ -98,7 +103,7 @@ class _Table:
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The entry of each key."""
-        return self._keys.get_indexer(keys)
+        return self._keys.get_indexer(keys).astype(np.int32)
 
     def features(self, entries: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """Each feature of some entries, not counting one document of the given label."""

@@ -96,7 +96,8 @@ class ToxicityModel:
         self._network = AttentiveGru(FEATURES, training.hidden, random)
         self._network.weights["offset"] += np.log(prior / (1 - prior))
         # A word has other inputs in a toxic training text than in a clean one.
-        ids, uses = pd.factorize(2 * words.ids + np.repeat(toxic, words.lengths))
+        labelled = pa.array(2 * words.ids + np.repeat(toxic, words.lengths)).dictionary_encode()
+        ids, uses = labelled.indices.to_numpy(), labelled.dictionary.to_numpy()
         lexicon = replace(self._embeddings.lexicon(words).take(uses // 2), labels=uses % 2)
         self._fit(Windows(replace(words, ids=ids)), lexicon, toxic, training, random)
 
