@@ -113,7 +113,8 @@ def address_list_shards_stream(
     """
     with StreamRun(spark, destination, application) as run:
         nesting = addresses.address_list_shards(*run.logs(data_dir, *_PAIR_SOURCES), shards)
-        output = follow_nesting(run, "shards", nesting)
+        # A folder per shard would make every task write thousands of tiny files in each batch.
+        output = follow_nesting(run, "shards", nesting, partition_by=())
     filled = output.live().where("address_count > 0")
     return filled.select(F.col(KEY).alias(OWNER), "shard", "address_count", "addresses")
 

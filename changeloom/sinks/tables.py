@@ -190,6 +190,8 @@ class KeyedTable(Table):
             last = self.commit()
             if last.keys != self.keys:
                 raise ValueError(f"{self.path} is keyed by {last.keys} and has to be rebuilt")
+            # Change sets are read in one scan with their snapshot, so they take its folders.
+            self._partition_by = last.partition_by
             parts = self._compact(last) if len(last.parts) > self._compact_after else last.parts
             number = last.number + 1
             self._commit(number, [*parts, self._write(number, rows)], rows.schema, token)

@@ -56,6 +56,7 @@ def follow_nesting(
     faults: LogTable | None = None,
     further_updates: Sequence[DataFrame] = (),
     forward: Callable[[DataFrame], None] | None = None,
+    partition_by: Sequence[str] | None = None,
 ) -> KeyedTable:
     """Keep a nesting over streams current in a keyed output, publishing only the changed owners.
 
@@ -65,6 +66,9 @@ def follow_nesting(
 
     The rows of ``faults`` go to the quarantine. ``further_updates`` are streams in the shape of
     ``all_updates``. ``forward`` is given what each batch publishes, and the same again on a retry.
+
+    The output has a folder for each value of ``partition_by``, by default the nesting's scope.
+    Every task writes a file into each folder, so these columns should have few values.
     """
     tables = [*nesting.tables, faults] if faults else nesting.tables
     updates = union_all([all_updates(*tables), *further_updates])
@@ -72,7 +76,7 @@ def follow_nesting(
     changes = _OwnerChanges(nesting, joined, faults, page_size)
 
     keys = nesting.keys if page_size is None else [*nesting.keys, PAGE]
-    output = run.keyed_table(name, keys, partition_by=nesting.scope)
+    output = run.keyed_table(name, keys, nesting.scope if partition_by is None else partition_by)
     if run.resumes(name) and output.exists() and output.commit().keys != keys:
         raise ValueError(f"{output.path} has other keys and has to be rebuilt by a new application")
     set_aside = run.keyed_table(SET_ASIDE, [*nesting.keys, LIST_NAME])

@@ -21,6 +21,7 @@ from changeloom.jobs import (
     topics,
 )
 from changeloom.jobs.sql import statement_for
+from changeloom.sinks.tables import KeyedTable
 from changeloom.sources.files import stream_source
 from changeloom.sources.schemas import DOCUMENT_SOURCES, LOG_SCHEMAS
 from changeloom.streaming.application import Application, StreamRun
@@ -164,6 +165,27 @@ def test_change_publishes_only_its_shard(spark, tmp_path):
     assert [pair["record_key"] for pair in changed["addresses"]] == sorted(siblings)
 
 
+def test_files_of_a_batch_do_not_multiply_with_its_shards(spark, tmp_path):
+    runs = Runs(spark, tmp_path, addresses.address_list_shards_stream, "shards")
+    links = [record(number, f"A{number}", personid="P") for number in range(100)]
+    shards = rows_of(runs.deliver(person_address_log=links, address_log=links))
+    assert sum(row["address_count"] for row in shards) == 100
+    assert len({row["shard"] for row in shards}) > 90
+
+    files = list(Path(runs.output.path).rglob("*.parquet"))
+    assert len(files) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_output_that_has_a_folder_per_shard_still_takes_changes(spark, out):
+    def rows(text, count):
+        return spark.range(count).selectExpr("int(id) AS shard", f"'{text}' AS text")
+
+    KeyedTable(spark, out, ["shard"], partition_by=["shard"]).replace(rows("old", 2))
+    table = KeyedTable(spark, out, ["shard"])
+    table.upsert(rows("new", 1))
+    assert {row["shard"]: row["text"] for row in rows_of(table.read())} == {0: "new", 1: "old"}
+
+
 def test_shards_put_together_are_the_address_lists(spark, data_dir):
     lists, by_its_key = {}, itemgetter("record_key")
     for shard in rows_of(addresses.address_list_shards_stream(spark, data_dir)):
