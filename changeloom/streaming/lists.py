@@ -3,7 +3,8 @@
 A batch takes three keyed steps. A built-in aggregation joins the tables on the record key, and
 reduces a busy key before the shuffle. ``Moves`` sends each changed row to its owner and takes it
 back from a former one. ``Owners`` holds the members and gives those of the owners that changed,
-from which the output is assembled as in a batch job. No step reads what the batch has not touched.
+from which the output is assembled as in a batch job. A step reads only the states that the batch
+touches, with the few that are bundled with them.
 """
 
 from collections.abc import Callable, Sequence

@@ -9,6 +9,7 @@ import sys
 from collections import defaultdict
 from collections.abc import Generator, Iterable, Iterator, Sequence
 from itertools import batched
+from zlib import crc32
 
 import numpy as np
 from pyspark import cloudpickle
@@ -25,19 +26,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SUMMARY = "/summary"
 
 _MEMBERS_PER_ROW, _ROWS_PER_FRAME = 256, 512
+_BUNDLE_BYTES, _SMALL_STATE_BYTES, _HASH_DIGITS = 32_768, 4_096, 10
+# Stands in place of a bundle whose states have been dealt out by the next digit of their hash.
+_SPLIT = "split"
 
 
 class KeyedStep(StatefulProcessor):
     """Calls ``step`` for each ``key`` and ``scope`` of a batch, with the state it last returned.
 
-    Spark's own calls cost far more than a lookup, so it calls once for a whole group of keys, and
-    each key's state is an entry of that group's map.
+    Each call between Spark and Python costs far more than a step. So Spark calls once for a whole
+    group of keys, and small states are read and written in bundles of bounded size, one for the
+    keys whose hashes begin alike. A state that has once been large has an entry of its own.
     """
 
     OUTPUT: dict[str, str]
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._states = handle.getMapState("states", "key string, scope string", "state string")
+        self._bundles = handle.getMapState("bundles", "digits string", "states string")
 
     def handleInputRows(self, key: tuple, rows: Iterator, timerValues) -> Iterator:
         return _frames(self._steps(_rows(rows)), self.OUTPUT)
@@ -47,14 +53,40 @@ class KeyedStep(StatefulProcessor):
         raise NotImplementedError
 
     def _steps(self, rows: Iterator) -> Iterator[tuple]:
-        by_key, has_states = defaultdict(list), self._states.exists()
+        by_key = defaultdict(list)
         for row in rows:
             by_key[row.key, row.scope].append(row)
-        for key, own_rows in by_key.items():
-            (before,) = (has_states and self._states.getValue(key)) or ("null",)
-            after = json.dumps((yield from self.step(key, json.loads(before), own_rows)))
-            if after != before:
-                self._states.updateValue(key, (after,))
+        by_name = {json.dumps(key): (key, own_rows) for key, own_rows in by_key.items()}
+        yield from self._bundle_steps("", by_name, self._states.exists())
+
+    def _bundle_steps(self, digits: str, by_name: dict, has_states: bool) -> Iterator[tuple]:
+        (text,) = self._bundles.getValue((digits,)) or ("",)
+        if text == _SPLIT:
+            for longer, some in _by_next_digit(digits, by_name):
+                yield from self._bundle_steps(longer, some, has_states)
+            return
+        # Names and states are JSON in ASCII, which holds neither tabs nor line breaks.
+        stored = dict(line.split("\t") for line in text.splitlines())
+        bundle = dict(stored)
+        for name, (key, rows) in by_name.items():
+            own_entry = has_states and name not in bundle and self._states.getValue(key)
+            (before,) = own_entry or (bundle.pop(name, "null"),)
+            after = json.dumps((yield from self.step(key, json.loads(before), rows)))
+            if own_entry or len(name) + len(after) > _SMALL_STATE_BYTES:
+                if after != before:
+                    self._states.updateValue(key, (after,))
+            elif after != "null":
+                bundle[name] = after
+        if bundle != stored:
+            self._store(digits, bundle)
+
+    def _store(self, digits: str, bundle: dict[str, str]) -> None:
+        text = "\n".join(map("\t".join, bundle.items()))
+        if len(text) > _BUNDLE_BYTES and len(digits) < _HASH_DIGITS:
+            text = _SPLIT
+            for longer, some in _by_next_digit(digits, bundle):
+                self._store(longer, some)
+        self._bundles.updateValue((digits,), (text,))
 
 
 class Moves(KeyedStep):
@@ -220,6 +252,14 @@ class _StoredDict:
         return self._state.iterator()
 
 
+def _by_next_digit(digits: str, by_name: dict) -> Iterator[tuple[str, dict]]:
+    """Deal out names whose hashes share these octal digits, which count from the low end."""
+    parts, shift = defaultdict(dict), 3 * len(digits)
+    for name, value in by_name.items():
+        parts[(crc32(name.encode()) >> shift) % 8][name] = value
+    return ((f"{digits}{digit}", part) for digit, part in parts.items())
+
+
 def _rows(frames: Iterator) -> Iterator:
     return (row for frame in frames for row in frame.itertuples(index=False))
 

@@ -2,6 +2,7 @@
 
 import json
 import random
+from datetime import timedelta
 from functools import partial
 from operator import itemgetter
 from pathlib import Path
@@ -26,7 +27,7 @@ from changeloom.sources.files import stream_source
 from changeloom.sources.schemas import DOCUMENT_SOURCES, LOG_SCHEMAS
 from changeloom.streaming.application import Application, StreamRun
 from tests.support.compare import assert_same_rows, by_key, output, rows_of, stated_rows
-from tests.support.logs import envelope, raw, record, tombstone, write_logs
+from tests.support.logs import START, envelope, raw, record, tombstone, write_logs
 from tests.support.odd_logs import MISNAMED_TOPICS
 from tests.support.prefetch import prefetched
 from tests.support.runs import Runs
@@ -289,6 +290,38 @@ def test_deleted_attribute_uncovers_the_value_that_it_hid(spark, tmp_path):
     assert email_after(attribute_log=[record(4, "first", personid="P")]) == "own"
 
 
+def test_many_persons_are_folded_without_a_state_write_for_each(spark, tmp_path, monkeypatch):
+    def attribute(offset, person, text):
+        columns = {"personid": person, "attr_name": "about", "attr_value": text}
+        return record(offset, f"{person}/{offset}", logged_at=START + timedelta(offset), **columns)
+
+    def texts_after(**logs):
+        published = by_key(runs.deliver(**logs), "fields")
+        return {person: fields[0]["value"] for person, fields in published.items()}
+
+    def remember_and_wait(run):
+        queries.extend(run._queries)
+        wait(run)
+
+    queries, wait = [], StreamRun._await_queries
+    monkeypatch.setattr(StreamRun, "_await_queries", remember_and_wait)
+    runs = Runs(spark, tmp_path, attributes.fold_attributes_stream, "persons")
+    keys = [f"P{number}" for number in range(3000)]
+    persons = [record(offset, key) for offset, key in enumerate(keys)]
+    hidden = [attribute(offset, key, key * 200) for offset, key in enumerate(keys)]
+    hiding = [attribute(offset, key, "new") for offset, key in enumerate(keys, 3000)]
+    first = texts_after(person_log=persons, attribute_log=hidden + hiding)
+    assert first == dict.fromkeys(keys, "new")
+
+    stores = queries[-1].lastProgress.stateOperators
+    steps = [each for each in stores if each.operatorName.startswith("transformWithState")]
+    assert len(steps) == 2
+    assert all(0 < each.customMetrics["rocksdbPutCount"] < len(keys) / 4 for each in steps)
+
+    removed = [tombstone(6000 + row["log_offset"], row["record_key"]) for row in hiding[::7]]
+    assert texts_after(attribute_log=removed) == {key: key * 200 for key in keys[::7]}
+
+
 def test_object_whose_last_document_leaves_gets_an_empty_list(spark, tmp_path):
     job, name = attachments.documents_of_type_stream, "_document_PERSON_merge_PERSON"
     runs = Runs(spark, tmp_path, job, name)
